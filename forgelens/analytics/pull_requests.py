@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.defaults import AS_OF
@@ -105,6 +105,46 @@ def cycle_time_percentiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def merge_outlook_by_age(spark: SparkSession, source: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Estimate the share of pull requests merged, abandoned and still open at each age, by size.
+
+    Cycle time sees only the merged ones and so flatters a team with a long queue. Here open pull
+    requests count for as long as they have been observed (the Aalen-Johansen estimator). There is
+    one row per size band and age in days at which some pull request ended or was last seen.
+    """
+    fields = ["is_draft", "is_merged", "created_at", "closed_at", "additions", "deletions"]
+    has_ended = F.col("closed_at") <= moment(as_of)
+    hours_seen = hours_between("created_at", F.least("closed_at", moment(as_of)))
+    ages = (
+        read_current(spark, source, PULL_REQUESTS, fields)
+        .where(~F.col("is_draft") & (hours_seen >= 0))
+        .groupBy(
+            size_band(lines_changed()).alias("size_band"), F.floor(hours_seen / 24).alias("age_days")
+        )
+        .agg(
+            F.count("*").alias("last_seen"),
+            F.count_if(has_ended & F.col("is_merged")).alias("merged"),
+            F.count_if(has_ended & ~F.col("is_merged").eqNullSafe(True)).alias("abandoned"),
+        )
+    )
+    band, at_risk = Window.partitionBy("size_band"), F.col("at_risk")
+    so_far = band.orderBy("age_days")
+    stays_open = 1 - (F.col("merged") + F.col("abandoned")) / at_risk
+    return (
+        ages.withColumn("at_risk", F.sum("last_seen").over(band.orderBy(F.desc("age_days"))))
+        .withColumn("open_share", F.product(stays_open).over(so_far))
+        .withColumn("weight", F.lag("open_share", 1, 1.0).over(so_far) / at_risk)
+        .select(
+            "size_band",
+            "age_days",
+            at_risk,
+            F.sum(F.col("merged") * F.col("weight")).over(so_far).alias("merged_share"),
+            F.sum(F.col("abandoned") * F.col("weight")).over(so_far).alias("abandoned_share"),
+            "open_share",
+        )
+    )
+
+
 def _open_counts(pull_requests: DataFrame, key: str, name: str) -> DataFrame:
     """For each ``key`` and ``created_at``, how many of the key's pull requests were in progress.
 

@@ -1,4 +1,4 @@
-"""Comparisons between repositories: throughput, backlog, key people and busy files."""
+"""Comparisons between repositories: throughput, backlog and key people."""
 
 from datetime import datetime
 
@@ -196,41 +196,3 @@ def contributor_concentration(spark: SparkSession, source: str) -> DataFrame:
         F.min(F.when(needed.between(1, people), above + needed)).alias("core_contributors"),
         (differences / (contributors.cast("double") * commits)).alias("gini"),
     )
-
-
-def file_hotspots(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
-    """List each repository's most often changed files, with their line changes and authors.
-
-    Merge commits are left out because they repeat their branch's changes.
-    """
-
-    def entry(filename: Column, commits: int, lines: Column) -> Column:
-        return F.struct(
-            filename.alias("filename"), F.lit(commits).alias("commits"), lines.alias("lines")
-        )
-
-    def line_count(file: Column) -> Column:
-        return F.zeroifnull(file["additions"]).cast("long") + F.zeroifnull(file["deletions"])
-
-    # A commit may name a file twice. Separate entries for commits and lines count it once without
-    # a shuffle of every pair of commit and file.
-    entries = F.concat(
-        F.transform(F.array_distinct("files.filename"), lambda name: entry(name, 1, F.lit(0))),
-        F.transform("files", lambda file: entry(file["filename"], 0, line_count(file))),
-    )
-    files = (
-        read_current(spark, source, COMMITS, ["author_id", "parent_count", "files"])
-        .where(~is_merge_commit())
-        .select("repo", "author_id", F.inline(entries))
-        .where(F.isnotnull("filename"))
-        .groupBy("repo", "filename")
-        .agg(
-            F.sum("commits").alias("commits"),
-            F.sum("lines").alias("lines_changed"),
-            F.count_distinct("author_id").alias("authors"),
-        )
-    )
-    order = [F.desc("commits"), F.desc("lines_changed"), "filename"]
-    return top_per_group(files, ["repo"], order, places).select(
-        "repo", "place", "filename", "commits", "lines_changed", "authors"
-    )

@@ -28,17 +28,19 @@ def with_parsed(frame: DataFrame, name: str, text: Column | str, schema: str) ->
     ``from_json`` stops after the first value and keeps what it read before an error. The text is
     therefore wrapped in an envelope whose last key is reached only if everything before it is
     sound. A nested value of the wrong type nulls that value alone; only such rows are read a
-    second time, to tell them from broken syntax.
+    second time, to tell them from broken syntax. As in ``with_evaluated``, a generator keeps
+    later filters from parsing again.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":0}'))
-    envelope_schema = f"values array<{schema}>, end int, unread string"
-    frame = with_evaluated(frame, name, F.from_json(wrapped, envelope_schema, _STANDARD_JSON))
-
-    envelope = F.col(name)
-    is_one_value = envelope["end"].isNotNull() & (F.size(envelope["values"]) == 1)
+    parsed = F.from_json(wrapped, f"values array<{schema}>, end int, unread string", _STANDARD_JSON)
     has_sound_syntax = F.from_json(wrapped, "end int", _STANDARD_JSON)["end"].isNotNull()
-    is_well_formed = is_one_value & (envelope["unread"].isNull() | has_sound_syntax)
-    return with_evaluated(frame, name, F.when(is_well_formed, F.get(envelope["values"], 0)))
+
+    def only_value(envelope: Column) -> Column:
+        is_one_value = envelope["end"].isNotNull() & (F.size(envelope["values"]) == 1)
+        is_well_formed = is_one_value & (envelope["unread"].isNull() | has_sound_syntax)
+        return F.when(is_well_formed, F.get(envelope["values"], 0))
+
+    return frame.withColumn(name, F.explode(F.transform(F.array(parsed), only_value)))
 
 
 def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:

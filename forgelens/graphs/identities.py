@@ -1,9 +1,10 @@
 """Which accounts and e-mail addresses belong to the same person."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import normalized
+from forgelens.models.current import read_current
 from forgelens.models.staging import stage
 from forgelens.operators.components import connected_components
 from forgelens.operators.relational import lookup
@@ -15,6 +16,10 @@ ACCOUNT = "account:"
 EMAIL = "email:"
 
 
+def _email_identity() -> Column:
+    return F.concat(F.lit(EMAIL), normalized("commit_author_email"))
+
+
 def resolve_identities(spark: SparkSession, source: str) -> DataFrame:
     """Group accounts and addresses into persons, so that unlinked commits can be attributed.
 
@@ -25,7 +30,7 @@ def resolve_identities(spark: SparkSession, source: str) -> DataFrame:
     links = materialize(
         commits.select(
             F.concat(F.lit(ACCOUNT), F.col("author_id").cast("string")).alias("account"),
-            F.concat(F.lit(EMAIL), normalized("commit_author_email")).alias("email"),
+            _email_identity().alias("email"),
         ).distinct()
     )
     identities = connected_components(links).toDF("identity", "person")
@@ -34,3 +39,27 @@ def resolve_identities(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(F.col("identity").startswith(EMAIL)).alias("emails"),
     )
     return lookup(identities, persons, ["person"])
+
+
+def attribute_unlinked_commits(spark: SparkSession, source: str) -> DataFrame:
+    """Find the account behind each commit that has none, which the KPIs pool under a null login.
+
+    ``attribution`` is ``matched`` if the person with the commit's address has exactly one account,
+    ``ambiguous`` if they have several, and otherwise ``unknown``. Only a match sets ``author_id``.
+    """
+    unlinked = (
+        read_current(spark, source, COMMITS, ["author_id", "commit_author_email"])
+        .where(F.isnull("author_id"))
+        .select("commit_sha", "repo", _email_identity().alias("identity"))
+    )
+    accounts = F.col("accounts")
+    attribution = F.when(accounts == 1, "matched").when(accounts > 1, "ambiguous")
+    # Accounts sort before addresses, so a person with one account is named after it.
+    only_account = F.when(accounts == 1, F.substring_index("person", ":", -1).cast("bigint"))
+    return lookup(unlinked, resolve_identities(spark, source), ["identity"]).select(
+        "commit_sha",
+        "repo",
+        "person",
+        attribution.otherwise("unknown").alias("attribution"),
+        only_account.alias("author_id"),
+    )

@@ -1,6 +1,6 @@
 """All jobs by name. Each takes ``(spark, source)`` and options, and returns a DataFrame."""
 
-from forgelens.analytics import contributors, estimates, issues, pull_requests, repositories
+from forgelens.analytics import contributors, estimates, files, issues, pull_requests, repositories
 from forgelens.graphs import ancestry, collaboration, identities
 from forgelens.learning import forecast, merges, people, triage
 from forgelens.plans import extraction, history, incremental, maintenance, refresh, relations
@@ -54,9 +54,11 @@ JOBS = {
         payloads.missing_item_numbers,
         audits.kpi_inflation_audit,
         audits.merge_commit_reconciliation,
+        audits.outdated_reloads,
         pull_requests.open_pr_idle_time,
         pull_requests.pr_size_staleness_correlation,
         pull_requests.cycle_time_percentiles,
+        pull_requests.merge_outlook_by_age,
         pull_requests.concurrent_open_prs,
         issues.issue_resolution_by_label,
         issues.assignee_workload,
@@ -66,7 +68,8 @@ JOBS = {
         repositories.activity_rollup,
         repositories.top_contributors,
         repositories.contributor_concentration,
-        repositories.file_hotspots,
+        files.file_hotspots,
+        files.orphaned_files,
         contributors.retention_cohorts,
         contributors.onboarding_funnel,
         contributors.rolling_contributor_work,
@@ -83,6 +86,7 @@ JOBS = {
         responses.stream_ingest_details,
         responses.stream_request_failures,
         identities.resolve_identities,
+        identities.attribute_unlinked_commits,
         ancestry.commit_history_depth,
         ancestry.pull_request_commits,
         collaboration.maintainer_rank,

@@ -1,11 +1,12 @@
 """Linear and logistic scores, with corrections for groups too numerous to be features."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forgelens.operators.relational import lookup
@@ -13,7 +14,6 @@ from forgelens.sources.scratch import materialize
 
 # The ridge penalty is worth about this many examples, so it fades as the data grows.
 RIDGE_STRENGTH = 4.0
-MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
 
@@ -22,32 +22,32 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def with_linear_score(examples: DataFrame, logistic: bool) -> DataFrame:
-    """Fit ``label`` from ``features`` on the rows that have one, and add ``score`` to all rows.
+def label_range(training: DataFrame) -> Row:
+    """The number of examples, and their lowest and highest ``label``."""
+    return training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+
+
+def with_linear_score(examples: DataFrame, features: Column, logistic: bool) -> DataFrame:
+    """Fit ``label``, where it is not null, from an array of features; add ``score`` to all rows.
 
     For a ``logistic`` model the score is in log-odds. If the labels offer nothing to tell apart,
-    every row gets the same score.
+    every row gets the same score. The fitted coefficients are applied as a plain expression, so
+    the model object never travels to the executors.
     """
     training = examples.where(F.isnotnull("label"))
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    count, lowest, highest = label_range(training)
     if lowest == highest:
         level = lowest or 0.0
-        odds = (count * level + 1) / (count * (1 - level) + 1) if logistic else None
-        scored = examples.withColumn("score", F.log(F.lit(odds)) if logistic else F.lit(level))
-        return scored.drop("features")
+        if logistic:
+            level = math.log((count * level + 1) / (count * (1 - level) + 1))
+        return examples.withColumn("score", F.lit(level))
 
-    settings = {
-        "regParam": RIDGE_STRENGTH / count,
-        "standardization": False,
-        "maxIter": MAX_ITERATIONS,
-        "tol": TOLERANCE,
-    }
-    if logistic:
-        model, score = LogisticRegression(**settings), vector_to_array(F.col("rawPrediction"))[1]
-    else:
-        model, score = LinearRegression(solver="l-bfgs", **settings), F.col("prediction")
-    scored = model.fit(training).transform(examples)
-    return scored.select(*examples.columns, score.alias("score")).drop("features")
+    estimator = LogisticRegression if logistic else LinearRegression
+    model = estimator(
+        regParam=RIDGE_STRENGTH / count, standardization=False, maxIter=30, tol=TOLERANCE
+    ).fit(training.select("label", array_to_vector(features).alias("features")))
+    terms = F.zip_with(features, F.lit(model.coefficients.toArray()), lambda x, w: x * w)
+    return examples.withColumn("score", F.reduce(terms, F.lit(model.intercept), lambda a, b: a + b))
 
 
 def with_group_corrections(

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,8 @@ _OPENING_FIELDS = """
     additions deletions changed_files commit_count
 """.split()
 
-HASHED_FEATURES = 1 << 12
+# How many traits get a coefficient of their own; rarer ones fall to the intercept.
+TRAIT_FEATURES = 100
 
 # Counts beyond this come from generated code and say no more than this one does.
 LARGEST_TELLING_COUNT = 20_000
@@ -35,24 +35,43 @@ def _magnitude(count: Column) -> Column:
     return F.log1p(bounded)
 
 
-def _opening_features() -> dict[str, Column]:
-    return {
-        "lines": _magnitude(lines_changed()),
-        "lines_unknown": lines_changed().isNull(),
-        "files": _magnitude(F.col("changed_files")),
-        "commits": _magnitude(F.col("commit_count")),
+def _sizes() -> Column:
+    counts = (lines_changed(), F.col("changed_files"), F.col("commit_count"))
+    return F.array(*map(_magnitude, counts), lines_changed().isNull().cast("double"))
+
+
+def _traits() -> Column:
+    """What kind of pull request this is, as tags such as ``intent=fix``."""
+    traits = {
         "intent": F.lower(F.regexp_extract("pr_title", r"\p{L}+", 0)),
         "association": F.col("author_association"),
-        "account_type": F.col("author_type"),
-        "target_branch": F.col("base_branch"),
+        "account": F.col("author_type"),
+        "branch": F.col("base_branch"),
     }
+    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
+
+
+def _features(examples: DataFrame) -> Column:
+    """The sizes, followed by one indicator for each trait that is common in the training rows."""
+    common = (
+        examples.where(F.isnotnull("label"))
+        .select(F.explode("traits").alias("trait"))
+        .groupBy("trait")
+        .count()
+        .orderBy(F.desc("count"), "trait")
+        .take(TRAIT_FEATURES)
+    )
+    indicators = F.transform(
+        F.lit([row.trait for row in common]).cast("array<string>"),
+        lambda trait: F.array_contains("traits", trait).cast("double"),
+    )
+    return F.concat("sizes", indicators)
 
 
 def _score_new_pull_requests(
     pull_requests: DataFrame, outcome: Column, label: Column, cut: datetime, logistic: bool
 ) -> DataFrame:
     """Learn ``label`` before the cut; give later pull requests their ``outcome`` and ``score``."""
-    features = _opening_features()
     is_new = F.coalesce(F.col("created_at") >= moment(cut), F.lit(False))
     examples = materialize(
         pull_requests.select(
@@ -62,13 +81,11 @@ def _score_new_pull_requests(
             is_new.alias("is_new"),
             outcome.alias("outcome"),
             F.when(~is_new, label.cast("double")).alias("label"),
-            *(value.alias(name) for name, value in features.items()),
+            _sizes().alias("sizes"),
+            _traits().alias("traits"),
         ).where(F.col("is_new") | F.isnotnull("label"))
     )
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
-    )
-    scored = with_linear_score(hasher.transform(examples).drop(*features), logistic)
+    scored = with_linear_score(examples, _features(examples), logistic).drop("sizes", "traits")
     caution = MERGE_CAUTION if logistic else DURATION_CAUTION
     return with_group_corrections(scored, caution, logistic).where("is_new")
 

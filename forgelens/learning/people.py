@@ -53,14 +53,10 @@ def predict_contributor_lapse(
         )
         .where(F.col("recent_activities") > 0)
     )
-    examples = outlooks.withColumns(
-        {
-            "features": array_to_vector(F.col("signals")),
-            "label": F.when(vantage < moment(cut), F.col("lapsed").cast("double")),
-        }
-    )
+    known_outcome = F.when(vantage < moment(cut), F.col("lapsed").cast("double"))
+    examples = outlooks.withColumn("label", known_outcome)
     return (
-        with_linear_score(examples, logistic=True)
+        with_linear_score(examples, F.col("signals"), logistic=True)
         .where(vantage == moment(cut))
         .withColumn("lapse_probability", F.round(probability(F.col("score")), 6))
         .select("author_id", "recent_activities", "lapsed", "lapse_probability")
@@ -82,12 +78,15 @@ def _centres(points: DataFrame, wanted: int) -> list[list[float]]:
     """K-means centres of weighted distinct points, each of which is closest to at least one point.
 
     K-means can end with fewer useful centres than asked for. The worst-served point then becomes
-    a centre itself, until there are enough or every point is one.
+    a centre itself, until there are enough.
     """
-    if points.isEmpty():
-        return [[0.0] * len(_PROFILE)]
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=wanted, weightCol="count", seed=1, tol=0.01).fit(vectors)
+    count = points.count()
+    if count <= wanted:
+        return [row.point for row in points.collect()] or [[0.0] * len(_PROFILE)]
+    # Among few points, the default start may pick fewer centres than wanted, and then fails.
+    start = "k-means||" if count > 10 * wanted else "random"
+    kmeans = KMeans(k=wanted, initMode=start, weightCol="count", seed=1, tol=0.01)
+    model = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         worst_fits = (
@@ -97,10 +96,9 @@ def _centres(points: DataFrame, wanted: int) -> list[list[float]]:
             .collect()
         )
         centres = [centres[index] for index, _ in sorted(worst_fits)]
-        distance, point = max(fit for _, fit in worst_fits)
-        if len(centres) == wanted or distance == 0:
+        if len(centres) == wanted:
             return centres
-        centres.append(point)
+        centres.append(max(fit for _, fit in worst_fits).point)
 
 
 def contributor_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:

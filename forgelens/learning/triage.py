@@ -1,5 +1,6 @@
 """Help with new issues: what kind each one is, and who might take it."""
 
+import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -9,22 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import TRAINING_CUT
-from forgelens.functions.dates import hours_between, moment
+from forgelens.functions.dates import moment
 from forgelens.functions.text import normalized_set
+from forgelens.learning.linear import TOLERANCE, label_range
 from forgelens.models.current import read_current
 from forgelens.operators.relational import lookup, top_per_group
 from forgelens.sources.entities import ISSUES
-from forgelens.sources.scratch import Scratch, materialize
+from forgelens.sources.scratch import materialize
 
 # The kinds of issue, by the label that marks them.
 CLASSES = ("bug", "feature", "question", "docs")
 
 VOCABULARY_SIZE = 1 << 17
 
-# An assignment counts half as much after this many hours (two years).
-ASSIGNMENT_HALF_LIFE = 2 * 365 * 24
-# An assignment to an issue of the same kind counts this much extra.
-SAME_KIND_BONUS = 0.25
+# What speaks for a developer: an earlier assignment in the repository, the extra if that issue was
+# of the same kind, and an issue they reported there.
+ASSIGNMENT_POINTS = 8
+SAME_KIND_POINTS = 1
+REPORT_POINTS = 2
 
 
 def issue_class() -> Column:
@@ -46,30 +49,36 @@ def suggest_issue_label(spark: SparkSession, source: str, cut: datetime = TRAINI
     The model is a multinomial logistic regression over the words of title and body. Its lasso
     penalty removes the many words that say nothing about the class.
     """
-    issues = read_current(spark, source, ISSUES, ["label_names", "created_at", "issue_title", "body"])
-    class_number = F.array_position(F.lit(list(CLASSES)), F.col("actual_label")) - 1
-    examples, labels = Scratch(spark).advance(
-        issues.withColumn("actual_label", issue_class()).select(
+    fields = ["label_names", "created_at", "issue_title", "body"]
+    classes = F.lit(list(CLASSES))
+    # Classes are numbered from 1, which also keeps the model multinomial if only two occur.
+    class_number = F.array_position(classes, F.col("actual_label"))
+    examples = materialize(
+        read_current(spark, source, ISSUES, fields)
+        .withColumn("actual_label", issue_class())
+        .select(
             "issue_id",
             "actual_label",
             F.when(F.col("created_at") < moment(cut), class_number).alias("label"),
             F.concat(_terms("issue_title"), _terms("body")).alias("terms"),
-        ),
-        count=F.count("label"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
+        )
+    )
+    suggestion = F.element_at(classes, F.col("prediction").cast("int")).alias("suggested_label")
+    return _classify_unlabelled(examples).select("issue_id", "actual_label", suggestion)
+
+
+def _classify_unlabelled(examples: DataFrame) -> DataFrame:
+    """Learn ``label`` from ``terms``, and give the rows without one a ``prediction``."""
+    training, unlabelled = examples.where(F.isnotnull("label")), examples.where(F.isnull("label"))
+    count, lowest, highest = label_range(training)
+    if lowest == highest:
+        return unlabelled.withColumn("prediction", F.lit(lowest or 1))
+    words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    # A word's chance correlation with a class shrinks with the square root of the sample.
+    classifier = LogisticRegression(
+        regParam=0.5 / math.sqrt(count), elasticNetParam=1.0, maxIter=20, tol=TOLERANCE
     )
-    unlabelled = examples.where(F.isnull("label"))
-    if labels["lowest"] == labels["highest"]:
-        predicted = unlabelled.withColumn("prediction", F.lit(labels["lowest"] or 0))
-    else:
-        words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        penalty = 0.5 / labels["count"] ** 0.5
-        classifier = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=20, tol=1e-4)
-        model = Pipeline(stages=[words, classifier]).fit(examples.where(F.isnotnull("label")))
-        predicted = model.transform(unlabelled)
-    suggestion = F.get(F.lit(list(CLASSES)), F.col("prediction").cast("int"))
-    return predicted.select("issue_id", "actual_label", suggestion.alias("suggested_label"))
+    return Pipeline(stages=[words, classifier]).fit(training).transform(unlabelled)
 
 
 def recommend_assignees(
@@ -77,27 +86,34 @@ def recommend_assignees(
 ) -> DataFrame:
     """Suggest developers for each new issue from the earlier assignments in its repository.
 
-    A developer's score is their past assignments, with more weight on recent ones and on those of
-    the issue's own kind. Developers are ranked once per repository and kind, so an issue only
-    ever meets its few suggestions and not all the candidates.
+    The candidates are the repository's earlier assignees, scored by their assignments, with extra
+    weight on those of the issue's own kind, and by the issues they reported. They are ranked once
+    per repository and kind, so an issue meets only its few suggestions and not all candidates.
     """
+    logins = ["assignee_login", "author_login"]
     issues = materialize(
-        read_current(spark, source, ISSUES, ["label_names", "created_at", "assignee_login"]).select(
-            "issue_id", "repo", "created_at", "assignee_login", issue_class().alias("kind")
+        read_current(spark, source, ISSUES, ["label_names", "created_at", *logins]).select(
+            "issue_id", "repo", "created_at", *logins, issue_class().alias("kind")
         )
     )
-    recency = F.pow(F.lit(0.5), hours_between("created_at", moment(cut)) / ASSIGNMENT_HALF_LIFE)
-    is_same_kind = F.col("kind") == F.col("asked_kind")
-    weight = recency * F.when(is_same_kind, 1 + SAME_KIND_BONUS).otherwise(1)
-    scores = (
-        issues.where((F.col("created_at") < moment(cut)) & F.isnotnull("assignee_login"))
-        .withColumn("asked_kind", F.explode(F.lit([*CLASSES, None])))
-        .groupBy("repo", "asked_kind", "assignee_login")
-        # Decimals add up exactly, so ties fall the same way however the rows are partitioned.
-        .agg(F.sum(weight.cast("decimal(8,6)")))
-        .toDF("repo", "kind", "suggested_login", "score")
+    was_assigned = F.col("role") == "assignee_login"
+    assignments = F.count_if(was_assigned)
+    score = (
+        ASSIGNMENT_POINTS * assignments
+        + SAME_KIND_POINTS * F.count_if(was_assigned & (F.col("past_kind") == F.col("kind")))
+        + REPORT_POINTS * F.count_if(~was_assigned)
+    )
+    candidates = (
+        issues.where(F.col("created_at") < moment(cut))
+        .withColumnRenamed("kind", "past_kind")
+        .unpivot(["repo", "past_kind"], logins, "role", "suggested_login")
+        .where(F.isnotnull("suggested_login"))
+        .withColumn("kind", F.explode(F.lit([*CLASSES, None])))
+        .groupBy("repo", "kind", "suggested_login")
+        .agg(assignments.alias("assignments"), score.alias("score"))
+        .where(F.col("assignments") > 0)
     )
-    best = top_per_group(scores, ["repo", "kind"], [F.desc("score"), "suggested_login"], places)
+    best = top_per_group(candidates, ["repo", "kind"], [F.desc("score"), "suggested_login"], places)
     new_issues = issues.where(F.col("created_at") >= moment(cut))
     return lookup(new_issues, best, ["repo", "kind"], "inner").select(
         "issue_id", "place", F.col("assignee_login").alias("actual_login"), "suggested_login"

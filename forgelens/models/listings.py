@@ -59,8 +59,8 @@ def listed_items(
     once; an item that two pages list counts twice.
 
     Issue listings also hold pull requests, marked by the mere presence of a key; for these
-    ``is_wanted`` is false. Real issues are complete as listed and have their document in
-    ``issue``. Callers that select neither ``item`` nor ``issue`` shuffle no document text.
+    ``is_wanted`` is false. Real issues (``is_issue``) are complete as listed and have their
+    document in ``issue``. Callers that select neither ``item`` nor ``issue`` shuffle no documents.
     """
     if default_max_pages < 1:
         raise ValueError(f"the page cap must be at least 1, not {default_max_pages}")
@@ -71,7 +71,8 @@ def listed_items(
     items = (
         page_items(pages)
         .withColumn("is_wanted", ~is_pull_request)
-        .withColumn("issue", F.when(is_issue_object & F.col("is_wanted"), item))
+        .withColumn("is_issue", is_issue_object & F.col("is_wanted"))
+        .withColumn("issue", F.when(F.col("is_issue"), item))
     )
     return (
         lookup(items, _last_pages(runs, pages, default_max_pages), ["run_id", "entity"], "inner")
@@ -123,18 +124,22 @@ def issue_documents(items: DataFrame) -> DataFrame:
     return issues.select(*LISTING_PLACE, "repo", "item_key", F.col("issue").alias("contents"))
 
 
-def summarize(runs: DataFrame, items: DataFrame, details: DataFrame) -> DataFrame:
-    """Per run and entity, how many items were listed, extracted and skipped; 0 where none were."""
-    fetched = usable_details(details).select(*DETAIL_KEY).distinct()
-    outcomes = lookup(items, fetched.withColumn("has_detail", F.lit(True)), DETAIL_KEY).select(
+def summarize(runs: DataFrame, items: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Per run and entity, how many items were listed, extracted and skipped; 0 where none were.
+
+    ``fetched`` has the ``DETAIL_KEY`` of every item with a usable detail.
+    """
+    found = fetched.select(*DETAIL_KEY).distinct().withColumn("has_detail", F.lit(True))
+    outcomes = lookup(items, found, DETAIL_KEY).select(
         "run_id",
         "entity",
         "is_wanted",
-        (F.isnotnull("has_detail") | F.isnotnull("issue")).alias("has_document"),
+        (F.isnotnull("has_detail") | F.col("is_issue")).alias("has_document"),
     )
-    listings = F.explode(F.lit([entity.listing for entity in ENTITIES]))
+    listings = [entity.listing for entity in ENTITIES]
     return (
-        union_all([outcomes, runs.select("run_id", listings.alias("entity"))])
+        union_all([outcomes, runs.select("run_id", F.explode(F.lit(listings)).alias("entity"))])
+        .where(F.col("entity").isin(listings))
         .groupBy("run_id", "entity")
         .agg(
             F.count("is_wanted").alias("listed"),

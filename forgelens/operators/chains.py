@@ -1,4 +1,4 @@
-"""Follow parent pointers by doubling: a chain of length n takes about log2(n) joins.
+"""Follow parent pointers by pointer jumping, in a logarithmic number of passes.
 
 Both operators take ``parents``, with one row per ``node`` and its ``parent``, which may be null
 or name a node that is not there. They read it several times.
@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from forgelens.operators.relational import lookup
 from forgelens.sources.scratch import Scratch
 
+# Each pass multiplies the distance that a pointer spans by this factor. Its hops all join to the
+# same table, which is shuffled and written only once per pass.
+GROWTH = 8
+
 
 def chain_roots(parents: DataFrame) -> DataFrame:
     """Each ``node`` with the ``root`` its chain ends at, its ``depth``, and ``is_complete``.
 
     A chain is complete if its root names no parent. A chain that runs into a cycle has no root
-    and no depth. The ``is_complete`` column stays null until a node's pointer reaches a root.
+    and no depth, and is not complete.
     """
     present = parents.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
     is_root = F.isnull("has_parent")
+    # A root points at itself. Elsewhere ``is_complete`` stays null until the pointer reaches one.
     pointers = lookup(parents, present, ["parent"]).select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
@@ -28,16 +33,18 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     scratch, pending = Scratch(parents.sparkSession), None
     has_arrived = F.isnotnull("is_complete")
     while True:
-        pointers, measured = scratch.advance(pointers, pending=F.count_if(~has_arrived))
-        # Each jump settles the pending node closest to a root. If none was, only cycles are left.
-        if measured["pending"] in (0, pending):
+        pointers = scratch.advance(pointers)
+        travelling = pointers.where(~has_arrived)
+        pending_before, pending = pending, travelling.count()
+        # A pass settles at least the node closest to a root. If none was, only cycles are left.
+        if pending in (0, pending_before):
             break
-        pending = measured["pending"]
-        onward = pointers.toDF("ancestor", "next_ancestor", "next_depth", "next_is_complete")
-        jumped = lookup(pointers.where(~has_arrived), onward, ["ancestor"], "inner").select(
-            "node", "next_ancestor", F.col("depth") + F.col("next_depth"), "next_is_complete"
-        )
-        pointers = pointers.where(has_arrived).union(jumped)
+        onward = pointers.toDF("ancestor", "next", "distance", "outcome")
+        for _ in range(GROWTH - 1):
+            travelling = lookup(travelling, onward, ["ancestor"]).selectExpr(
+                "node", "next AS ancestor", "depth + distance AS depth", "outcome AS is_complete"
+            )
+        pointers = pointers.where(has_arrived).unionByName(travelling)
     return pointers.select(
         "node",
         F.when(has_arrived, F.col("ancestor")).alias("root"),
@@ -51,28 +58,44 @@ def walk_chains(starts: DataFrame, parents: DataFrame) -> DataFrame:
 
     ``starts`` has one row per ``walk``, with its first ``node`` and its greatest ``length``. A
     walk ends early before a node that is not there or that it has visited. Once the first n steps
-    are known, jumping n nodes ahead from each of them gives the next n.
+    are known, jumps of n nodes from each of them give the steps that follow.
     """
     spark, nodes = starts.sparkSession, parents.select("node")
-    walked, leaps = Scratch(spark), Scratch(spark)
     steps = lookup(starts.where(F.col("length") > 0), nodes, ["node"], "left_semi")
     steps = steps.withColumn("step", F.lit(1).cast("long"))
     jumps = lookup(parents.select("node", "parent"), nodes.toDF("parent"), ["parent"], "left_semi")
-    stride = 1
-    with leaps:
+    walked, stride = Scratch(spark), 1
+    with Scratch(spark) as jump_tables:
         while True:
-            goes_on = (F.col("step") == stride) & (F.col("length") > stride)
-            steps, measured = walked.advance(steps, unfinished=F.count_if(goes_on))
-            if not measured["unfinished"]:
+            steps = walked.advance(steps)
+            if steps.where((F.col("step") == stride) & (F.col("length") > stride)).isEmpty():
                 return steps.select("walk", "step", "node")
-            if stride > 1:
-                twice = lookup(jumps, jumps.toDF("parent", "beyond"), ["parent"], "inner")
-                jumps, _ = leaps.advance(twice.select("node", F.col("beyond").alias("parent")))
-            further = steps.withColumn("step", F.col("step") + stride).where("step <= length")
-            landed = lookup(further, jumps, ["node"], "inner").withColumn("node", F.col("parent"))
-            steps = (
-                steps.unionByName(landed.drop("parent"))
-                .groupBy("walk", "length", "node")
-                .agg(F.min("step").alias("step"))
-            )
-            stride *= 2
+            jumps = jump_tables.advance(jumps)
+            first_visits = _extended(steps, jumps, stride).groupBy("walk", "length", "node")
+            steps = first_visits.agg(F.min("step").alias("step"))
+            jumps, stride = _lengthened(jumps), stride * GROWTH
+
+
+def _extended(steps: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
+    """The steps, and those that repeated jumps from them reach within each walk's length."""
+    going_on = steps.where(F.col("step") + stride <= F.col("length"))
+    stops = ["node", *(f"stop_{hop}" for hop in range(1, GROWTH))]
+    for here, there in zip(stops, stops[1:]):
+        going_on = lookup(going_on, jumps.toDF(here, there), [here])
+    further = (
+        going_on.select(
+            "walk", "length", "step", F.posexplode(F.array(*stops[1:])).alias("hop", "node")
+        )
+        .withColumn("step", F.col("step") + (F.col("hop").cast("long") + 1) * stride)
+        .where(F.isnotnull("node") & (F.col("step") <= F.col("length")))
+    )
+    return steps.unionByName(further.drop("hop"))
+
+
+def _lengthened(jumps: DataFrame) -> DataFrame:
+    """Jumps ``GROWTH`` times as long, for the nodes whose chain goes that far."""
+    longer = jumps
+    for _ in range(GROWTH - 1):
+        hopped = lookup(longer, jumps.toDF("parent", "beyond"), ["parent"], "inner")
+        longer = hopped.selectExpr("node", "beyond AS parent")
+    return longer

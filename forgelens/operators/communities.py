@@ -35,21 +35,20 @@ def _settle(ties: DataFrame, seeds: DataFrame, sweeps: int) -> DataFrame:
     """Move nodes to their best community, sweep after sweep."""
     scratch = Scratch(ties.sparkSession)
     degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members, graph = scratch.advance(seeds.join(degrees, "node"), volume=F.sum("degree"))
+    members = scratch.advance(seeds.join(degrees, "node"))
+    graph_volume = members.agg(F.sum("degree")).first()[0]
     for sweep in range(sweeps):
-        choices = _best_communities(ties, members, graph["volume"])
         # All nodes move at once. Allowing one direction per sweep stops pairs from just swapping.
         may_move = (F.col("best") < F.col("community")) == F.lit(sweep % 2 == 0)
-        members, measured = scratch.advance(
-            choices.select(
+        members = scratch.advance(
+            _best_communities(ties, members, graph_volume).select(
                 "node",
                 "degree",
                 F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
                 (F.col("best") != F.col("community")).alias("is_restless"),
-            ),
-            restless=F.count_if("is_restless"),
+            )
         )
-        if not measured["restless"]:
+        if members.where("is_restless").isEmpty():
             break
     return members.select("node", "community")
 

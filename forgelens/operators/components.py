@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while quiet_steps < 2:
         relinked = next(steps)(links.select("high", "low"))
         distinct = relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, measured = scratch.advance(distinct, moves=F.count_if("moved"))
-        quiet_steps = 0 if measured["moves"] else quiet_steps + 1
+        links = scratch.advance(distinct)
+        quiet_steps = quiet_steps + 1 if links.where("moved").isEmpty() else 0
 
     nodes = edges.select(F.explode(F.array_compact(F.array(a, b))).alias("node")).distinct()
     centres = links.select(F.col("high").alias("node"), "low")

@@ -3,49 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.measures import sum_or_zero
 from forgelens.operators.relational import lookup, union_all
-from forgelens.sources.scratch import Scratch, materialize
+from forgelens.sources.scratch import Scratch
+
+ITERATIONS_PER_SAVE = 5
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` on a link with its ``score``; the scores sum to 1.
 
-    ``links`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without
-    outgoing links spreads its score over all nodes. That amount is measured while an iteration is
-    written and enters the next as a constant, so an iteration is one join and one aggregate.
+    ``links`` has one row per non-null ``source`` and ``target``, with a positive ``weight``. A
+    sink, which is a node without outgoing links, spreads its score evenly over all nodes.
     """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        lookup(links, outgoing, ["source"]).select(
-            "source", "target", (F.col("weight") / F.col("total")).alias("share")
+    states = Scratch(links.sparkSession)
+    with Scratch(links.sparkSession) as fixed:
+        nodes = fixed.save(
+            links.unpivot(["weight"], ["source", "target"], "end", "node")
+            .groupBy("node")
+            .agg(F.sum(F.when(F.col("end") == "source", F.col("weight"))).alias("outgoing"))
+        )
+        even_share = 1 / max(nodes.count(), 1)
+        transfers = fixed.save(_transfers(links, nodes, even_share, damping))
+        scores = (
+            _also_to_pool(nodes).groupBy("node").agg((F.count("*") * even_share).alias("score"))
         )
+        received = F.sum(F.expr("share * score + grant")).alias("score")
+        for iteration in range(1, iterations + 1):
+            senders = scores.withColumnRenamed("node", "source")
+            scores = lookup(transfers, senders, ["source"], "inner").groupBy("node").agg(received)
+            if iteration % ITERATIONS_PER_SAVE == 0 and iteration < iterations:
+                scores = states.advance(scores)
+        return states.advance(scores.where(F.isnotnull("node")))
+
+
+def _also_to_pool(rows: DataFrame) -> DataFrame:
+    """Repeat the rows of sinks for the pool, a null node whose score is the sum of theirs."""
+    pooled = rows.where(F.isnull("outgoing")).withColumn("node", F.lit(None))
+    return rows.unionByName(pooled)
+
+
+def _transfers(links: DataFrame, nodes: DataFrame, even_share: float, damping: float) -> DataFrame:
+    """One iteration as a sparse matrix: ``node`` gets ``share`` of a score, plus a ``grant``.
+
+    The pool stands in for all sinks. That takes one row per node rather than one per sink and
+    node, and leaves an iteration with a single join and no global sum to wait for.
+    """
+    senders = nodes.withColumnRenamed("node", "source")
+    along_links = lookup(links, senders, ["source"]).select(
+        "source",
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    # Scores are kept multiplied by the number of nodes, so every node starts at 1.
-    scores = (
-        links.unpivot([], ["source", "target"], "end", "node")
-        .groupBy("node")
-        .agg(F.bool_and(F.col("end") == "target").alias("is_sink"), F.lit(1.0).alias("score"))
+    from_pool = nodes.select("node", F.lit(damping * even_share).alias("share"))
+    grants = nodes.select(
+        F.col("node").alias("source"), "node", F.lit((1 - damping) * even_share).alias("grant")
     )
-    measures = {
-        "nodes": F.greatest(F.count("*"), F.lit(1)),
-        "in_sinks": sum_or_zero(F.when(F.col("is_sink"), F.col("score"))),
-    }
-    scratch = Scratch(links.sparkSession)
-    scores, measured = scratch.advance(scores, **measures)
-    for _ in range(iterations):
-        senders = scores.select(F.col("node").alias("source"), "score")
-        passed = lookup(shares, senders, ["source"], "inner").selectExpr(
-            "target AS node", "share * score AS received"
-        )
-        base = 1 - damping + damping * measured["in_sinks"] / measured["nodes"]
-        updated = (
-            union_all([passed, scores.select("node", "is_sink")])
-            .groupBy("node")
-            .agg(
-                F.bool_or("is_sink").alias("is_sink"),
-                (base + damping * sum_or_zero("received")).alias("score"),
-            )
-        )
-        scores, measured = scratch.advance(updated, **measures)
-    return scores.select("node", (F.col("score") / measured["nodes"]).alias("score"))
+    transfers = union_all([along_links, from_pool, grants]).fillna(0.0, ["share", "grant"])
+    return _also_to_pool(lookup(transfers, nodes, ["node"])).drop("outgoing")

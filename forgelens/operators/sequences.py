@@ -65,14 +65,12 @@ def with_mean_rank(rows: DataFrame, keys: Sequence[str], names: Mapping[str, str
 
 
 def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """The ranges, ``first_missing`` to ``last_missing``, absent from 1 up to a group's maximum."""
+    """The ranges, ``first_missing`` to ``last_missing``, absent from 1 up to a group's maximum.
+
+    ``rows`` is read twice, and should be free of repeats so that blocks stay small.
+    """
     in_block = Window.partitionBy(*keys, "_block").orderBy(number)
-    known = (
-        rows.where(F.col(number) > 0)
-        .select(*keys, number)
-        .distinct()
-        .withColumn("_block", block_of(number))
-    )
+    known = rows.where(F.col(number) > 0).select(*keys, number, block_of(number).alias("_block"))
     inside_blocks = known.withColumn("_previous", F.lag(number).over(in_block))
     across_blocks = (
         known.groupBy(*keys, "_block")

@@ -48,7 +48,7 @@ def ingest_summary(
     return listings.summarize(
         read_input(spark, source, RUNS),
         _listed_items(spark, source, default_max_pages),
-        read_input(spark, source, DETAILS),
+        listings.usable_details(read_input(spark, source, DETAILS)),
     )
 
 
@@ -117,15 +117,17 @@ def load_responses(
     with Scratch(spark) as scratch:
         items = scratch.save(_listed_items(spark, source, default_max_pages).drop("item"))
 
-        def load(entity: Entity) -> None:
+        def load(entity: Entity) -> DataFrame:
             table, history = warehouse.table(entity.raw_table), input_name(entity.raw_table)
             append_raw(table, _documents(spark, source, items, entity))
+            loaded = table.read().withColumn("entity", F.lit(entity.listing))
             if inputs.has(history):
                 table.link(f"{source}/{history}")
+            return loaded
 
-        run_together(spark, load, ENTITIES)
-        summary = listings.summarize(runs, items, read_input(spark, source, DETAILS))
-        _log_load(runs, warehouse.publish("ingest_summary", summary))
+        stored = union_all(run_together(spark, load, ENTITIES).values())
+        summary = warehouse.publish("ingest_summary", listings.summarize(runs, items, stored))
+    _log_load(runs, summary)
 
 
 def _log_load(runs: DataFrame, summary: DataFrame) -> None:

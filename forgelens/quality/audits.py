@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from forgelens.functions.dates import week_start
 from forgelens.functions.measures import is_merge_commit, lines_changed
 from forgelens.models.current import read_current
-from forgelens.operators.relational import lookup
-from forgelens.plans.relations import read_marts
-from forgelens.sources.entities import COMMITS, PULL_REQUESTS
+from forgelens.operators.relational import lookup, union_all
+from forgelens.plans.relations import read_marts, read_staged
+from forgelens.sources.entities import COMMITS, ISSUES, PULL_REQUESTS
 
 
 def kpi_inflation_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -52,3 +52,29 @@ def merge_commit_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         "commit_lines",
         (F.col("commit_lines") - lines_changed()).alias("line_difference"),
     )
+
+
+def outdated_reloads(spark: SparkSession, source: str) -> DataFrame:
+    """List pull requests and issues whose last load brought an older state than an earlier one.
+
+    These point to stale caches or replayed runs, and are the items that any consumer who simply
+    takes the last loaded copy gets wrong.
+    """
+    fields = {entity: [entity.key, "updated_at"] for entity in (PULL_REQUESTS, ISSUES)}
+    items = union_all(
+        rows.dropna()
+        .groupBy(F.lit(entity.raw_table).alias("table_name"), F.col(entity.key).alias("item_id"))
+        .agg(
+            F.max(F.struct("_extracted_at", "updated_at", "repo")).alias("last_load"),
+            F.max("updated_at").alias("newest_updated_at"),
+        )
+        for entity, rows in read_staged(spark, source, fields).items()
+    )
+    return items.where(F.col("last_load.updated_at") < F.col("newest_updated_at")).select(
+        "table_name",
+        "item_id",
+        "last_load.repo",
+        F.col("last_load._extracted_at").alias("last_loaded_at"),
+        F.col("last_load.updated_at").alias("loaded_updated_at"),
+        "newest_updated_at",
+    )

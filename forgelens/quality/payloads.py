@@ -126,4 +126,5 @@ def missing_item_numbers(spark: SparkSession, source: str) -> DataFrame:
         for entity, rows in read_staged(spark, source, fields).items()
     )
     length = F.col("last_missing").cast("long") - F.col("first_missing") + 1
-    return missing_ranges(numbers, ["repo"], "number").withColumn("missing_count", length)
+    known = materialize(numbers.distinct())
+    return missing_ranges(known, ["repo"], "number").withColumn("missing_count", length)

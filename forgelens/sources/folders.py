@@ -19,6 +19,11 @@ class Folder:
         """Whether a file or folder exists under this relative name."""
         return self._files.exists(self._child(name))
 
+    def file_size(self, name: str) -> int | None:
+        """The length of a file in bytes; None for a folder."""
+        status = self._files.getFileStatus(self._child(name))
+        return status.getLen() if status.isFile() else None
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         if not self.has(subfolder):

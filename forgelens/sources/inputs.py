@@ -6,6 +6,7 @@ Each may be one Parquet file or a folder of them.
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.sources.entities import ENTITIES, Entity
+from forgelens.sources.folders import Folder
 from forgelens.sources.tables import Warehouse
 
 RAW_COLUMNS = ("repo", "contents", "_extracted_at")
@@ -23,6 +24,9 @@ SCHEMAS = {
     DETAILS: f"run_id bigint, entity string, item_key string, {_RESPONSE}",
 }
 
+SMALL_FILE_BYTES = 16 << 20
+BYTES_WORTH_A_TASK = 256 << 10
+
 
 def input_name(table: str) -> str:
     """The name of a table's file or folder inside a source."""
@@ -31,7 +35,8 @@ def input_name(table: str) -> str:
 
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan an input table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{input_name(table)}")
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{input_name(table)}")
+    return _spread_if_one_small_file(rows, source, table)
 
 
 def read_raw(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
@@ -52,4 +57,18 @@ def stream_input(
     # By default Spark skips files whose modification time lies a week behind the newest.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{source}/{{{input_name(table)}}}")
+    rows = reader.parquet(f"{source}/{{{input_name(table)}}}")
+    return _spread_if_one_small_file(rows, source, table)
+
+
+def _spread_if_one_small_file(rows: DataFrame, source: str, table: str) -> DataFrame:
+    """Share out a table that Spark would leave to one core. Larger tables are never shuffled here.
+
+    Spark sizes scan tasks by compressed bytes, but JSON shrinks tenfold and is slow to parse.
+    """
+    spark = rows.sparkSession
+    size = Folder(spark, source).file_size(input_name(table))
+    if size is None or size > SMALL_FILE_BYTES:
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows

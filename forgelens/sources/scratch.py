@@ -6,23 +6,30 @@ read single columns, and gives the planner a measured size for choosing joins.
 
 import tempfile
 from functools import cache
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.sources.folders import OwnFolder
 
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder inside the shared checkpoint directory."""
+    """This application's own folder inside the shared checkpoint directory."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = _single_machine_directory()
-    return f"{shared.rstrip('/')}/forgelens-{context.applicationId}"
+    key = (context.applicationId, shared)
+    return _application_folders.setdefault(key, OwnFolder(spark, shared)).uri
+
+
+def clear_scratch() -> None:
+    """Remove all intermediate results of this process. Frames that read them become unusable."""
+    while _application_folders:
+        _application_folders.popitem()[1].remove()
 
 
 @cache
@@ -44,17 +51,12 @@ class Scratch:
         frame.write.parquet(folder.uri)
         return self._spark.read.schema(frame.schema).parquet(folder.uri)
 
-    def advance(self, frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Save the next state of a loop and remove the earlier ones.
-
-        Its number of ``rows`` and the given aggregates are measured in the same pass.
-        """
-        observation = Observation()
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        saved = self.save(frame.observe(observation, F.count("*").alias("rows"), *aggregates))
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Save the next state of a loop and remove the earlier ones."""
+        saved = self.save(frame)
         while len(self._saved) > 1:
             self._saved.pop(0).remove()
-        return saved, observation.get
+        return saved
 
     def __enter__(self) -> "Scratch":
         return self
@@ -65,9 +67,5 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once for several readers. Its files stay for as long as they are needed.
-
-    The caller's result is lazy and reads them later, so clearing them out is left to the retention
-    of the checkpoint directory, as with ``DataFrame.checkpoint``.
-    """
+    """Compute a frame once for several readers. Its files stay until ``clear_scratch``."""
     return Scratch(frame.sparkSession).save(frame)

@@ -32,7 +32,9 @@ def write_source(folder: Path, **tables: list[tuple]) -> str:
             table_folder.mkdir(parents=True, exist_ok=True)
             rows = [dict(zip(columns, row)) for row in tables.get(short_name, [])]
             table = pa.Table.from_pylist(rows, pa.schema(columns))
-            pq.write_table(table, table_folder / f"{uuid4().hex}.parquet")
+            # Spark ignores names with a leading dot, so a running stream sees only whole files.
+            pq.write_table(table, table_folder / ".landing")
+            (table_folder / ".landing").rename(table_folder / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
