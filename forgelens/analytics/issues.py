@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.dates import hours_between
 from forgelens.functions.measures import is_open_work
-from forgelens.functions.text import closed_issue_numbers, normalized_set
-from forgelens.models.current import copies, newest, read_current
+from forgelens.functions.text import normalized_set
+from forgelens.models.current import read_current
 from forgelens.operators.relational import lookup
 from forgelens.sources.entities import ISSUES, PULL_REQUESTS
-from forgelens.sources.inputs import read_raw
 
 
 def issue_resolution_by_label(spark: SparkSession, source: str) -> DataFrame:
@@ -63,16 +62,10 @@ def assignee_workload(spark: SparkSession, source: str) -> DataFrame:
 
 def issue_fix_lead_time(spark: SparkSession, source: str) -> DataFrame:
     """Link issues to the merged pull requests that say they close them, and time the first fix."""
-    raw = read_raw(spark, source, PULL_REQUESTS)
-    claims = (
-        copies(raw, PULL_REQUESTS, ["is_merged", "merged_at", "body"])
-        .withColumn("issue_numbers", closed_issue_numbers("body"))
-        .drop("body")
-    )
     fixes = (
-        newest(claims, PULL_REQUESTS)
+        read_current(spark, source, PULL_REQUESTS, ["is_merged", "merged_at", "closes_issues"])
         .where(F.col("is_merged") & F.isnotnull("merged_at"))
-        .withColumn("issue_number", F.explode("issue_numbers"))
+        .withColumn("issue_number", F.explode("closes_issues"))
         .groupBy("repo", "issue_number")
         .agg(F.count("*").alias("fixing_prs"), F.min(F.struct("merged_at", "pr_id")).alias("first"))
     )

@@ -119,7 +119,8 @@ def merge_outlook_by_age(spark: SparkSession, source: str, as_of: datetime = AS_
         read_current(spark, source, PULL_REQUESTS, fields)
         .where(~F.col("is_draft") & (hours_seen >= 0))
         .groupBy(
-            size_band(lines_changed()).alias("size_band"), F.floor(hours_seen / 24).alias("age_days")
+            size_band(lines_changed()).alias("size_band"),
+            F.floor(hours_seen / 24).alias("age_days"),
         )
         .agg(
             F.count("*").alias("last_seen"),

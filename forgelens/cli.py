@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, with the job's parameters as options, and ``sql``."""
+"""The command line: a subcommand per job, with its parameters as options; ``sql``; ``unused``."""
 
 import argparse
 import inspect
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelens.jobs import JOBS
 from forgelens.plans.refresh import open_warehouse, run_sql
 from forgelens.quality.rules import broken_rules
-from forgelens.session import build_session
-from forgelens.sources.scratch import clear_scratch
+from forgelens.session import build_session, size_shuffles
+from forgelens.sources.tables import Warehouse
 from forgelens.streaming.runner import Pace
 
 # How an option is read, by the type of its parameter.
@@ -35,8 +35,9 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--master", help="Spark master, if not given by spark-submit")
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master, if not given by spark-submit")
+    shared = argparse.ArgumentParser(add_help=False, parents=[cluster])
     shared.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
     shared.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
 
@@ -53,38 +54,47 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--files-per-batch", type=int)
                 command.add_argument("--poll-interval", help='keep running, e.g. "1 minute"')
             else:
-                flag, style = "--" + option.name.replace("_", "-"), _OPTION_STYLES[option.annotation]
-                command.add_argument(flag, default=option.default, **style)
+                style = _OPTION_STYLES[option.annotation] | {"default": option.default}
+                command.add_argument("--" + option.name.replace("_", "-"), **style)
 
     sql = commands.add_parser("sql", parents=[shared], help="Query a built warehouse, read-only.")
     sql.add_argument("warehouse")
     sql.add_argument("query")
     sql.add_argument("--source", help="where the raw tables are, if not in the warehouse")
+
+    about = "List the data folders that a warehouse's tables no longer read. Deletes nothing."
+    commands.add_parser("unused", parents=[cluster], help=about).add_argument("warehouse")
     return parser
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "sql":
-        open_warehouse(spark, arguments.warehouse, arguments.source)
-        return run_sql(spark, arguments.query)
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, given = JOBS[arguments.command], vars(arguments)
     if "poll_interval" in given:
         given["pace"] = Pace(arguments.files_per_batch, arguments.poll_interval)
+    size_shuffles(spark, arguments.source)
     return job(spark, arguments.source, **{o.name: given[o.name] for o in _options(job)})
 
 
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    if arguments.command == "unused":
+        for folder in Warehouse(spark, arguments.warehouse).unused_folders():
+            print(folder)
+        return 0
+    if arguments.command == "sql":
+        open_warehouse(spark, arguments.warehouse, arguments.source)
+        return _present(run_sql(spark, arguments.query), arguments)
+    return _present(_run_job(spark, arguments), arguments)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if ``quality_report`` finds a broken rule."""
     arguments = _parser().parse_args(argv)
     if spark:
-        return _present(_run(spark, arguments), arguments)
+        return _run(spark, arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("forgelens").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
-        try:
-            return _present(_run(spark, arguments), arguments)
-        finally:
-            clear_scratch()
+        return _run(spark, arguments)
 
 
 def _present(result: DataFrame, arguments: argparse.Namespace) -> int:

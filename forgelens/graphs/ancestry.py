@@ -48,7 +48,7 @@ def pull_request_commits(spark: SparkSession, source: str) -> DataFrame:
     )
     tips = commits.where(F.isnotnull("branch_tip")).select("node", "branch_tip")
     starts = lookup(merged, tips.toDF("merge_commit_sha", "node"), ["merge_commit_sha"], "inner")
-    steps = walk_chains(starts.select("walk", "node", F.col("commit_count").alias("length")), commits)
+    steps = walk_chains(starts.selectExpr("walk", "node", "commit_count AS length"), commits)
     return lookup(lookup(steps, commits, ["node"]), merged, ["walk"]).select(
         F.col("walk").alias("pr_id"),
         F.col("step").cast("int"),

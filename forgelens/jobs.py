@@ -16,6 +16,7 @@ JOBS = {
         extraction.ingest_issues,
         extraction.flatten_pages,
         extraction.ingest_summary,
+        extraction.listing_outcomes,
         extraction.refetch_backlog,
         relations.stg_pull_requests,
         relations.stg_commits,
@@ -33,6 +34,7 @@ JOBS = {
         relations.cycle_time_by_author,
         relations.wip_tracking,
         refresh.refresh_tables,
+        refresh.refresh_deduplicated,
         refresh.extract_and_refresh,
         refresh.adhoc_row_counts,
         incremental.upsert_pull_requests,
@@ -40,6 +42,7 @@ JOBS = {
         incremental.incremental_contributor_work,
         maintenance.partitioned_facts,
         maintenance.compact_raw_tables,
+        maintenance.snapshot_current_items,
         history.pr_state_history,
         history.contributor_login_history,
         reports.quality_report,

@@ -64,7 +64,7 @@ def predict_contributor_lapse(
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared ``distance`` from ``point`` to its closest centre, and that centre's ``index``."""
+    """The squared ``distance`` from ``point`` to the closest centre, and its ``index``."""
     options = (
         "named_struct('distance', {}, 'index', {})".format(
             " + ".join(f"pow(point[{axis}] - {x!r}D, 2)" for axis, x in enumerate(centre)), index

@@ -43,7 +43,9 @@ def _terms(field: str) -> Column:
     return F.array_append(tagged, field)
 
 
-def suggest_issue_label(spark: SparkSession, source: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def suggest_issue_label(
+    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT
+) -> DataFrame:
     """Suggest bug, feature, question or docs for new and unlabelled issues, from their text.
 
     The model is a multinomial logistic regression over the words of title and body. Its lasso

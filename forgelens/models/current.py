@@ -1,15 +1,26 @@
 """Each item once, as its newest copy shows it. The reports beyond the KPI tables start here."""
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.measures import is_by_person
-from forgelens.operators.relational import keep_greatest, union_all
+from forgelens.operators.relational import keep_greatest, keep_latest, lookup, union_all
 from forgelens.sources.documents import parse
 from forgelens.sources.entities import ENTITIES, Entity
-from forgelens.sources.inputs import read_raw
+from forgelens.sources.inputs import has_raw, read_raw, stored_bytes
+from forgelens.sources.scratch import materialize
+from forgelens.sources.tables import Mark, Table, Warehouse
+
+# Up to this size of a raw table's files, shuffling its documents is cheaper than avoiding it.
+SINGLE_PASS_BYTES = 64 << 20
+
+# The most tied items whose 8-byte hashes are broadcast.
+MAX_BROADCAST_TIES = 4_000_000
+
+_RAW_FILES = "raw files"
 
 
 def copy_times(entity: Entity) -> list[str]:
@@ -29,17 +40,82 @@ def copies(raw: DataFrame, entity: Entity, fields: Iterable[str]) -> DataFrame:
     return parsed.where(F.isnotnull(entity.key)).select(*columns)
 
 
-def newest(item_copies: DataFrame, entity: Entity, per: Sequence[str] = ()) -> DataFrame:
-    """The newest of each item's copies, or of those equal in ``per``, without the document text."""
+def newest_copies(
+    raw: DataFrame, entity: Entity, fields: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Key, copy times, ``repo`` and fields of each item's newest copy, or the newest per ``per``.
+
+    The document text is most of a row but matters only where copies tie in time and disagree on
+    a requested field. A large table is therefore reduced without it. If any items are tied, a
+    second scan picks out their documents, and only those are compared. Should there be too many
+    to broadcast, all documents are compared, as they are for a small table.
+    """
+    keys = [entity.key, *per]
+    times = [name for name in copy_times(entity) if name not in per]
     order = [name for name in copy_order(entity) if name not in per]
-    return keep_greatest(item_copies, [entity.key, *per], order).drop("contents")
+    all_copies = copies(raw, entity, fields)
+
+    def compare_documents(rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, keys, order).drop("contents")
+
+    if stored_bytes(raw) <= SINGLE_PASS_BYTES:
+        return compare_documents(all_copies)
+
+    latest = materialize(keep_latest(all_copies.drop("contents"), keys, times))
+    clear, tied = latest.where("NOT is_tied").drop("is_tied"), latest.where("is_tied")
+    ties = tied.count()
+    if ties == 0:
+        return clear
+    if ties > MAX_BROADCAST_TIES:
+        return compare_documents(all_copies)
+    same_loads = copies(_sharing_hash(raw, tied, ["_extracted_at"]), entity, fields)
+    settled = compare_documents(_sharing_hash(same_loads, tied, keys))
+    return clear.unionByName(lookup(settled, tied.select(*keys), keys, "left_semi"))
+
+
+def _sharing_hash(rows: DataFrame, few: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Without a shuffle, the rows whose columns hash like those of a row in ``few``."""
+    hashes = F.broadcast(few.select(F.xxhash64(*columns).alias("_hash")).distinct())
+    return rows.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+
+
+def write_snapshot(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
+    """Store all typed fields of the newest copies, and return the stored rows."""
+    fields = [name for name, field in entity.fields.items() if field.type != "json"]
+    snapshot = _snapshot_table(warehouse, entity)
+    if not _is_made_from(snapshot, raw):
+        snapshot.replace(newest_copies(raw, entity, fields), mark=Mark(_RAW_FILES, _digest(raw)))
+    return snapshot.read()
+
+
+def _snapshot_table(warehouse: Warehouse, entity: Entity) -> Table:
+    return warehouse.table(f"snapshot_{entity.listing}")
+
+
+def _is_made_from(snapshot: Table, raw: DataFrame) -> bool:
+    return snapshot.position(_RAW_FILES) == _digest(raw)
+
+
+def _digest(raw: DataFrame) -> int:
+    """A number that changes whenever a file joins or leaves a table."""
+    return int(hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()[:15], 16)
 
 
 def read_current(
-    spark: SparkSession, source: str, entity: Entity, fields: Iterable[str]
+    spark: SparkSession, source: str, entity: Entity, fields: Sequence[str]
 ) -> DataFrame:
-    """The source's items of one kind, with their key, ``repo``, copy times and the fields."""
-    return newest(copies(read_raw(spark, source, entity), entity, fields), entity)
+    """The source's items of one kind, with their key, copy times, ``repo`` and the fields.
+
+    They come from the source's snapshot if it has one, unless its raw table has changed since.
+    """
+    snapshot = _snapshot_table(Warehouse(spark, source), entity)
+    if snapshot.version and (
+        not has_raw(spark, source, entity)
+        or _is_made_from(snapshot, read_raw(spark, source, entity))
+    ):
+        columns = dict.fromkeys([entity.key, *copy_times(entity), "repo", *fields])
+        return snapshot.read().select(*columns)
+    return newest_copies(read_raw(spark, source, entity), entity, fields)
 
 
 def read_contributions(

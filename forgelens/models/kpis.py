@@ -2,7 +2,7 @@
 
 They report per login and count fact rows as stored: an item that was extracted twice adds to the
 sums twice, and a renamed account's work appears under each of its logins.
-``forgelens.quality.audits.kpi_inflation_audit`` measures both effects.
+``kpi_inflation_audit`` measures both effects, and ``refresh_deduplicated`` removes them.
 """
 
 from collections.abc import Callable, Mapping

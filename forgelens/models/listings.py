@@ -1,6 +1,6 @@
 """From landed API responses to documents: listing pages name the items, details describe them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.json_text import (
@@ -20,9 +20,11 @@ OK = 200
 PAST_LAST_PAGE = 422
 BAD_GATEWAY = 502
 
+LISTINGS = [entity.listing for entity in ENTITIES]
 # The listings whose items lack line counts and are therefore fetched again one by one.
 LISTINGS_WITH_DETAILS = (PULL_REQUESTS.listing, COMMITS.listing)
 
+LISTING_KEY = ["run_id", "entity"]
 DETAIL_KEY = ("run_id", "entity", "item_key")
 LISTING_PLACE = ("run_id", "page", "position")
 
@@ -62,8 +64,6 @@ def listed_items(
     ``is_wanted`` is false. Real issues (``is_issue``) are complete as listed and have their
     document in ``issue``. Callers that select neither ``item`` nor ``issue`` shuffle no documents.
     """
-    if default_max_pages < 1:
-        raise ValueError(f"the page cap must be at least 1, not {default_max_pages}")
     pages = pages.where(F.col("page") >= 1)
     item = F.col("item")
     is_issue_object = (F.col("entity") == ISSUES.listing) & item.isNotNull() & item.startswith("{")
@@ -75,22 +75,83 @@ def listed_items(
         .withColumn("issue", F.when(F.col("is_issue"), item))
     )
     return (
-        lookup(items, _last_pages(runs, pages, default_max_pages), ["run_id", "entity"], "inner")
+        lookup(items, _last_pages(runs, pages, default_max_pages), LISTING_KEY, "inner")
         .where(F.col("page") <= F.col("last_page"))
         .drop("last_page", "fetched_at")
         .dropDuplicates(["entity", *LISTING_PLACE])
     )
 
 
-def _last_pages(runs: DataFrame, pages: DataFrame, default_max_pages: int) -> DataFrame:
+def _ends_listing() -> Column:
     status = F.col("status")
-    ends_listing = (status == PAST_LAST_PAGE) | ((status == OK) & is_empty_array(F.col("body")))
-    cap = F.coalesce("max_pages", F.lit(default_max_pages))
+    return (status == PAST_LAST_PAGE) | ((status == OK) & is_empty_array(F.col("body")))
+
+
+def _page_cap(default_max_pages: int) -> Column:
+    if default_max_pages < 1:
+        raise ValueError(f"the page cap must be at least 1, not {default_max_pages}")
+    return F.coalesce("max_pages", F.lit(default_max_pages))
+
+
+def _last_pages(runs: DataFrame, pages: DataFrame, default_max_pages: int) -> DataFrame:
+    last_page = F.least(_page_cap(default_max_pages), F.col("end") - 1)
     return (
-        pages.groupBy("run_id", "entity")
-        .agg(F.min(F.when(ends_listing, F.col("page"))).alias("end"))
+        pages.groupBy(*LISTING_KEY)
+        .agg(F.min(F.when(_ends_listing(), F.col("page"))).alias("end"))
         .join(runs, "run_id")
-        .select("run_id", "entity", "repo", F.least(cap, F.col("end") - 1).alias("last_page"))
+        .select(*LISTING_KEY, "repo", last_page.alias("last_page"))
+    )
+
+
+def _every_listing(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("entity", F.explode(F.lit(LISTINGS)))
+
+
+def listing_outcomes(
+    runs: DataFrame, pages: DataFrame, default_max_pages: int = DEFAULT_MAX_PAGES
+) -> DataFrame:
+    """Per run and entity, why the listing ended and what became of the pages up to there."""
+    pages = pages.where(F.col("page") >= 1)
+    bodies = F.when(F.col("status") == OK, F.col("body"))
+    states = (
+        with_parsed(pages, "items", bodies, "array<string>")
+        .withColumns({"is_read": F.isnotnull("items"), "is_end": _ends_listing()})
+        .select(*LISTING_KEY, "page", "status", "is_read", "is_end")
+        .distinct()
+    )
+    page, cap = F.col("page"), _page_cap(default_max_pages)
+    counts = page <= F.col("last_page")
+    tallies = (
+        lookup(states, _last_pages(runs, pages, default_max_pages), LISTING_KEY, "inner")
+        .groupBy(*LISTING_KEY)
+        .agg(
+            F.count_if(counts & F.col("is_read")).alias("pages_read"),
+            F.count_if(counts & ~F.col("is_read")).alias("pages_failed"),
+            F.max(page).alias("furthest"),
+            F.min(F.when(F.col("is_end"), F.struct("page", "status"))).alias("end"),
+        )
+    )
+    has_ended = F.col("end.page") <= cap
+    outcome = (
+        F.when(cap < 1, "refused")
+        .when(has_ended & (F.col("end.status") == OK), "exhausted")
+        .when(has_ended, "service_limit")
+        .when(F.col("furthest") >= cap, "page_cap")
+        .otherwise("stopped")
+    )
+    expected = F.greatest(F.least(cap, "furthest", F.col("end.page") - 1), F.lit(0))
+    return (
+        _every_listing(runs)
+        .join(tallies, LISTING_KEY, "left")
+        .fillna(0, ["pages_read", "pages_failed", "furthest"])
+        .select(
+            *LISTING_KEY,
+            "repo",
+            outcome.alias("outcome"),
+            "pages_read",
+            "pages_failed",
+            (expected - F.col("pages_read") - F.col("pages_failed")).alias("pages_missing"),
+        )
     )
 
 
@@ -108,7 +169,7 @@ def usable_details(details: DataFrame) -> DataFrame:
 
 
 def detail_documents(items: DataFrame, details: DataFrame, entity: Entity) -> DataFrame:
-    """Listed pull requests or commits with the latest usable detail of their run as ``contents``."""
+    """Listed pull requests or commits with their run's latest usable detail as ``contents``."""
     of_entity = F.col("entity") == entity.listing
     bodies = usable_details(details.where(of_entity)).select(
         *DETAIL_KEY, "fetched_at", F.col("body").alias("contents")
@@ -131,16 +192,14 @@ def summarize(runs: DataFrame, items: DataFrame, fetched: DataFrame) -> DataFram
     """
     found = fetched.select(*DETAIL_KEY).distinct().withColumn("has_detail", F.lit(True))
     outcomes = lookup(items, found, DETAIL_KEY).select(
-        "run_id",
-        "entity",
+        *LISTING_KEY,
         "is_wanted",
         (F.isnotnull("has_detail") | F.col("is_issue")).alias("has_document"),
     )
-    listings = [entity.listing for entity in ENTITIES]
     return (
-        union_all([outcomes, runs.select("run_id", F.explode(F.lit(listings)).alias("entity"))])
-        .where(F.col("entity").isin(listings))
-        .groupBy("run_id", "entity")
+        union_all([outcomes, _every_listing(runs).select(*LISTING_KEY)])
+        .where(F.col("entity").isin(LISTINGS))
+        .groupBy(*LISTING_KEY)
         .agg(
             F.count("is_wanted").alias("listed"),
             F.count_if("has_document").alias("extracted"),

@@ -121,6 +121,27 @@ def dim_contributors(activity: DataFrame) -> DataFrame:
     return classify_identities(combine_identities(as_milestones(activity)))
 
 
+def combine_accounts(histories: DataFrame) -> DataFrame:
+    """One history per account, under its last seen login; it is a user if it ever was one."""
+    sighting = F.when(F.isnotnull("author_login"), F.struct("_extracted_at", "author_login"))
+    is_user = F.bool_or(F.col("user_type") == "user")
+    return (
+        histories.groupBy("author_id")
+        .agg(
+            F.max(sighting).alias("last_sighting"),
+            F.when(is_user, "user").otherwise("non-user").alias("user_type"),
+            *combined_milestones(),
+        )
+        .select("author_id", "last_sighting.*", "user_type", *MILESTONES)
+    )
+
+
+def dim_accounts(staged: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The dimension with exactly one row per account; ``_extracted_at`` dates its login."""
+    histories = as_milestones(activity_log(staged, keep=["_extracted_at"]))
+    return combine_accounts(histories.withColumn("user_type", user_type()))
+
+
 class Fact(NamedTuple):
     """A fact table: its name, its event time, the staged fields it needs and how it is built."""
 

@@ -42,7 +42,7 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    """The column's other values, as ``column_name``, ``value_field``, ``n_records``. Null passes."""
+    """The other non-null values, as ``column_name``, ``value_field`` and ``n_records``."""
     return (
         rows.where(~F.col(column).isin(*accepted))
         .groupBy(F.lit(column).alias("column_name"), F.col(column).alias("value_field"))

@@ -22,14 +22,16 @@ MAX_APPENDS = 64
 def merge_into(
     table: Table,
     updates: DataFrame,
+    keys: Sequence[str],
     combine: Transform,
     mark: Mark | None = None,
-    moving_key: str | None = None,
+    rows_can_move: bool = False,
 ) -> None:
-    """Upsert ``updates``, which have one row per key, into a table.
+    """Upsert ``updates``, which are already combined among themselves, into a table.
 
-    ``combine`` reduces stored rows and updates together to one row per key. If an update can move
-    a row to another partition, ``moving_key`` names the key by which its old partition is found.
+    ``combine`` reduces a key's stored rows and updates to what is stored next. The rows of other
+    keys bypass it. If ``rows_can_move`` between partitions, the table's keys are searched for the
+    partitions that they leave.
     """
     if table.includes(mark):
         return
@@ -38,11 +40,13 @@ def merge_into(
         return
     with Scratch(table.spark) as scratch:
         updates = scratch.save(updates)
-        touched = table.partitions_of(updates)
-        if moving_key:
-            outdated = lookup(table.read(), updates.select(moving_key), [moving_key], "left_semi")
-            touched |= table.partitions_of(outdated)
-        table.replace(combine(table.read(touched).unionByName(updates)), touched, mark)
+        updated_keys, touched = updates.select(*keys).distinct(), table.partitions_of(updates)
+        if rows_can_move:
+            touched |= table.partitions_of(lookup(table.read(), updated_keys, keys, "left_semi"))
+        stored = table.read(touched)
+        unaffected = lookup(stored, updated_keys, keys, "left_anti")
+        outdated = lookup(stored, updated_keys, keys, "left_semi")
+        table.replace(unaffected.unionByName(combine(outdated.unionByName(updates))), touched, mark)
 
 
 def insert_new(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -54,8 +58,9 @@ def insert_new(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
         return
     with Scratch(table.spark) as scratch:
         rows = scratch.save(rows.distinct())
-        stored = table.read(table.partitions_of(rows))
-        table.append(lookup(rows, stored, rows.columns, "left_anti"), mark)
+        # Searching the table for the batch lets a small batch travel while the table stays put.
+        known = lookup(table.read(table.partitions_of(rows)), rows, rows.columns, "left_semi")
+        table.append(lookup(rows, known, rows.columns, "left_anti"), mark)
     scattered = {label for label, count in table.folder_counts().items() if count > MAX_APPENDS}
     if scattered:
         table.replace(table.read(scattered), scattered)
@@ -103,7 +108,7 @@ def revise_totals(
         )
 
     differences = summed(signed(added, 1).unionByName(signed(withdrawn, -1)))
-    merge_into(totals, differences, settled, mark)
+    merge_into(totals, differences, keys, settled, mark)
 
 
 def read_totals(totals: Table) -> DataFrame:

@@ -43,6 +43,21 @@ def keep_greatest(
     )
 
 
+def keep_latest(rows: DataFrame, keys: Sequence[str], times: Sequence[str]) -> DataFrame:
+    """One whole row per key with the latest ``times``, which are zoneless; nulls are earliest.
+
+    ``is_tied`` tells whether another row of the key has the same times but other values.
+    """
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, *times)))
+    ages = [F.expr(f"struct({t} IS NULL, TIMESTAMP_NTZ '1970-01-01' - {t})") for t in times]
+    least_of_latest = F.min(F.struct(*ages, values.alias("values")))["values"]
+    return (
+        keep_greatest(rows, keys, times, _least=least_of_latest)
+        .withColumn("is_tied", ~values.eqNullSafe(F.col("_least")))
+        .drop("_least")
+    )
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
 ) -> DataFrame:

@@ -67,15 +67,26 @@ def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a prefix member and could still reach the threshold from there on."""
+    """The pairs that share a prefix member and could still reach the threshold from there on.
+
+    The smaller set of a pair must share a greater part of itself, so it takes part with a shorter
+    prefix. Sets that have only a ubiquitous member in that prefix are all similar to each other.
+    """
     slices = F.ceil(F.col("popularity") / SLICE_SIZE)
-    first = prefixes.withColumn("slice", F.pmod(F.xxhash64("name"), slices)).alias("a")
-    second = prefixes.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).alias("b")
+    least_share = 2 * threshold / (1 + threshold)
+    smaller = (
+        prefixes.where(F.col("remaining") >= F.col("size") * least_share - _TOLERANCE)
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .alias("a")
+    )
+    larger = prefixes.withColumn("slice", F.pmod(F.xxhash64("name"), slices)).alias("b")
     most_shared = F.least("a.remaining", "b.remaining")
     best_similarity = most_shared / (F.col("a.size") + F.col("b.size") - most_shared)
     return (
-        first.join(second, ["member", "slice"])
-        .where((F.col("a.name") < F.col("b.name")) & (best_similarity >= threshold - _TOLERANCE))
-        .select(F.col("a.name").alias("first"), F.col("b.name").alias("second"))
+        smaller.join(larger, ["member", "slice"])
+        .where(F.struct("a.size", "a.name") < F.struct("b.size", "b.name"))
+        .where(best_similarity >= threshold - _TOLERANCE)
+        .select(F.least("a.name", "b.name"), F.greatest("a.name", "b.name"))
+        .toDF("first", "second")
         .distinct()
     )

@@ -52,6 +52,19 @@ def ingest_summary(
     )
 
 
+def listing_outcomes(
+    spark: SparkSession, source: str, default_max_pages: int = DEFAULT_MAX_PAGES
+) -> DataFrame:
+    """Tell for each run and entity whether the listing was read to its end, and which pages failed.
+
+    ``outcome`` is ``exhausted`` after an empty page, ``service_limit`` if the service would page
+    no further, ``page_cap`` if the run's own cap cut the listing off, ``stopped`` if the run never
+    got that far, and ``refused`` for a cap below 1. Only ``page_cap`` calls for a higher cap.
+    """
+    runs, pages = read_input(spark, source, RUNS), read_input(spark, source, PAGES)
+    return listings.listing_outcomes(runs, pages, default_max_pages)
+
+
 def refetch_backlog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the listed pull requests and commits that still lack a detail, for the next run."""
     backlog = listings.unfetched_items(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.models.current import copies, newest
+from forgelens.models.current import newest_copies
 from forgelens.operators.relational import keep_greatest, lookup, union_all
 from forgelens.operators.sequences import state_versions
 from forgelens.plans.relations import read_staged
@@ -20,11 +20,14 @@ def pr_state_history(spark: SparkSession, source: str, output: str | None = None
 
     Copies are ordered by their own update time, whenever they were loaded.
     """
-    seen = copies(read_raw(spark, source, PULL_REQUESTS), PULL_REQUESTS, _STATE)
-    dated = newest(seen.where(F.isnotnull("updated_at")), PULL_REQUESTS, per=["updated_at"])
+    raw = read_raw(spark, source, PULL_REQUESTS)
+    observations = (
+        newest_copies(raw, PULL_REQUESTS, _STATE, per=["updated_at"])
+        .where(F.isnotnull("updated_at"))
+        .select("pr_id", "updated_at", *_STATE)
+    )
     with Scratch(spark) as scratch:
-        observations = scratch.save(dated.select("pr_id", "updated_at", *_STATE))
-        history = state_versions(observations, "pr_id", "updated_at", _STATE)
+        history = state_versions(scratch.save(observations), "pr_id", "updated_at", _STATE)
         return Warehouse(spark, output).publish(
             "pr_state_history", history.withColumn("is_current", F.isnull("valid_to"))
         )

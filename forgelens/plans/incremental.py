@@ -18,7 +18,7 @@ from forgelens.defaults import LOAD_BOUNDARIES
 from forgelens.functions.dates import moment, week_start
 from forgelens.functions.measures import lines_changed, one_if
 from forgelens.models import marts
-from forgelens.models.current import copies, copy_times, newest
+from forgelens.models.current import copy_times, newest_copies
 from forgelens.models.staging import stage
 from forgelens.operators.merging import merge_into, read_totals, revise_totals
 from forgelens.operators.relational import keep_greatest
@@ -71,8 +71,7 @@ def _stored_order(entity: Entity) -> list[str]:
 def _newest_in_load(
     raw: DataFrame, load: Load, entity: Entity, fields: Sequence[str], table: Table
 ) -> DataFrame:
-    items = newest(copies(load.rows(raw), entity, fields), entity)
-    return items.withColumn("_merge", F.lit(table.version))
+    return newest_copies(load.rows(raw), entity, fields).withColumn("_merge", F.lit(table.version))
 
 
 def upsert_pull_requests(
@@ -99,28 +98,13 @@ def upsert_pull_requests(
             updates = _newest_in_load(raw, load, PULL_REQUESTS, fields, table).withColumns(
                 {"first_load": F.lit(load.number), "last_load": F.lit(load.number)}
             )
-            merge_into(table, updates, keep_newest, mark)
+            merge_into(table, updates, ["pr_id"], keep_newest, mark)
     size = lines_changed().alias("total_changes")
     return table.read().select(
         "pr_id", "repo", *_PULL_REQUEST_FIELDS, size, "first_load", "last_load"
     )
 
 
-def _combine_accounts(histories: DataFrame) -> DataFrame:
-    """One row per account, under its last seen login; it is a user if it ever was one."""
-    sighting = F.when(F.isnotnull("author_login"), F.struct("_extracted_at", "author_login"))
-    is_user = F.bool_or(F.col("user_type") == "user")
-    return (
-        histories.groupBy("author_id")
-        .agg(
-            F.max(sighting).alias("last_sighting"),
-            F.when(is_user, "user").otherwise("non-user").alias("user_type"),
-            *marts.combined_milestones(),
-        )
-        .select("author_id", "last_sighting.*", "user_type", *marts.MILESTONES)
-    )
-
-
 def incremental_dim_contributors(
     spark: SparkSession,
     source: str,
@@ -135,9 +119,7 @@ def incremental_dim_contributors(
             entity: stage(load.rows(raw[entity]), entity, fields)
             for entity, fields in marts.ACTIVITY_FIELDS.items()
         }
-        histories = marts.as_milestones(marts.activity_log(staged, keep=["_extracted_at"]))
-        updates = _combine_accounts(histories.withColumn("user_type", marts.user_type()))
-        merge_into(table, updates, _combine_accounts, mark)
+        merge_into(table, marts.dim_accounts(staged), ["author_id"], marts.combine_accounts, mark)
     return table.read().drop("_extracted_at")
 
 
@@ -176,6 +158,6 @@ def incremental_contributor_work(
     for load, mark in _loads(commits, boundaries):
         if not commits.includes(mark):
             updates = _newest_in_load(raw, load, COMMITS, marts.FACTS[COMMITS].fields, commits)
-            merge_into(commits, updates, keep_newest, mark, moving_key="commit_sha")
+            merge_into(commits, updates, ["commit_sha"], keep_newest, mark, rows_can_move=True)
         revise_totals(weeks, commits, _weekly_contribution, ["date_week", "author_id"])
     return read_totals(weeks)

@@ -1,4 +1,4 @@
-"""Storage upkeep: monthly partitions for the facts, and compaction of the raw tables."""
+"""Storage upkeep: monthly fact partitions, compacted raw tables and snapshots of current items."""
 
 from datetime import date
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.defaults import OPEN_MONTH
 from forgelens.functions.dates import month_start
 from forgelens.functions.measures import sum_or_zero
+from forgelens.models.current import write_snapshot
 from forgelens.models.marts import FACTS
 from forgelens.operators.relational import union_all
 from forgelens.plans.relations import read_fact
@@ -97,3 +98,23 @@ def compact_raw_tables(spark: SparkSession, source: str, output: str | None = No
     return union_all(run_together(spark, compact, ENTITIES).values()).select(
         "table_name", "repo", "rows_before", "rows_after", "bytes_before", "bytes_after"
     )
+
+
+def snapshot_current_items(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Store each item's newest copy as typed columns, and count the items per kind and repository.
+
+    Parsing documents and removing their copies is most of the cost of every report on current
+    items. Given ``output`` as their source, those reports skip both and read only the columns
+    they need. A snapshot whose raw table has not changed is not written again.
+    """
+    warehouse = Warehouse(spark, output)
+
+    def snapshot(entity: Entity) -> DataFrame:
+        items = write_snapshot(warehouse, read_raw(spark, source, entity), entity)
+        return items.groupBy(F.lit(entity.kind).alias("kind"), "repo").agg(
+            F.count("*").alias("items"), F.max("activity_at").alias("last_activity_at")
+        )
+
+    return union_all(run_together(spark, snapshot, ENTITIES).values())

@@ -1,12 +1,14 @@
 """Rebuild the whole warehouse from the raw tables, and open it for SQL."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.measures import sum_or_zero
 from forgelens.models import marts
+from forgelens.models.current import read_current
 from forgelens.models.kpis import KPI_TABLES
 from forgelens.models.listings import DEFAULT_MAX_PAGES
 from forgelens.models.marts import MART_TABLES
@@ -63,23 +65,21 @@ def rebuild(
         return materialize(views[entity.staging_view].select(*columns))
 
     staged = run_together(spark, parse_once, ENTITIES)
-    built = marts.build_marts(staged)
+    stored = _publish(warehouse, marts.build_marts(staged))
+    register_views(views | stored)
+    return {entity.staging_view: staged[entity] for entity in ENTITIES} | stored
+
+
+def _publish(warehouse: Warehouse, built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the marts, and then the KPI tables computed from the stored marts."""
+    spark = warehouse.spark
     stored_marts = run_together(spark, lambda name: warehouse.publish(name, built[name]), built)
-    stored_kpis = run_together(
+    return stored_marts | run_together(
         spark, lambda name: warehouse.publish(name, KPI_TABLES[name](stored_marts)), KPI_TABLES
     )
-    register_views(views | stored_marts | stored_kpis)
-    return {entity.staging_view: staged[entity] for entity in ENTITIES} | stored_marts | stored_kpis
-
 
-def refresh_tables(
-    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Rebuild the staging views, marts and KPI tables, and report row counts and control totals.
 
-    Each table is swapped in whole, so the job can be run again at any point after a stop.
-    """
-    relations = rebuild(spark, source, Warehouse(spark, output), strict)
+def _control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         relations[name].agg(
             F.lit(name).alias("relation"),
@@ -89,9 +89,38 @@ def refresh_tables(
         )
         for layer, controls in CONTROL_TOTALS.items()
         for name, control in controls.items()
+        if name in relations
     )
 
 
+def refresh_tables(
+    spark: SparkSession, source: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Rebuild the staging views, marts and KPI tables, and report row counts and control totals.
+
+    Each table is swapped in whole, so the job can be run again at any point after a stop.
+    """
+    return _control_totals(rebuild(spark, source, Warehouse(spark, output), strict))
+
+
+def refresh_deduplicated(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Build the marts and KPI tables with each item once and each account under one login.
+
+    The standard tables count every extraction of an item, and count a renamed account's work
+    under each of its logins. These have the same columns and formulas without either effect. They
+    go to ``<output>/deduplicated``; the result is their row counts and control totals.
+    """
+    fields = marts.needed_fields()
+
+    def read_once(entity: Entity) -> DataFrame:
+        return materialize(read_current(spark, source, entity, fields[entity]))
+
+    items = run_together(spark, read_once, ENTITIES)
+    accounts = marts.dim_accounts(items).drop("_extracted_at")
+    built = marts.build_marts(items) | {"dim_contributors": accounts}
+    return _control_totals(_publish(Warehouse(spark, output).section("deduplicated"), built))
+
+
 def extract_and_refresh(
     spark: SparkSession,
     source: str,

@@ -31,13 +31,15 @@ def quality_report(
 ) -> DataFrame:
     """Evaluate and store all declared data rules of the staging and mart relations.
 
-    With ``strict``, ``DataQualityError`` is raised afterwards if any rule is broken.
+    Marts that ``output`` holds are checked as stored; the others as they would be built. With
+    ``strict``, ``DataQualityError`` is raised afterwards if any rule is broken.
     """
+    warehouse = Warehouse(spark, output)
     lazy = read_staged(spark, source, fields_to_check())
     staged = run_together(spark, lambda entity: materialize(lazy[entity]), ENTITIES)
     relations = {entity.staging_view: staged[entity] for entity in ENTITIES}
-    report = evaluate(relations | marts.build_marts(staged))
-    report = Warehouse(spark, output).publish("quality_report", report)
+    relations |= marts.build_marts(staged) | warehouse.stored(marts.MART_TABLES)
+    report = warehouse.publish("quality_report", evaluate(relations))
     if strict:
         assert_passed(report)
     return report

@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from forgelens.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -15,12 +17,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One value can be a whole listing page, so the default of 4,096 rows may not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Compressed input per shuffle partition, and the most partitions that are worth their overhead.
+INPUT_BYTES_PER_PARTITION = 128 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +40,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, source: str) -> None:
+    """Start shuffles with enough partitions for the source's size, unless a number has been set.
+
+    Adaptive execution merges partitions that turn out small, but cannot divide an aggregate's.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        needed = Folder(spark, source).total_bytes() // INPUT_BYTES_PER_PARTITION
+        if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(setting, min(needed, MAX_SHUFFLE_PARTITIONS))
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

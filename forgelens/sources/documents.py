@@ -5,33 +5,37 @@ text and converted afterwards, so ``"12"`` counts as 12 and an unfit value nulls
 than the row.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.json_text import with_parsed, with_plain_emoji
+from forgelens.functions.text import closed_issue_numbers
 from forgelens.sources.entities import Entity, Field
 
 
 class Reader(NamedTuple):
-    """The type a JSON value is parsed as, and the SQL that converts it (``{0}`` is the value)."""
+    """The type a JSON value is parsed as, and the SQL that converts it (``{0}`` is the value).
+
+    ``finish`` is a further step on the converted column.
+    """
 
     parsed_as: str
-    conversion: str
+    conversion: str = "{0}"
+    finish: Callable[[Column], Column] | None = None
 
 
 READERS = {
-    "string": Reader("string", "{0}"),
-    "json": Reader("string", "{0}"),
+    "string": Reader("string"),
+    "json": Reader("string", finish=with_plain_emoji),
+    "closed_issues": Reader("string", finish=closed_issue_numbers),
     "int": Reader("string", "try_cast({0} AS int)"),
     "bigint": Reader("string", "try_cast({0} AS bigint)"),
     "boolean": Reader("string", "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END"),
     # The cast alone would take a bare number such as 2024 for a year.
-    "timestamp": Reader(
-        "string", "IF(instr({0}, '-') = 5, try_cast({0} AS timestamp_ntz), NULL)"
-    ),
+    "timestamp": Reader("string", "IF(instr({0}, '-') = 5, try_cast({0} AS timestamp_ntz), NULL)"),
     "length": Reader("array<string>", "array_size({0})"),
     "names": Reader("array<string>", "transform({0}, item -> get_json_object(item, '$.name'))"),
     "shas": Reader("array<string>", "transform({0}, item -> get_json_object(item, '$.sha'))"),
@@ -65,8 +69,8 @@ def parse(raw: DataFrame, entity: Entity, names: Iterable[str], strict: bool = F
         *(f"{_conversion(field)} AS {name}" for name, field in fields.items()),
     )
     for name, field in fields.items():
-        if field.type == "json":
-            typed = typed.withColumn(name, with_plain_emoji(F.col(name)))
+        if finish := READERS[field.type].finish:
+            typed = typed.withColumn(name, finish(F.col(name)))
     return typed
 
 

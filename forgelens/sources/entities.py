@@ -66,6 +66,7 @@ PULL_REQUESTS = Entity(
         "changed_files": Field("changed_files", "int"),
         "base_branch": Field("base.ref"),
         "head_branch": Field("head.ref"),
+        "closes_issues": Field("body", "closed_issues"),
     },
 )
 

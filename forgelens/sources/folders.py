@@ -24,6 +24,10 @@ class Folder:
         status = self._files.getFileStatus(self._child(name))
         return status.getLen() if status.isFile() else None
 
+    def total_bytes(self) -> int:
+        """The size of all files in the folder and below it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder; none if it does not exist."""
         if not self.has(subfolder):

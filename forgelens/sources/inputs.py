@@ -47,6 +47,17 @@ def read_raw(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     return read_input(spark, source, entity.raw_table)
 
 
+def has_raw(spark: SparkSession, source: str, entity: Entity) -> bool:
+    """Whether ``read_raw`` finds the entity's raw table in a source."""
+    is_stored = Warehouse(spark, source).table(entity.raw_table).version > 0
+    return is_stored or Folder(spark, source).has(input_name(entity.raw_table))
+
+
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, as the planner has it. No data is read."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def stream_input(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

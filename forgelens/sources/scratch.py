@@ -1,12 +1,16 @@
 """Intermediate results, written as Parquet under the cluster's ``spark.checkpoint.dir``.
 
 A written table survives the loss of any executor, cuts the lineage of a loop, lets later steps
-read single columns, and gives the planner a measured size for choosing joins.
+read single columns, and gives the planner a measured size for choosing joins. Whatever is left
+when the process exits is removed then.
 """
 
+import atexit
 import tempfile
+from contextlib import suppress
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.sources.folders import OwnFolder
@@ -32,6 +36,12 @@ def clear_scratch() -> None:
         _application_folders.popitem()[1].remove()
 
 
+@atexit.register
+def _clear_scratch_if_spark_is_reachable() -> None:
+    with suppress(Py4JError, ConnectionError):
+        clear_scratch()
+
+
 @cache
 def _single_machine_directory() -> str:
     return tempfile.mkdtemp(prefix="forgelens-")

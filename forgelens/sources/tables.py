@@ -50,6 +50,9 @@ class _Version:
         chosen = self.partitions if labels is None else labels
         return {folder for label in chosen for folder in self.partitions.get(label, ())}
 
+    def writes(self) -> set[str]:
+        return {folder.split("/")[1] for folder in self.folders() if folder.startswith("data/")}
+
 
 def by_month(column: str) -> str:
     """Partition by the month of a time, labelled as in ``2024-12-01``, or ``none`` for nulls."""
@@ -95,6 +98,14 @@ class Table:
         """The partitions that hold rows, each with the number of writes that it consists of."""
         return {label: len(folders) for label, folders in self._latest().partitions.items()}
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version does not read: replaced or never published.
+
+        A job only removes what it wrote itself, so those of earlier runs are left to the operator.
+        """
+        unused = set(self._root.names("data")) - self._latest().writes() if self.version else ()
+        return [f"{self._root.uri}/data/{name}" for name in sorted(unused)]
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The labels of the partitions in which these rows belong."""
         if self._partition_by is None:
@@ -192,7 +203,7 @@ class Table:
         self._remove_own_replaced_folders()
 
     def _remove_own_replaced_folders(self) -> None:
-        in_use = {part for folder in self._known.folders() for part in folder.split("/")}
+        in_use = self._known.writes()
         for folder, last_used in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = self._known.number
@@ -220,6 +231,16 @@ class Warehouse:
         """A subfolder with tables of its own."""
         return Warehouse(self.spark, f"{self.location}/{name}")
 
+    def stored(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The rows of those of the named tables that exist."""
+        tables = {name: self.table(name) for name in names}
+        return {name: table.read() for name, table in tables.items() if table.version}
+
+    def unused_folders(self) -> list[str]:
+        """The unused data folders of all tables directly in this warehouse or section."""
+        names = Folder(self.spark, self.location).names("")
+        return [folder for name in sorted(names) for folder in self.table(name).unused_folders()]
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return the stored rows."""
         table = self.table(name)

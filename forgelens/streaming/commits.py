@@ -26,6 +26,8 @@ from forgelens.streaming.runner import Pace, run_stream
 LATE_AFTER = timedelta(hours=168)
 SESSION_GAP_HOURS = 2
 
+_ARRIVAL_KEY = ("repo", "commit_sha", "committer_date")
+
 
 def _commit_stream(spark: SparkSession, source: str, pace: Pace, *fields: str) -> DataFrame:
     raw = stream_input(spark, source, COMMITS.raw_table, pace.files_per_batch)
@@ -45,7 +47,7 @@ def stream_fact_commits(
 
 
 def _combine_arrivals(commits: DataFrame) -> DataFrame:
-    return commits.groupBy("repo", "commit_sha", "committer_date").agg(
+    return commits.groupBy(*_ARRIVAL_KEY).agg(
         F.max("total_changes").alias("total_changes"), F.min("_extracted_at").alias("_extracted_at")
     )
 
@@ -74,7 +76,7 @@ def stream_daily_commits(
     days = warehouse.table("live_daily_commits", by_month("commit_day"))
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        merge_into(commits, _combine_arrivals(batch), _combine_arrivals, mark)
+        merge_into(commits, _combine_arrivals(batch), _ARRIVAL_KEY, _combine_arrivals, mark)
         revise_totals(days, commits, _daily_contribution, ["repo", "commit_day"])
 
     arriving = _commit_stream(spark, source, pace, "commit_sha", "committer_date", "total_changes")
@@ -105,7 +107,7 @@ def stream_commit_sessions(
             F.col("commit_author_date").alias("session_end"),
             F.lit(1).alias("commits"),
         )
-        merge_into(sessions, combine(singles), combine, caught_up)
+        merge_into(sessions, combine(singles), ["author_id"], combine, caught_up)
 
     fields = ("author_id", "commit_sha", "commit_author_date")
     arriving = _commit_stream(spark, source, pace, *fields).select(*fields).dropna()

@@ -42,7 +42,7 @@ def stream_upsert_issues(
     table = warehouse.table("live_issues", by_id_block("issue_id"))
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        merge_into(table, _newest_issues(batch), _newest_issues, mark)
+        merge_into(table, _newest_issues(batch), ["issue_id"], _newest_issues, mark)
 
     raw = stream_input(spark, source, ISSUES.raw_table, pace.files_per_batch)
     arriving = copies(raw, ISSUES, _ISSUE_FIELDS).withColumn("copies", F.lit(1))
@@ -76,7 +76,8 @@ def stream_wip_tracking(
     open_work = warehouse.table("live_wip_tracking")
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        merge_into(pull_requests, _newest_pull_requests(batch), _newest_pull_requests, mark)
+        updates = _newest_pull_requests(batch)
+        merge_into(pull_requests, updates, ["pr_id"], _newest_pull_requests, mark)
         revise_totals(open_work, pull_requests, _open_work_contribution, ["repo", "staleness"])
 
     raw = stream_input(spark, source, PULL_REQUESTS.raw_table, pace.files_per_batch)
@@ -94,7 +95,8 @@ def stream_dim_contributors(
     table = warehouse.table("live_dim_contributors", by_id_block("author_id"))
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        merge_into(table, marts.combine_identities(batch), marts.combine_identities, mark)
+        updates = marts.combine_identities(batch)
+        merge_into(table, updates, ["author_id"], marts.combine_identities, mark)
 
     staged = {}
     for entity, fields in marts.ACTIVITY_FIELDS.items():

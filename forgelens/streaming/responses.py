@@ -27,8 +27,10 @@ def pair_with_details(responses: DataFrame) -> DataFrame:
     means that a body polled without end still matches each listed item at most twice.
     """
     fetched_at, hour = F.col("fetched_at"), hour_number("fetched_at")
-    listed = responses.where(F.isnotnull("page")).select(
-        *DETAIL_KEY, "page", "position", fetched_at, F.explode(F.array(hour, hour + 1)).alias("hour")
+    listed = (
+        responses.where(F.isnotnull("page"))
+        .select(*DETAIL_KEY, "page", "position", fetched_at)
+        .withColumn("hour", F.explode(F.array(hour, hour + 1)))
     )
     bodies = (
         responses.where(F.isnotnull("contents"))

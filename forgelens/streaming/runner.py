@@ -33,7 +33,8 @@ def run_stream(
     already hold that mark skip it. The checkpoint lies in the warehouse because its batch numbers
     only have meaning together with those tables.
     """
-    trigger = {"processingTime": pace.poll_interval} if pace.poll_interval else {"availableNow": True}
+    interval = pace.poll_interval
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, Mark(name, number)))
         .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")

@@ -56,3 +56,10 @@ def assert_matches_definition(actual: DataFrame, name: str, source: str) -> int:
     rows = expected.fetchall()
     assert_rows(actual, rows)
     return len(rows)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that it ended up with."""
+    frame.collect()
+    text = frame._jdf.queryExecution().executedPlan().toString()
+    return text.partition("== Initial Plan ==")[0]

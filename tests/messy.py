@@ -14,7 +14,9 @@ from tests.builders import at, stamp
 REPOS = ["acme/app", "acme/app", "acme/App", "acme/lib", "solo", "über/größe/x"]
 LOGINS = ["ana", "Ana", "bo", "cy", "dee", "zoë", "\U0001f600", "￮", None]
 EMAILS = [f"person{n}@test.example" for n in range(40)] + [" ÄNA@test.example", "", "  ", None]
-LABELS = ["bug", " Bug ", "feature", "DOCS", "question", "Größe", "", "wip \U0001f6a7", 'a "b"', None]
+LABELS = [
+    "bug", " Bug ", "feature", "DOCS", "question", "Größe", "", "wip \U0001f6a7", 'a "b"', None,
+]
 COUNTS = [0, 1, 2, 3, 25, 49, 50, 100, 200, 201, -4, 500_000, 500_001, 1_000_001, 2**31 - 1]
 STARTS = [
     "2023-12-25", "2023-12-31 23:59:59", "2024-01-01", "2024-01-08 10:59", "2024-03-10 02:30",
@@ -85,8 +87,9 @@ class _Maker(random.Random):
         return self.spoiled(ticket | fields)
 
     def issue(self, number: int) -> dict:
+        names = self.sample(LABELS, number % 4)
         fields = {
-            "labels": [{"name": name, "default": False} for name in self.sample(LABELS, number % 4)],
+            "labels": [{"name": name, "default": False} for name in names],
             "assignee": self.account(),
             "state_reason": self.choice([None, "completed", "not_planned"]),
         }
@@ -158,7 +161,8 @@ class _Maker(random.Random):
             failures = [(404, "{}"), (None, None), (502, ""), (200, body[:-2]), (200, f"[{body}]")]
             status, body = self.choice([(200, body)] * 8 + failures)
             for seconds in self.choices([-1, 0, 5, 5, 3600, 3601], k=self.randint(1, 2)):
-                rows.append((run_id, entity, key, status, body, listed + timedelta(seconds=seconds)))
+                fetched = listed + timedelta(seconds=seconds)
+                rows.append((run_id, entity, key, status, body, fetched))
         return rows
 
 

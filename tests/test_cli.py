@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from forgelens import session
 from forgelens.cli import main
 from forgelens.jobs import JOBS
 from tests.builders import account, pull_request, raw, write_source
+from tests.stopping import file_states
 
 
 @pytest.fixture
@@ -39,9 +41,33 @@ def test_a_stream_takes_its_pace_from_options(spark, clean, capsys):
 
 def test_another_process_can_query_a_built_warehouse(spark, clean, output):
     assert main(["extract_and_refresh", clean, "--output", output], spark) == 0
-    query = "SELECT upper(author_login) FROM wip_tracking JOIN stg_pull_requests USING (author_login)"
+    query = """SELECT upper(author_login)
+        FROM wip_tracking JOIN stg_pull_requests USING (author_login)"""
     command = [sys.executable, "-m", "forgelens", "sql", output, query, "--master", "local[2]"]
     finished = subprocess.run(
         command, cwd=Path(__file__).parent.parent, capture_output=True, text=True, timeout=300
     )
     assert finished.returncode == 0 and "ANA" in finished.stdout
+
+
+def test_unused_folders_are_listed_and_nothing_is_deleted(spark, clean, output, capsys):
+    first = JOBS["fact_pull_requests"](spark, clean, output).inputFiles()[0]
+    JOBS["fact_pull_requests"](spark, clean, output)
+    Path(output, "notes", "data", "kept").mkdir(parents=True)
+    before = file_states(output)
+    assert main(["unused", output], spark) == 0
+    listed = capsys.readouterr().out.split()
+    assert [Path(folder).name for folder in listed] == [Path(first).parent.name]
+    assert file_states(output) == before
+
+
+def test_shuffles_are_sized_from_the_source_unless_set(spark, sample, monkeypatch):
+    setting, fresh = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", spark.newSession()
+    session.size_shuffles(fresh, sample)
+    assert fresh.conf.get(setting, None) is None
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 1)
+    session.size_shuffles(fresh, sample)
+    assert int(fresh.conf.get(setting)) == session.MAX_SHUFFLE_PARTITIONS
+    fresh.conf.set(setting, 12)
+    session.size_shuffles(fresh, sample)
+    assert fresh.conf.get(setting) == "12"

@@ -26,5 +26,9 @@ def test_on_empty_tables(spark, empty, name):
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_other_jobs_give_no_rows_for_empty_tables(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+def test_other_jobs_find_nothing_in_empty_tables(spark, empty, name):
+    rows = JOBS[name](spark, empty).collect()
+    if name == "refresh_deduplicated":
+        assert [(row.row_count, row.control_total) for row in rows] == [(0, 0)] * 7
+    else:
+        assert rows == []

@@ -90,7 +90,10 @@ def test_array_elements_keep_their_values(spark, elements):
 
 
 def test_labels_are_compact_text_with_plain_unicode(spark):
-    labels = [{"name": "größe \U0001f6a7 \\uD83D\\uDEA7", "default": None}, {"name": "\\\U0001f600"}]
+    labels = [
+        {"name": "größe \U0001f6a7 \\uD83D\\uDEA7", "default": None},
+        {"name": "\\\U0001f600"},
+    ]
     staged = stage(raw_frame(spark, {"labels": labels}), ISSUES).first()
     assert staged.labels == json.dumps(labels, ensure_ascii=False, separators=(",", ":"))
 

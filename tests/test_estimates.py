@@ -81,11 +81,15 @@ def test_filtering_and_slicing_lose_no_pair(spark, monkeypatch, threshold):
     rng = random.Random(4)
     rows = [(n, int(rng.paretovariate(0.5))) for n in range(150) for _ in range(rng.randint(1, 20))]
     frame = spark.createDataFrame(rows, "team int, person long")
-    assert_rows(similarity.similar_sets(frame, "team", "person", threshold), overlaps(rows, threshold))
+    pairs = similarity.similar_sets(frame, "team", "person", threshold)
+    assert_rows(pairs, overlaps(rows, threshold))
 
 
-def test_a_member_of_every_set_and_two_huge_sets_cost_no_pairs(spark):
-    small = spark.range(1_000_000).selectExpr("id div 10 AS team", "IF(id % 10 = 0, -1, id) AS person")
+@pytest.mark.parametrize("size", [4, 10])
+def test_a_member_of_every_set_and_two_huge_sets_cost_no_pairs(spark, size):
+    small = spark.range(1_000_000).selectExpr(
+        f"id div {size} AS team", f"IF(id % {size} = 0, -1, id) AS person"
+    )
     huge = spark.range(200_000).selectExpr("-1 - id % 2", "5000000 + id div 2 + id % 2 * 50000")
     pairs = similarity.similar_sets(small.union(huge), "team", "person", 0.2).collect()
     assert list(map(tuple, pairs)) == [(-2, -1, pytest.approx(1 / 3, abs=0.05))]

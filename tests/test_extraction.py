@@ -3,7 +3,13 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from forgelens.plans.extraction import extract_to_raw, flatten_pages, ingest_issues, ingest_summary
+from forgelens.plans.extraction import (
+    extract_to_raw,
+    flatten_pages,
+    ingest_issues,
+    ingest_summary,
+    listing_outcomes,
+)
 from forgelens.sources.entities import PULL_REQUESTS
 from forgelens.sources.inputs import DETAILS, PAGES, RUNS, read_raw
 from forgelens.sources.tables import Warehouse
@@ -41,6 +47,29 @@ def test_page_caps(spark, tmp_path):
         extract_to_raw(spark, source, default_max_pages=0)
 
 
+def test_every_way_in_which_a_listing_can_end(spark, tmp_path):
+    pages = [
+        *(listing(1, 1, 11), listing(1, 2, status=502), listing(1, 4), listing(1, 5, 15)),
+        *(listing(2, 1, 21), listing(2, 2, status=422)),
+        *(listing(3, 1, 31), listing(3, 1, 31), listing(3, 2)),
+        listing(4, 1, 41),
+        listing(5, 1, 51),
+    ]
+    runs = [run(1), run(2), run(3, max_pages=1), run(4), run(5, max_pages=0), run(6)]
+    outcomes = listing_outcomes(spark, write_source(tmp_path, runs=runs, pages=pages))
+    assert_rows(
+        outcomes.where("entity = 'pulls'").drop("entity", "repo"),
+        [
+            (1, "exhausted", 1, 1, 1),
+            (2, "service_limit", 1, 0, 0),
+            (3, "page_cap", 1, 0, 0),
+            (4, "stopped", 1, 0, 0),
+            (5, "refused", 0, 0, 0),
+            (6, "stopped", 0, 0, 0),
+        ],
+    )
+
+
 def test_only_a_top_level_key_marks_a_pull_request_among_issues(spark, tmp_path):
     items = [{"id": 1, "pull_request": None}, {"id": 2, "x": {"pull_request": 1}}, {}, None]
     source = write_source(tmp_path, runs=[run(1)], pages=[response(1, "issues", 1, items)])
@@ -64,7 +93,8 @@ def test_later_loads_add_late_details_and_new_runs_only(spark, tmp_path, output,
     assert "pulls: 1 extracted, 1 skipped" in caplog.text
     assert "refused 1 run(s)" in caplog.text
 
-    write_source(source, runs=[run(2)], pages=[listing(2, 1, 2)], details=[detail(1, 2), detail(2, 2)])
+    late_details = [detail(1, 2), detail(2, 2)]
+    write_source(source, runs=[run(2)], pages=[listing(2, 1, 2)], details=late_details)
     assert_rows(extract_to_raw(spark, source, output).drop("table_name", "repo"), [(1, 3, 4, 2)])
     loaded_at = read_raw(spark, output, PULL_REQUESTS).agg({"_extracted_at": "max"}).first()[0]
     assert abs(datetime.now(timezone.utc).replace(tzinfo=None) - loaded_at) < timedelta(minutes=10)

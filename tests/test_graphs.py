@@ -75,7 +75,8 @@ def test_connected_components(spark):
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_maintainer_rank_equals_plain_power_iteration(spark, request, tables):
     source = request.getfixturevalue(tables)
-    query = "SELECT author_id, merged_by_id FROM result WHERE is_merged AND author_id != merged_by_id"
+    query = """SELECT author_id, merged_by_id
+        FROM result WHERE is_merged AND author_id != merged_by_id"""
     merges = defined_rows("current_pull_requests", source, query)
     outgoing, incoming = (Counter(side) for side in zip(*merges))
     accounts = {*outgoing, *incoming}
@@ -100,11 +101,12 @@ def test_planted_teams_are_found_across_their_repositories(spark, tmp_path):
         commits += [(account(1, "helper", "Bot"), f"team{team}/repo0"), (None, f"team{team}/repo0")]
         merges += [(a, b) for a in people for b in people if (a - b) % 2]
         merges += [(100 * team, 100 * (team % 8 + 1) + 1), (100 * team, 100 * team)]
+    day = "2024-01-01"
     source = write_source(
         tmp_path,
         commits=[raw(commit(f"c{n}", who), repo=repo) for n, (who, repo) in enumerate(commits)],
         pulls=[
-            raw(merged_pull_request(n, account(a), "2024-01-01", "2024-01-02", merged_by=account(b)))
+            raw(merged_pull_request(n, account(a), day, day, merged_by=account(b)))
             for n, (a, b) in enumerate(merges)
         ],
     )

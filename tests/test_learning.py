@@ -68,20 +68,22 @@ def test_every_new_pull_request_is_scored_without_its_outcome(
 ):
     scored = job(spark, messy)
     query = f"SELECT pr_id, {outcome} FROM result WHERE created_at >= {CUT}"
-    assert_rows(scored.select(scored.columns[:2]), defined_rows("current_pull_requests", messy, query))
+    assert_rows(scored[scored.columns[:2]], defined_rows("current_pull_requests", messy, query))
     predictions = [(row[0], row[2]) for row in scored.collect()]
     assert all(0 <= prediction <= highest for _, prediction in predictions)
 
     ending = {"merged_at": "2024-01-01T00:00:00Z", "closed_at": "2024-01-01T00:00:00Z"}
-    pulls = with_later_items_changed(
-        messy, "current_pull_requests", state="closed", merged=True, comments=9, draft=True, **ending
-    )
+    ending |= {"state": "closed", "merged": True, "comments": 9, "draft": True}
+    pulls = with_later_items_changed(messy, "current_pull_requests", **ending)
     rescored = job(spark, write_source(tmp_path, pulls=pulls))
     assert_rows(rescored.drop(scored.columns[1]), predictions)
 
 
 def test_models_fall_back_to_a_constant_when_all_examples_agree(spark, tmp_path):
-    pulls = [merged_pull_request(1, None, "2024-01-01", "2024-01-02"), pull_request(2, None, "2024-08-01")]
+    pulls = [
+        merged_pull_request(1, None, "2024-01-01", "2024-01-02"),
+        pull_request(2, None, "2024-08-01"),
+    ]
     issues = [issue(1, labels=[{"name": "docs"}]), issue(2, created=None)]
     source = write_source(tmp_path, pulls=list(map(raw, pulls)), issues=list(map(raw, issues)))
     assert 0.5 < predict_pr_merge(spark, source).first().merge_probability < 1
@@ -106,7 +108,8 @@ def test_labels_are_learned_from_the_end_of_long_texts_in_any_script(spark, tmp_
         written(101, "提案", "Docs", "docs", "other", created="2024-07-01"),
         raw({"id": 102}),
     ]
-    rows = sorted(suggest_issue_label(spark, write_source(tmp_path, issues=examples + scored)).collect())
+    source = write_source(tmp_path, issues=examples + scored)
+    rows = sorted(suggest_issue_label(spark, source).collect())
     assert list(map(tuple, rows[:2])) == [(100, None, "bug"), (101, "docs", "feature")]
     assert len(rows) == 3 and rows[2].suggested_label in CLASSES
 
@@ -161,7 +164,8 @@ def test_lapse_is_scored_from_earlier_activity_only(spark, request, tmp_path, ta
 def test_segments_are_tight(spark, large_sample):
     table = np.array(contributor_segments(spark, large_sample).collect())
     points, segments = np.log1p(table[:, 1:5]), table[:, 5]
-    spread = [len(part) * part.var(axis=0).sum() for part in (points[segments == s] for s in range(5))]
+    parts = [points[segments == segment] for segment in range(5)]
+    spread = [len(part) * part.var(axis=0).sum() for part in parts]
     assert sum(spread) <= 0.25 * len(points) * points.var(axis=0).sum()
 
 
@@ -177,7 +181,9 @@ def test_segments_describe_every_active_person(spark, messy):
 @pytest.mark.parametrize("sizes", [[1], [1, 2, 9], [1, 2, 3, 4, 200]])
 def test_each_of_up_to_five_profiles_gets_its_own_segment(spark, tmp_path, sizes):
     people = [1] * 500 + sizes
-    commits = [raw(commit(f"{p}/{n}", account(p))) for p, size in enumerate(people) for n in range(size)]
+    commits = [
+        raw(commit(f"{p}/{n}", account(p))) for p, size in enumerate(people) for n in range(size)
+    ]
     segments = contributor_segments(spark, write_source(tmp_path, commits=commits))
     assert_rows(segments.select("segment", "commits").distinct(), enumerate(sizes))
 

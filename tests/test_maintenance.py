@@ -17,7 +17,8 @@ def test_one_month_is_read_and_rebuilt_alone(spark, tmp_path, output):
     def commits(**days):
         return [raw(commit(sha, None, day)) for sha, day in days.items()]
 
-    source = write_source(tmp_path / "source", commits=commits(a="2024-11-30", b="2024-12-01", c=None))
+    first_load = commits(a="2024-11-30", b="2024-12-01", c=None)
+    source = write_source(tmp_path / "source", commits=first_load)
     partitioned_facts(spark, source, output)
     november = read_month(Warehouse(spark, output), COMMITS, NOVEMBER).inputFiles()
     assert len(november) == 1

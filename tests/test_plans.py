@@ -12,12 +12,7 @@ from forgelens.plans.extraction import ingest_summary
 from forgelens.quality.payloads import missing_item_numbers
 from forgelens.sources.entities import PULL_REQUESTS
 from forgelens.sources.inputs import read_raw
-
-
-def executed_plan(frame) -> str:
-    frame.collect()
-    text = frame._jdf.queryExecution().executedPlan().toString()
-    return text.partition("== Initial Plan ==")[0]
+from tests.comparing import executed_plan
 
 
 def test_filters_do_not_parse_documents_again(spark, messy):

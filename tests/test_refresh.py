@@ -7,15 +7,17 @@ from forgelens.plans.refresh import (
     adhoc_row_counts,
     extract_and_refresh,
     open_warehouse,
+    refresh_deduplicated,
     refresh_tables,
     run_sql,
 )
+from forgelens.plans.relations import dim_contributors
 from forgelens.quality.reports import quality_report
-from forgelens.quality.rules import DataQualityError
+from forgelens.quality.rules import DataQualityError, broken_rules
 from forgelens.sources.entities import ENTITIES
 from forgelens.sources.tables import Warehouse
-from tests.builders import write_source
-from tests.comparing import assert_matches_definition, connect, defined_rows
+from tests.builders import account, commit, pull_request, raw, write_source
+from tests.comparing import assert_matches_definition, assert_rows, connect, defined_rows
 from tests.stopping import file_states, run_with_stops
 
 RELATIONS = [*(entity.staging_view for entity in ENTITIES), *MART_TABLES, *KPI_TABLES]
@@ -68,6 +70,14 @@ def test_broken_rules_are_signalled_after_the_whole_report_is_stored(spark, mess
     assert Warehouse(spark, output).table("quality_report").read().count() == 32
 
 
+def test_rules_are_checked_on_the_marts_as_stored(spark, tmp_path, output):
+    source = write_source(tmp_path / "source", pulls=[raw(pull_request(1, account(1)))])
+    dim_contributors(spark, source, output)
+    write_source(source, pulls=[raw(pull_request(2, account(2)))])
+    report = quality_report(spark, source, output)
+    assert broken_rules(report) == ["fact_pull_requests.author_id relationships (1)"]
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy"])
 def test_loading_and_rebuilding_twice_equals_one_build_of_all_rows(
     spark, request, tables, tmp_path, output
@@ -85,3 +95,40 @@ def test_loading_and_rebuilding_twice_equals_one_build_of_all_rows(
     assert_matches_definition(work, "contributor_work", extended)
     report = Warehouse(spark, output).table("quality_report").read()
     assert_matches_definition(report, "quality_report", extended)
+
+
+def test_deduplicated_marts_are_those_of_the_newest_copies(spark, messy, tmp_path, output):
+    query = "SELECT repo, contents, _extracted_at FROM result WHERE kind = '{}'"
+    rows = {e.listing: defined_rows("current_items", messy, query.format(e.kind)) for e in ENTITIES}
+    newest = write_source(tmp_path / "newest", **rows)
+
+    totals = refresh_deduplicated(spark, messy, output)
+    tables = Warehouse(spark, f"{output}/deduplicated")
+    stored = {name: tables.table(name).read() for name in (*MART_TABLES, *KPI_TABLES)}
+    assert_matches_definition(stored["fact_commits"], "fact_commits", newest)
+    assert_matches_definition(stored["fact_pull_requests"], "fact_pull_requests", newest)
+    assert_matches_definition(stored["dim_contributors"], "incremental_dim_contributors", newest)
+    assert_rows(totals.select("relation", "row_count"), [(n, stored[n].count()) for n in stored])
+
+
+def test_deduplicated_kpis_count_repeated_and_renamed_work_once(spark, tmp_path, output):
+    before, after = account(1, "ana"), account(1, "ana-maria")
+    source = write_source(
+        tmp_path / "source",
+        commits=[raw(commit("a", before, lines=(5, 0)))] * 2,
+        pulls=[
+            raw(pull_request(1, before)),
+            raw(pull_request(1, after, updated="2024-05-01", state="closed"), "2024-06-01"),
+        ],
+    )
+    refresh_tables(spark, source, output)
+    refresh_deduplicated(spark, source, output)
+
+    def stored(name):
+        return Warehouse(spark, output).table(name).read()
+
+    shown = ["active_developer", "total_commits", "total_additions"]
+    assert_rows(stored("contributor_work")[shown], [("ana", 2, 10), ("ana-maria", 2, 10)])
+    assert_rows(stored("deduplicated/contributor_work")[shown], [("ana-maria", 1, 5)])
+    assert stored("wip_tracking").count() == 2
+    assert stored("deduplicated/wip_tracking").isEmpty()

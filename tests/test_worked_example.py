@@ -54,10 +54,9 @@ def team(tmp_path_factory):
         waiting(107, ANA, "03", "03 01:00", 5, 5, 1, draft=True),
         merged(108, BOT, "03", "03 02:00", 500, 0, 9),
     ]
+    last_year = "2023-12-31 23:00"
     commits = [
-        commit(
-            "c1", ANA, "2023-12-31 23:00", committed=january("01 08:00"), committer=ANA, lines=(10, 2)
-        ),
+        commit("c1", ANA, last_year, committed=january("01 08:00"), committer=ANA, lines=(10, 2)),
         commit("c2", ANA, january("02 12:00"), committer=WEB, lines=(5, 5)),
         commit("c3", ANA, january("03 12:00"), committer=ANA, lines=(0, 3)),
         commit("c4", None, january("03 12:00"), lines=(7, 0)),
@@ -128,15 +127,13 @@ def test_cycle_time_counts_hour_boundaries(spark, team):
 
 
 def test_open_work_falls_on_the_right_side_of_each_band_edge(spark, team):
-    assert_rows(
-        relations.wip_tracking(spark, team),
-        [
-            (WEEK_1, "bo", "In Last Week", 1, 24.0, 1.0, 30, 20, 50, 30.0, 20.0, 50.0, 0, 1, 0),
-            (WEEK_2, "bo", "In Last Day", 1, 23.0, 23 / 24, 40, 9, 49, 40.0, 9.0, 49.0, 1, 0, 0),
-            (WEEK_2, "bo", "In Last Month", 1, 168.0, 7.0, 150, 50, 200, 150.0, 50.0, 200.0, 0, 1, 0),
-            (WEEK_2, "bo", "Over Month", 1, 720.0, 30.0, 1, 200, 201, 1.0, 200.0, 201.0, 0, 0, 1),
-        ],
-    )
+    expected = [
+        (WEEK_1, "bo", "In Last Week", 1, 24.0, 1.0, 30, 20, 50, 30.0, 20.0, 50.0, 0, 1, 0),
+        (WEEK_2, "bo", "In Last Day", 1, 23.0, 23 / 24, 40, 9, 49, 40.0, 9.0, 49.0, 1, 0, 0),
+        (WEEK_2, "bo", "In Last Month", 1, 168.0, 7.0, 150, 50, 200, 150.0, 50.0, 200.0, 0, 1, 0),
+        (WEEK_2, "bo", "Over Month", 1, 720.0, 30.0, 1, 200, 201, 1.0, 200.0, 201.0, 0, 0, 1),
+    ]
+    assert_rows(relations.wip_tracking(spark, team), expected)
 
 
 def test_clean_data_passes_all_rules(spark, team):
