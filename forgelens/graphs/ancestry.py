@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.dates import hours_between
 from forgelens.models.current import read_current
-from forgelens.operators.chains import chain_roots, walk_chains
+from forgelens.operators.chains import chain_roots, numbered, walk_chains
 from forgelens.operators.relational import lookup
 from forgelens.sources.entities import COMMITS, PULL_REQUESTS
 from forgelens.sources.scratch import materialize
@@ -13,16 +13,12 @@ from forgelens.sources.scratch import materialize
 
 def commit_history_depth(spark: SparkSession, source: str) -> DataFrame:
     """Give each commit its root and depth, and show where the extracted history is broken."""
-    commits = materialize(
+    commits = numbered(
         read_current(spark, source, COMMITS, ["parent_shas"]).select(
             F.col("commit_sha").alias("node"), F.get("parent_shas", 0).alias("parent"), "repo"
         )
     )
-    return (
-        commits.select("node", "repo")
-        .join(chain_roots(commits), "node")
-        .withColumnsRenamed({"node": "commit_sha", "root": "root_sha"})
-    )
+    return chain_roots(commits).withColumnsRenamed({"node": "commit_sha", "root": "root_sha"})
 
 
 def pull_request_commits(spark: SparkSession, source: str) -> DataFrame:
@@ -32,7 +28,7 @@ def pull_request_commits(spark: SparkSession, source: str) -> DataFrame:
     the pull request says it has.
     """
     fields = ["author_id", "commit_author_date"]
-    commits = materialize(
+    commits = numbered(
         read_current(spark, source, COMMITS, ["parent_shas", *fields]).select(
             F.col("commit_sha").alias("node"),
             F.get("parent_shas", 0).alias("parent"),
@@ -49,7 +45,7 @@ def pull_request_commits(spark: SparkSession, source: str) -> DataFrame:
     tips = commits.where(F.isnotnull("branch_tip")).select("node", "branch_tip")
     starts = lookup(merged, tips.toDF("merge_commit_sha", "node"), ["merge_commit_sha"], "inner")
     steps = walk_chains(starts.selectExpr("walk", "node", "commit_count AS length"), commits)
-    return lookup(lookup(steps, commits, ["node"]), merged, ["walk"]).select(
+    return lookup(steps, merged, ["walk"]).select(
         F.col("walk").alias("pr_id"),
         F.col("step").cast("int"),
         F.col("node").alias("commit_sha"),

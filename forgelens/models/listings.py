@@ -188,9 +188,13 @@ def issue_documents(items: DataFrame) -> DataFrame:
 def summarize(runs: DataFrame, items: DataFrame, fetched: DataFrame) -> DataFrame:
     """Per run and entity, how many items were listed, extracted and skipped; 0 where none were.
 
-    ``fetched`` has the ``DETAIL_KEY`` of every item with a usable detail.
+    ``fetched`` has the ``DETAIL_KEY`` of every item with a usable detail; issues in it are ignored.
     """
-    found = fetched.select(*DETAIL_KEY).distinct().withColumn("has_detail", F.lit(True))
+    found = (
+        fetched.where(F.col("entity").isin(*LISTINGS_WITH_DETAILS))
+        .select(*DETAIL_KEY, F.lit(True).alias("has_detail"))
+        .distinct()
+    )
     outcomes = lookup(items, found, DETAIL_KEY).select(
         *LISTING_KEY,
         "is_wanted",

@@ -1,77 +1,92 @@
 """Follow parent pointers by pointer jumping, in a logarithmic number of passes.
 
-Both operators take ``parents``, with one row per ``node`` and its ``parent``, which may be null
-or name a node that is not there. They read it several times.
+Both operators take ``nodes`` from ``numbered``: one row per ``node``, with its ``parent``, which
+may be null or name a node that is not there. Further columns are carried into the result.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.relational import lookup
-from forgelens.sources.scratch import Scratch
+from forgelens.sources.scratch import Scratch, materialize
 
 # Each pass multiplies the distance that a pointer spans by this factor. Its hops all join to the
 # same table, which is shuffled and written only once per pass.
 GROWTH = 8
 
 
-def chain_roots(parents: DataFrame) -> DataFrame:
+def numbered(nodes: DataFrame) -> DataFrame:
+    """Store nodes with a unique ``id``, which the passes shuffle in place of their long names."""
+    return materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _with_id_of(rows: DataFrame, name: str, nodes: DataFrame, alias: str, how: str) -> DataFrame:
+    """Add the id of the node that the column ``name`` names."""
+    return lookup(rows, nodes.select("node", "id").toDF(name, alias), [name], how)
+
+
+def chain_roots(nodes: DataFrame) -> DataFrame:
     """Each ``node`` with the ``root`` its chain ends at, its ``depth``, and ``is_complete``.
 
     A chain is complete if its root names no parent. A chain that runs into a cycle has no root
     and no depth, and is not complete.
     """
-    present = parents.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
-    is_root = F.isnull("has_parent")
+    is_root, has_arrived = F.isnull("parent_id"), F.isnotnull("is_complete")
     # A root points at itself. Elsewhere ``is_complete`` stays null until the pointer reaches one.
-    pointers = lookup(parents, present, ["parent"]).select(
-        "node",
-        F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
+    pointers = _with_id_of(nodes, "parent", nodes, "parent_id", "left").select(
+        "id",
+        F.coalesce("parent_id", "id").alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
         F.when(is_root, F.isnull("parent")).alias("is_complete"),
     )
-    scratch, pending = Scratch(parents.sparkSession), None
-    has_arrived = F.isnotnull("is_complete")
+    ends = _jump_to_ends(pointers).select(
+        "id",
+        F.when(has_arrived, F.col("ancestor")).alias("root_id"),
+        F.when(has_arrived, F.col("depth")).alias("depth"),
+        (has_arrived & F.col("is_complete")).alias("is_complete"),
+    )
+    named = lookup(ends, nodes.select("id", "node").toDF("root_id", "root"), ["root_id"])
+    return nodes.join(named.select("id", "root", "depth", "is_complete"), "id").drop("id", "parent")
+
+
+def _jump_to_ends(pointers: DataFrame) -> DataFrame:
+    scratch, pending = Scratch(pointers.sparkSession), None
     while True:
         pointers = scratch.advance(pointers)
-        travelling = pointers.where(~has_arrived)
+        travelling = pointers.where(F.isnull("is_complete"))
         pending_before, pending = pending, travelling.count()
         # A pass settles at least the node closest to a root. If none was, only cycles are left.
         if pending in (0, pending_before):
-            break
+            return pointers
         onward = pointers.toDF("ancestor", "next", "distance", "outcome")
         for _ in range(GROWTH - 1):
             travelling = lookup(travelling, onward, ["ancestor"]).selectExpr(
-                "node", "next AS ancestor", "depth + distance AS depth", "outcome AS is_complete"
+                "id", "next AS ancestor", "depth + distance AS depth", "outcome AS is_complete"
             )
-        pointers = pointers.where(has_arrived).unionByName(travelling)
-    return pointers.select(
-        "node",
-        F.when(has_arrived, F.col("ancestor")).alias("root"),
-        F.when(has_arrived, F.col("depth")).alias("depth"),
-        (has_arrived & F.col("is_complete")).alias("is_complete"),
-    )
+        pointers = pointers.where(F.isnotnull("is_complete")).unionByName(travelling)
 
 
-def walk_chains(starts: DataFrame, parents: DataFrame) -> DataFrame:
+def walk_chains(starts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``node`` at each ``step``, from 1, of each ``walk``.
 
     ``starts`` has one row per ``walk``, with its first ``node`` and its greatest ``length``. A
     walk ends early before a node that is not there or that it has visited. Once the first n steps
     are known, jumps of n nodes from each of them give the steps that follow.
     """
-    spark, nodes = starts.sparkSession, parents.select("node")
-    steps = lookup(starts.where(F.col("length") > 0), nodes, ["node"], "left_semi")
-    steps = steps.withColumn("step", F.lit(1).cast("long"))
-    jumps = lookup(parents.select("node", "parent"), nodes.toDF("parent"), ["parent"], "left_semi")
+    spark = starts.sparkSession
+    steps = _with_id_of(starts.where(F.col("length") > 0), "node", nodes, "id", "inner")
+    steps = steps.select("walk", "length", "id", F.lit(1).cast("long").alias("step"))
+    jumps = _with_id_of(nodes, "parent", nodes, "target", "inner").select("id", "target")
     walked, stride = Scratch(spark), 1
     with Scratch(spark) as jump_tables:
         while True:
             steps = walked.advance(steps)
             if steps.where((F.col("step") == stride) & (F.col("length") > stride)).isEmpty():
-                return steps.select("walk", "step", "node")
+                return lookup(steps, nodes, ["id"]).drop("length", "id", "parent")
             jumps = jump_tables.advance(jumps)
-            first_visits = _extended(steps, jumps, stride).groupBy("walk", "length", "node")
+            first_visits = _extended(steps, jumps, stride).groupBy("walk", "length", "id")
             steps = first_visits.agg(F.min("step").alias("step"))
             jumps, stride = _lengthened(jumps), stride * GROWTH
 
@@ -79,15 +94,15 @@ def walk_chains(starts: DataFrame, parents: DataFrame) -> DataFrame:
 def _extended(steps: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
     """The steps, and those that repeated jumps from them reach within each walk's length."""
     going_on = steps.where(F.col("step") + stride <= F.col("length"))
-    stops = ["node", *(f"stop_{hop}" for hop in range(1, GROWTH))]
-    for here, there in zip(stops, stops[1:]):
+    stops = ["id", *(f"stop_{hop}" for hop in range(1, GROWTH))]
+    for here, there in pairwise(stops):
         going_on = lookup(going_on, jumps.toDF(here, there), [here])
     further = (
         going_on.select(
-            "walk", "length", "step", F.posexplode(F.array(*stops[1:])).alias("hop", "node")
+            "walk", "length", "step", F.posexplode(F.array(*stops[1:])).alias("hop", "id")
         )
         .withColumn("step", F.col("step") + (F.col("hop").cast("long") + 1) * stride)
-        .where(F.isnotnull("node") & (F.col("step") <= F.col("length")))
+        .where(F.isnotnull("id") & (F.col("step") <= F.col("length")))
     )
     return steps.unionByName(further.drop("hop"))
 
@@ -96,6 +111,6 @@ def _lengthened(jumps: DataFrame) -> DataFrame:
     """Jumps ``GROWTH`` times as long, for the nodes whose chain goes that far."""
     longer = jumps
     for _ in range(GROWTH - 1):
-        hopped = lookup(longer, jumps.toDF("parent", "beyond"), ["parent"], "inner")
-        longer = hopped.selectExpr("node", "beyond AS parent")
+        hopped = lookup(longer, jumps.toDF("target", "beyond"), ["target"], "inner")
+        longer = hopped.selectExpr("id", "beyond AS target")
     return longer

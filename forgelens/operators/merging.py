@@ -49,18 +49,25 @@ def merge_into(
         table.replace(unaffected.unionByName(combine(outdated.unionByName(updates))), touched, mark)
 
 
-def insert_new(table: Table, rows: DataFrame, mark: Mark | None = None) -> None:
-    """Append the distinct rows that the table does not hold yet. Null equals null."""
+def insert_new(
+    table: Table, rows: DataFrame, mark: Mark | None = None, payload: str | None = None
+) -> None:
+    """Append the distinct rows that the table does not hold yet. Null equals null.
+
+    ``payload`` names a bulky column that the others determine, and that need not be compared.
+    """
     if table.includes(mark):
         return
+    keys = [name for name in rows.columns if name != payload]
+    rows = rows.dropDuplicates(keys)
     if not table.version:
-        table.append(rows.distinct(), mark)
+        table.append(rows, mark)
         return
     with Scratch(table.spark) as scratch:
-        rows = scratch.save(rows.distinct())
+        rows = scratch.save(rows)
         # Searching the table for the batch lets a small batch travel while the table stays put.
-        known = lookup(table.read(table.partitions_of(rows)), rows, rows.columns, "left_semi")
-        table.append(lookup(rows, known, rows.columns, "left_anti"), mark)
+        known = lookup(table.read(table.partitions_of(rows)), rows, keys, "left_semi")
+        table.append(lookup(rows, known, keys, "left_anti"), mark)
     scattered = {label for label, count in table.folder_counts().items() if count > MAX_APPENDS}
     if scattered:
         table.replace(table.read(scattered), scattered)

@@ -39,6 +39,7 @@ def quality_report(
     staged = run_together(spark, lambda entity: materialize(lazy[entity]), ENTITIES)
     relations = {entity.staging_view: staged[entity] for entity in ENTITIES}
     relations |= marts.build_marts(staged) | warehouse.stored(marts.MART_TABLES)
+    relations["dim_contributors"] = materialize(relations["dim_contributors"])
     report = warehouse.publish("quality_report", evaluate(relations))
     if strict:
         assert_passed(report)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.models import marts
@@ -58,8 +58,6 @@ RULES = {
     ),
 }
 
-_RULE_KEY = ("model", "column_name", "check_name")
-
 
 class DataQualityError(Exception):
     """One or more data rules are broken."""
@@ -94,36 +92,31 @@ def evaluate(relations: Mapping[str, DataFrame], rules: Mapping[str, Rules] = RU
 
     A failure is a repeated or unaccepted value, or a row with a null or an orphaned key.
     """
-    failures = [
-        found.select(
-            F.lit(model).alias("model"),
-            "column_name",
-            F.lit(check).alias("check_name"),
-            F.lit(True).alias("is_failure"),
+    failures = union_all(
+        found.selectExpr(
+            f"'{model}' AS model", "column_name", f"'{check}' AS check_name", "true AS is_failure"
         )
         for model in rules
         for check, found in _violations(relations[model], rules[model], relations)
-    ]
-    declared = [
-        [model, column, check]
-        for model in rules
-        for check, columns in vars(rules[model]).items()
-        for column in columns
-    ]
-    every_rule = (
-        failures[0]
-        .sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(declared)).alias("rule"))
-        .select(*(F.col("rule")[index].alias(name) for index, name in enumerate(_RULE_KEY)))
     )
     return (
-        union_all([every_rule, *failures])
-        .groupBy(*_RULE_KEY)
+        union_all([_every_rule(failures.sparkSession, rules), failures])
+        .groupBy("model", "column_name", "check_name")
         .agg(F.lit("error").alias("severity"), F.count("is_failure").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
+def _every_rule(spark: SparkSession, rules: Mapping[str, Rules]) -> DataFrame:
+    rows = (
+        f"('{model}', '{column}', '{check}')"
+        for model in rules
+        for check, columns in vars(rules[model]).items()
+        for column in columns
+    )
+    return spark.sql(f"VALUES {', '.join(rows)} AS rules (model, column_name, check_name)")
+
+
 def broken_rules(report: DataFrame) -> list[str]:
     """A line of text for each rule of a report that did not pass."""
     return sorted(

@@ -9,8 +9,7 @@ class Folder:
     """A location on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        path = self._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
         self.uri: str = self._path.toString()

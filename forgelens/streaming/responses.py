@@ -15,36 +15,40 @@ from forgelens.sources.inputs import DETAILS, PAGES, stream_input
 from forgelens.sources.tables import Mark, Warehouse, by_id_block, by_month
 from forgelens.streaming.runner import Pace, run_stream
 
+_LISTED_ITEM = ("run_id", "entity", "page", "position", "item_key")
 _FAILURES = ("timeouts", "bad_gateways", "other_failures")
 
 
-def pair_with_details(responses: DataFrame) -> DataFrame:
-    """Pair listed items with each detail body fetched within an hour after their page.
+def _with_digest(responses: DataFrame) -> DataFrame:
+    """Add the body's SHA-256 ``digest``, which stands in for it in comparisons and shuffles."""
+    return responses.withColumn("digest", F.unhex(F.sha2("body", 256)))
 
-    ``responses`` holds both: listed items have a ``page``, details have ``contents``. An hour
+
+def _timely_fetches(responses: DataFrame) -> DataFrame:
+    """For each listed item, one fetch of every distinct body that came within an hour of its page.
+
+    ``responses`` holds both: listed items have a ``page``, details have a ``digest``. An hour
     after a page covers the end of one clock hour and the start of the next, so it holds a fetch
     of a body only if it holds the first or last one of such a clock hour. Keeping just those two
-    means that a body polled without end still matches each listed item at most twice.
+    means that a body polled without end still matches each listed item at most four times.
     """
-    fetched_at, hour = F.col("fetched_at"), hour_number("fetched_at")
+    hour, listed_at = hour_number("fetched_at"), F.col("listed_at")
     listed = (
         responses.where(F.isnotnull("page"))
-        .select(*DETAIL_KEY, "page", "position", fetched_at)
         .withColumn("hour", F.explode(F.array(hour, hour + 1)))
+        .select(*_LISTED_ITEM, "hour", F.col("fetched_at").alias("listed_at"))
     )
-    bodies = (
-        responses.where(F.isnotnull("contents"))
-        .groupBy(*DETAIL_KEY, hour.alias("hour"), "contents")
-        .agg(F.min(fetched_at).alias("first"), F.max(fetched_at).alias("last"))
-    )
-    deadline = fetched_at + F.lit(timedelta(hours=1))
-    in_time = F.col("first").between(fetched_at, deadline) | F.col("last").between(
-        fetched_at, deadline
+    fetches = (
+        responses.where(F.isnotnull("digest"))
+        .groupBy(*DETAIL_KEY, hour.alias("hour"), "digest")
+        .agg(F.array(F.min("fetched_at"), F.max("fetched_at")).alias("ends"))
+        .withColumn("fetched_at", F.explode(F.array_distinct("ends")))
     )
     return (
-        lookup(listed, bodies, [*DETAIL_KEY, "hour"], "inner")
-        .where(in_time)
-        .select("run_id", "entity", "page", "position", "item_key", "contents")
+        lookup(listed, fetches, [*DETAIL_KEY, "hour"], "inner")
+        .where(F.col("fetched_at").between(listed_at, listed_at + F.lit(timedelta(hours=1))))
+        .groupBy(*_LISTED_ITEM, "digest")
+        .agg(F.min("fetched_at").alias("fetched_at"))
     )
 
 
@@ -53,19 +57,23 @@ def stream_ingest_details(
 ) -> DataFrame:
     """Pair listed pull requests and commits with their details, whichever lands first.
 
-    Both sides wait in a stored table. Each batch pairs again only the items it brought news of.
+    Both sides wait in a stored table. Each batch pairs again only the items it brought news of,
+    and does so by digest; the bodies are fetched for the finished pairs.
     """
     warehouse = Warehouse(spark, output)
     by_run = by_id_block("run_id", block_size=10_000)
     responses = warehouse.table("live_responses", by_run)
-    pairs = warehouse.table("live_documents", by_run)
+    documents = warehouse.table("live_documents", by_run)
+    fetch = [*DETAIL_KEY, "digest", "fetched_at"]
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        insert_new(responses, batch, mark)
-        news, _, caught_up = unseen_changes(responses, pairs)
+        insert_new(responses, batch, mark, payload="contents")
+        news, _, caught_up = unseen_changes(responses, documents)
         nearby = responses.read(responses.partitions_of(news))
         affected = lookup(nearby, news.select(*DETAIL_KEY).distinct(), DETAIL_KEY, "left_semi")
-        insert_new(pairs, pair_with_details(affected), caught_up)
+        bodies = nearby.where(F.isnotnull("digest")).select(*fetch, "contents")
+        pairs = lookup(_timely_fetches(affected), bodies, fetch, "inner").drop("fetched_at")
+        insert_new(documents, pairs, caught_up, payload="contents")
 
     pages = stream_input(spark, source, PAGES, pace.files_per_batch)
     details = stream_input(spark, source, DETAILS, pace.files_per_batch)
@@ -74,9 +82,10 @@ def stream_ingest_details(
         .where(F.isnotnull("item_key"))
         .drop("item")
     )
-    bodies = listings.usable_details(details).withColumnRenamed("body", "contents").drop("status")
-    run_stream(union_all([listed, bodies]), warehouse, "stream_ingest_details", apply_batch, pace)
-    return pairs.read()
+    fetched = _with_digest(listings.usable_details(details)).drop("status")
+    arriving = union_all([listed, fetched.withColumnRenamed("body", "contents")])
+    run_stream(arriving, warehouse, "stream_ingest_details", apply_batch, pace)
+    return documents.read().select(*_LISTED_ITEM, "contents")
 
 
 def _health_contribution(requests: DataFrame) -> DataFrame:
@@ -97,8 +106,8 @@ def stream_request_failures(
 ) -> DataFrame:
     """Keep requests, timeouts and failures per entity in one-hour windows, every quarter hour.
 
-    A response that landed twice is one request. It is recognised by a SHA-256 digest of its body,
-    so bodies are neither shuffled nor stored.
+    A response that landed twice is one request. It is recognised by the digest of its body, so
+    bodies are neither shuffled nor stored.
     """
     warehouse = Warehouse(spark, output)
     requests = warehouse.table("live_requests", by_month("fetched_at"))
@@ -110,8 +119,8 @@ def stream_request_failures(
         revise_totals(windows, requests, _health_contribution, keys)
 
     arriving = union_all(
-        stream_input(spark, source, table, pace.files_per_batch)
-        .withColumns({"request_kind": F.lit(kind), "body_digest": F.unhex(F.sha2("body", 256))})
+        _with_digest(stream_input(spark, source, table, pace.files_per_batch))
+        .withColumn("request_kind", F.lit(kind))
         .drop("body")
         for kind, table in (("page", PAGES), ("detail", DETAILS))
     )

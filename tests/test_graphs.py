@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from forgelens.graphs.collaboration import contributor_communities, maintainer_rank
-from forgelens.operators.chains import chain_roots, walk_chains
+from forgelens.operators.chains import chain_roots, numbered, walk_chains
 from forgelens.operators.components import connected_components
 from forgelens.sources.scratch import materialize
 from tests.builders import account, commit, merged_pull_request, raw, write_source
@@ -33,7 +33,7 @@ def parents():
 
 @pytest.fixture(scope="module")
 def parent_frame(spark, parents):
-    return materialize(spark.createDataFrame(parents.items(), "node long, parent long"))
+    return numbered(spark.createDataFrame(parents.items(), "node long, parent long"))
 
 
 def test_chain_roots(parents, parent_frame):
