@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unread",
-}
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unread')"""
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
@@ -22,8 +21,8 @@ def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def with_parsed(frame: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
-    """Add ``text`` parsed as ``schema``; null unless all of it is one well-formed such value.
+def with_parsed(frame: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the SQL expression ``text`` parsed as ``schema``; null unless it is one such value.
 
     ``from_json`` stops after the first value and keeps what it read before an error. The text is
     therefore wrapped in an envelope whose last key is reached only if everything before it is
@@ -31,16 +30,17 @@ def with_parsed(frame: DataFrame, name: str, text: Column | str, schema: str) ->
     second time, to tell them from broken syntax. As in ``with_evaluated``, a generator keeps
     later filters from parsing again.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":0}'))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, end int, unread string", _STANDARD_JSON)
-    has_sound_syntax = F.from_json(wrapped, "end int", _STANDARD_JSON)["end"].isNotNull()
-
-    def only_value(envelope: Column) -> Column:
-        is_one_value = envelope["end"].isNotNull() & (F.size(envelope["values"]) == 1)
-        is_well_formed = is_one_value & (envelope["unread"].isNull() | has_sound_syntax)
-        return F.when(is_well_formed, F.get(envelope["values"], 0))
-
-    return frame.withColumn(name, F.explode(F.transform(F.array(parsed), only_value)))
+    wrapped = f"""concat('{{"values":[', {text}, '],"end":0}}')"""
+    envelope = f"values array<{schema}>, end int, unread string"
+    value = f"""explode(transform(
+        array(from_json({wrapped}, '{envelope}', {_STANDARD_JSON})),
+        parsed -> IF(
+            parsed.end IS NOT NULL AND size(parsed.values) = 1 AND (
+                parsed.unread IS NULL
+                OR from_json({wrapped}, 'end int', {_STANDARD_JSON}).end IS NOT NULL),
+            get(parsed.values, 0),
+            NULL)))"""
+    return frame.withColumn(name, F.expr(value))
 
 
 def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:
@@ -80,13 +80,13 @@ def with_member_types(frame: DataFrame, text: str) -> DataFrame:
             .otherwise("number")
         )
 
-    prefixed = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    prefixed = frame.withColumn("_prefixed", F.regexp_replace(text, _STRING_TOKEN, '"s$1"'))
     return (
-        with_parsed(frame, "_members", prefixed, "map<string,string>")
+        with_parsed(prefixed, "_members", "_prefixed", "map<string,string>")
         .where(F.col("_members").isNotNull())
         .withColumn("keys", F.transform(F.map_keys("_members"), lambda k: F.substr(k, F.lit(2))))
         .withColumn("types", F.transform(F.map_values("_members"), type_of))
-        .drop("_members")
+        .drop("_prefixed", "_members")
     )
 
 

@@ -28,6 +28,8 @@ LISTING_KEY = ["run_id", "entity"]
 DETAIL_KEY = ("run_id", "entity", "item_key")
 LISTING_PLACE = ("run_id", "page", "position")
 
+_SUCCESSFUL_BODY = f"IF(status = {OK}, body, NULL)"
+
 
 def refused_runs(runs: DataFrame) -> DataFrame:
     """The runs that ask for fewer than one page. Nothing is loaded from them."""
@@ -112,9 +114,8 @@ def listing_outcomes(
 ) -> DataFrame:
     """Per run and entity, why the listing ended and what became of the pages up to there."""
     pages = pages.where(F.col("page") >= 1)
-    bodies = F.when(F.col("status") == OK, F.col("body"))
     states = (
-        with_parsed(pages, "items", bodies, "array<string>")
+        with_parsed(pages, "items", _SUCCESSFUL_BODY, "array<string>")
         .withColumns({"is_read": F.isnotnull("items"), "is_end": _ends_listing()})
         .select(*LISTING_KEY, "page", "status", "is_read", "is_end")
         .distinct()
@@ -157,8 +158,7 @@ def listing_outcomes(
 
 def with_usability(details: DataFrame) -> DataFrame:
     """Add ``is_usable``: the request succeeded and its body is a whole JSON object."""
-    body = F.when(F.col("status") == OK, F.col("body"))
-    parsed = with_parsed(details, "is_usable", body, "struct<id:string>")
+    parsed = with_parsed(details, "is_usable", _SUCCESSFUL_BODY, "struct<id:string>")
     return parsed.withColumn("is_usable", F.col("is_usable").isNotNull())
 
 

@@ -77,8 +77,7 @@ class Table:
         self._root = Folder(spark, location)
         self._partition_by = partition_by
         self._last_used: dict[OwnFolder, int] = {}
-        names = [name for name in self._root.names("versions") if name.endswith(".json")]
-        self._known = self._load(max((int(n.removesuffix(".json")) for n in names), default=0))
+        self._known = _Version()
 
     @property
     def version(self) -> int:
@@ -153,8 +152,15 @@ class Table:
         return _Version(**json.loads(self._root.read_text(_version_file(number))))
 
     def _latest(self) -> _Version:
-        while self._root.has(_version_file(self._known.number + 1)):
-            self._known = self._load(self._known.number + 1)
+        """Probe ahead in growing steps; a stream leaves too many versions to list."""
+        number, step = self._known.number, 1
+        while step:
+            if self._root.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._known.number:
+            self._known = self._load(number)
         return self._known
 
     def _schema(self) -> StructType:

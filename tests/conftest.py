@@ -18,6 +18,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,3 +1,4 @@
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -23,6 +24,11 @@ def test_help_lists_every_job(capsys):
     assert all(name in listed for name in JOBS)
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_exit_status_tells_whether_the_rules_hold(spark, clean, messy, capsys):
     assert main(["quality_report", clean], spark) == 0
     assert main(["quality_report", messy], spark) == 1

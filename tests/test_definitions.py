@@ -1,18 +1,25 @@
 """Every job that SQL can state returns exactly what its SQL definition does."""
 
+import re
+
 import pytest
 
 from forgelens.definitions import has_definition
 from forgelens.jobs import JOBS
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, executed_plan
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 UNDEFINED = [name for name in JOBS if not has_definition(name)]
 
+# Joins without a key, rows sent through Python, and windows without a partition.
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoop|EvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
+
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, sample, name):
-    assert assert_matches_definition(JOBS[name](spark, sample), name, sample) > 0
+    result = JOBS[name](spark, sample)
+    assert assert_matches_definition(result, name, sample) > 0
+    assert not re.search(UNSCALABLE_STEPS, executed_plan(result))
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -51,6 +51,14 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, output)
         table.replace(spark.range(15), {"0"})
 
 
+def test_a_new_reader_finds_the_last_of_many_versions(spark, tmp_path, output):
+    table = Table(spark, output)
+    table.replace(spark.range(1))
+    for version in range(2, 19):
+        table.link(str(tmp_path / f"history-{version}"))
+        assert Table(spark, output).version == version
+
+
 def test_a_table_can_be_moved(spark, tmp_path):
     Table(spark, str(tmp_path / "here"), BY_TENS).replace(spark.range(12))
     (tmp_path / "here").rename(tmp_path / "over there")
