@@ -13,6 +13,7 @@ from forgelens.jobs import JOBS
 from forgelens.plans.refresh import open_warehouse, run_sql
 from forgelens.quality.rules import broken_rules
 from forgelens.session import build_session, size_shuffles
+from forgelens.sources.folders import Folder
 from forgelens.sources.tables import Warehouse
 from forgelens.streaming.runner import Pace
 
@@ -76,12 +77,17 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    location = arguments.source if arguments.command in JOBS else arguments.warehouse
+    if not Folder(spark, location).has(""):
+        print(f"no such folder: {location}", file=sys.stderr)
+        return 2
     if arguments.command == "unused":
-        for folder in Warehouse(spark, arguments.warehouse).unused_folders():
-            print(folder)
+        for table in Warehouse(spark, location).tables():
+            for folder in table.unused_folders():
+                print(folder)
         return 0
     if arguments.command == "sql":
-        open_warehouse(spark, arguments.warehouse, arguments.source)
+        open_warehouse(spark, location, arguments.source)
         return _present(run_sql(spark, arguments.query), arguments)
     return _present(_run_job(spark, arguments), arguments)
 

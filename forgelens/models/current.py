@@ -20,8 +20,6 @@ SINGLE_PASS_BYTES = 64 << 20
 # The most tied items whose 8-byte hashes are broadcast.
 MAX_BROADCAST_TIES = 4_000_000
 
-_RAW_FILES = "raw files"
-
 
 def copy_times(entity: Entity) -> list[str]:
     """The times that date a copy: its last update, which commits lack, and then its load time."""
@@ -83,8 +81,9 @@ def write_snapshot(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> Data
     """Store all typed fields of the newest copies, and return the stored rows."""
     fields = [name for name, field in entity.fields.items() if field.type != "json"]
     snapshot = _snapshot_table(warehouse, entity)
-    if not _is_made_from(snapshot, raw):
-        snapshot.replace(newest_copies(raw, entity, fields), mark=Mark(_RAW_FILES, _digest(raw)))
+    origin = _origin(raw, entity)
+    if snapshot.position(origin.writer) != origin.position:
+        snapshot.replace(newest_copies(raw, entity, fields), mark=origin)
     return snapshot.read()
 
 
@@ -92,13 +91,17 @@ def _snapshot_table(warehouse: Warehouse, entity: Entity) -> Table:
     return warehouse.table(f"snapshot_{entity.listing}")
 
 
-def _is_made_from(snapshot: Table, raw: DataFrame) -> bool:
-    return snapshot.position(_RAW_FILES) == _digest(raw)
+def _origin(raw: DataFrame, entity: Entity) -> Mark:
+    """A mark that changes with the raw table's list of files and with the entity's fields."""
+    digest = hashlib.sha256(repr((sorted(raw.inputFiles()), entity.fields)).encode())
+    return Mark("origin", int(digest.hexdigest()[:15], 16))
 
 
-def _digest(raw: DataFrame) -> int:
-    """A number that changes whenever a file joins or leaves a table."""
-    return int(hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()[:15], 16)
+def _is_up_to_date(snapshot: Table, source: str, entity: Entity) -> bool:
+    if not has_raw(snapshot.spark, source, entity):
+        return True
+    origin = _origin(read_raw(snapshot.spark, source, entity), entity)
+    return snapshot.position(origin.writer) == origin.position
 
 
 def read_current(
@@ -109,10 +112,7 @@ def read_current(
     They come from the source's snapshot if it has one, unless its raw table has changed since.
     """
     snapshot = _snapshot_table(Warehouse(spark, source), entity)
-    if snapshot.version and (
-        not has_raw(spark, source, entity)
-        or _is_made_from(snapshot, read_raw(spark, source, entity))
-    ):
+    if snapshot.version and _is_up_to_date(snapshot, source, entity):
         columns = dict.fromkeys([entity.key, *copy_times(entity), "repo", *fields])
         return snapshot.read().select(*columns)
     return newest_copies(read_raw(spark, source, entity), entity, fields)

@@ -102,7 +102,7 @@ class Table:
 
         A job only removes what it wrote itself, so those of earlier runs are left to the operator.
         """
-        unused = set(self._root.names("data")) - self._latest().writes() if self.version else ()
+        unused = set(self._root.names("data")) - self._latest().writes()
         return [f"{self._root.uri}/data/{name}" for name in sorted(unused)]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
@@ -242,10 +242,10 @@ class Warehouse:
         tables = {name: self.table(name) for name in names}
         return {name: table.read() for name, table in tables.items() if table.version}
 
-    def unused_folders(self) -> list[str]:
-        """The unused data folders of all tables directly in this warehouse or section."""
+    def tables(self) -> list[Table]:
+        """The tables that have been written directly in this warehouse or section."""
         names = Folder(self.spark, self.location).names("")
-        return [folder for name in sorted(names) for folder in self.table(name).unused_folders()]
+        return [table for table in map(self.table, sorted(names)) if table.version]
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return the stored rows."""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forgelens.sources.folders import Folder
 from forgelens.sources.tables import Mark, Warehouse
 
 
@@ -31,13 +32,17 @@ def run_stream(
 
     After a stop Spark offers the unfinished batch again under the same mark, and tables that
     already hold that mark skip it. The checkpoint lies in the warehouse because its batch numbers
-    only have meaning together with those tables.
+    only have meaning together with those tables. If it were lost, new batches would bear old
+    numbers and be skipped, so the stream then refuses to start.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.location}/checkpoints/{name}")
+    if not checkpoint.has("offsets") and any(t.includes(Mark(name)) for t in warehouse.tables()):
+        raise FileNotFoundError(f"the checkpoint {checkpoint.uri} is gone; use a new output")
     interval = pace.poll_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.foreachBatch(lambda batch, number: apply_batch(batch, Mark(name, number)))
-        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.uri)
         .trigger(**trigger)
         .start()
     )

@@ -35,6 +35,11 @@ def test_exit_status_tells_whether_the_rules_hold(spark, clean, messy, capsys):
     assert "failed: stg_issues.issue_state accepted_values" in capsys.readouterr().err
 
 
+def test_a_missing_source_is_named(spark, output, capsys):
+    assert main(["stg_issues", output], spark) == 2
+    assert f"no such folder: {output}" in capsys.readouterr().err
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, clean, output):
     assert main(["open_pr_idle_time", clean, "--as-of", "2024-01-03", "--save", output], spark) == 0
     assert spark.read.parquet(output).first().idle_hours == 48

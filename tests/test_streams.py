@@ -1,6 +1,7 @@
 """Streams end with the batch result, however their input is cut and wherever they are stopped."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -54,6 +55,14 @@ def test_a_batch_that_spark_offers_again_is_not_counted_twice(spark, messy, tmp_
     assert_matches_definition(JOBS[name](spark, messy, output), name, messy)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_skip_new_rows(spark, messy, tmp_path, output):
+    stream_fact_commits(spark, messy, output)
+    restored = tmp_path / "restored"
+    shutil.copytree(output, restored, ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        stream_fact_commits(spark, messy, str(restored))
+
+
 def test_a_late_commit_joins_two_sessions(spark, tmp_path, output):
     def deliver(*times):
         commits = [raw(commit(time, account(1), f"2024-01-01 {time}")) for time in times]

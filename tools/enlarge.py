@@ -1,8 +1,10 @@
-"""Make a larger copy of the input tables for scale trials: enlarge.py SOURCE TARGET COPIES [skew].
+"""Make a larger copy of the input tables for scale trials.
 
-Each copy gets its own ids, shas, logins, repositories and runs. With ``skew``, a third of the
-copies share one repository, account, address, file and run, and another third are all copies of
-one pull request, commit, issue and detail.
+    python -m tools.enlarge SOURCE TARGET COPIES [skew]
+
+Each copy gets its own made-up ids, shas, logins, repositories and runs. With ``skew``, a third of
+the copies share one repository, account, address, file and run, and another third are all copies
+of one pull request, commit, issue and detail.
 """
 
 import sys

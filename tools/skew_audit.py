@@ -1,8 +1,10 @@
-"""Find stages in which one task gets most of a shuffle: skew_audit.py SOURCE [QUERY ...].
+"""Find the stages of jobs in which one task gets a large part of a shuffle.
 
-Meant for tables made by ``enlarge.py ... skew``. Broadcasts and coalescing are switched off and
-the skew thresholds are scaled down, so that Spark plans as it would for tables of any size. For
-each query it prints the largest task's shuffle input, from Spark's event log.
+    python -m tools.skew_audit SOURCE [JOB ...]
+
+Meant for skewed tables from ``tools.enlarge``. Broadcasts and coalescing are switched off and the
+size thresholds are scaled down, so that Spark plans as it would for tables of any size. The figures
+come from Spark's event log. Use nine copies or more: a hot key is only split between input files.
 """
 
 import json
@@ -12,8 +14,6 @@ import time
 from collections import defaultdict
 from pathlib import Path
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
 from forgelens.jobs import JOBS
 from forgelens.models import current
 from forgelens.session import build_session
