@@ -43,11 +43,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as ``create_bytes`` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, contents: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(contents))
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):

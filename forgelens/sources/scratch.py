@@ -18,15 +18,19 @@ from forgelens.sources.folders import OwnFolder
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder inside the shared checkpoint directory."""
+def shared_directory(spark: SparkSession) -> str:
+    """The checkpoint directory. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _single_machine_directory()
-    key = (context.applicationId, shared)
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return shared or _single_machine_directory()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder inside the shared checkpoint directory."""
+    shared = shared_directory(spark)
+    key = (spark.sparkContext.applicationId, shared)
     return _application_folders.setdefault(key, OwnFolder(spark, shared)).uri
 
 
