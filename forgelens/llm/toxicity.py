@@ -12,6 +12,7 @@ amount of harmless text hides an insult.
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ STEM_LETTERS = range(4, 9)
 
 # The margin of a model that has no toxic example to learn from.
 _NEVER = -20.0
+_MARKS = ("is_toxic", "is_unlabelled")
 
 
 @dataclass(frozen=True)
@@ -36,18 +38,18 @@ class Training:
     """Bounds and settings of the fit.
 
     It reads at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, each whole. A
-    cue must occur in ``min_support`` toxic texts, and at least ``min_precision`` of the texts with
-    it must be toxic by estimate. Evidence is the log-likelihood ratio against the cue being equally
-    common in all texts; the ``max_cues`` with the most enter the model. Each unit of weight costs
-    as much as ``penalty`` missed toxic examples.
+    feature must occur in ``min_support`` toxic texts, and at least ``min_precision`` of the texts
+    with it must be toxic by estimate. Evidence is the log-likelihood ratio against its being equally
+    common in all texts; the ``max_features`` with the most enter the model. Each unit of weight
+    costs as much as ``penalty`` missed toxic examples.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 50_000
-    max_cues: int = 20_000
-    min_support: int = 3
-    min_precision: float = 0.3
-    min_evidence: float = 7.0
+    max_features: int = 20_000
+    min_support: int = 2
+    min_precision: float = 0.6
+    min_evidence: float = 4.0
     penalty: float = 0.05
     steps: int = 400
     learning_rate: float = 0.1
@@ -73,6 +75,14 @@ class ToxicityModel:
         return pa.array(sigmoid(margins))
 
 
+class _Sizes(NamedTuple):
+    """Numbers of sampled texts: confirmed, drawn from all documents, and in total."""
+
+    toxic: int
+    unlabelled: int
+    texts: int
+
+
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -93,18 +103,19 @@ def train_toxicity(
             toxic, labelled = known.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
             prior = toxic / (labelled + 1)
         sample = scratch.save(_sample(documents, known, training))
-        sizes = sample.agg(F.count_if("is_toxic"), F.count_if("is_unlabelled"), F.count("*")).first()
-        if not all(sizes):
+        sizes = _Sizes(*sample.agg(*map(F.count_if, _MARKS), F.count("*")).first())
+        if not sizes.toxic:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _NEVER)
-        cues = _telling_cues(sample, *sizes, prior, training)
+        cues, is_telling = _screen(sample, sizes, prior, training)
 
         def listed(texts: pa.Array) -> pa.Array:
-            return _features(cues, texts).to_arrow().cast(pa.list_(pa.int32()))
+            features = _features(cues, texts)
+            return features.where(is_telling[features.values]).to_arrow().cast(pa.list_(pa.int32()))
 
-        rows = sample.withColumn("text", map_texts(listed, "array<int>", "text"))
+        rows = sample.select("doc_id", *_MARKS, map_texts(listed, "array<int>", "text").alias("has"))
         rows = rows.toArrow().sort_by("doc_id")
-    marks = (rows[name].to_numpy() for name in ("is_toxic", "is_unlabelled"))
-    fitted = minimise_risk(Ragged.from_arrow(rows["text"]), 2 * len(cues), *marks, prior, training)
+    marks = (rows[name].to_numpy() for name in _MARKS)
+    fitted = minimise_risk(Ragged.from_arrow(rows["has"]), 2 * len(cues), *marks, prior, training)
     weights = fitted[:-1].reshape(-1, 2)
     used = weights.any(axis=1)
     return ToxicityModel(cues[used], weights[used].ravel(), float(fitted[-1]))
@@ -157,61 +168,65 @@ def _sample(documents: DataFrame, known: DataFrame, training: Training) -> DataF
     drawn = toxic.select("doc_id", F.lit(True).alias("is_toxic")).union(
         unlabelled.select("doc_id", F.lit(False))
     )
-    marks = F.bool_or("is_toxic").alias("is_toxic"), F.bool_or("is_unlabelled").alias("is_unlabelled")
+    marks = [F.bool_or(name).alias(name) for name in _MARKS]
     drawn = drawn.withColumn("is_unlabelled", ~F.col("is_toxic")).groupBy("doc_id").agg(*marks)
     texts = with_texts(drawn, documents).withColumn("text", whole_text("text"))
     return texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), *marks)
 
 
-def _telling_cues(
-    sample: DataFrame, n_toxic: int, n_unlabelled: int, n_texts: int, prior: float, training: Training
-) -> np.ndarray:
-    """The sorted hashes of the cues that set confirmed toxic texts apart from the others."""
+def _screen(
+    sample: DataFrame, sizes: _Sizes, prior: float, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that set confirmed toxic texts apart, and which of their features do."""
+    cues = _supported_cues(sample.where("is_toxic"), training.min_support)
+    schema = ", ".join(f"{name} long" for name in ("feature", *_Sizes._fields))
+    counts = map_batches(sample, partial(_count_texts, cues), schema).groupBy("feature")
+    counts = counts.agg(*(F.sum(name).alias(name) for name in _Sizes._fields))
+    toxic, unlabelled, texts = map(F.col, _Sizes._fields)
+    evidence = (
+        _log_likelihood(toxic, sizes.toxic)
+        + _log_likelihood(texts - toxic, sizes.texts - sizes.toxic)
+        - _log_likelihood(texts, sizes.texts)
+    )
+    telling = (
+        counts.where((toxic >= training.min_support) & (evidence >= training.min_evidence))
+        .where(prior * toxic / sizes.toxic >= training.min_precision * unlabelled / sizes.unlabelled)
+        .orderBy(evidence.desc(), "feature")
+        .limit(training.max_features)
+    )
+    is_telling = np.zeros((len(cues), 2), bool)
+    is_telling.flat[telling.toArrow()["feature"].to_numpy()] = True
+    used = is_telling.any(axis=1)
+    return cues[used], is_telling[used].ravel()
+
 
+def _supported_cues(toxic: DataFrame, min_support: int) -> np.ndarray:
     def listed(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
         cues = words.codes.distinct().expand(_cues_of_vocabulary(words).to_arrow()).distinct()
         return cues.to_arrow().cast(pa.list_(pa.int64()))
 
-    supported = (
-        sample.where("is_toxic")
-        .select(F.explode(map_texts(listed, "array<long>", "text")).alias("cue"))
-        .groupBy("cue")
-        .count()
-        .where(F.col("count") >= training.min_support)
-        .toArrow()
-        .sort_by("cue")
-    )
-    cues, in_toxic = supported["cue"].to_numpy(), supported["count"].to_numpy()
-    counted = map_batches(sample, partial(_count_texts, cues), "cue long, texts long, unlabelled long")
-    totals = counted.groupBy("cue").sum("texts", "unlabelled").toArrow().sort_by("cue")
-    in_texts, in_unlabelled = totals[1].to_numpy(), totals[2].to_numpy()
-
-    evidence = (
-        _log_likelihood(in_toxic, n_toxic)
-        + _log_likelihood(in_texts - in_toxic, n_texts - n_toxic)
-        - _log_likelihood(in_texts, n_texts)
-    )
-    is_precise = prior * in_toxic / n_toxic >= training.min_precision * in_unlabelled / n_unlabelled
-    telling = np.flatnonzero(is_precise & (evidence >= training.min_evidence))
-    strongest = telling[np.argsort(-evidence[telling], kind="stable")[: training.max_cues]]
-    return np.sort(cues[strongest])
+    cues = toxic.select(F.explode(map_texts(listed, "array<long>", "text")).alias("cue"))
+    supported = cues.groupBy("cue").count().where(F.col("count") >= min_support)
+    return np.sort(supported.select("cue").toArrow()["cue"].to_numpy())
 
 
-def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:
+def _log_likelihood(hits: Column, trials: int) -> Column:
     """Of so many hits, at the rate that makes them likeliest."""
-    return sum(n * np.log(np.maximum(n, 1) / max(trials, 1)) for n in (hits, trials - hits))
+    return sum(n * F.log(F.greatest(n, F.lit(1)) / max(trials, 1)) for n in (hits, trials - hits))
 
 
 def _count_texts(cues: np.ndarray, batches: Batches) -> Batches:
-    texts, unlabelled = np.zeros((2, len(cues)), np.int64)
+    counts = {name: np.zeros(2 * len(cues), np.int64) for name in _Sizes._fields}
     for batch in batches:
         for part in slices(batch["text"]):
-            present = _occurrences(cues, batch["text"][part]).distinct()
-            is_unlabelled = batch["is_unlabelled"][part].to_numpy(zero_copy_only=False)
-            np.add.at(texts, present.values, 1)
-            np.add.at(unlabelled, present.values[is_unlabelled[present.owners]], 1)
-    yield pa.record_batch({"cue": cues, "texts": texts, "unlabelled": unlabelled}).filter(texts > 0)
+            features = _features(cues, batch["text"][part])
+            np.add.at(counts["texts"], features.values, 1)
+            for name, mark in zip(counts, _MARKS):
+                is_marked = batch[mark][part].to_numpy(zero_copy_only=False)
+                np.add.at(counts[name], features.values[is_marked[features.owners]], 1)
+    numbers = np.arange(2 * len(cues))
+    yield pa.record_batch({"feature": numbers, **counts}).filter(counts["texts"] > 0)
 
 
 def _cues_of_vocabulary(words: Words) -> Ragged:
