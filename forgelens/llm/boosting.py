@@ -1,6 +1,7 @@
 """Gradient-boosted trees for two classes, grown on histograms and stored as flat arrays."""
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -9,7 +10,11 @@ from forgelens.llm.arrays import sigmoid
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the fit. ``ridge`` is the L2 penalty on the values of leaves."""
+    """Settings of the fit. ``ridge`` is the L2 penalty on the values of leaves.
+
+    Each tree sees a random ``feature_share`` of the features, so that the model does not rest on
+    whichever one happens to separate the examples first.
+    """
 
     trees: int = 60
     depth: int = 4
@@ -17,6 +22,8 @@ class Boosting:
     learning_rate: float = 0.2
     ridge: float = 1.0
     min_leaf_rows: int = 2
+    feature_share: float = 0.5
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,11 +55,13 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boostin
     binned = np.stack([np.searchsorted(*pair) for pair in zip(cuts, rows.T)])
     base_margin = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     margins, grown = np.full(len(labels), base_margin), []
+    random, seen = np.random.default_rng(boosting.seed), ceil(boosting.feature_share * len(cuts))
     for _ in range(boosting.trees):
-        chances = sigmoid(margins)
-        *tree, reached = _grow(binned, chances - labels, chances * (1 - chances), boosting)
-        margins += tree[-1][reached]
-        grown.append(tree)
+        chances, chosen = sigmoid(margins), random.permutation(len(cuts))[:seen]
+        slopes = chances - labels, chances * (1 - chances)
+        features, bins, leaves, reached = _grow(binned[chosen], *slopes, boosting)
+        margins += leaves[reached]
+        grown.append((chosen[features], bins, leaves))
     features, bins, leaves = map(np.stack, zip(*grown))
     return Trees(features, cuts[features, bins], leaves, base_margin)
 
