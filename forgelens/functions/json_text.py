@@ -1,5 +1,8 @@
 """Strict JSON handling on top of ``from_json``, which by itself is too forgiving."""
 
+import re
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,15 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
+# All that precedes the next number with a fraction or exponent, and that number.
+_INEXACT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
+
+# Marks what this module adds to a text. No document can contain it, since it is new in every run.
+_SEAL = secrets.token_hex(8)
+
 
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed exactly once per row.
@@ -24,21 +36,28 @@ def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
 def with_parsed(frame: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the SQL expression ``text`` parsed as ``schema``; null unless it is one such value.
 
-    ``from_json`` stops after the first value and keeps what it read before an error. The text is
-    therefore wrapped in an envelope whose last key is reached only if everything before it is
-    sound. A nested value of the wrong type nulls that value alone; only such rows are read a
-    second time, to tell them from broken syntax. As in ``with_evaluated``, a generator keeps
+    ``schema`` is a struct, or an array or map of strings. ``from_json`` stops after the first value
+    and keeps what it read before an error. The text is therefore put in an array between two sealed
+    elements, which it cannot forge: the array has three elements and both seals only if the text is
+    exactly one value. A nested value of the wrong type nulls that value alone; only such rows are
+    read a second time, to tell them from broken syntax. As in ``with_evaluated``, a generator keeps
     later filters from parsing again.
     """
-    wrapped = f"""concat('{{"values":[', {text}, '],"end":0}}')"""
-    envelope = f"values array<{schema}>, end int, unread string"
+    schema = re.sub("^struct<", "struct<_seal:string,", schema)
+    sealed, seal_of = f'{{"_seal":"{_SEAL}"}}', "get(parsed.values, {})['_seal']"
+    if schema.startswith("array"):
+        sealed, seal_of = f'["{_SEAL}"]', "get(get(parsed.values, {}), 0)"
+    wrapped = f"""concat('{{"values":[{sealed},', {text}, ',{sealed}],"end":"{_SEAL}"}}')"""
+    envelope = f"values array<{schema}>, unread string"
     value = f"""explode(transform(
         array(from_json({wrapped}, '{envelope}', {_STANDARD_JSON})),
         parsed -> IF(
-            parsed.end IS NOT NULL AND size(parsed.values) = 1 AND (
+            size(parsed.values) = 3
+            AND {seal_of.format(0)} = '{_SEAL}' AND {seal_of.format(2)} = '{_SEAL}'
+            AND (
                 parsed.unread IS NULL
-                OR from_json({wrapped}, 'end int', {_STANDARD_JSON}).end IS NOT NULL),
-            get(parsed.values, 0),
+                OR from_json({wrapped}, 'end string', {_STANDARD_JSON}).end = '{_SEAL}'),
+            get(parsed.values, 1),
             NULL)))"""
     return frame.withColumn(name, F.expr(value))
 
@@ -46,20 +65,28 @@ def with_parsed(frame: DataFrame, name: str, text: str, schema: str) -> DataFram
 def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:
     """Add the elements of a JSON array, each as JSON text; null if ``text`` is no such array.
 
-    Spark hands back string elements without their quotes. Arrays that may hold one are read
+    Spark would round numbers that are not whole to doubles, so these pass through as sealed strings.
+    It also hands back string elements without their quotes. Arrays that may hold one are read
     again with all strings blanked, which shows where the quotes must be put back.
     """
-    frame = with_parsed(frame, name, text, "array<string>")
+    shielded = F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_SEAL}$2"')
+    frame = with_evaluated(frame, "_shielded", shielded)
+    frame, source = with_parsed(frame, name, "_shielded", "array<string>"), F.col("_shielded")
     look_like_objects = F.forall(name, lambda item: item.isNull() | item.startswith("{"))
-    has_string_with_brace = F.col(text).contains('"{') | F.col(text).contains('"\\u007')
-    blanked = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '""'), "array<string>")
+    has_string_with_brace = source.contains('"{') | source.contains('"\\u007')
+    blanked = F.from_json(F.regexp_replace(source, _STRING_TOKEN, '""'), "array<string>")
     requoted = F.zip_with(
         name,
         blanked,
         lambda item, blank: F.when(blank == "", F.to_json(item.cast("variant"))).otherwise(item),
     )
     elements = F.when(look_like_objects & ~has_string_with_brace, F.col(name)).otherwise(requoted)
-    return with_evaluated(frame, name, elements)
+
+    def restored(item: Column) -> Column:
+        was_shielded = F.octet_length(source) > F.octet_length(text)
+        return F.when(was_shielded, F.regexp_replace(item, f'"{_SEAL}([^"]*)"', "$1")).otherwise(item)
+
+    return with_evaluated(frame, name, F.transform(elements, restored)).drop("_shielded")
 
 
 def with_member_types(frame: DataFrame, text: str) -> DataFrame:

@@ -64,24 +64,44 @@ def listed_items(
 
     Issue listings also hold pull requests, marked by the mere presence of a key; for these
     ``is_wanted`` is false. Real issues (``is_issue``) are complete as listed and have their
-    document in ``issue``. Callers that select neither ``item`` nor ``issue`` shuffle no documents.
+    document in ``issue``. Pages are chosen before they are parsed, and are shuffled once.
     """
     pages = pages.where(F.col("page") >= 1)
+    page_key = [*LISTING_KEY, "page"]
+    wanted = _within_listing(pages.select(page_key).distinct(), runs, pages, default_max_pages)
+    # Joining and deduplicating on the same plain key lets both share one shuffle.
+    chosen = pages.where(F.col("status") == OK).join(wanted, page_key).dropDuplicates(page_key)
+    return _classified_items(chosen)
+
+
+def listed_keys(
+    runs: DataFrame, pages: DataFrame, default_max_pages: int = DEFAULT_MAX_PAGES
+) -> DataFrame:
+    """As ``listed_items`` without ``item`` and ``issue``, so that no text is shuffled at all."""
+    pages = pages.where(F.col("page") >= 1)
+    keys = _classified_items(pages).drop("item", "issue")
+    counted = _within_listing(keys, runs, pages, default_max_pages)
+    return counted.dropDuplicates(["entity", *LISTING_PLACE])
+
+
+def _classified_items(pages: DataFrame) -> DataFrame:
     item = F.col("item")
     is_issue_object = (F.col("entity") == ISSUES.listing) & item.isNotNull() & item.startswith("{")
     is_pull_request = is_issue_object & F.array_contains(F.json_object_keys(item), "pull_request")
-    items = (
-        page_items(pages)
+    return (
+        page_items(pages.drop("fetched_at"))
         .withColumn("is_wanted", ~is_pull_request)
         .withColumn("is_issue", is_issue_object & F.col("is_wanted"))
         .withColumn("issue", F.when(F.col("is_issue"), item))
     )
-    return (
-        lookup(items, _last_pages(runs, pages, default_max_pages), LISTING_KEY, "inner")
-        .where(F.col("page") <= F.col("last_page"))
-        .drop("last_page", "fetched_at")
-        .dropDuplicates(["entity", *LISTING_PLACE])
-    )
+
+
+def _within_listing(
+    rows: DataFrame, runs: DataFrame, pages: DataFrame, default_max_pages: int
+) -> DataFrame:
+    """The rows whose page lies before its listing's cap and end, with the run's ``repo``."""
+    bounded = lookup(rows, _last_pages(runs, pages, default_max_pages), LISTING_KEY, "inner")
+    return bounded.where(F.col("page") <= F.col("last_page")).drop("last_page")
 
 
 def _ends_listing() -> Column:

@@ -26,18 +26,15 @@ from forgelens.sources.tables import Table, Warehouse
 log = logging.getLogger(__name__)
 
 
-def _listed_items(
-    spark: SparkSession, source: str, default_max_pages: int = DEFAULT_MAX_PAGES
-) -> DataFrame:
-    runs, pages = read_input(spark, source, RUNS), read_input(spark, source, PAGES)
-    return listings.listed_items(runs, pages, default_max_pages)
+def _runs_and_pages(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, source, RUNS), read_input(spark, source, PAGES)
 
 
 def flatten_pages(
     spark: SparkSession, source: str, default_max_pages: int = DEFAULT_MAX_PAGES
 ) -> DataFrame:
     """Unpack listing pages into one row per item, up to each listing's cap or end."""
-    items = _listed_items(spark, source, default_max_pages)
+    items = listings.listed_items(*_runs_and_pages(spark, source), default_max_pages)
     return items.select("run_id", "entity", "page", "position", "item_key", "item")
 
 
@@ -47,7 +44,7 @@ def ingest_summary(
     """Count the items that each run listed, extracted and skipped, per entity."""
     return listings.summarize(
         read_input(spark, source, RUNS),
-        _listed_items(spark, source, default_max_pages),
+        listings.listed_keys(*_runs_and_pages(spark, source), default_max_pages),
         listings.usable_details(read_input(spark, source, DETAILS)),
     )
 
@@ -61,15 +58,14 @@ def listing_outcomes(
     no further, ``page_cap`` if the run's own cap cut the listing off, ``stopped`` if the run never
     got that far, and ``refused`` for a cap below 1. Only ``page_cap`` calls for a higher cap.
     """
-    runs, pages = read_input(spark, source, RUNS), read_input(spark, source, PAGES)
-    return listings.listing_outcomes(runs, pages, default_max_pages)
+    return listings.listing_outcomes(*_runs_and_pages(spark, source), default_max_pages)
 
 
 def refetch_backlog(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the listed pull requests and commits that still lack a detail, for the next run."""
     backlog = listings.unfetched_items(
         read_input(spark, source, RUNS),
-        _listed_items(spark, source),
+        listings.listed_keys(*_runs_and_pages(spark, source)),
         read_input(spark, source, DETAILS),
     )
     return Warehouse(spark, output).publish("refetch_backlog", backlog)
@@ -87,8 +83,10 @@ def append_raw(table: Table, documents: DataFrame, extracted_at: datetime | None
 def _ingest(spark: SparkSession, source: str, output: str | None, entity: Entity) -> DataFrame:
     """Load one entity and read back what is stored for the source's runs."""
     table = Warehouse(spark, output).table(entity.raw_table)
-    append_raw(table, _documents(spark, source, _listed_items(spark, source), entity))
-    runs = read_input(spark, source, RUNS).select("run_id")
+    runs, pages = _runs_and_pages(spark, source)
+    unpack = listings.listed_items if entity == ISSUES else listings.listed_keys
+    items = unpack(runs, pages.where(F.col("entity") == entity.listing))
+    append_raw(table, _documents(spark, source, items, entity))
     return lookup(table.read(), runs, ["run_id"], "left_semi").drop("_extracted_at")
 
 
@@ -126,9 +124,9 @@ def load_responses(
     any size is neither copied nor changed. The counts per run and entity are stored as
     ``ingest_summary``, and their totals are logged.
     """
-    runs, inputs = read_input(spark, source, RUNS), Folder(spark, source)
+    (runs, pages), inputs = _runs_and_pages(spark, source), Folder(spark, source)
     with Scratch(spark) as scratch:
-        items = scratch.save(_listed_items(spark, source, default_max_pages).drop("item"))
+        items = scratch.save(listings.listed_items(runs, pages, default_max_pages).drop("item"))
 
         def load(entity: Entity) -> DataFrame:
             table, history = warehouse.table(entity.raw_table), input_name(entity.raw_table)

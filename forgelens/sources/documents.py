@@ -34,8 +34,11 @@ READERS = {
     "int": Reader("string", "try_cast({0} AS int)"),
     "bigint": Reader("string", "try_cast({0} AS bigint)"),
     "boolean": Reader("string", "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END"),
-    # The cast alone would take a bare number such as 2024 for a year.
-    "timestamp": Reader("string", "IF(instr({0}, '-') = 5, try_cast({0} AS timestamp_ntz), NULL)"),
+    # The cast alone would take a bare year or month, such as 2024 or 2024-05, for its first day.
+    "timestamp": Reader(
+        "string",
+        "IF(instr({0}, '-') = 5 AND locate('-', {0}, 6) > 0, try_cast({0} AS timestamp_ntz), NULL)",
+    ),
     "length": Reader("array<string>", "array_size({0})"),
     "names": Reader("array<string>", "transform({0}, item -> get_json_object(item, '$.name'))"),
     "shas": Reader("array<string>", "transform({0}, item -> get_json_object(item, '$.sha'))"),

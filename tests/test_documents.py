@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 
 from forgelens.functions.json_text import with_array_elements
 from forgelens.models.staging import stage
-from forgelens.quality.payloads import payload_key_drift
+from forgelens.plans.extraction import flatten_pages, ingest_issues, ingest_pull_requests
+from forgelens.quality.payloads import payload_key_drift, payload_quarantine
 from forgelens.sources.documents import parse
 from forgelens.sources.entities import COMMITS, ISSUES, PULL_REQUESTS
 from forgelens.sources.inputs import RAW_SCHEMA
-from tests.builders import at, raw, write_source
+from tests.builders import at, raw, response, run, write_source
 from tests.comparing import assert_rows
 
 
@@ -55,6 +56,8 @@ def corruptions(text, count):
         ("created_at", {"created_at": "2024-01-01T10:59:00+02:00"}, at("2024-01-01 10:59")),
         ("created_at", {"created_at": "2024-02-30T00:00:00Z"}, None),
         ("created_at", {"created_at": 2024}, None),
+        ("created_at", {"created_at": "2024-05"}, None),
+        ("created_at", {"created_at": "2024-05-02"}, at("2024-05-02")),
         ("pr_title", {"title": {"a": [1, None]}}, '{"a":[1,null]}'),
         ("pr_title", {"title": 'é\t"\U0001f600'}, 'é\t"\U0001f600'),
         ("author_id", {"user": "ghost"}, None),
@@ -132,3 +135,34 @@ def test_key_drift_counts_a_repeated_key_once_by_its_last_value(spark, tmp_path)
         payload_key_drift(spark, source).select("json_key", "json_type", "documents", "share"),
         [("a", "string", 2, 0.5), ("b", "object", 1, 0.25), ("", "null", 1, 0.25)],
     )
+
+
+def test_text_cannot_pass_by_closing_what_it_is_wrapped_in(spark, tmp_path):
+    def escapes(value):
+        endings = ['],"x":[0', '],"end":0}', f'],"values":[{value}', f',{value}],"x":[0']
+        return [value + ending for ending in endings] + [f'null],"values":[{value},{value}']
+
+    document = '{"id":1,"created_at":"2024-01-01T00:00:00Z"}'
+    bodies = [[{"number": 1}], *escapes('[{"number":2}]')]
+    source = write_source(
+        tmp_path,
+        pulls=list(map(raw, escapes(document))),
+        runs=[run(1)],
+        pages=[response(1, "pulls", page, body) for page, body in enumerate(bodies, start=1)],
+        details=[response(1, "pulls", "1", body) for body in escapes(document)],
+    )
+    staged = stage(raw_frame(spark, *escapes(document)), PULL_REQUESTS)
+    assert_rows(staged.select("pr_id", "created_at"), [(None, None)] * 5)
+    assert_rows(payload_quarantine(spark, source).select("reason"), [("not_object",)] * 5)
+    assert_rows(flatten_pages(spark, source), [(1, "pulls", 1, 0, "1", '{"number":1}')])
+    assert_rows(ingest_pull_requests(spark, source), [])
+
+
+def test_numbers_in_listed_items_keep_every_digit(spark, tmp_path):
+    item = '{"id":7,"a":0.12345678901234567890123,"b":[1e400,-2.50E-7,12],"c":"1.5 \\" 2.5"}'
+    malformed = ["[1.]", "[01.5]", "[1.5e]", "[{1.5:2}]", "[-.5]", "[1.5.5]"]
+    bodies = [f'[{item}, 1e400, "1.5"]', *malformed]
+    pages = [response(1, "issues", page, body) for page, body in enumerate(bodies, start=1)]
+    source = write_source(tmp_path, runs=[run(1)], pages=pages)
+    assert_rows(flatten_pages(spark, source).select("item"), zip([item, "1e400", '"1.5"']))
+    assert_rows(ingest_issues(spark, source).select("issue_id", "contents"), [(7, item)])

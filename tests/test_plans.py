@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.analytics.repositories import activity_rollup, top_contributors
 from forgelens.models.staging import stage
 from forgelens.operators.relational import keep_greatest, lookup
-from forgelens.plans.extraction import ingest_summary
+from forgelens.plans.extraction import flatten_pages, ingest_summary
 from forgelens.quality.payloads import missing_item_numbers
 from forgelens.sources.entities import PULL_REQUESTS
 from forgelens.sources.inputs import read_raw
@@ -23,13 +23,21 @@ def test_filters_do_not_parse_documents_again(spark, messy):
 
 @pytest.mark.parametrize("job, tables", [(activity_rollup, 3), (missing_item_numbers, 2)])
 def test_branches_share_one_scan_of_each_raw_table(spark, messy, job, tables):
-    assert executed_plan(job(spark, messy)).count("FileScan") == tables
+    assert len(re.findall(r"FileScan .*contents", executed_plan(job(spark, messy)))) == tables
 
 
 def test_counting_listed_items_shuffles_no_documents(spark, messy):
     assert not re.search(r"first\((item|issue)#", executed_plan(ingest_summary(spark, messy)))
 
 
+def test_pages_are_shuffled_once_and_their_items_never(spark, messy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    above, found, below = executed_plan(flatten_pages(session, messy)).partition("posexplode")
+    assert found and "Exchange" not in above
+    assert "Exchange" not in below.partition("SortMergeJoin")[0]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, messy):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top_contributors(spark, messy)))
 
