@@ -68,7 +68,7 @@ def collaboration_ties(pull_requests: DataFrame, commits: DataFrame) -> DataFram
     )
 
 
-def contributor_communities(spark: SparkSession, source: str, sweeps: int = 4) -> DataFrame:
+def contributor_communities(spark: SparkSession, source: str) -> DataFrame:
     """Discover informal teams from who merges whose work and who commits to the same repositories.
 
     There is one row per person. ``community_id`` is the team's smallest account id, ``main_repo``
@@ -87,7 +87,7 @@ def contributor_communities(spark: SparkSession, source: str, sweeps: int = 4) -
     seeds = ties.groupBy("node").agg(
         F.coalesce(F.max(to_repo)["neighbour"], "node").alias("community")
     )
-    return _describe_teams(ties, find_communities(ties, seeds, sweeps))
+    return _describe_teams(ties, find_communities(ties, seeds))
 
 
 def _describe_teams(ties: DataFrame, communities: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Linear and logistic scores, with corrections for groups too numerous to be features."""
 
 import math
+import warnings
 from collections.abc import Mapping
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +18,35 @@ from forgelens.sources.scratch import materialize
 
 # The ridge penalty is worth about this many examples, so it fades as the data grows.
 RIDGE_STRENGTH = 4.0
-TOLERANCE = 1e-4
+
+# The tolerance ends a fit. The limit on iterations only guards against one that never would.
+TOLERANCE = 1e-5
+RUNAWAY_ITERATIONS = 10_000
+
+# Terms are hashed into two to this power of features. None is dropped, but some share a feature.
+HASH_BITS = 16
+
+
+def fit_to_convergence(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit a regression or k-means until it meets the tolerance, and warn if it never does."""
+    model = estimator.setTol(TOLERANCE).setMaxIter(RUNAWAY_ITERATIONS).fit(training)
+    summary = model.summary
+    iterations = summary.numIter if isinstance(estimator, KMeans) else summary.totalIterations
+    if iterations >= RUNAWAY_ITERATIONS:
+        warnings.warn(f"the fit has not converged after {iterations} iterations", stacklevel=2)
+    return model
+
+
+def words_of(field: str) -> Column:
+    """The distinct words of a whole text in any script, each tagged with the field's name."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{field}:"), word))
+
+
+def with_hashed(rows: DataFrame, terms: str, name: str, bits: int) -> DataFrame:
+    """Add a sparse vector that marks all of a row's terms."""
+    hashing = HashingTF(inputCol=terms, outputCol=name, numFeatures=1 << bits, binary=True)
+    return hashing.transform(rows)
 
 
 def probability(log_odds: Column) -> Column:
@@ -27,12 +59,11 @@ def label_range(training: DataFrame) -> Row:
     return training.agg(F.count("*"), F.min("label"), F.max("label")).first()
 
 
-def with_linear_score(examples: DataFrame, features: Column, logistic: bool) -> DataFrame:
-    """Fit ``label``, where it is not null, from an array of features; add ``score`` to all rows.
+def with_linear_score(examples: DataFrame, logistic: bool) -> DataFrame:
+    """Fit ``label``, where it is not null, from the vector ``features``; add ``score`` to all rows.
 
     For a ``logistic`` model the score is in log-odds. If the labels offer nothing to tell apart,
-    every row gets the same score. The fitted coefficients are applied as a plain expression, so
-    the model object never travels to the executors.
+    every row gets the same score.
     """
     training = examples.where(F.isnotnull("label"))
     count, lowest, highest = label_range(training)
@@ -42,12 +73,11 @@ def with_linear_score(examples: DataFrame, features: Column, logistic: bool) ->
             level = math.log((count * level + 1) / (count * (1 - level) + 1))
         return examples.withColumn("score", F.lit(level))
 
-    estimator = LogisticRegression if logistic else LinearRegression
-    model = estimator(
-        regParam=RIDGE_STRENGTH / count, standardization=False, maxIter=30, tol=TOLERANCE
-    ).fit(training.select("label", array_to_vector(features).alias("features")))
-    terms = F.zip_with(features, F.lit(model.coefficients.toArray()), lambda x, w: x * w)
-    return examples.withColumn("score", F.reduce(terms, F.lit(model.intercept), lambda a, b: a + b))
+    kind = LogisticRegression if logistic else LinearRegression
+    estimator = kind(regParam=RIDGE_STRENGTH / count, standardization=False)
+    scored = fit_to_convergence(estimator, training).transform(examples)
+    score = vector_to_array(F.col("rawPrediction"))[1] if logistic else F.col("prediction")
+    return scored.select(*examples.columns, score.alias("score"))
 
 
 def with_group_corrections(

@@ -2,13 +2,22 @@
 
 from datetime import datetime
 
+from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import TRAINING_CUT
 from forgelens.functions.dates import hours_between, moment
 from forgelens.functions.measures import lines_changed
-from forgelens.learning.linear import probability, with_group_corrections, with_linear_score
+from forgelens.learning.linear import (
+    HASH_BITS,
+    probability,
+    with_group_corrections,
+    with_hashed,
+    with_linear_score,
+    words_of,
+)
 from forgelens.models.current import read_current
 from forgelens.sources.entities import PULL_REQUESTS
 from forgelens.sources.scratch import materialize
@@ -19,29 +28,22 @@ _OPENING_FIELDS = """
     additions deletions changed_files commit_count
 """.split()
 
-# How many traits get a coefficient of their own; rarer ones fall to the intercept.
-TRAIT_FEATURES = 100
-
-# Counts beyond this come from generated code and say no more than this one does.
-LARGEST_TELLING_COUNT = 20_000
-
 # The weight of evidence at which a repository's or author's own record is half believed.
 MERGE_CAUTION = {"repo": 10.0, "author_id": 3.0}
 DURATION_CAUTION = {"repo": 5.0, "author_id": 30.0}
 
 
 def _magnitude(count: Column) -> Column:
-    bounded = F.least(F.greatest(count, F.lit(0)), F.lit(LARGEST_TELLING_COUNT))
-    return F.log1p(bounded)
+    return F.log1p(F.greatest(count, F.lit(0)))
 
 
-def _sizes() -> Column:
+def _sizes() -> list[Column]:
     counts = (lines_changed(), F.col("changed_files"), F.col("commit_count"))
-    return F.array(*map(_magnitude, counts), lines_changed().isNull().cast("double"))
+    return [*map(_magnitude, counts), lines_changed().isNull().cast("double")]
 
 
 def _traits() -> Column:
-    """What kind of pull request this is, as tags such as ``intent=fix``."""
+    """What kind of pull request this is, as tags such as ``intent=fix`` for a title's opening."""
     traits = {
         "intent": F.lower(F.regexp_extract("pr_title", r"\p{L}+", 0)),
         "association": F.col("author_association"),
@@ -51,25 +53,25 @@ def _traits() -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
 
 
-def _features(examples: DataFrame) -> Column:
-    """The sizes, followed by one indicator for each trait that is common in the training rows."""
-    common = (
-        examples.where(F.isnotnull("label"))
-        .select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .orderBy(F.desc("count"), "trait")
-        .take(TRAIT_FEATURES)
-    )
-    indicators = F.transform(
-        F.lit([row.trait for row in common]).cast("array<string>"),
-        lambda trait: F.array_contains("traits", trait).cast("double"),
-    )
-    return F.concat("sizes", indicators)
+def _with_features(examples: DataFrame, hash_bits: int) -> DataFrame:
+    """The sizes, all traits, and all words of the title, which together weigh as much as a trait."""
+    parts = with_hashed(examples, "traits", "trait_marks", hash_bits)
+    parts = with_hashed(parts, "words", "word_marks", hash_bits)
+    parts = Normalizer(p=1.0, inputCol="word_marks", outputCol="word_shares").transform(parts)
+    parts = parts.withColumn("sizes", array_to_vector(F.col("sizes")))
+    # Given the size, the assembler need not look for it in a first row, which may not exist.
+    parts = VectorSizeHint(inputCol="sizes", size=len(_sizes())).transform(parts)
+    inputs = ["sizes", "trait_marks", "word_shares"]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
 
 
 def _score_new_pull_requests(
-    pull_requests: DataFrame, outcome: Column, label: Column, cut: datetime, logistic: bool
+    pull_requests: DataFrame,
+    outcome: Column,
+    label: Column,
+    cut: datetime,
+    hash_bits: int,
+    logistic: bool,
 ) -> DataFrame:
     """Learn ``label`` before the cut; give later pull requests their ``outcome`` and ``score``."""
     is_new = F.coalesce(F.col("created_at") >= moment(cut), F.lit(False))
@@ -81,16 +83,21 @@ def _score_new_pull_requests(
             is_new.alias("is_new"),
             outcome.alias("outcome"),
             F.when(~is_new, label.cast("double")).alias("label"),
-            _sizes().alias("sizes"),
+            F.array(*_sizes()).alias("sizes"),
             _traits().alias("traits"),
+            words_of("pr_title").alias("words"),
         ).where(F.col("is_new") | F.isnotnull("label"))
     )
-    scored = with_linear_score(examples, _features(examples), logistic).drop("sizes", "traits")
+    scored = with_linear_score(_with_features(examples, hash_bits), logistic).select(
+        "pr_id", "repo", "author_id", "is_new", "outcome", "label", "score"
+    )
     caution = MERGE_CAUTION if logistic else DURATION_CAUTION
     return with_group_corrections(scored, caution, logistic).where("is_new")
 
 
-def predict_pr_merge(spark: SparkSession, source: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def predict_pr_merge(
+    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT, hash_bits: int = HASH_BITS
+) -> DataFrame:
     """Learn from pull requests closed before the cut how likely each later one is to be merged."""
     fields = [*_OPENING_FIELDS, "pr_state", "is_merged", "closed_at"]
     was_merged = F.when(F.col("pr_state") == "closed", F.col("is_merged"))
@@ -100,6 +107,7 @@ def predict_pr_merge(spark: SparkSession, source: str, cut: datetime = TRAINING_
         outcome=was_merged,
         label=F.when(is_settled, was_merged),
         cut=cut,
+        hash_bits=hash_bits,
         logistic=True,
     )
     return scored.select(
@@ -110,7 +118,7 @@ def predict_pr_merge(spark: SparkSession, source: str, cut: datetime = TRAINING_
 
 
 def predict_time_to_merge(
-    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT
+    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT, hash_bits: int = HASH_BITS
 ) -> DataFrame:
     """Learn from pull requests merged before the cut how many hours each later one will take.
 
@@ -124,6 +132,7 @@ def predict_time_to_merge(
         outcome=actual_hours,
         label=F.when(F.col("merged_at") < moment(cut), F.log1p(actual_hours)),
         cut=cut,
+        hash_bits=hash_bits,
         logistic=False,
     )
     return scored.select(

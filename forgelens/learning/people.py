@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.defaults import TRAINING_CUT
 from forgelens.functions.dates import hours_between, moment, week_start
-from forgelens.learning.linear import probability, with_linear_score
+from forgelens.learning.linear import fit_to_convergence, probability, with_linear_score
 from forgelens.models.current import human_activity, read_contributions
 from forgelens.sources.entities import COMMITS, ENTITIES, ISSUES, PULL_REQUESTS
 from forgelens.sources.scratch import materialize
@@ -18,6 +18,9 @@ from forgelens.sources.scratch import materialize
 _KIND_COUNTS = {"commits": COMMITS.kind, "prs": PULL_REQUESTS.kind, "issues": ISSUES.kind}
 _PROFILE = (*_KIND_COUNTS, "active_weeks")
 
+# K-means finds a local optimum, so the best of several is taken.
+RANDOM_STARTS = 3
+
 
 def predict_contributor_lapse(
     spark: SparkSession,
@@ -54,9 +57,10 @@ def predict_contributor_lapse(
         .where(F.col("recent_activities") > 0)
     )
     known_outcome = F.when(vantage < moment(cut), F.col("lapsed").cast("double"))
-    examples = outlooks.withColumn("label", known_outcome)
+    features = array_to_vector(F.col("signals"))
+    examples = outlooks.withColumns({"label": known_outcome, "features": features})
     return (
-        with_linear_score(examples, F.col("signals"), logistic=True)
+        with_linear_score(examples, logistic=True)
         .where(vantage == moment(cut))
         .withColumn("lapse_probability", F.round(probability(F.col("score")), 6))
         .select("author_id", "recent_activities", "lapsed", "lapse_probability")
@@ -83,10 +87,11 @@ def _centres(points: DataFrame, wanted: int) -> list[list[float]]:
     count = points.count()
     if count <= wanted:
         return [row.point for row in points.collect()] or [[0.0] * len(_PROFILE)]
-    # Among few points, the default start may pick fewer centres than wanted, and then fails.
-    start = "k-means||" if count > 10 * wanted else "random"
-    kmeans = KMeans(k=wanted, initMode=start, weightCol="count", seed=1, tol=0.01)
-    model = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    # Drawn from distinct points, the starting centres are always as many as wanted.
+    kmeans = KMeans(k=wanted, initMode="random", weightCol="count")
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    models = (fit_to_convergence(kmeans.setSeed(seed), vectors) for seed in range(RANDOM_STARTS))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         worst_fits = (

@@ -3,16 +3,20 @@
 import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import TRAINING_CUT
 from forgelens.functions.dates import moment
 from forgelens.functions.text import normalized_set
-from forgelens.learning.linear import TOLERANCE, label_range
+from forgelens.learning.linear import (
+    HASH_BITS,
+    fit_to_convergence,
+    label_range,
+    with_hashed,
+    words_of,
+)
 from forgelens.models.current import read_current
 from forgelens.operators.relational import lookup, top_per_group
 from forgelens.sources.entities import ISSUES
@@ -21,8 +25,6 @@ from forgelens.sources.scratch import materialize
 # The kinds of issue, by the label that marks them.
 CLASSES = ("bug", "feature", "question", "docs")
 
-VOCABULARY_SIZE = 1 << 17
-
 # What speaks for a developer: an earlier assignment in the repository, the extra if that issue was
 # of the same kind, and an issue they reported there.
 ASSIGNMENT_POINTS = 8
@@ -36,15 +38,8 @@ def issue_class() -> Column:
     return F.when(F.size(classes) == 1, F.get(classes, 0))
 
 
-def _terms(field: str) -> Column:
-    """The distinct words of a text in any script, tagged with its field, and the bare tag."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    tagged = F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{field}:"), word))
-    return F.array_append(tagged, field)
-
-
 def suggest_issue_label(
-    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT
+    spark: SparkSession, source: str, cut: datetime = TRAINING_CUT, hash_bits: int = HASH_BITS
 ) -> DataFrame:
     """Suggest bug, feature, question or docs for new and unlabelled issues, from their text.
 
@@ -62,25 +57,23 @@ def suggest_issue_label(
             "issue_id",
             "actual_label",
             F.when(F.col("created_at") < moment(cut), class_number).alias("label"),
-            F.concat(_terms("issue_title"), _terms("body")).alias("terms"),
+            F.concat(words_of("issue_title"), words_of("body")).alias("terms"),
         )
     )
     suggestion = F.element_at(classes, F.col("prediction").cast("int")).alias("suggested_label")
-    return _classify_unlabelled(examples).select("issue_id", "actual_label", suggestion)
+    classified = _classify_unlabelled(with_hashed(examples, "terms", "features", hash_bits))
+    return classified.select("issue_id", "actual_label", suggestion)
 
 
 def _classify_unlabelled(examples: DataFrame) -> DataFrame:
-    """Learn ``label`` from ``terms``, and give the rows without one a ``prediction``."""
+    """Learn ``label`` from ``features``, and give the rows without one a ``prediction``."""
     training, unlabelled = examples.where(F.isnotnull("label")), examples.where(F.isnull("label"))
     count, lowest, highest = label_range(training)
     if lowest == highest:
         return unlabelled.withColumn("prediction", F.lit(lowest or 1))
-    words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
     # A word's chance correlation with a class shrinks with the square root of the sample.
-    classifier = LogisticRegression(
-        regParam=0.5 / math.sqrt(count), elasticNetParam=1.0, maxIter=20, tol=TOLERANCE
-    )
-    return Pipeline(stages=[words, classifier]).fit(training).transform(unlabelled)
+    classifier = LogisticRegression(regParam=0.5 / math.sqrt(count), elasticNetParam=1.0)
+    return fit_to_convergence(classifier, training).transform(unlabelled)
 
 
 def recommend_assignees(

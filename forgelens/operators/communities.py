@@ -1,10 +1,12 @@
 """Community detection by raising modularity, after Blondel et al.'s Louvain method (2008).
 
-First single nodes move between communities, then whole communities move into each other.
-Modularity charges a move for the size of the community joined, which keeps a hub from drawing
-the entire graph to itself as it would in plain label propagation.
+First single nodes move between communities, then whole communities move into each other, level
+after level. Modularity charges a move for the size of the community joined, which keeps a hub from
+drawing the entire graph to itself as it would in plain label propagation.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,49 +14,66 @@ from forgelens.operators.relational import lookup, union_all
 from forgelens.sources.scratch import Scratch, materialize
 
 
-def find_communities(ties: DataFrame, seeds: DataFrame, sweeps: int) -> DataFrame:
-    """Each ``node`` with its ``community``.
+class _Partition(NamedTuple):
+    """Nodes with their ``community`` and the ``best`` one for them; how good and how settled it is.
+
+    ``merit`` is the modularity up to a positive factor and a constant, in exact arithmetic.
+    """
+
+    members: DataFrame
+    merit: int
+    restless: int
+
+
+def find_communities(ties: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``community``, once neither sweeps nor levels raise the modularity.
 
     ``ties`` lists every undirected edge in both directions as ``node``, ``neighbour`` and an
-    integer ``weight``. ``seeds`` gives every node the ``community`` it starts in. Each of the two
-    phases ends when nothing moves, or after ``sweeps`` sweeps.
+    integer ``weight``. ``seeds`` gives every node the ``community`` it starts in.
     """
-    groups = _settle(ties, seeds, sweeps)
-    grouped_ends = lookup(
-        lookup(ties, groups, ["node"]), groups.toDF("neighbour", "other"), ["neighbour"]
-    )
-    group_ties = materialize(
-        grouped_ends.groupBy("community", "other").sum("weight").toDF("node", "neighbour", "weight")
-    )
-    alone = groups.select(F.col("community").alias("node"), "community").distinct()
-    unions = _settle(group_ties, alone, sweeps).toDF("community", "union")
-    return lookup(groups, unions, ["community"]).select("node", F.col("union").alias("community"))
+    with Scratch(ties.sparkSession) as scratch:
+        groups, _ = _settle(ties, seeds, scratch)
+        communities = groups
+        while True:
+            ties = scratch.save(_between_groups(ties, groups))
+            alone = groups.select(F.col("community").alias("node"), "community").distinct()
+            groups, has_risen = _settle(ties, alone, scratch)
+            if not has_risen:
+                return materialize(communities)
+            united = lookup(communities, groups.toDF("community", "union"), ["community"])
+            communities = united.select("node", F.col("union").alias("community"))
 
 
-def _settle(ties: DataFrame, seeds: DataFrame, sweeps: int) -> DataFrame:
-    """Move nodes to their best community, sweep after sweep."""
-    scratch = Scratch(ties.sparkSession)
+def _between_groups(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    ends = lookup(lookup(ties, groups, ["node"]), groups.toDF("neighbour", "other"), ["neighbour"])
+    return ends.groupBy("community", "other").sum("weight").toDF("node", "neighbour", "weight")
+
+
+def _settle(ties: DataFrame, seeds: DataFrame, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Move nodes to their best community while that raises the modularity; tell if it ever did.
+
+    All nodes move at once, so a sweep allows only moves to lower or only to higher names, which
+    stops pairs from just swapping. A sweep that does not help is undone.
+    """
     degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = scratch.advance(seeds.join(degrees, "node"))
-    graph_volume = members.agg(F.sum("degree")).first()[0]
-    for sweep in range(sweeps):
-        # All nodes move at once. Allowing one direction per sweep stops pairs from just swapping.
-        may_move = (F.col("best") < F.col("community")) == F.lit(sweep % 2 == 0)
-        members = scratch.advance(
-            _best_communities(ties, members, graph_volume).select(
-                "node",
-                "degree",
-                F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
-                (F.col("best") != F.col("community")).alias("is_restless"),
-            )
-        )
-        if members.where("is_restless").isEmpty():
-            break
-    return members.select("node", "community")
+    graph_volume = ties.agg(F.sum("weight")).first()[0] or 1
+
+    def assess(members: DataFrame) -> _Partition:
+        saved = scratch.save(_best_communities(ties, members, graph_volume))
+        totals = saved.agg(F.sum("merit"), F.count_if(F.col("best") != F.col("community"))).first()
+        return _Partition(saved, int(totals[0] or 0), totals[1])
 
+    first = held = assess(scratch.save(seeds.join(degrees, "node")))
+    choose, other_way, failures = F.least, F.greatest, 0
+    while held.restless and failures < 2:
+        trial = assess(held.members.withColumn("community", choose("community", "best")))
+        held, failures = (trial, 0) if trial.merit > held.merit else (held, failures + 1)
+        choose, other_way = other_way, choose
+    return held.members.select("node", "community"), held is not first
 
-def _best_communities(ties: DataFrame, members: DataFrame, graph_volume: int | None) -> DataFrame:
-    """Each node with the community, its own or a neighbour's, where it adds most modularity."""
+
+def _best_communities(ties: DataFrame, members: DataFrame, graph_volume: int) -> DataFrame:
+    """Each node's part of the merit, and the community nearby where it adds most modularity."""
     neighbours = members.select(F.col("node").alias("neighbour"), "community")
     pulls = lookup(ties.where("node != neighbour"), neighbours, ["neighbour"], "inner")
     options = (
@@ -65,11 +84,15 @@ def _best_communities(ties: DataFrame, members: DataFrame, graph_volume: int | N
     volumes = members.groupBy(F.col("community").alias("option")).agg(
         F.sum("degree").alias("volume")
     )
-    is_own, degree = F.col("option") == F.col("community"), F.col("degree")
-    volume_of_others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    gain = F.col("pull") - degree * (volume_of_others / F.lit(graph_volume))
+    is_own = F.col("option") == F.col("community")
+    pull, degree = (F.col(name).cast("decimal(19, 0)") for name in ("pull", "degree"))
+    volume_of_others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = pull * graph_volume - degree * volume_of_others
     return (
         lookup(lookup(options, volumes, ["option"]), members, ["node"])
         .groupBy("node", "degree", "community")
-        .agg(F.max_by("option", F.struct(gain, is_own, "option")).alias("best"))
+        .agg(
+            F.max_by("option", F.struct(gain, is_own, "option")).alias("best"),
+            F.sum(F.when(is_own, gain)).alias("merit"),
+        )
     )

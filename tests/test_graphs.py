@@ -7,6 +7,7 @@ import pytest
 
 from forgelens.graphs.collaboration import contributor_communities, maintainer_rank
 from forgelens.operators.chains import chain_roots, numbered, walk_chains
+from forgelens.operators.communities import find_communities
 from forgelens.operators.components import connected_components
 from forgelens.sources.scratch import materialize
 from tests.builders import account, commit, merged_pull_request, raw, write_source
@@ -125,3 +126,18 @@ def test_communities_hold_most_ties_without_one_swallowing_the_rest(spark, large
     people = sum(map(len, shares.values()))
     assert max(map(len, shares.values())) < people / 4
     assert sum(map(sum, shares.values())) / people > 0.75
+
+
+def test_communities_grow_until_no_union_would_raise_the_modularity(spark):
+    # Eight nodes a team, tied ever more loosely in pairs, fours and eights, take three levels.
+    edges = [
+        (node, node ^ bit, weight)
+        for node in range(128)
+        for bit, weight in ((1, 9), (2, 3), (4, 1))
+    ]
+    ties = materialize(spark.createDataFrame(edges, "node long, neighbour long, weight long"))
+    alone = spark.range(128).selectExpr("id AS node", "id AS community")
+    teams = defaultdict(set)
+    for node, community in find_communities(ties, alone).collect():
+        teams[community].add(node)
+    assert sorted(map(sorted, teams.values())) == [list(range(n, n + 8)) for n in range(0, 128, 8)]

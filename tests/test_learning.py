@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from forgelens.learning import linear
 from forgelens.learning.forecast import forecast_weekly_prs
 from forgelens.learning.merges import predict_pr_merge, predict_time_to_merge
 from forgelens.learning.people import contributor_segments, predict_contributor_lapse
@@ -24,6 +25,8 @@ from tests.builders import (
 )
 from tests.comparing import assert_rows, defined_rows
 
+pytestmark = pytest.mark.filterwarnings("error:the fit has not converged")
+
 CUT = "TIMESTAMP '2024-07-01'"
 HOURS = "date_diff('hour', created_at, merged_at)"
 
@@ -79,6 +82,28 @@ def test_every_new_pull_request_is_scored_without_its_outcome(
     assert_rows(rescored.drop(scored.columns[1]), predictions)
 
 
+def test_the_last_word_a_rare_trait_and_a_huge_size_each_move_a_prediction(spark, tmp_path):
+    def opened(number, word="now", branch="main", lines=10, created="2024-01-01", merged=False):
+        closing = {"state": "closed", "merged": merged, "closed_at": "2024-01-02T00:00:00Z"}
+        fields = {"title": f"Change it {word}", "base": {"ref": branch}, "additions": lines}
+        return raw(pull_request(number, None, created, deletions=0, **fields, **closing))
+
+    oddities = [{"word": "someday"}, {"branch": "attic"}, {"lines": 30_000}]
+    pulls = [opened(n, branch=f"b{n % 120}", merged=True) for n in range(10, 490)]
+    pulls += [opened(500 + n, **oddities[n % 3]) for n in range(9)]
+    cases = [{}, *oddities, {"lines": 3_000_000}]
+    pulls += [opened(n, created="2024-08-01", **case) for n, case in enumerate(cases)]
+    scored = predict_pr_merge(spark, write_source(tmp_path, pulls=pulls)).collect()
+    usual, *odd, huge = (row.merge_probability for row in sorted(scored))
+    assert usual > max(odd) and odd[-1] > huge
+
+
+def test_a_fit_that_is_cut_short_warns(spark, sample, monkeypatch):
+    monkeypatch.setattr(linear, "RUNAWAY_ITERATIONS", 20)
+    with pytest.warns(UserWarning, match="not converged after 20"):
+        suggest_issue_label(spark, sample)
+
+
 def test_models_fall_back_to_a_constant_when_all_examples_agree(spark, tmp_path):
     pulls = [
         merged_pull_request(1, None, "2024-01-01", "2024-01-02"),
