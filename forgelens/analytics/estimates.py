@@ -81,8 +81,16 @@ def approx_change_size_quantiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_repo_overlap(spark: SparkSession, source: str, threshold: float = 0.2) -> DataFrame:
-    """Find pairs of repositories whose commits are largely written by the same people."""
+def approx_repo_overlap(
+    spark: SparkSession, source: str, threshold: float = 0.2, complete_from: float = 0.3
+) -> DataFrame:
+    """Find pairs of repositories whose commits are largely written by the same people.
+
+    The search is complete from an overlap of ``complete_from``, and also reports the pairs from
+    ``threshold`` that it comes across. A complete search at 0.2 would pair all repositories of three
+    people that merely share one prolific account.
+    """
     authors = stage(read_raw(spark, source, COMMITS), COMMITS, ["author_id", "author_type"])
-    pairs = similar_sets(authors.where(is_by_person()), "repo", "author_id", threshold)
+    people = authors.where(is_by_person())
+    pairs = similar_sets(people, "repo", "author_id", threshold, complete_from)
     return pairs.toDF("repo_a", "repo_b", "similarity")

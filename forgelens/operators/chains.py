@@ -1,21 +1,15 @@
-"""Follow parent pointers by pointer jumping, in a logarithmic number of passes.
+"""Follow parent pointers by pointer jumping, in which every join doubles the distance covered.
 
 Both operators take ``nodes`` from ``numbered``: one row per ``node``, with its ``parent``, which
 may be null or name a node that is not there. Further columns are carried into the result.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.relational import lookup
+from forgelens.operators.relational import lookup, union_all
 from forgelens.sources.scratch import Scratch, materialize
 
-# Each pass multiplies the distance that a pointer spans by this factor. Its hops all join to the
-# same table, which is shuffled and written only once per pass.
-GROWTH = 8
-
 
 def numbered(nodes: DataFrame) -> DataFrame:
     """Store nodes with a unique ``id``, which the passes shuffle in place of their long names."""
@@ -61,10 +55,9 @@ def _jump_to_ends(pointers: DataFrame) -> DataFrame:
         if pending in (0, pending_before):
             return pointers
         onward = pointers.toDF("ancestor", "next", "distance", "outcome")
-        for _ in range(GROWTH - 1):
-            travelling = lookup(travelling, onward, ["ancestor"]).selectExpr(
-                "id", "next AS ancestor", "depth + distance AS depth", "outcome AS is_complete"
-            )
+        travelling = lookup(travelling, onward, ["ancestor"]).selectExpr(
+            "id", "next AS ancestor", "depth + distance AS depth", "outcome AS is_complete"
+        )
         pointers = pointers.where(F.isnotnull("is_complete")).unionByName(travelling)
 
 
@@ -73,44 +66,29 @@ def walk_chains(starts: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``starts`` has one row per ``walk``, with its first ``node`` and its greatest ``length``. A
     walk ends early before a node that is not there or that it has visited. Once the first n steps
-    are known, jumps of n nodes from each of them give the steps that follow.
+    are known, jumps of n nodes from each of them give the steps that follow. Finished walks take
+    no further part.
     """
-    spark = starts.sparkSession
-    steps = _with_id_of(starts.where(F.col("length") > 0), "node", nodes, "id", "inner")
-    steps = steps.select("walk", "length", "id", F.lit(1).cast("long").alias("step"))
+    first = _with_id_of(starts.where(F.col("length") > 0), "node", nodes, "id", "inner")
+    stretches = [materialize(first.selectExpr("walk", "length", "id", "1L AS step"))]
     jumps = _with_id_of(nodes, "parent", nodes, "target", "inner").select("id", "target")
-    walked, stride = Scratch(spark), 1
-    with Scratch(spark) as jump_tables:
+    stride, step = 1, F.col("step")
+    with Scratch(starts.sparkSession) as scratch:
         while True:
-            steps = walked.advance(steps)
-            if steps.where((F.col("step") == stride) & (F.col("length") > stride)).isEmpty():
-                return lookup(steps, nodes, ["id"]).drop("length", "id", "parent")
-            jumps = jump_tables.advance(jumps)
-            first_visits = _extended(steps, jumps, stride).groupBy("walk", "length", "id")
-            steps = first_visits.agg(F.min("step").alias("step"))
-            jumps, stride = _lengthened(jumps), stride * GROWTH
-
-
-def _extended(steps: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
-    """The steps, and those that repeated jumps from them reach within each walk's length."""
-    going_on = steps.where(F.col("step") + stride <= F.col("length"))
-    stops = ["id", *(f"stop_{hop}" for hop in range(1, GROWTH))]
-    for here, there in pairwise(stops):
-        going_on = lookup(going_on, jumps.toDF(here, there), [here])
-    further = (
-        going_on.select(
-            "walk", "length", "step", F.posexplode(F.array(*stops[1:])).alias("hop", "id")
-        )
-        .withColumn("step", F.col("step") + (F.col("hop").cast("long") + 1) * stride)
-        .where(F.isnotnull("id") & (F.col("step") <= F.col("length")))
-    )
-    return steps.unionByName(further.drop("hop"))
+            unfinished = stretches[-1].where((step == stride) & (F.col("length") > stride))
+            if unfinished.isEmpty():
+                return lookup(union_all(stretches), nodes, ["id"]).drop("length", "id", "parent")
+            known = lookup(union_all(stretches), unfinished.select("walk"), ["walk"], "left_semi")
+            onward = known.withColumn("step", step + stride).where(step <= F.col("length"))
+            # The walks and the jumps themselves take their next jump in the same join.
+            landed = scratch.advance(
+                lookup(union_all([onward, jumps.toDF("origin", "id")]), jumps, ["id"], "inner")
+            )
+            stretches.append(materialize(_first_visits(landed.where(F.isnull("origin")), known)))
+            jumps = landed.where(F.isnotnull("origin")).selectExpr("origin AS id", "target")
+            stride *= 2
 
 
-def _lengthened(jumps: DataFrame) -> DataFrame:
-    """Jumps ``GROWTH`` times as long, for the nodes whose chain goes that far."""
-    longer = jumps
-    for _ in range(GROWTH - 1):
-        hopped = lookup(longer, jumps.toDF("target", "beyond"), ["target"], "inner")
-        longer = hopped.selectExpr("id", "beyond AS target")
-    return longer
+def _first_visits(landed: DataFrame, known: DataFrame) -> DataFrame:
+    reached = landed.groupBy("walk", "length", F.col("target").alias("id"))
+    return reached.agg(F.min("step").alias("step")).join(known, ["walk", "id"], "left_anti")

@@ -1,8 +1,9 @@
-"""A Jaccard similarity join that never compares all sets, nor all that share a common member.
+"""A Jaccard similarity join that pairs sets only through members that could make them similar.
 
 Candidates come from prefix and positional filtering (Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection", 2008), which loses no qualifying pair. They are then scored with theta
-sketches, so no set is ever gathered in one row.
+Near Duplicate Detection", 2008). They are then scored with theta sketches, so no set is ever
+gathered in one row. Sets so small that one common member makes them similar are all paired with
+each other, as the result demands; the higher the similarity asked for, the smaller these are.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,16 +21,20 @@ SLICE_SIZE = 1000
 _TOLERANCE = 1e-9
 
 
-def similar_sets(rows: DataFrame, name: str, member: str, threshold: float) -> DataFrame:
-    """The pairs of sets, as ``first`` < ``second``, whose ``similarity`` reaches the threshold.
+def similar_sets(
+    rows: DataFrame, name: str, member: str, threshold: float, complete_from: float | None = None
+) -> DataFrame:
+    """Pairs of sets, as ``first`` < ``second``, whose ``similarity`` reaches the threshold.
 
+    Every pair with a similarity of ``complete_from``, by default the threshold, is a candidate.
     Each row says that the set ``name`` holds ``member``; repeats do not matter.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
+    assured = max(threshold, complete_from or 0)
     members = materialize(rows.select(name, member).toDF("name", "member").distinct())
     sketches = members.groupBy("name").agg(F.theta_sketch_agg("member", SKETCH_PRECISION))
-    pairs = _candidates(materialize(_prefixes(members, threshold)), threshold)
+    pairs = _candidates(materialize(_prefixes(members, assured)), assured)
     for side in ("first", "second"):
         pairs = lookup(pairs, sketches.toDF(side, f"{side}_sketch"), [side])
     shared = F.theta_sketch_estimate(F.theta_intersection("first_sketch", "second_sketch"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.analytics import estimates
 from forgelens.operators import similarity
+from tests.builders import account, commit, raw, write_source
 from tests.comparing import assert_rows, defined_rows
 
 BY_PERSON = "author_id IS NOT NULL AND author_type = 'User'"
@@ -72,7 +73,20 @@ def test_repo_overlap_is_exact_for_small_teams(spark, source):
     query = f"SELECT repo, author_id FROM result WHERE kind = 'commit' AND {BY_PERSON}"
     expected = overlaps(defined_rows("all_documents", source, query), 0.2)
     assert expected
-    assert_rows(estimates.approx_repo_overlap(spark, source), expected)
+    assert_rows(estimates.approx_repo_overlap(spark, source, complete_from=0.2), expected)
+    found = {row[:2] for row in estimates.approx_repo_overlap(spark, source).collect()}
+    assert {row[:2] for row in expected if row[2] >= 0.3} <= found <= {row[:2] for row in expected}
+
+
+def test_small_repositories_that_share_one_account_are_not_paired(spark, tmp_path):
+    teams = [(0, 2 * n + 1, 2 * n + 2) for n in range(1000)] + [(0, 1, 5000)]
+    commits = [
+        raw(commit(f"{n}/{person}", account(person)), repo=f"r{n}")
+        for n, team in enumerate(teams)
+        for person in team
+    ]
+    found = estimates.approx_repo_overlap(spark, write_source(tmp_path, commits=commits))
+    assert_rows(found, [("r0", "r1000", 0.5)])
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.3, 1.0])
