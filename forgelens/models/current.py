@@ -1,25 +1,20 @@
 """Each item once, as its newest copy shows it. The reports beyond the KPI tables start here."""
 
-import hashlib
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.functions.dates import moment
 from forgelens.functions.measures import is_by_person
 from forgelens.operators.relational import keep_greatest, keep_latest, lookup, union_all
 from forgelens.sources.documents import parse
 from forgelens.sources.entities import ENTITIES, Entity
-from forgelens.sources.inputs import has_raw, read_raw, stored_bytes
+from forgelens.sources.inputs import has_raw, read_raw
 from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import Mark, Table, Warehouse
 
-# Up to this size of a raw table's files, shuffling its documents is cheaper than avoiding it.
-SINGLE_PASS_BYTES = 64 << 20
-
-# The most tied items whose 8-byte hashes are broadcast.
-MAX_BROADCAST_TIES = 4_000_000
-
 
 def copy_times(entity: Entity) -> list[str]:
     """The times that date a copy: its last update, which commits lack, and then its load time."""
@@ -44,37 +39,19 @@ def newest_copies(
     """Key, copy times, ``repo`` and fields of each item's newest copy, or the newest per ``per``.
 
     The document text is most of a row but matters only where copies tie in time and disagree on
-    a requested field. A large table is therefore reduced without it. If any items are tied, a
-    second scan picks out their documents, and only those are compared. Should there be too many
-    to broadcast, all documents are compared, as they are for a small table.
+    a requested field. The table is therefore reduced without it. A second scan picks out the
+    documents of tied items, parsing only the loads that hold any, and those are compared.
     """
     keys = [entity.key, *per]
     times = [name for name in copy_times(entity) if name not in per]
     order = [name for name in copy_order(entity) if name not in per]
-    all_copies = copies(raw, entity, fields)
-
-    def compare_documents(rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, keys, order).drop("contents")
-
-    if stored_bytes(raw) <= SINGLE_PASS_BYTES:
-        return compare_documents(all_copies)
-
-    latest = materialize(keep_latest(all_copies.drop("contents"), keys, times))
-    clear, tied = latest.where("NOT is_tied").drop("is_tied"), latest.where("is_tied")
-    ties = tied.count()
-    if ties == 0:
-        return clear
-    if ties > MAX_BROADCAST_TIES:
-        return compare_documents(all_copies)
-    same_loads = copies(_sharing_hash(raw, tied, ["_extracted_at"]), entity, fields)
-    settled = compare_documents(_sharing_hash(same_loads, tied, keys))
-    return clear.unionByName(lookup(settled, tied.select(*keys), keys, "left_semi"))
-
-
-def _sharing_hash(rows: DataFrame, few: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Without a shuffle, the rows whose columns hash like those of a row in ``few``."""
-    hashes = F.broadcast(few.select(F.xxhash64(*columns).alias("_hash")).distinct())
-    return rows.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    latest = materialize(keep_latest(copies(raw, entity, fields).drop("contents"), keys, times))
+    # Stored on their own, the ties have a measured size by which Spark chooses the joins.
+    ties = materialize(latest.where("is_tied").select(*keys, *times))
+    same_loads = lookup(raw, ties.select("_extracted_at").distinct(), ["_extracted_at"], "left_semi")
+    rivals = lookup(copies(same_loads, entity, fields), ties, [*keys, *times], "left_semi")
+    settled = keep_greatest(rivals, keys, order).drop("contents")
+    return latest.where("NOT is_tied").drop("is_tied").unionByName(settled)
 
 
 def write_snapshot(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
@@ -92,9 +69,11 @@ def _snapshot_table(warehouse: Warehouse, entity: Entity) -> Table:
 
 
 def _origin(raw: DataFrame, entity: Entity) -> Mark:
-    """A mark that changes with the raw table's list of files and with the entity's fields."""
-    digest = hashlib.sha256(repr((sorted(raw.inputFiles()), entity.fields)).encode())
-    return Mark("origin", int(digest.hexdigest()[:15], 16))
+    """A mark that changes with the entity's fields and the name, size or time of any raw file."""
+    about = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    files = raw.select(*about).distinct()
+    digest = F.xxhash64(F.bit_xor(F.xxhash64(*files.columns)), F.lit(repr(entity.fields)))
+    return Mark("origin", files.agg(digest).first()[0])
 
 
 def _is_up_to_date(snapshot: Table, source: str, entity: Entity) -> bool:
@@ -118,6 +97,23 @@ def read_current(
     return newest_copies(read_raw(spark, source, entity), entity, fields)
 
 
+def observation_ends(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
+    """Per ``repo``, the time it was ``observed_until``: its last load, or ``as_of`` if earlier.
+
+    Nothing is known of a repository after its loading stopped, least of all that it was quiet.
+    """
+    loaded = union_all(
+        (
+            read_raw(spark, source, entity)
+            if has_raw(spark, source, entity)
+            else read_current(spark, source, entity, [])
+        ).select("repo", "_extracted_at")
+        for entity in ENTITIES
+    )
+    end = F.least(F.max("_extracted_at"), moment(as_of))
+    return loaded.groupBy("repo").agg(end.alias("observed_until"))
+
+
 def read_contributions(
     spark: SparkSession, source: str, extra: Mapping[Entity, Sequence[str]] | None = None
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """Ways to bring a stored table up to date with a batch, shared by loads and streams.
 
-Each touches only the partitions that the batch falls in, and takes effect in one table version
-together with its mark. A batch that is offered again after a stop is recognised and skipped.
+A batch only appends: its new rows, and a retraction of each row that they replace. What it writes
+thus depends on the batch and not on the table. Readers subtract the retractions, followers take the
+appended rows as their changes, and a partition is compacted after many appends.
+
+A batch reads only the partitions that it falls in, and takes effect in one table version together
+with its mark. A batch that is offered again after a stop is recognised and skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.relational import lookup
+from forgelens.operators.relational import lookup, union_all
 from forgelens.sources.scratch import Scratch
 from forgelens.sources.tables import Mark, Table
 
@@ -18,6 +22,10 @@ Transform = Callable[[DataFrame], DataFrame]
 # A partition that has been appended to this often is rewritten into large files.
 MAX_APPENDS = 64
 
+# A merged row has a lasting identity. Its retraction is a marked copy, so both share a partition.
+_IDENTITY = "_row"
+_IS_RETRACTION = "_is_retraction"
+
 
 def merge_into(
     table: Table,
@@ -27,26 +35,40 @@ def merge_into(
     mark: Mark | None = None,
     rows_can_move: bool = False,
 ) -> None:
-    """Upsert ``updates``, which are already combined among themselves, into a table.
+    """Upsert ``updates`` into a table that is read with ``merged_rows``.
 
-    ``combine`` reduces a key's stored rows and updates to what is stored next. The rows of other
-    keys bypass it. If ``rows_can_move`` between partitions, the table's keys are searched for the
-    partitions that they leave.
+    ``combine`` reduces a key's stored rows and updates to the distinct rows that are stored next.
+    The rows of other keys are not touched. If ``rows_can_move`` between partitions, the table's
+    keys are searched for the partitions that they leave.
     """
     if table.includes(mark):
         return
     if not table.version:
-        table.replace(updates, mark=mark)
+        _append_changes(table, combine(updates).withColumn(_IDENTITY, F.lit(None)), mark)
         return
+    _compact(table, _without_retracted)
     with Scratch(table.spark) as scratch:
         updates = scratch.save(updates)
-        updated_keys, touched = updates.select(*keys).distinct(), table.partitions_of(updates)
+        updated_keys = updates.select(*keys)
         if rows_can_move:
-            touched |= table.partitions_of(lookup(table.read(), updated_keys, keys, "left_semi"))
-        stored = table.read(touched)
-        unaffected = lookup(stored, updated_keys, keys, "left_anti")
-        outdated = lookup(stored, updated_keys, keys, "left_semi")
-        table.replace(unaffected.unionByName(combine(outdated.unionByName(updates))), touched, mark)
+            touched = table.partitions_of(lookup(table.read(), updated_keys, keys, "left_semi"))
+        else:
+            touched = table.partitions_of(updates)
+        history = scratch.save(lookup(table.read(touched), updated_keys, keys, "left_semi"))
+        before = _without_retracted(history).drop(_IS_RETRACTION)
+        after = combine(union_all([before.drop(_IDENTITY), updates]))
+        on_one_side = (
+            union_all([before, after])
+            .groupBy(*after.columns)
+            .agg(F.max(_IDENTITY).alias(_IDENTITY), F.count("*").alias("_sides"))
+            .where("_sides = 1")
+        )
+        _append_changes(table, on_one_side.drop("_sides"), mark)
+
+
+def merged_rows(table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
+    """The present rows of a table kept by ``merge_into``."""
+    return _without_retracted(table.read(partitions)).drop(_IDENTITY, _IS_RETRACTION)
 
 
 def insert_new(
@@ -63,24 +85,24 @@ def insert_new(
     if not table.version:
         table.append(rows, mark)
         return
+    _compact(table, lambda stored: stored)
     with Scratch(table.spark) as scratch:
         rows = scratch.save(rows)
         # Searching the table for the batch lets a small batch travel while the table stays put.
         known = lookup(table.read(table.partitions_of(rows)), rows, keys, "left_semi")
         table.append(lookup(rows, known, keys, "left_anti"), mark)
-    scattered = {label for label, count in table.folder_counts().items() if count > MAX_APPENDS}
-    if scattered:
-        table.replace(table.read(scattered), scattered)
 
 
 def unseen_changes(source: Table, follower: Table) -> tuple[DataFrame, DataFrame, Mark]:
-    """The rows written to and replaced in ``source`` since ``follower`` last caught up with it.
+    """The rows added to and retracted from ``source`` since ``follower`` last caught up with it.
 
     Writing to the follower with the returned mark records that it has now caught up. A stop
     between the two tables' writes thus only delays the follower until the next call.
     """
-    written, replaced = source.changes_since(follower.position("source") or 0)
-    return written, replaced, Mark("source", source.version)
+    changes = source.appended_since(follower.position("source") or 0)
+    is_retraction = F.col(_IS_RETRACTION) if _IS_RETRACTION in changes.columns else F.lit(False)
+    caught_up = Mark("source", source.version)
+    return changes.where(~is_retraction), changes.where(is_retraction), caught_up
 
 
 def revise_totals(
@@ -92,10 +114,11 @@ def revise_totals(
     whose figures change are revised. Beside each measure the table counts the values behind it,
     so that a sum turns null, and a group vanishes, when the last of them is withdrawn.
     """
-    written, replaced, mark = unseen_changes(items, totals)
-    added, withdrawn = contribution(written), contribution(replaced)
+    written, retracted, mark = unseen_changes(items, totals)
+    added, withdrawn = contribution(written), contribution(retracted)
     measures = [name for name in added.columns if name not in keys]
     supports = [f"_{name}_values" for name in measures]
+    figures = measures + supports
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr(
@@ -105,7 +128,6 @@ def revise_totals(
         )
 
     def summed(rows: DataFrame) -> DataFrame:
-        figures = measures + supports
         sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
         return sums.where(" OR ".join(f"{name} != 0" for name in figures))
 
@@ -120,5 +142,25 @@ def revise_totals(
 
 def read_totals(totals: Table) -> DataFrame:
     """The figures of a table kept by ``revise_totals``, without its bookkeeping columns."""
-    rows = totals.read()
+    rows = merged_rows(totals)
     return rows.select(*(name for name in rows.columns if not name.startswith("_")))
+
+
+def _without_retracted(stored: DataFrame) -> DataFrame:
+    retracted = stored.where(_IS_RETRACTION).select(_IDENTITY)
+    present = stored.where(~F.col(_IS_RETRACTION)).join(retracted, _IDENTITY, "left_anti")
+    return present.select(*stored.columns)
+
+
+def _append_changes(table: Table, changes: DataFrame, mark: Mark | None) -> None:
+    """Retract the rows that have an identity, and add the others under a new one."""
+    version, number = F.lit(table.version).cast("long"), F.monotonically_increasing_id()
+    fresh = F.struct(version.alias("version"), number.alias("number"))
+    labels = {_IS_RETRACTION: F.isnotnull(_IDENTITY), _IDENTITY: F.coalesce(_IDENTITY, fresh)}
+    table.append(changes.withColumns(labels), mark)
+
+
+def _compact(table: Table, present: Transform) -> None:
+    scattered = {label for label, count in table.folder_counts().items() if count > MAX_APPENDS}
+    if scattered:
+        table.replace(present(table.read(scattered)), scattered)

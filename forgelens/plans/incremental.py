@@ -1,9 +1,9 @@
 """Keep tables current load by load instead of rebuilding them.
 
-A load is a range of load times. Each is read on its own and merged into the partitions it
-touches, and the table records it. To take in new data, add a boundary and run the job again on the
-same ``output``: finished loads are skipped. The last load has no end and may still be growing, so
-it is always merged again, which changes nothing unless it has new rows.
+A load is a range of load times. Each is read on its own and merged into the table, which records
+how many raw rows the load had. Run again on the same ``output``, a job counts the rows of each load
+from their load times alone and merges those loads that have grown, so rows that land late or
+without a date are not lost. Adding a boundary now and then keeps the last, open load small.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.defaults import LOAD_BOUNDARIES
@@ -20,8 +20,8 @@ from forgelens.functions.measures import lines_changed, one_if
 from forgelens.models import marts
 from forgelens.models.current import copy_times, newest_copies
 from forgelens.models.staging import stage
-from forgelens.operators.merging import merge_into, read_totals, revise_totals
-from forgelens.operators.relational import keep_greatest
+from forgelens.operators.merging import merge_into, merged_rows, read_totals, revise_totals
+from forgelens.operators.relational import keep_greatest, union_all
 from forgelens.sources.entities import COMMITS, ENTITIES, PULL_REQUESTS, Entity
 from forgelens.sources.inputs import read_raw
 from forgelens.sources.tables import Mark, Table, Warehouse, by_id_block, by_month
@@ -41,21 +41,24 @@ class Load:
     start: datetime | None
     end: datetime | None
 
-    def rows(self, raw: DataFrame) -> DataFrame:
-        """This load's part of a raw table. The other rows are never parsed."""
-        loaded_at = F.col("_extracted_at")
+    def holds_row(self) -> Column:
+        """Whether a raw row belongs to this load. Other rows are never parsed."""
+        loaded_at, holds = F.col("_extracted_at"), F.lit(True)
         if self.start:
-            raw = raw.where(loaded_at >= moment(self.start))
+            holds &= loaded_at >= moment(self.start)
         if self.end:
-            raw = raw.where((loaded_at < moment(self.end)) | loaded_at.isNull())
-        return raw
+            holds &= (loaded_at < moment(self.end)) | loaded_at.isNull()
+        return holds
 
 
-def _loads(table: Table, boundaries: Sequence[datetime]) -> Iterator[tuple[Load, Mark]]:
-    """Each load with the mark that records it in the table; the open one's mark is always new."""
-    for number, (start, end) in enumerate(pairwise([None, *sorted(boundaries), None]), start=1):
-        name = f"load {number}: {start or 'beginning'} to {end or 'now'}"
-        yield Load(number, start, end), Mark(name, 0 if end else table.version)
+def _loads(boundaries: Sequence[datetime], *raw: DataFrame) -> Iterator[tuple[Load, Mark]]:
+    """Each load with the mark that records it at its present number of raw rows."""
+    spans = pairwise([None, *sorted(boundaries), None])
+    loads = [Load(number, start, end) for number, (start, end) in enumerate(spans, start=1)]
+    sizes = union_all(raw).agg(*(F.count_if(load.holds_row()) for load in loads)).first()
+    for load, size in zip(loads, sizes):
+        name = f"load {load.number}: {load.start or 'beginning'} to {load.end or 'now'}"
+        yield load, Mark(name, size)
 
 
 def _stored_order(entity: Entity) -> list[str]:
@@ -71,7 +74,8 @@ def _stored_order(entity: Entity) -> list[str]:
 def _newest_in_load(
     raw: DataFrame, load: Load, entity: Entity, fields: Sequence[str], table: Table
 ) -> DataFrame:
-    return newest_copies(load.rows(raw), entity, fields).withColumn("_merge", F.lit(table.version))
+    newest = newest_copies(raw.where(load.holds_row()), entity, fields)
+    return newest.withColumn("_merge", F.lit(table.version))
 
 
 def upsert_pull_requests(
@@ -93,14 +97,14 @@ def upsert_pull_requests(
         order = _stored_order(PULL_REQUESTS)
         return keep_greatest(rows, ["pr_id"], order, first_load=F.min("first_load"))
 
-    for load, mark in _loads(table, boundaries):
+    for load, mark in _loads(boundaries, raw):
         if not table.includes(mark):
             updates = _newest_in_load(raw, load, PULL_REQUESTS, fields, table).withColumns(
                 {"first_load": F.lit(load.number), "last_load": F.lit(load.number)}
             )
             merge_into(table, updates, ["pr_id"], keep_newest, mark)
     size = lines_changed().alias("total_changes")
-    return table.read().select(
+    return merged_rows(table).select(
         "pr_id", "repo", *_PULL_REQUEST_FIELDS, size, "first_load", "last_load"
     )
 
@@ -114,13 +118,13 @@ def incremental_dim_contributors(
     """Maintain a dimension with exactly one row per account, merging each load's milestones."""
     table = Warehouse(spark, output).table("dim_accounts", by_id_block("author_id"))
     raw = {entity: read_raw(spark, source, entity) for entity in ENTITIES}
-    for load, mark in _loads(table, boundaries):
+    for load, mark in _loads(boundaries, *raw.values()):
         staged = {
-            entity: stage(load.rows(raw[entity]), entity, fields)
+            entity: stage(raw[entity].where(load.holds_row()), entity, fields)
             for entity, fields in marts.ACTIVITY_FIELDS.items()
         }
         merge_into(table, marts.dim_accounts(staged), ["author_id"], marts.combine_accounts, mark)
-    return table.read().drop("_extracted_at")
+    return merged_rows(table).drop("_extracted_at")
 
 
 def _weekly_contribution(commits: DataFrame) -> DataFrame:
@@ -155,7 +159,7 @@ def incremental_contributor_work(
     def keep_newest(rows: DataFrame) -> DataFrame:
         return keep_greatest(rows, ["commit_sha"], _stored_order(COMMITS))
 
-    for load, mark in _loads(commits, boundaries):
+    for load, mark in _loads(boundaries, raw):
         if not commits.includes(mark):
             updates = _newest_in_load(raw, load, COMMITS, marts.FACTS[COMMITS].fields, commits)
             merge_into(commits, updates, ["commit_sha"], keep_newest, mark, rows_can_move=True)

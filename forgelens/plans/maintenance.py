@@ -37,17 +37,22 @@ def rebuild_month(warehouse: Warehouse, source: str, entity: Entity, month: date
 
 
 def partitioned_facts(
-    spark: SparkSession, source: str, output: str | None = None, month: date = OPEN_MONTH
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    month: date = OPEN_MONTH,
+    month_only: bool = False,
 ) -> DataFrame:
     """Store both fact tables by month, rebuild one month, and report the totals of every month.
 
-    The full write happens only if ``output`` lacks the table, so later runs cost one month's write.
+    With ``month_only``, tables that exist are not written in full. That is cheaper, but new rows of
+    other months wait for the next full run.
     """
     warehouse = Warehouse(spark, output)
 
     def maintain(entity: Entity) -> DataFrame:
         fact, table = FACTS[entity], monthly_fact_table(warehouse, entity)
-        if not table.version:
+        if not (month_only and table.version):
             table.replace(read_fact(spark, source, entity))
         rebuild_month(warehouse, source, entity, month)
         months = table.read().groupBy(

@@ -18,11 +18,6 @@ class Folder:
         """Whether a file or folder exists under this relative name."""
         return self._files.exists(self._child(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The length of a file in bytes; None for a folder."""
-        status = self._files.getFileStatus(self._child(name))
-        return status.getLen() if status.isFile() else None
-
     def total_bytes(self) -> int:
         """The size of all files in the folder and below it."""
         return self._files.getContentSummary(self._path).getLength()

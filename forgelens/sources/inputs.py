@@ -1,4 +1,4 @@
-"""The six input tables, read with declared schemas from ``<source>/<table>.parquet``.
+"""The seven input tables, read with declared schemas from ``<source>/<table>.parquet``.
 
 Each may be one Parquet file or a folder of them.
 """
@@ -15,6 +15,7 @@ RAW_SCHEMA = "repo string, contents string, _extracted_at timestamp_ntz"
 RUNS = "extraction_runs"
 PAGES = "api_pages"
 DETAILS = "api_details"
+REVIEWS = "pull_request_reviews"
 
 _RESPONSE = "status int, body string, fetched_at timestamp_ntz"
 SCHEMAS = {
@@ -22,11 +23,10 @@ SCHEMAS = {
     RUNS: "run_id bigint, repo string, started_at timestamp_ntz, max_pages int",
     PAGES: f"run_id bigint, entity string, page int, {_RESPONSE}",
     DETAILS: f"run_id bigint, entity string, item_key string, {_RESPONSE}",
+    REVIEWS: """review_id bigint, pr_id bigint, reviewer_id bigint, reviewer_login string,
+        reviewer_type string, state string, submitted_at timestamp_ntz""",
 }
 
-SMALL_FILE_BYTES = 16 << 20
-BYTES_WORTH_A_TASK = 256 << 10
-
 
 def input_name(table: str) -> str:
     """The name of a table's file or folder inside a source."""
@@ -35,8 +35,7 @@ def input_name(table: str) -> str:
 
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Scan an input table."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{input_name(table)}")
-    return _spread_if_one_small_file(rows, source, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{input_name(table)}")
 
 
 def read_raw(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
@@ -53,11 +52,6 @@ def has_raw(spark: SparkSession, source: str, entity: Entity) -> bool:
     return is_stored or Folder(spark, source).has(input_name(entity.raw_table))
 
 
-def stored_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan, as the planner has it. No data is read."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
 def stream_input(
     spark: SparkSession, source: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -68,18 +62,4 @@ def stream_input(
     # By default Spark skips files whose modification time lies a week behind the newest.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may name a single file as well as a folder.
-    rows = reader.parquet(f"{source}/{{{input_name(table)}}}")
-    return _spread_if_one_small_file(rows, source, table)
-
-
-def _spread_if_one_small_file(rows: DataFrame, source: str, table: str) -> DataFrame:
-    """Share out a table that Spark would leave to one core. Larger tables are never shuffled here.
-
-    Spark sizes scan tasks by compressed bytes, but JSON shrinks tenfold and is slow to parse.
-    """
-    spark = rows.sparkSession
-    size = Folder(spark, source).file_size(input_name(table))
-    if size is None or size > SMALL_FILE_BYTES:
-        return rows
-    tasks = min(spark.sparkContext.defaultParallelism, size // BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return reader.parquet(f"{source}/{{{input_name(table)}}}")

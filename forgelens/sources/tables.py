@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ GRACE_VERSIONS = 10
 _LABEL = "_partition"
 _WHOLE_TABLE = "all"
 
+_written_here: dict[str, OwnFolder] = {}
+
 
 class Mark(NamedTuple):
     """How far one writer, such as a load or a stream, has got."""
@@ -59,6 +62,11 @@ def by_month(column: str) -> str:
     return f"coalesce(cast(trunc(cast({column} AS date), 'month') AS string), 'none')"
 
 
+def by_day(column: str) -> str:
+    """Partition by the day of a time, labelled as in ``2024-12-24``, or ``none`` for nulls."""
+    return f"coalesce(cast(cast({column} AS date) AS string), 'none')"
+
+
 def month_label(day: date) -> str:
     """The label that ``by_month`` gives to a day."""
     return f"{day.year:04d}-{day.month:02d}-01"
@@ -69,6 +77,14 @@ def by_id_block(column: str, block_size: int = 1_000_000, partitions: int = 256)
     return f"cast(pmod({column} div {block_size}, {partitions}) AS string)"
 
 
+def remove_if_written_here(uri: str) -> bool:
+    """Remove a table's data folder, but only if this process made it. Tell whether it did."""
+    folder = _written_here.pop(uri, None)
+    if folder:
+        folder.remove()
+    return folder is not None
+
+
 class Table:
     """A stored table, optionally partitioned by a SQL expression such as ``by_month(...)``."""
 
@@ -84,6 +100,18 @@ class Table:
         """The number of writes so far; 0 if the table does not exist."""
         return self._latest().number
 
+    @property
+    def schema(self) -> StructType:
+        """The columns of the last write."""
+        schema = self._latest().schema
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written at {self._root.uri}")
+        return StructType.fromJson(schema)
+
+    def locations(self) -> list[str]:
+        """The Parquet folders that make up the table."""
+        return self._uris(self._latest().folders())
+
     def position(self, writer: str) -> int | None:
         """The position in the writer's last mark, if it has written here."""
         return self._latest().marks.get(writer)
@@ -115,10 +143,11 @@ class Table:
         """The current rows. With ``partitions``, no other partition is listed or opened."""
         return self._scan(self._latest().folders(partitions))
 
-    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows written and the rows replaced since a version; a rewritten row is in both."""
-        before, now = self._load(version).folders(), self._latest().folders()
-        return self._scan(now - before), self._scan(before - now)
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that appends have added since a version. Replacements are passed over."""
+        states = (self._load(number).folders() for number in range(version, self.version + 1))
+        added = (after - before for before, after in pairwise(states) if before <= after)
+        return self._scan(set().union(*added))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows, creating the table if it is absent."""
@@ -144,7 +173,7 @@ class Table:
         """
         base, uri = self._latest(), Folder(self.spark, location).uri
         if uri not in base.folders():
-            self._publish(base, base.partitions, {_WHOLE_TABLE: uri}, self._schema(), None)
+            self._publish(base, base.partitions, {_WHOLE_TABLE: uri}, self.schema, None)
 
     def _load(self, number: int) -> _Version:
         if number == 0:
@@ -163,23 +192,21 @@ class Table:
             self._known = self._load(number)
         return self._known
 
-    def _schema(self) -> StructType:
-        if self._known.schema is None:
-            raise FileNotFoundError(f"no table has been written at {self._root.uri}")
-        return StructType.fromJson(self._known.schema)
+    def _uris(self, folders: set[str]) -> list[str]:
+        return [f"{self._root.uri}/{f}" if f.startswith("data/") else f for f in sorted(folders)]
 
     def _scan(self, folders: set[str]) -> DataFrame:
-        schema = self._schema()
+        schema = self.schema
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        uris = [f"{self._root.uri}/{f}" if f.startswith("data/") else f for f in sorted(folders)]
-        return self.spark.read.schema(schema).parquet(*uris)
+        return self.spark.read.schema(schema).parquet(*self._uris(folders))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the subfolder of each partition."""
         target = OwnFolder(self.spark, f"{self._root.uri}/data")
         self._last_used[target] = self._known.number
+        _written_here[target.uri] = target
         name = f"data/{target.name}"
         if self._partition_by is None:
             rows.write.parquet(target.uri)
@@ -214,7 +241,7 @@ class Table:
             if folder.name in in_use:
                 self._last_used[folder] = self._known.number
             elif self._known.number - last_used > GRACE_VERSIONS:
-                folder.remove()
+                remove_if_written_here(folder.uri)
                 del self._last_used[folder]
 
 

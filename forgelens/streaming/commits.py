@@ -13,6 +13,7 @@ from forgelens.models.staging import stage
 from forgelens.operators.merging import (
     insert_new,
     merge_into,
+    merged_rows,
     read_totals,
     revise_totals,
     unseen_changes,
@@ -100,8 +101,8 @@ def stream_commit_sessions(
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
         insert_new(commits, batch, mark)
-        written, replaced, caught_up = unseen_changes(commits, sessions)
-        singles = written.join(replaced, written.columns, "left_anti").select(
+        new_commits, _, caught_up = unseen_changes(commits, sessions)
+        singles = new_commits.select(
             "author_id",
             F.col("commit_author_date").alias("session_start"),
             F.col("commit_author_date").alias("session_end"),
@@ -112,4 +113,4 @@ def stream_commit_sessions(
     fields = ("author_id", "commit_sha", "commit_author_date")
     arriving = _commit_stream(spark, source, pace, *fields).select(*fields).dropna()
     run_stream(arriving, warehouse, "stream_commit_sessions", apply_batch, pace)
-    return sessions.read()
+    return merged_rows(sessions)

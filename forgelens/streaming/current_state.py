@@ -13,7 +13,7 @@ from forgelens.functions.measures import (
 from forgelens.models import marts
 from forgelens.models.current import copies, copy_order
 from forgelens.models.staging import stage
-from forgelens.operators.merging import merge_into, read_totals, revise_totals
+from forgelens.operators.merging import merge_into, merged_rows, read_totals, revise_totals
 from forgelens.operators.relational import keep_greatest
 from forgelens.sources.entities import ISSUES, PULL_REQUESTS
 from forgelens.sources.inputs import stream_input
@@ -47,10 +47,11 @@ def stream_upsert_issues(
     raw = stream_input(spark, source, ISSUES.raw_table, pace.files_per_batch)
     arriving = copies(raw, ISSUES, _ISSUE_FIELDS).withColumn("copies", F.lit(1))
     run_stream(arriving, warehouse, "stream_upsert_issues", apply_batch, pace)
-    return table.read().select("issue_id", "repo", *_ISSUE_FIELDS, "_extracted_at", "copies")
+    return merged_rows(table).select("issue_id", "repo", *_ISSUE_FIELDS, "_extracted_at", "copies")
 
 
-def _newest_pull_requests(pull_requests: DataFrame) -> DataFrame:
+def newest_pull_requests(pull_requests: DataFrame) -> DataFrame:
+    """The newest of each pull request's copies, with the document that settles later ties."""
     return keep_greatest(pull_requests, ["pr_id"], copy_order(PULL_REQUESTS))
 
 
@@ -76,8 +77,8 @@ def stream_wip_tracking(
     open_work = warehouse.table("live_wip_tracking")
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
-        updates = _newest_pull_requests(batch)
-        merge_into(pull_requests, updates, ["pr_id"], _newest_pull_requests, mark)
+        updates = newest_pull_requests(batch)
+        merge_into(pull_requests, updates, ["pr_id"], newest_pull_requests, mark)
         revise_totals(open_work, pull_requests, _open_work_contribution, ["repo", "staleness"])
 
     raw = stream_input(spark, source, PULL_REQUESTS.raw_table, pace.files_per_batch)
@@ -104,4 +105,4 @@ def stream_dim_contributors(
         staged[entity] = stage(raw, entity, fields)
     histories = marts.as_milestones(marts.activity_log(staged))
     run_stream(histories, warehouse, "stream_dim_contributors", apply_batch, pace)
-    return marts.classify_identities(table.read())
+    return marts.classify_identities(merged_rows(table))

@@ -12,10 +12,12 @@ from forgelens.models.listings import BAD_GATEWAY, DETAIL_KEY, LISTINGS_WITH_DET
 from forgelens.operators.merging import insert_new, read_totals, revise_totals, unseen_changes
 from forgelens.operators.relational import lookup, union_all
 from forgelens.sources.inputs import DETAILS, PAGES, stream_input
-from forgelens.sources.tables import Mark, Warehouse, by_id_block, by_month
+from forgelens.sources.scratch import Scratch
+from forgelens.sources.tables import Mark, Warehouse, by_day, by_month
 from forgelens.streaming.runner import Pace, run_stream
 
 _LISTED_ITEM = ("run_id", "entity", "page", "position", "item_key")
+_PATIENCE = timedelta(hours=1)
 _FAILURES = ("timeouts", "bad_gateways", "other_failures")
 
 
@@ -46,8 +48,8 @@ def _timely_fetches(responses: DataFrame) -> DataFrame:
     )
     return (
         lookup(listed, fetches, [*DETAIL_KEY, "hour"], "inner")
-        .where(F.col("fetched_at").between(listed_at, listed_at + F.lit(timedelta(hours=1))))
-        .groupBy(*_LISTED_ITEM, "digest")
+        .where(F.col("fetched_at").between(listed_at, listed_at + F.lit(_PATIENCE)))
+        .groupBy(*_LISTED_ITEM, "listed_at", "digest")
         .agg(F.min("fetched_at").alias("fetched_at"))
     )
 
@@ -57,23 +59,26 @@ def stream_ingest_details(
 ) -> DataFrame:
     """Pair listed pull requests and commits with their details, whichever lands first.
 
-    Both sides wait in a stored table. Each batch pairs again only the items it brought news of,
-    and does so by digest; the bodies are fetched for the finished pairs.
+    Both sides wait in a table stored by day. Each batch opens only the days within an hour of its
+    responses and pairs again only the items it brought news of. It does so by digest; the bodies
+    are fetched for the finished pairs.
     """
     warehouse = Warehouse(spark, output)
-    by_run = by_id_block("run_id", block_size=10_000)
-    responses = warehouse.table("live_responses", by_run)
-    documents = warehouse.table("live_documents", by_run)
+    responses = warehouse.table("live_responses", by_day("fetched_at"))
+    documents = warehouse.table("live_documents", by_day("listed_at"))
     fetch = [*DETAIL_KEY, "digest", "fetched_at"]
+    reach = F.array(*(F.col("fetched_at") + F.lit(offset) for offset in (-_PATIENCE, _PATIENCE)))
 
     def apply_batch(batch: DataFrame, mark: Mark) -> None:
         insert_new(responses, batch, mark, payload="contents")
         news, _, caught_up = unseen_changes(responses, documents)
-        nearby = responses.read(responses.partitions_of(news))
-        affected = lookup(nearby, news.select(*DETAIL_KEY).distinct(), DETAIL_KEY, "left_semi")
-        bodies = nearby.where(F.isnotnull("digest")).select(*fetch, "contents")
-        pairs = lookup(_timely_fetches(affected), bodies, fetch, "inner").drop("fetched_at")
-        insert_new(documents, pairs, caught_up, payload="contents")
+        days = responses.partitions_of(news.select(F.explode(reach).alias("fetched_at")))
+        with Scratch(spark) as scratch:
+            keys = scratch.save(news.select(*DETAIL_KEY).distinct())
+            affected = lookup(responses.read(days), keys, DETAIL_KEY, "left_semi")
+            bodies = affected.where(F.isnotnull("digest")).select(*fetch, "contents")
+            pairs = lookup(_timely_fetches(affected), bodies, fetch, "inner").drop("fetched_at")
+            insert_new(documents, pairs, caught_up, payload="contents")
 
     pages = stream_input(spark, source, PAGES, pace.files_per_batch)
     details = stream_input(spark, source, DETAILS, pace.files_per_batch)

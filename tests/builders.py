@@ -13,6 +13,11 @@ _RAW = {"repo": pa.string(), "contents": pa.string(), "_extracted_at": _TIME}
 _REQUEST = {"run_id": pa.int64(), "entity": pa.string()}
 _RESPONSE = {"status": pa.int32(), "body": pa.string(), "fetched_at": _TIME}
 _RUN = {"run_id": pa.int64(), "repo": pa.string(), "started_at": _TIME, "max_pages": pa.int32()}
+_REVIEW = {
+    **dict.fromkeys(["review_id", "pr_id", "reviewer_id"], pa.int64()),
+    **dict.fromkeys(["reviewer_login", "reviewer_type", "state"], pa.string()),
+    "submitted_at": _TIME,
+}
 
 TABLES = {
     "pulls": ("raw_data_pull_requests", _RAW),
@@ -21,6 +26,7 @@ TABLES = {
     "runs": ("extraction_runs", _RUN),
     "pages": ("api_pages", {**_REQUEST, "page": pa.int32(), **_RESPONSE}),
     "details": ("api_details", {**_REQUEST, "item_key": pa.string(), **_RESPONSE}),
+    "reviews": ("pull_request_reviews", _REVIEW),
 }
 
 
@@ -115,3 +121,7 @@ def response(run_id: int, entity: str, place, body, status=200, fetched="2025-01
     """A row of pages (``place`` is the page number) or of details (``place`` is the item key)."""
     text = json.dumps(body) if isinstance(body, dict | list) else body
     return run_id, entity, place, status, text, at(fetched)
+
+
+def review(number: int, pr_id, reviewer, submitted, state="COMMENTED", kind="User") -> tuple:
+    return number, pr_id, reviewer, f"dev{reviewer}", kind, state, at(submitted)

@@ -25,6 +25,7 @@ STARTS = [
 HOURS = [0, 0, 0.03, 1, 2, 2.001, 4, 23, 24, 167, 168, 336, 719, 720, -5]
 LOADS = [None, "2024-01-08", "2024-01-31", "2024-07-01", "2024-12-24 23:59:59", "2024-12-25"]
 BROKEN = [None, "", "{}", "[]", "null", "7", "<html>", '{"message": "wait"}', '[{"id": 1}]']
+STATES = ["APPROVED", "CHANGES_REQUESTED", "DISMISSED", "COMMENTED", "approved", None]
 BODIES = [
     "Fixes #{}", "closes  #{} and FIXED #3", "prefixes #{}", "resolve #00{}", "fix#{}",
     "x_fix #{}", "(Resolved #{})\nfix #99999999999", "Closed\t#{}",
@@ -165,9 +166,20 @@ class _Maker(random.Random):
                 rows.append((run_id, entity, key, status, body, fetched))
         return rows
 
+    def reviews(self, count: int) -> list[tuple]:
+        rows = []
+        for number in range(count):
+            pr_id = self.choice([self.randint(1, 160) * 400_000] * 20 + [None, 400_000])
+            reviewer = self.choice([*range(1, 6), None])
+            kind = self.choice(["User"] * 8 + ["Bot", "user", None])
+            submitted = self.choice([self.time()] * 9 + [None])
+            row = number, pr_id, reviewer, self.choice(LOGINS), kind, self.choice(STATES), submitted
+            rows += [row] * self.choice([1, 1, 2])
+        return rows
+
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
-    """Rows for all six input tables, by their names in ``builders.write_source``."""
+    """Rows for all input tables, by their names in ``builders.write_source``."""
     maker = _Maker(seed)
     makers = {"pulls": maker.pull_request, "commits": maker.commit, "issues": maker.issue}
     tables = {entity: maker.raw_rows(make, 150) for entity, make in makers.items()}
@@ -181,4 +193,5 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             pages, details = maker.responses(run_id, entity, make)
             tables["pages"] += pages
             tables["details"] += details
+    tables["reviews"] = maker.reviews(400)
     return tables

@@ -1,13 +1,13 @@
-"""The newest copy of an item is the same by every route: one pass, two passes or a snapshot."""
+"""The newest copy of an item is the same from the raw rows and from a snapshot."""
 
 import re
+import shutil
 
 import pytest
 
 from forgelens.jobs import JOBS
-from forgelens.models import current
-from forgelens.models.current import newest_copies, read_current
-from forgelens.operators.relational import keep_latest
+from forgelens.models.current import copies, copy_order, newest_copies, read_current
+from forgelens.operators.relational import keep_greatest, keep_latest
 from forgelens.plans.maintenance import snapshot_current_items
 from forgelens.sources.entities import ENTITIES, PULL_REQUESTS
 from forgelens.sources.inputs import read_raw
@@ -18,11 +18,6 @@ from tests.comparing import assert_matches_definition, assert_rows, executed_pla
 REPORTS = ["activity_rollup", "file_hotspots", "issue_fix_lead_time", "issue_resolution_by_label"]
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(current, "SINGLE_PASS_BYTES", 0)
-
-
 @pytest.fixture(scope="module")
 def snapshot(spark, messy, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("snapshot"))
@@ -51,27 +46,20 @@ def test_only_differing_rows_with_the_latest_time_are_a_tie(spark):
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.kind)
-@pytest.mark.parametrize("most_ties", [0, 1000])
-def test_two_passes_choose_like_one(spark, messy, monkeypatch, entity, most_ties):
+def test_two_passes_choose_like_comparing_all_documents(spark, messy, entity):
     fields = [name for name, field in entity.fields.items() if field.type != "json"]
     table = read_raw(spark, messy, entity)
-    expected = newest_copies(table, entity, fields)
-    monkeypatch.setattr(current, "SINGLE_PASS_BYTES", 0)
-    monkeypatch.setattr(current, "MAX_BROADCAST_TIES", most_ties)
-    assert_rows(newest_copies(table, entity, fields), expected.collect())
-
+    chosen = newest_copies(table, entity, fields)
+    expected = keep_greatest(copies(table, entity, fields), [entity.key], copy_order(entity))
+    assert_rows(chosen, expected.select(*chosen.columns).collect())
 
-@pytest.mark.parametrize("name", [*REPORTS, "pr_state_history", "upsert_pull_requests"])
-def test_jobs_on_large_tables(spark, messy, as_if_large, name):
-    assert_matches_definition(JOBS[name](spark, messy), name, messy)
 
-
-def test_documents_are_read_again_only_for_a_tie_that_matters(spark, tmp_path, as_if_large):
+def test_documents_are_read_again_only_for_a_tie_that_matters(spark, tmp_path):
     tied = [pull_request(1, note="b", title="chosen"), pull_request(1, note="a", title="other")]
     source = write_source(tmp_path, pulls=[*map(raw, tied), raw(pull_request(2, title="alone"))])
     assert "contents" not in executed_plan(read_current(spark, source, PULL_REQUESTS, ["pr_state"]))
     titles = read_current(spark, source, PULL_REQUESTS, ["pr_title"]).select("pr_title")
-    assert re.search(r"BroadcastHashJoin \[xxhash64\(pr_id", executed_plan(titles))
+    assert re.search(r"BroadcastHashJoin \[coalesce\(pr_id.* LeftSemi", executed_plan(titles))
     assert_rows(titles, [("chosen",), ("alone",)])
 
 
@@ -97,3 +85,12 @@ def test_a_snapshot_is_ignored_once_its_raw_table_has_changed(spark, tmp_path):
     assert "from_json" not in executed_plan(items())
     tables = map(Warehouse(spark, source).table, ["snapshot_pulls", "snapshot_commits"])
     assert [table.version for table in tables] == [2, 1]
+
+
+def test_a_raw_file_that_is_replaced_under_its_name_renews_the_snapshot(spark, tmp_path, output):
+    for name, items in (("source", 1), ("later", 3)):
+        write_source(tmp_path / name, pulls=[raw(pull_request(n)) for n in range(items)])
+    source = str(tmp_path / "source")
+    assert snapshot_current_items(spark, source, output).first()["items"] == 1
+    shutil.copyfile(*sorted(tmp_path.glob("*/raw_data_pull_requests.parquet/*")))
+    assert snapshot_current_items(spark, source, output).first()["items"] == 3

@@ -7,12 +7,25 @@ from forgelens.plans.incremental import incremental_contributor_work, upsert_pul
 from forgelens.sources.tables import Warehouse
 from tests.builders import account, at, commit, pull_request, raw, write_source
 from tests.comparing import assert_matches_definition, assert_rows
-from tests.stopping import run_with_stops
+from tests.messy import messy_tables
+from tests.stopping import file_states, run_with_stops
 
+JOB_NAMES = ["upsert_pull_requests", "incremental_dim_contributors", "incremental_contributor_work"]
 
-@pytest.mark.parametrize(
-    "name", ["upsert_pull_requests", "incremental_dim_contributors", "incremental_contributor_work"]
-)
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_late_and_undated_rows_of_closed_loads_are_taken_in(spark, tmp_path, output, name):
+    for half in range(2):
+        delivery = {table: rows[half::2] for table, rows in messy_tables(seed=3).items()}
+        source = write_source(tmp_path / "source", **delivery)
+        result = JOBS[name](spark, source, output)
+    assert_matches_definition(result, name, source)
+    before = file_states(output)
+    JOBS[name](spark, source, output)
+    assert file_states(output) == before
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
 def test_stops_and_repeats_change_nothing(spark, messy, output, name):
     result, stops = run_with_stops(lambda: JOBS[name](spark, messy, output), growing=True)
     assert stops > 0

@@ -23,11 +23,14 @@ def test_one_month_is_read_and_rebuilt_alone(spark, tmp_path, output):
     november = read_month(Warehouse(spark, output), COMMITS, NOVEMBER).inputFiles()
     assert len(november) == 1
 
-    write_source(source, commits=commits(d="2024-11-02", e="2024-12-31 23:59"))
-    months = partitioned_facts(spark, source, output, DECEMBER).select("date_month", "row_count")
-    assert_rows(months, [(NOVEMBER, 1), (DECEMBER, 2), (None, 1)])
+    write_source(source, commits=commits(d="2024-11-02", e="2024-12-31 23:59", f="2025-01-01"))
+    partitioned_facts(spark, source, output, DECEMBER, month_only=True)
+    assert read_month(Warehouse(spark, output), COMMITS, DECEMBER).count() == 2
     assert read_month(Warehouse(spark, output), COMMITS, NOVEMBER).inputFiles() == november
 
+    months = partitioned_facts(spark, source, output).select("date_month", "row_count")
+    assert_rows(months, [(NOVEMBER, 2), (DECEMBER, 2), (date(2025, 1, 1), 1), (None, 1)])
+
 
 def test_compaction_keeps_every_newest_copy_and_has_nothing_left_to_remove(spark, messy, output):
     before = file_states(messy)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.operators import merging
+from forgelens.operators.relational import keep_greatest
 from forgelens.sources import tables
 from forgelens.sources.folders import Folder
 from forgelens.sources.scratch import Scratch, materialize, scratch_root
@@ -46,7 +47,8 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, output)
     table.replace(spark.range(1, 2), {"0", "1"})
     assert ids(table.read()) == [1, 20, 25]
     assert table.read({"2"}).inputFiles() == untouched
-    assert list(map(ids, table.changes_since(1))) == [[1], [0, 5, 10, 15]]
+    table.append(spark.range(7, 9))
+    assert ids(table.appended_since(1)) == [7, 8]
     with pytest.raises(ValueError, match="outside"):
         table.replace(spark.range(15), {"0"})
 
@@ -95,6 +97,25 @@ def test_repeated_inserts_add_only_new_rows_and_are_compacted(spark, output, mon
     assert table.folder_counts() == {"0": 2}
 
 
+def test_a_merge_writes_in_proportion_to_its_batch_and_is_compacted(spark, output, monkeypatch):
+    def merge(first, end, value):
+        batch = spark.range(first, end).withColumn("value", F.lit(value))
+        merging.merge_into(table, batch, ["id"], lambda rows: keep_greatest(rows, ["id"], ["value"]))
+        return table.appended_since(table.version - 1).count()
+
+    table = Table(spark, output, by_id_block("id"))
+    assert merge(0, 10_000, 1) == 10_000
+    # Five new rows, and five that replace others; then a batch without news.
+    assert merge(9_995, 10_005, 2) == 5 + 2 * 5
+    assert merge(9_990, 10_000, 1) == 0
+    assert table.read().count() == 10_015
+
+    monkeypatch.setattr(merging, "MAX_APPENDS", 1)
+    assert merge(9_999, 10_000, 3) == 2
+    assert table.read().count() == 10_005 + 2
+    assert_rows(merging.merged_rows(table).groupBy("value").count(), [(1, 9_995), (2, 9), (3, 1)])
+
+
 def test_totals_turn_null_and_vanish_as_contributions_are_withdrawn(spark, tmp_path):
     items, totals = Table(spark, str(tmp_path / "items")), Table(spark, str(tmp_path / "totals"))
     for rows, expected in [
@@ -103,8 +124,12 @@ def test_totals_turn_null_and_vanish_as_contributions_are_withdrawn(spark, tmp_p
         ([("a", 1, 2), ("a", 1, -2)], [("a", 2, 0)]),
         ([], []),
     ]:
-        items.replace(spark.createDataFrame(rows, "team string, items int, lines int"))
-        merging.revise_totals(totals, items, lambda frame: frame, ["team"])
+        batch = [(n, *row, True) for n, row in enumerate(rows)]
+        batch += [(n, None, None, None, False) for n in range(len(rows), 3)]
+        schema = "id int, team string, items int, lines int, stays boolean"
+        updates = spark.createDataFrame(batch, schema)
+        merging.merge_into(items, updates, ["id"], lambda frame: frame.where("stays").drop("stays"))
+        merging.revise_totals(totals, items, lambda frame: frame["team", "items", "lines"], ["team"])
         assert_rows(merging.read_totals(totals), expected)
 
 

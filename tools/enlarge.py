@@ -69,6 +69,12 @@ def main() -> None:
                 "WHERE status != 422 AND length(body) > 9" if hot_group else "",
             ),
             "api_details": (f"{detail}, {body}", ""),
+            "pull_request_reviews": (
+                f"review_id * 1000 + {copy} AS review_id, "
+                f"{'7::BIGINT' if hot_item else f'pr_id * 1000 + {copy}'} AS pr_id, "
+                f"{'1::BIGINT' if hot_group else f'reviewer_id * 1000 + {copy}'} AS reviewer_id",
+                "",
+            ),
         }
         for table, (columns, tail) in changes.items():
             folder = target / f"{table}.parquet"
