@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.jobs import JOBS
+from forgelens.plans.catalog import replaced_folders
 from forgelens.plans.refresh import open_warehouse, run_sql
 from forgelens.quality.rules import broken_rules
 from forgelens.session import build_session, size_shuffles
@@ -22,6 +23,7 @@ _OPTION_STYLES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
+    str: {"metavar": "NAME"},
     str | None: {"metavar": "FOLDER"},
     date: {"type": date.fromisoformat, "metavar": "DATE"},
     datetime: {"type": datetime.fromisoformat, "metavar": "TIME"},
@@ -35,6 +37,10 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _flag(option: inspect.Parameter) -> str:
+    return "--" + option.name.replace("_", "-")
+
+
 def _parser() -> argparse.ArgumentParser:
     cluster = argparse.ArgumentParser(add_help=False)
     cluster.add_argument("--master", help="Spark master, if not given by spark-submit")
@@ -56,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument("--poll-interval", help='keep running, e.g. "1 minute"')
             else:
                 style = _OPTION_STYLES[option.annotation] | {"default": option.default}
-                command.add_argument("--" + option.name.replace("_", "-"), **style)
+                command.add_argument(_flag(option), **style)
 
     sql = commands.add_parser("sql", parents=[shared], help="Query a built warehouse, read-only.")
     sql.add_argument("warehouse")
@@ -72,6 +78,9 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job, given = JOBS[arguments.command], vars(arguments)
     if "poll_interval" in given:
         given["pace"] = Pace(arguments.files_per_batch, arguments.poll_interval)
+    for option in _options(job):
+        if isinstance(option.default, date) and given[option.name] is option.default:
+            print(f"{_flag(option)} was not given; using {option.default}", file=sys.stderr)
     size_shuffles(spark, arguments.source)
     return job(spark, arguments.source, **{o.name: given[o.name] for o in _options(job)})
 
@@ -82,9 +91,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         print(f"no such folder: {location}", file=sys.stderr)
         return 2
     if arguments.command == "unused":
-        for table in Warehouse(spark, location).tables():
-            for folder in table.unused_folders():
-                print(folder)
+        for folder in replaced_folders(Warehouse(spark, location)):
+            print(folder)
         return 0
     if arguments.command == "sql":
         open_warehouse(spark, location, arguments.source)

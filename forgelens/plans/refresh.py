@@ -1,10 +1,11 @@
 """Rebuild the whole warehouse from the raw tables, and open it for SQL."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from forgelens.functions.measures import sum_or_zero
 from forgelens.models import marts
@@ -14,6 +15,7 @@ from forgelens.models.listings import DEFAULT_MAX_PAGES
 from forgelens.models.marts import MART_TABLES
 from forgelens.models.staging import register_views, stage
 from forgelens.operators.relational import union_all
+from forgelens.plans.catalog import register_catalog, remove_replaced, write_catalog
 from forgelens.plans.extraction import load_responses
 from forgelens.quality import rules
 from forgelens.session import run_together
@@ -49,20 +51,26 @@ def _staging_views(spark: SparkSession, source: str, strict: bool = False) -> di
 
 
 def rebuild(
-    spark: SparkSession, source: str, warehouse: Warehouse, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    store_staging: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the marts, then the KPI tables from the stored marts, and register all as views.
 
-    Each raw table is parsed once, into a scratch table of the staged columns that the marts, the
-    control totals and the data rules use. With ``strict``, bad input fails at that point, before
-    any table is touched. Returns those three narrow tables and the seven stored ones by name.
+    Each raw table is parsed once, into a scratch table of what the marts, the control totals and
+    the data rules use. With ``store_staging``, and ever after in that warehouse, the whole staging
+    relations are stored instead. With ``strict``, bad input fails at that point, before any mart
+    is touched. Returns the three parsed tables and the seven built ones by name.
     """
     views = _staging_views(spark, source, strict)
-    fields = rules.fields_to_check()
 
     def parse_once(entity: Entity) -> DataFrame:
-        columns = dict.fromkeys([*fields[entity], "comment_count", "repo"])
-        return materialize(views[entity.staging_view].select(*columns))
+        name = entity.staging_view
+        if store_staging or warehouse.table(name).version:
+            return warehouse.publish(name, views[name])
+        return materialize(rules.narrow_for_checks(views[name], entity, "comment_count"))
 
     staged = run_together(spark, parse_once, ENTITIES)
     stored = _publish(warehouse, marts.build_marts(staged))
@@ -71,12 +79,14 @@ def rebuild(
 
 
 def _publish(warehouse: Warehouse, built: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store the marts, and then the KPI tables computed from the stored marts."""
+    """Store the marts, then the KPI tables computed from the stored marts, and then the catalog."""
     spark = warehouse.spark
     stored_marts = run_together(spark, lambda name: warehouse.publish(name, built[name]), built)
-    return stored_marts | run_together(
+    stored_kpis = run_together(
         spark, lambda name: warehouse.publish(name, KPI_TABLES[name](stored_marts)), KPI_TABLES
     )
+    write_catalog(warehouse)
+    return stored_marts | stored_kpis
 
 
 def _control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,6 +113,57 @@ def refresh_tables(
     return _control_totals(rebuild(spark, source, Warehouse(spark, output), strict))
 
 
+def publish_warehouse(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    database: str = "forgelens",
+    clean_up: bool = False,
+) -> DataFrame:
+    """Refresh all ten relations, publish them with descriptions, and list what SQL readers find.
+
+    They become views in ``database``, and any other session gets the same from the last script in
+    ``<output>/catalog``. The views read the stored tables in place. ``clean_up`` removes the
+    replaced copies that this process wrote, and logs those of earlier runs for the operator.
+    """
+    warehouse = Warehouse(spark, output)
+    rebuild(spark, source, warehouse, store_staging=True)
+    register_catalog(spark, warehouse, database)
+    for folder in remove_replaced(warehouse) if clean_up else ():
+        log.warning("replaced, and safe to delete: %s", folder)
+    return union_all(
+        _as_published(spark, database, name, layer)
+        for layer, names in CONTROL_TOTALS.items()
+        for name in names
+    )
+
+
+def _as_published(spark: SparkSession, database: str, name: str, layer: str) -> DataFrame:
+    """One row per column of a view, with what the catalog says of it and its number of nulls."""
+    view = spark.table(f"{database}.{name}")
+    about = spark.catalog.getTable(f"{database}.{name}").description
+    nulls = F.expr(f"array({', '.join(f'count_if({c} IS NULL)' for c in view.columns)})")
+
+    def of_column(describe: Callable[[StructField], str]) -> Column:
+        return F.get(F.lit(list(map(describe, view.schema))), "index")
+
+    return (
+        view.agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
+        .select("row_count", F.posexplode("nulls").alias("index", "null_count"))
+        .select(
+            F.lit(name).alias("relation"),
+            of_column(lambda field: field.name).alias("column_name"),
+            F.lit(layer).alias("layer"),
+            (F.col("index") + 1).alias("position"),
+            of_column(lambda field: field.dataType.simpleString()).alias("data_type"),
+            F.lit(about).alias("relation_description"),
+            of_column(lambda field: field.metadata["comment"]).alias("column_description"),
+            "row_count",
+            "null_count",
+        )
+    )
+
+
 def refresh_deduplicated(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the marts and KPI tables with each item once and each account under one login.
 

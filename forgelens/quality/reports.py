@@ -9,12 +9,19 @@ from forgelens.models.marts import FACTS, LINE_COUNTS
 from forgelens.operators import checks
 from forgelens.operators.relational import union_all
 from forgelens.plans.relations import read_contributors, read_fact, read_staged
-from forgelens.quality.rules import RULES, UNIQUE_WITHIN, assert_passed, evaluate, fields_to_check
+from forgelens.quality.rules import (
+    RULES,
+    UNIQUE_WITHIN,
+    assert_passed,
+    evaluate,
+    fields_to_check,
+    narrow_for_checks,
+)
 from forgelens.session import run_together
 from forgelens.sources.documents import parse
 from forgelens.sources.entities import ENTITIES, ISSUES, PULL_REQUESTS
 from forgelens.sources.inputs import DETAILS, read_input
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import Scratch, materialize
 from forgelens.sources.tables import Warehouse
 
 # Line counts above the first limit are suspect, and above the second almost certainly wrong.
@@ -36,11 +43,12 @@ def quality_report(
     """
     warehouse = Warehouse(spark, output)
     lazy = read_staged(spark, source, fields_to_check())
-    staged = run_together(spark, lambda entity: materialize(lazy[entity]), ENTITIES)
-    relations = {entity.staging_view: staged[entity] for entity in ENTITIES}
-    relations |= marts.build_marts(staged) | warehouse.stored(marts.MART_TABLES)
-    relations["dim_contributors"] = materialize(relations["dim_contributors"])
-    report = warehouse.publish("quality_report", evaluate(relations))
+    with Scratch(spark) as scratch:
+        staged = run_together(spark, lambda e: scratch.save(narrow_for_checks(lazy[e], e)), ENTITIES)
+        relations = {entity.staging_view: staged[entity] for entity in ENTITIES}
+        relations |= marts.build_marts(staged) | warehouse.stored(marts.MART_TABLES)
+        relations["dim_contributors"] = scratch.save(relations["dim_contributors"])
+        report = warehouse.publish("quality_report", evaluate(relations))
     if strict:
         assert_passed(report)
     return report

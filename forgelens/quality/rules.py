@@ -72,6 +72,18 @@ def fields_to_check() -> dict[Entity, list[str]]:
     return fields
 
 
+def narrow_for_checks(staged: DataFrame, entity: Entity, *more: str) -> DataFrame:
+    """The ``fields_to_check``, ``repo`` and ``more``, for storing between parsing and checking.
+
+    A field that is only required to be present, such as a commit's message, shrinks to true or null.
+    """
+    rules = RULES[entity.staging_view]
+    compared = [*rules.unique, *rules.accepted_values, *rules.relationships]
+    whole = dict.fromkeys([*marts.needed_fields()[entity], *compared, "repo", *more])
+    flagged = (name for name in rules.not_null if name not in whole)
+    return staged.selectExpr(*whole, *(f"IF({n} IS NULL, NULL, true) AS {n}" for n in flagged))
+
+
 def _violations(
     rows: DataFrame, rules: Rules, relations: Mapping[str, DataFrame]
 ) -> Iterator[tuple[str, DataFrame]]:

@@ -82,3 +82,8 @@ def test_shuffles_are_sized_from_the_source_unless_set(spark, sample, monkeypatc
     fresh.conf.set(setting, 12)
     session.size_shuffles(fresh, sample)
     assert fresh.conf.get(setting) == "12"
+
+
+def test_a_date_that_was_left_to_its_default_is_named(spark, clean, capsys):
+    assert main(["source_freshness", clean], spark) == 0
+    assert "--as-of was not given; using 2025-01-01" in capsys.readouterr().err
