@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.defaults import AS_OF
 from forgelens.functions.dates import moment
 from forgelens.functions.measures import is_by_person, is_merge_commit
-from forgelens.models.current import read_current
+from forgelens.models.current import observation_ends, read_current
 from forgelens.operators.relational import keep_greatest, lookup, top_per_group
 from forgelens.sources.entities import COMMITS
 from forgelens.sources.scratch import materialize
@@ -62,7 +62,8 @@ def orphaned_files(
     """List the files whose main author has stopped committing to the repository.
 
     The main author made more than half of the commits by people that changed the file. Merge
-    commits show that someone is still around but do not make them an author.
+    commits show that someone is still around but do not make them an author. The ``absence`` must
+    have been observed: it counts back from the repository's last load if that precedes ``as_of``.
     """
     fields = ["author_id", "author_type", "commit_author_date", "parent_count", "files"]
     changed = F.when(~is_merge_commit(), F.array_distinct("files.filename"))
@@ -73,10 +74,11 @@ def orphaned_files(
         .groupBy("repo", "filename", "author_id")
         .agg(F.count("*").alias("own_commits"), F.max("commit_author_date").alias("last_commit_at"))
     )
-    departed = (
-        authorship.groupBy("repo", "author_id")
-        .agg(F.max("last_commit_at").alias("author_last_seen_at"))
-        .where(F.col("author_last_seen_at") < moment(as_of - absence))
+    authors = authorship.groupBy("repo", "author_id").agg(
+        F.max("last_commit_at").alias("author_last_seen_at")
+    )
+    departed = lookup(authors, observation_ends(spark, source, as_of), ["repo"]).where(
+        F.col("author_last_seen_at") < F.col("observed_until") - F.lit(absence)
     )
     main_authors = keep_greatest(
         authorship.where(F.isnotnull("filename")),
@@ -94,3 +96,67 @@ def orphaned_files(
         (F.col("own_commits") / F.col("commits")).alias("author_share"),
         "author_last_seen_at",
     )
+
+
+def file_change_coupling(
+    spark: SparkSession, source: str, min_shared: int = 3, min_coupling: float = 0.5
+) -> DataFrame:
+    """Find the pairs of files in a repository that usually change in the same commit.
+
+    ``coupling`` is the share of the less often changed file's commits that also touch the other.
+    Merge commits are left out.
+    """
+    names = F.array_compact(F.array_distinct("files.filename"))
+    touches = materialize(
+        read_current(spark, source, COMMITS, ["parent_count", "files"])
+        .where(~is_merge_commit())
+        .select("repo", "commit_sha", F.size("files").alias("width"), names.alias("names"))
+        .select("repo", "commit_sha", "width", F.explode("names").alias("file"))
+    )
+    often_changed = touches.groupBy("repo", "file").count().where(F.col("count") >= min_shared)
+    touches = materialize(
+        lookup(touches, often_changed, ["repo", "file"], "inner").select(
+            "repo", "commit_sha", "width", F.struct("count", F.col("file").alias("name")).alias("file")
+        )
+    )
+    in_order = F.col("file.name") < F.col("other.name")
+    a, b = (F.when(side, F.col("file")).otherwise(F.col("other")) for side in (in_order, ~in_order))
+    return _coupled_files(touches, min_shared, min_coupling).select(
+        "repo",
+        a["name"].alias("file_a"),
+        b["name"].alias("file_b"),
+        a["count"].alias("commits_a"),
+        b["count"].alias("commits_b"),
+        "shared_commits",
+        (F.col("shared_commits") / F.col("file.count")).alias("coupling"),
+    )
+
+
+def _coupled_files(touches: DataFrame, min_shared: int, min_coupling: float) -> DataFrame:
+    """Each ``file`` with every more often changed ``other`` that shares enough of its commits.
+
+    Such a pair also meets outside the file's ``min_shared - 1`` widest commits. These therefore make
+    no pairs and are only looked up, so an import or reformatting of all files costs no more than
+    its length.
+    """
+    widest_first = [F.desc("width"), "commit_sha"]
+    widest = top_per_group(touches, ["repo", "file"], widest_first, min_shared - 1)
+    widest = materialize(widest.select("repo", "file", "commit_sha"))
+    others = touches.select("commit_sha", F.col("file").alias("other"), F.lit(1).alias("meeting"))
+
+    def is_enough(shared: Column) -> Column:
+        return (shared >= min_shared) & (shared / F.col("file.count") >= min_coupling)
+
+    candidates = (
+        lookup(touches.join(widest, ["commit_sha", "file"], "left_anti"), others, ["commit_sha"])
+        .where(F.col("file") < F.col("other"))
+        .groupBy("repo", "file", "other")
+        .agg(F.count("*").alias("met"))
+        .where(is_enough(F.col("met") + min_shared - 1))
+    )
+    return (
+        lookup(lookup(candidates, widest, ["repo", "file"]), others, ["commit_sha", "other"])
+        .groupBy("repo", "file", "other", "met")
+        .agg((F.col("met") + F.count("meeting")).alias("shared_commits"))
+        .where(is_enough(F.col("shared_commits")))
+    )

@@ -14,7 +14,7 @@ from forgelens.functions.measures import (
     size_band,
     staleness_band,
 )
-from forgelens.models.current import read_current
+from forgelens.models.current import observation_ends, read_current
 from forgelens.operators.relational import lookup
 from forgelens.operators.sequences import block_of, with_mean_rank, with_total_before
 from forgelens.sources.entities import PULL_REQUESTS
@@ -109,14 +109,17 @@ def merge_outlook_by_age(spark: SparkSession, source: str, as_of: datetime = AS_
     """Estimate the share of pull requests merged, abandoned and still open at each age, by size.
 
     Cycle time sees only the merged ones and so flatters a team with a long queue. Here open pull
-    requests count for as long as they have been observed (the Aalen-Johansen estimator). There is
-    one row per size band and age in days at which some pull request ended or was last seen.
+    requests count for as long as they have been observed (the Aalen-Johansen estimator), which is
+    until ``as_of`` or their repository's last load. There is one row per size band and age in days
+    at which some pull request ended or was last seen.
     """
     fields = ["is_draft", "is_merged", "created_at", "closed_at", "additions", "deletions"]
     has_ended = F.col("closed_at") <= moment(as_of)
-    hours_seen = hours_between("created_at", F.least("closed_at", moment(as_of)))
+    last_seen_at = F.when(has_ended, F.col("closed_at")).otherwise(F.col("observed_until"))
+    hours_seen = hours_between("created_at", last_seen_at)
+    pull_requests = read_current(spark, source, PULL_REQUESTS, fields)
     ages = (
-        read_current(spark, source, PULL_REQUESTS, fields)
+        lookup(pull_requests, observation_ends(spark, source, as_of), ["repo"])
         .where(~F.col("is_draft") & (hours_seen >= 0))
         .groupBy(
             size_band(lines_changed()).alias("size_band"),

@@ -1,11 +1,12 @@
--- uses: current_pull_requests
+-- uses: current_pull_requests observation_ends
 -- Cumulative shares of merged, abandoned and open pull requests by size and age.
 WITH observed AS (
     SELECT CASE WHEN total_changes IS NULL THEN 'unknown' WHEN total_changes < 50 THEN 'small'
                 WHEN total_changes <= 200 THEN 'medium' ELSE 'large' END AS size_band,
-           date_diff('hour', created_at, least(closed_at, TIMESTAMP '2025-01-01')) AS hours,
+           date_diff('hour', created_at, if(closed_at <= '2025-01-01', closed_at, observed_until))
+               AS hours,
            if(closed_at <= '2025-01-01', if(is_merged, 'merged', 'abandoned'), 'open') AS fate
-    FROM current_pull_requests
+    FROM current_pull_requests JOIN observation_ends USING (repo)
     WHERE NOT is_draft AND hours >= 0
 ), rates AS (
     SELECT size_band, hours // 24 AS age_days,

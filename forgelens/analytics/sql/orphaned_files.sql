@@ -1,4 +1,4 @@
--- uses: file_changes
+-- uses: file_changes observation_ends
 -- Files mostly changed by someone who has not committed to the repository for 180 days.
 WITH changes AS (
     SELECT DISTINCT repo, filename, commit_sha, author_id, commit_author_date
@@ -19,4 +19,5 @@ JOIN (
     WHERE author_type = 'User' AND commit_author_date <= '2025-01-01'
     GROUP BY ALL
 ) USING (repo, author_id)
-WHERE author_share > 0.5 AND author_last_seen_at < TIMESTAMP '2025-01-01' - INTERVAL 180 DAY
+JOIN observation_ends USING (repo)
+WHERE author_share > 0.5 AND author_last_seen_at < observed_until - INTERVAL 180 DAY

@@ -16,7 +16,7 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """A self-contained statement over the six input tables."""
+    """A self-contained statement over the input tables."""
     parts = (f"{part} AS (\n{_text(part)})" for part in dict.fromkeys(_with_inputs(name)))
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 

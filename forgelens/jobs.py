@@ -1,11 +1,19 @@
 """All jobs by name. Each takes ``(spark, source)`` and options, and returns a DataFrame."""
 
-from forgelens.analytics import contributors, estimates, files, issues, pull_requests, repositories
+from forgelens.analytics import (
+    contributors,
+    estimates,
+    files,
+    issues,
+    pull_requests,
+    repositories,
+    reviews,
+)
 from forgelens.graphs import ancestry, collaboration, identities
 from forgelens.learning import forecast, merges, people, triage
 from forgelens.plans import extraction, history, incremental, maintenance, refresh, relations
 from forgelens.quality import audits, payloads, reports
-from forgelens.streaming import commits, current_state, responses
+from forgelens.streaming import commits, current_state, responses, review_queue
 
 JOBS = {
     job.__name__: job
@@ -34,6 +42,7 @@ JOBS = {
         relations.cycle_time_by_author,
         relations.wip_tracking,
         refresh.refresh_tables,
+        refresh.publish_warehouse,
         refresh.refresh_deduplicated,
         refresh.extract_and_refresh,
         refresh.adhoc_row_counts,
@@ -63,6 +72,8 @@ JOBS = {
         pull_requests.cycle_time_percentiles,
         pull_requests.merge_outlook_by_age,
         pull_requests.concurrent_open_prs,
+        reviews.time_to_first_review,
+        reviews.merge_approval_audit,
         issues.issue_resolution_by_label,
         issues.assignee_workload,
         issues.issue_fix_lead_time,
@@ -73,6 +84,7 @@ JOBS = {
         repositories.contributor_concentration,
         files.file_hotspots,
         files.orphaned_files,
+        files.file_change_coupling,
         contributors.retention_cohorts,
         contributors.onboarding_funnel,
         contributors.rolling_contributor_work,
@@ -86,6 +98,7 @@ JOBS = {
         current_state.stream_upsert_issues,
         current_state.stream_wip_tracking,
         current_state.stream_dim_contributors,
+        review_queue.stream_review_queue,
         responses.stream_ingest_details,
         responses.stream_request_failures,
         identities.resolve_identities,

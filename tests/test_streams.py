@@ -4,6 +4,7 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +13,10 @@ from forgelens.operators import merging
 from forgelens.sources.tables import Warehouse
 from forgelens.streaming.commits import stream_commit_sessions, stream_fact_commits
 from forgelens.streaming.current_state import stream_wip_tracking
+from forgelens.streaming.responses import stream_ingest_details
+from forgelens.streaming.review_queue import stream_review_queue
 from forgelens.streaming.runner import Pace
-from tests.builders import account, at, commit, pull_request, raw, write_source
+from tests.builders import account, at, commit, pull_request, raw, review, write_source
 from tests.comparing import assert_matches_definition, assert_rows
 from tests.messy import messy_tables
 from tests.stopping import run_with_stops
@@ -82,6 +85,45 @@ def test_a_closed_pull_request_leaves_the_open_work(spark, tmp_path, output):
         assert stream_wip_tracking(spark, source, output).count() == groups
 
 
+def test_the_review_queue_follows_reviews_and_newer_copies(spark, tmp_path, output):
+    def deliver(**tables):
+        queue = stream_review_queue(spark, write_source(tmp_path / "source", **tables), output)
+        return [row.pr_id for row in queue.orderBy("place").collect()]
+
+    # A review that precedes its pull request, an author's own, a bot's and a predated one.
+    early = [review(1, 1, 9, "2024-01-01"), review(2, 2, 5, "2024-01-02")]
+    early += [review(3, 3, 9, "2024-01-02", kind="Bot"), review(4, 3, 9, "2023-12-29")]
+    opened = [pull_request(1, account(5)), pull_request(2, account(5))]
+    opened += [pull_request(3, account(5), "2023-12-30"), pull_request(4, account(5), draft=True)]
+    changed = [
+        pull_request(2, account(6), updated="2024-02-01"),
+        pull_request(4, account(5), updated="2024-02-01"),
+        pull_request(1, account(5), "2024-01-03", "2024-02-01"),
+    ]
+    assert deliver(reviews=early) == []
+    assert deliver(pulls=list(map(raw, opened))) == [3, 2]
+    assert deliver(pulls=list(map(raw, changed))) == [3, 4, 1]
+
+
+def test_details_match_within_the_hour_and_other_days_stay_unread(spark, tmp_path, output):
+    def deliver(**tables):
+        documents = stream_ingest_details(spark, write_source(tmp_path / "source", **tables), output)
+        return sorted(row.contents for row in documents.collect())
+
+    def detail(number, fetched):
+        return response(1, "pulls", "7", f'{{"id":{number}}}', fetched=fetched)
+
+    listed = response(1, "pulls", 1, [{"number": 7}], fetched="2025-01-05 23:30")
+    assert deliver(pages=[listed], details=[detail(0, "2025-01-02")]) == []
+    times = ["05 23:29:59", "05 23:30", "06 00:30", "06 00:30:01"]
+    details = [detail(n, f"2025-01-{time}") for n, time in enumerate(times, start=1)]
+    # Corrupted on purpose, so that any attempt to read the earlier day fails.
+    (unrelated,) = Path(output).glob("live_responses/data/*/*=2025-01-02/*.parquet")
+    unrelated.write_bytes(b"unreadable")
+    assert deliver(details=details[2:]) == ['{"id":3}']
+    assert deliver(details=details) == ['{"id":2}', '{"id":3}']
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, output):
     table = Warehouse(spark, output).table("live_fact_commits")
 
