@@ -1,11 +1,12 @@
 """Compare Spark results with plain SQL or with expected rows, in any order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.definitions import definition
 from forgelens.sources.inputs import SCHEMAS
@@ -63,3 +64,22 @@ def executed_plan(frame: DataFrame) -> str:
     frame.collect()
     text = frame._jdf.queryExecution().executedPlan().toString()
     return text.partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plans of everything that runs inside, table writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last(count: int):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(max(store.executionsCount() - count, 0), count)
+
+    def last_id() -> int:
+        return -1 if last(1).isEmpty() else last(1).head().executionId()
+
+    before = last_id()
+    yield plans
+    executions = last(max(last_id() - before, 1))
+    recent = (executions.apply(n) for n in range(executions.size()))
+    plans += (run.physicalPlanDescription() for run in recent if run.executionId() > before)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from forgelens.jobs import JOBS
 from forgelens.session import build_session
 from tests.builders import write_source
 from tests.messy import messy_tables
@@ -54,3 +55,13 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def job(spark, tmp_path_factory):
+    """Run a job by name on a new source that holds the given tables."""
+
+    def run(name: str, **tables: list[tuple]):
+        return JOBS[name](spark, write_source(tmp_path_factory.mktemp("source"), **tables))
+
+    return run

@@ -6,20 +6,21 @@ import pytest
 
 from forgelens.definitions import has_definition
 from forgelens.jobs import JOBS
-from tests.comparing import assert_matches_definition, executed_plan
+from forgelens.sources.scratch import materialize
+from tests.comparing import assert_matches_definition, recorded_plans
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 UNDEFINED = [name for name in JOBS if not has_definition(name)]
 
 # Joins without a key, rows sent through Python, and windows without a partition.
-UNSCALABLE_STEPS = r"CartesianProduct|NestedLoop|EvalPython|windowspecdefinition\(\S+ (ASC|DESC)"
+UNSCALABLE_STEPS = r"CartesianProduct|NestedLoop|EvalPython|windowspecdefinition\(\S+ (?:A|DE)SC"
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, sample, name):
-    result = JOBS[name](spark, sample)
-    assert assert_matches_definition(result, name, sample) > 0
-    assert not re.search(UNSCALABLE_STEPS, executed_plan(result))
+    with recorded_plans(spark) as plans:
+        assert assert_matches_definition(JOBS[name](spark, sample), name, sample) > 0
+    assert plans and not re.findall(UNSCALABLE_STEPS, "".join(plans))
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -37,5 +38,14 @@ def test_other_jobs_find_nothing_in_empty_tables(spark, empty, name):
     rows = JOBS[name](spark, empty).collect()
     if name == "refresh_deduplicated":
         assert [(row.row_count, row.control_total) for row in rows] == [(0, 0)] * 7
+    elif name == "publish_warehouse":
+        assert len({row.relation for row in rows}) == 10
+        assert {(row.row_count, row.null_count) for row in rows} == {(0, 0)}
     else:
         assert rows == []
+
+
+def test_the_guard_sees_the_plan_behind_a_stored_result(spark):
+    with recorded_plans(spark) as plans:
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert re.search(UNSCALABLE_STEPS, "".join(plans))
