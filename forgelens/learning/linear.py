@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from forgelens.operators.relational import lookup
 from forgelens.sources.scratch import materialize
 
-# The ridge penalty is worth about this many examples, so it fades as the data grows.
-RIDGE_STRENGTH = 4.0
+# A feature's chance correlation with the label shrinks with the square root of the sample, and so
+# does the penalty. Its lasso half removes the many words that say nothing.
+PENALTY = 1.0
 
 # The tolerance ends a fit. The limit on iterations only guards against one that never would.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-4
 RUNAWAY_ITERATIONS = 10_000
 
 # Terms are hashed into two to this power of features. None is dropped, but some share a feature.
@@ -43,10 +44,9 @@ def words_of(field: str) -> Column:
     return F.transform(F.array_distinct(words), lambda word: F.concat(F.lit(f"{field}:"), word))
 
 
-def with_hashed(rows: DataFrame, terms: str, name: str, bits: int) -> DataFrame:
-    """Add a sparse vector that marks all of a row's terms."""
-    hashing = HashingTF(inputCol=terms, outputCol=name, numFeatures=1 << bits, binary=True)
-    return hashing.transform(rows)
+def with_hashed(rows: DataFrame, bits: int) -> DataFrame:
+    """Add ``features``, a sparse vector that counts all of a row's ``terms``."""
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << bits).transform(rows)
 
 
 def probability(log_odds: Column) -> Column:
@@ -74,7 +74,7 @@ def with_linear_score(examples: DataFrame, logistic: bool) -> DataFrame:
         return examples.withColumn("score", F.lit(level))
 
     kind = LogisticRegression if logistic else LinearRegression
-    estimator = kind(regParam=RIDGE_STRENGTH / count, standardization=False)
+    estimator = kind(regParam=PENALTY / math.sqrt(count), elasticNetParam=0.5)
     scored = fit_to_convergence(estimator, training).transform(examples)
     score = vector_to_array(F.col("rawPrediction"))[1] if logistic else F.col("prediction")
     return scored.select(*examples.columns, score.alias("score"))

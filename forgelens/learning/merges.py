@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import Normalizer, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,41 +26,31 @@ _OPENING_FIELDS = """
     additions deletions changed_files commit_count
 """.split()
 
+# The logarithm of a size is counted in steps of one part in this many.
+STEPS_PER_LOG = 8
+
 # The weight of evidence at which a repository's or author's own record is half believed.
 MERGE_CAUTION = {"repo": 10.0, "author_id": 3.0}
 DURATION_CAUTION = {"repo": 5.0, "author_id": 30.0}
 
 
-def _magnitude(count: Column) -> Column:
-    return F.log1p(F.greatest(count, F.lit(0)))
-
-
-def _sizes() -> list[Column]:
-    counts = (lines_changed(), F.col("changed_files"), F.col("commit_count"))
-    return [*map(_magnitude, counts), lines_changed().isNull().cast("double")]
-
+def _terms() -> Column:
+    """All words of the title, tags such as ``intent=fix`` for its first, and the logs of the sizes.
 
-def _traits() -> Column:
-    """What kind of pull request this is, as tags such as ``intent=fix`` for a title's opening."""
+    A feature's value is the number of times that its term occurs.
+    """
     traits = {
         "intent": F.lower(F.regexp_extract("pr_title", r"\p{L}+", 0)),
         "association": F.col("author_association"),
         "account": F.col("author_type"),
         "branch": F.col("base_branch"),
+        "sized": F.isnotnull(lines_changed()),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
-
-
-def _with_features(examples: DataFrame, hash_bits: int) -> DataFrame:
-    """The sizes, all traits, and all words of the title, which together weigh as much as a trait."""
-    parts = with_hashed(examples, "traits", "trait_marks", hash_bits)
-    parts = with_hashed(parts, "words", "word_marks", hash_bits)
-    parts = Normalizer(p=1.0, inputCol="word_marks", outputCol="word_shares").transform(parts)
-    parts = parts.withColumn("sizes", array_to_vector(F.col("sizes")))
-    # Given the size, the assembler need not look for it in a first row, which may not exist.
-    parts = VectorSizeHint(inputCol="sizes", size=len(_sizes())).transform(parts)
-    inputs = ["sizes", "trait_marks", "word_shares"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
+    sizes = {"lines": lines_changed(), "files": "changed_files", "commits": "commit_count"}
+    tags = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
+    steps = (F.round(STEPS_PER_LOG * F.log1p(F.greatest(n, F.lit(0)))) for n in sizes.values())
+    magnitudes = (F.array_repeat(F.lit(name), n.cast("int")) for name, n in zip(sizes, steps))
+    return F.concat(words_of("pr_title"), F.array(*tags), *magnitudes)
 
 
 def _score_new_pull_requests(
@@ -83,14 +71,10 @@ def _score_new_pull_requests(
             is_new.alias("is_new"),
             outcome.alias("outcome"),
             F.when(~is_new, label.cast("double")).alias("label"),
-            F.array(*_sizes()).alias("sizes"),
-            _traits().alias("traits"),
-            words_of("pr_title").alias("words"),
+            _terms().alias("terms"),
         ).where(F.col("is_new") | F.isnotnull("label"))
     )
-    scored = with_linear_score(_with_features(examples, hash_bits), logistic).select(
-        "pr_id", "repo", "author_id", "is_new", "outcome", "label", "score"
-    )
+    scored = with_linear_score(with_hashed(examples, hash_bits), logistic).drop("terms", "features")
     caution = MERGE_CAUTION if logistic else DURATION_CAUTION
     return with_group_corrections(scored, caution, logistic).where("is_new")
 

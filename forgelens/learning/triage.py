@@ -61,7 +61,7 @@ def suggest_issue_label(
         )
     )
     suggestion = F.element_at(classes, F.col("prediction").cast("int")).alias("suggested_label")
-    classified = _classify_unlabelled(with_hashed(examples, "terms", "features", hash_bits))
+    classified = _classify_unlabelled(with_hashed(examples, hash_bits))
     return classified.select("issue_id", "actual_label", suggestion)
 
 

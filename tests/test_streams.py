@@ -16,7 +16,7 @@ from forgelens.streaming.current_state import stream_wip_tracking
 from forgelens.streaming.responses import stream_ingest_details
 from forgelens.streaming.review_queue import stream_review_queue
 from forgelens.streaming.runner import Pace
-from tests.builders import account, at, commit, pull_request, raw, review, write_source
+from tests.builders import account, at, commit, pull_request, raw, response, review, write_source
 from tests.comparing import assert_matches_definition, assert_rows
 from tests.messy import messy_tables
 from tests.stopping import run_with_stops
