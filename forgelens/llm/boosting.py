@@ -28,7 +28,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Trees:
-    """Complete binary trees, one per row, in which node ``n`` has children ``2n + 1`` and ``2n + 2``.
+    """Complete binary trees, one per row. Node ``n`` has the children ``2n + 1`` and ``2n + 2``.
 
     A row goes right where its feature exceeds the threshold. A node that does not split has an
     infinite one, so that all rows pass through all trees in the same few steps.

@@ -76,7 +76,7 @@ def link_sets(
 ) -> DataFrame:
     """Edges that connect the same nodes as all similar pairs within each family would.
 
-    ``members`` has one row per ``node``, with its ``family`` and ``items``, a non-empty set of longs.
+    ``members`` has one row per ``node``, with its ``family`` and a non-empty set of long ``items``.
     """
     size = F.size("items").cast("long")
     members = scratch.save(members.withColumns({"size": size, "weight": size + _SET_WEIGHT}))

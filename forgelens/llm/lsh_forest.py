@@ -39,7 +39,8 @@ class Forest:
     """The shape of the forest. The defaults suit thresholds from about 0.7.
 
     Trees start ``stride`` values apart in a circular signature and read up to ``max_depth`` values.
-    A leaf is the largest region of at most ``leaf_size`` documents that share ``min_depth`` or more.
+    A leaf is the largest region of at most ``leaf_size`` documents that share ``min_depth`` or
+    more.
     """
 
     trees: int = 24
@@ -60,9 +61,9 @@ def near_duplicates(
     component is named after its smallest ``doc_id``, and that document is kept.
 
     A text shorter than a shingle is one shingle; a null or wordless one has none and links with
-    nothing. Long texts are read whole. Rows with one ``doc_id`` are one document, for which the text
-    with the greatest hash stands. Rows without an id are left out, other columns are ignored, and
-    no rows give no rows.
+    nothing. Long texts are read whole. Rows with one ``doc_id`` are one document, for which the
+    text with the greatest hash stands. Rows without an id are left out, other columns are ignored,
+    and no rows give no rows.
     """
     verdicts = _verdicts(documents, threshold, shingle_words, forest)
     return verdicts.select("doc_id", "n_shingles", "component_id", "kept")
@@ -78,7 +79,8 @@ def drop_near_duplicates(
     verdicts = _verdicts(documents, threshold, shingle_words, forest)
     affected = verdicts.where("NOT kept OR n_rows > 1").select("doc_id")
     in_doubt = F.isnotnull("doc_id") & may_be_among(affected, F.col("doc_id"))
-    return documents.where(~in_doubt).union(_rows_of(documents.where(in_doubt), verdicts.where("kept")))
+    settled = _rows_of(documents.where(in_doubt), verdicts.where("kept"))
+    return documents.where(~in_doubt).union(settled)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -117,7 +119,8 @@ def _verdicts(documents: DataFrame, threshold: float, width: int, forest: Forest
     ).select("doc_id", "version", "sketch.*")
     first = F.min(F.struct("doc_id", "version", "signature")).alias("first")
     with Scratch(documents.sparkSession) as scratch:
-        sketches = scratch.save(keep_greatest(sketched, ["doc_id"], ["version"], n_rows=F.count("*")))
+        one_per_id = keep_greatest(sketched, ["doc_id"], ["version"], n_rows=F.count("*"))
+        sketches = scratch.save(one_per_id)
         classes = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
         classes = scratch.save(classes.select("digest", "first.*"))
 
@@ -141,7 +144,7 @@ def _verdicts(documents: DataFrame, threshold: float, width: int, forest: Forest
 
 
 def _rows_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each chosen ``doc_id``, holding the chosen version of its text."""
+    """One row of ``documents`` for each chosen ``doc_id``, with the chosen version of its text."""
     wanted = chosen.select(F.struct("doc_id", "version").alias("key"))
     matches = (documents["doc_id"] == wanted["key"]["doc_id"]) & (
         F.xxhash64(documents["text"]) == wanted["key"]["version"]

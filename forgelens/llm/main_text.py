@@ -25,7 +25,8 @@ PARAGRAPH_CHARS = 80
 # Tags, roles, and words in classes and ids that mark what surrounds an article, or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
+    search""".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
@@ -204,7 +205,8 @@ def _with_siblings(
         if best in declared:
             # The page marks its article itself, so only more of that kind can belong to it.
             return sibling in declared and peaks[sibling] >= SIBLING_SHARE * peaks[best]
-        is_alike = (sibling.tag, sibling.attributes.get("class", 0)) == (best.tag, best.attributes.get("class"))
+        own_class, best_class = sibling.attributes.get("class"), best.attributes.get("class")
+        is_alike = sibling.tag == best.tag and own_class and own_class == best_class
         if is_alike or sibling.tag in _PARAGRAPHS or sibling.tag in _TEXT_STRUCTURES:
             return True
         return own.chars >= PARAGRAPH_CHARS and peaks[sibling] >= SIBLING_SHARE * peaks[best]

@@ -85,7 +85,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> Mix:
-    """Mix rows of ``doc_id``, ``source`` and ``text``. Tokens are words, unless ``size`` counts them.
+    """Mix rows of ``doc_id``, ``source`` and ``text``. Tokens are words unless ``size`` is given.
 
     Each source gives its target, rounded to a whole token, whatever the partitioning. Null is a
     source like any other, and a source without a weight gives nothing. Null and empty texts have
@@ -145,7 +145,9 @@ def capped_targets(
     return targets
 
 
-def draw_counts(quotas: np.ndarray, slots: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def draw_counts(
+    quotas: np.ndarray, slots: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
     """Deal the quotas into successive groups of ``slots``; yield each group's count per source.
 
     A group is a multinomial draw in proportion to what the sources have left. Draws that a source
@@ -225,7 +227,8 @@ def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     bucket = ["source_rank", "bucket"]
     rooms = placed.groupBy(bucket).agg(F.sum("room").alias("room"))
     bases = rooms.select(*bucket, before(["source_rank"], "bucket").alias("base"))
-    starts = placed.join(bases, bucket).withColumn("start", F.col("base") + before(bucket, "order", "doc_id", "size"))
+    start = F.col("base") + before(bucket, "order", "doc_id", "size")
+    starts = placed.join(bases, bucket).withColumn("start", start)
     return _repeated(starts, F.col("copies"), "copy").select(
         *("doc_id", "key", "source", "source_rank", "source_size", "target", "size"),
         (F.col("start") + F.col("copy") * F.col("size")).alias("start"),
@@ -240,13 +243,16 @@ def _repeated(rows: DataFrame, times: Column, counter: str, chunk: int = 1 << 16
 
 
 def _slots(spark: SparkSession, sizes: np.ndarray, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
-    stretches = spark.range(_STRETCHES, numPartitions=min(spark.sparkContext.defaultParallelism, _STRETCHES))
+    tasks = min(spark.sparkContext.defaultParallelism, _STRETCHES)
+    stretches = spark.range(0, _STRETCHES, 1, tasks)
     schema = "shard long, slot long, source_rank long, epoch long, block long, room long"
     return map_batches(stretches, partial(_draw_stretches, sizes, quotas, recipe), schema)
 
 
-def _draw_stretches(sizes: np.ndarray, quotas: np.ndarray, recipe: Recipe, batches: Batches) -> Batches:
-    """Every task repeats the few draws between stretches, and then draws its own stretches' shards."""
+def _draw_stretches(
+    sizes: np.ndarray, quotas: np.ndarray, recipe: Recipe, batches: Batches
+) -> Batches:
+    """Every task repeats the few draws between stretches, and then draws its own shards."""
     own = {number for batch in batches for number in batch["id"].to_pylist()}
     epochs, rest = np.divmod(quotas, np.maximum(sizes, 1))
     draws = epochs * -(-sizes // recipe.block_size) + -(-rest // recipe.block_size)

@@ -5,7 +5,7 @@
 2. In each sweep, the neighbours and reverse neighbours of a vector are compared with each other,
    and every list keeps the best that it is offered, until the lists settle.
 3. A list in which every entry is a link is saturated, and doubles until it has room. Vectors that
-   fill even the longest list are crowded; their links with each other are counted exactly, in blocks.
+   fill even the longest list are crowded; links among them are counted exactly, in blocks.
 4. An audit compares a sample with all vectors. If too many of its links were missed, more trees
    are planted and the descent goes on.
 """
@@ -39,12 +39,12 @@ _OFFERS = "node long, neighbour long, cosine double"
 class Descent:
     """Settings of the search.
 
-    Lists start with room for ``neighbours`` and grow to ``max_neighbours``. Vectors below the cosine
-    ``horizon`` are no use as stepping stones and stay out of them. Enough trees are planted, with
-    about ``leaf_size`` vectors a leaf, that a pair at the threshold shares no leaf at ``miss_rate``.
-    Sweeps end when no link is new and at most the share ``settled`` of all places has changed. The
-    audit checks ``audit_size`` vectors and asks for ``min_recall``; if ``max_forests`` do not reach
-    it, there is a warning.
+    Lists start with room for ``neighbours`` and grow to ``max_neighbours``. Vectors below the
+    cosine ``horizon`` are no use as stepping stones and stay out of them. Enough trees are planted,
+    with about ``leaf_size`` vectors a leaf, that a pair at the threshold shares no leaf at
+    ``miss_rate``. Sweeps end when no link is new and at most the share ``settled`` of all places
+    has changed. The audit checks ``audit_size`` vectors and asks for ``min_recall``; if
+    ``max_forests`` do not reach it, there is a warning.
     """
 
     neighbours: int = 12
@@ -62,10 +62,10 @@ class Descent:
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, descent: Descent = Descent()
 ) -> DataFrame:
-    """Per ``vec_id``: ``n_links``, ``component_id``, whether it is ``kept``, and ``audited_recall``.
+    """Per ``vec_id``: ``n_links``, ``component_id``, ``kept`` and the run's ``audited_recall``.
 
-    Vectors are linked if the cosine of their ``embedding``, in double precision, is ``threshold`` or
-    more. A component is named after its smallest id, and that vector is kept.
+    Vectors are linked if the cosine of their ``embedding``, in double precision, is ``threshold``
+    or more. A component is named after its smallest id, and that vector is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Ties between neighbours go to the smaller id. Rows
@@ -109,7 +109,8 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     rows = keep_greatest(rows.where(F.isnotnull("vec_id")), ["vec_id"], ["vector"])
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
     digest = F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))
-    return rows.withColumn("digest", F.when(is_finite & F.exists("vector", lambda x: x != 0), digest))
+    is_usable = is_finite & F.exists("vector", lambda x: x != 0)
+    return rows.withColumn("digest", F.when(is_usable, digest))
 
 
 class _Search:
@@ -145,7 +146,7 @@ class _Search:
     def sweep(self) -> bool:
         """Introduce the neighbours of each vector to each other; tell whether to go on.
 
-        Neighbourhoods in which nothing is new or all are crowded are skipped, and equal ones merged.
+        Neighbourhoods without news or with only crowded lists are skipped, and equal ones merged.
         """
         lists = self._graph.where(F.isnotnull("cosine"))
         roomy = lists.where(~F.col("is_crowded"))
@@ -157,7 +158,10 @@ class _Search:
             lists.select("node", "neighbour", *columns)
             .union(reverse.select("neighbour", "node", *columns))
             .groupBy("node")
-            .agg(members.alias("members"), (F.bool_or("is_new") & ~F.bool_and("is_crowded")).alias("is_due"))
+            .agg(
+                members.alias("members"),
+                (F.bool_or("is_new") & ~F.bool_and("is_crowded")).alias("is_due"),
+            )
             .where("is_due")
             .select("members")
             .distinct()
@@ -171,12 +175,14 @@ class _Search:
 
     def links_and_components(self) -> DataFrame:
         """Each point with its ``component`` and the number of ``links`` to rows of other points."""
-        ends = F.least("node", "neighbour").alias("low"), F.greatest("node", "neighbour").alias("high")
+        pair = "node", "neighbour"
+        ends = F.least(*pair).alias("low"), F.greatest(*pair).alias("high")
         edges = self._graph.where(self._is_link() | F.isnull("cosine")).groupBy(*ends)
         edges = self._scratch.save(edges.agg(F.bool_or(F.isnotnull("cosine")).alias("is_direct")))
         crowded = self._graph.where("is_crowded").select("node", "is_crowded").distinct()
         points = self._points.join(connected_components(edges.drop("is_direct")), "node", "left")
-        points = self._scratch.save(points.join(crowded, "node", "left").fillna({"is_crowded": False}))
+        points = points.join(crowded, "node", "left").fillna({"is_crowded": False})
+        points = self._scratch.save(points)
 
         listed = edges.where("is_direct")
         for end in ("low", "high"):
@@ -191,10 +197,11 @@ class _Search:
 
     def audit(self, found: DataFrame, seed: int) -> float:
         """The mean share of their true links that sampled vectors got; 1 if none has any."""
-        drawn = self._points.orderBy(F.xxhash64("node", F.lit(seed))).limit(self._descent.audit_size)
+        shuffled = self._points.orderBy(F.xxhash64("node", F.lit(seed)))
+        drawn = shuffled.limit(self._descent.audit_size)
         sample = drawn.select("node", "vector").toArrow()
         count = partial(_count_true_links, sample, self._threshold)
-        true = map_batches(self._points.select("node", "vector", "copies"), count, "node long, n long")
+        true = map_batches(self._points.drop("digest"), count, "node long, n long")
         true = true.groupBy("node").agg(F.sum("n").alias("n"))
         recall = F.coalesce(F.avg(F.col("links") / F.col("n")), F.lit(1.0))
         return found.join(F.broadcast(true), "node").agg(F.round(recall, 9)).first()[0]
@@ -218,16 +225,20 @@ class _Search:
         ranking = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
         whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = merged.withColumns(
-            {"place": F.row_number().over(ranking), "links": F.count_if(self._is_link()).over(whole)}
+            {
+                "place": F.row_number().over(ranking),
+                "links": F.count_if(self._is_link()).over(whole),
+            }
         )
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / descent.neighbours)), F.lit(0))
         room = F.least(descent.neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours))
         is_crowded = (F.col("links") >= descent.max_neighbours).alias("is_crowded")
         kept = ranked.where(F.col("is_path") | (F.col("place") <= room))
-        self._graph = self._scratch.save(kept.select("node", "neighbour", "cosine", "is_new", is_crowded))
+        lists = kept.select("node", "neighbour", "cosine", "is_new", is_crowded)
+        self._graph = self._scratch.save(lists)
 
     def _links_in_crowds(self, crowded: DataFrame) -> DataFrame:
-        """Vectors within half the threshold's angle of a centre all link, without being compared."""
+        """Vectors within half the threshold's angle of a centre all link without comparing."""
         members = crowded.select(F.col("component").alias("family"), "node", "vector", "copies")
         centre = F.min_by("vector", F.xxhash64("node")).alias("centre")
         to_centre = map_columns(_paired_cosines, "double", "vector", "centre")
@@ -245,7 +256,7 @@ class _Search:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one length as doubles, each scaled by a power of two against overflow."""
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
@@ -288,7 +299,7 @@ def _compare_cells(threshold: float, descent: Descent, batches: Batches) -> Batc
 
 
 def _compare(cell: pa.RecordBatch, threshold: float, descent: Descent) -> dict[str, np.ndarray]:
-    """Each vector's best offers from one cell, and a path to the smallest node that links lead to."""
+    """Each vector's best offers from one cell, and a path to the smallest node that it reaches."""
     cell = cell.sort_by("node")
     nodes, matrix = cell["node"].to_numpy(), _matrix(cell["vector"])
     cosines = _cosines(matrix, matrix)
@@ -321,7 +332,8 @@ def _count_in_tiles(threshold: float, batches: Batches) -> Batches:
 
 def _count_true_links(sample: pa.Table, threshold: float, batches: Batches) -> Batches:
     nodes, links = sample["node"].to_numpy(), np.zeros(len(sample), np.int64)
-    asked = {n: (at, _matrix(sample["vector"].take(at))) for n, at in _by_length(sample["vector"]).items()}
+    vectors = sample["vector"]
+    asked = {length: (at, _matrix(vectors.take(at))) for length, at in _by_length(vectors).items()}
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_VECTORS):
             block = batch[start : start + _BLOCK_VECTORS]

@@ -43,18 +43,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
 
     ``by_dominance`` tells whether the reduction fixed its sequence. Columns of these three names
     are replaced and all others kept. Repeated rows are each placed, and ties in length go by
-    ``doc_id`` and ``piece``, so the result does not depend on partitioning. No rows give no rows.
-    A length that is null or not between 1 and ``capacity`` is refused.
+    ``doc_id`` and ``piece``, so the places of distinct pieces do not depend on partitioning. No
+    rows give no rows. A length that is null or not between 1 and ``capacity`` is refused.
     """
     whole = F.struct(*(pieces[f"`{name}`"] for name in pieces.drop(*_PLACEMENT).columns))
-    saved = materialize(pieces.select(whole.alias("it"), F.monotonically_increasing_id().alias("row")))
+    # Once written, the row numbers stay the same whichever tasks are repeated.
+    numbered = pieces.select(whole.alias("it"), F.monotonically_increasing_id().alias("row"))
+    saved = materialize(numbered)
     fits = F.col("it.length").between(1, capacity)
     total, fitting = saved.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length between 1 and {capacity}")
 
     pools = max(-(-total // pool_size), 1)
-    keys = saved.select("row", "it.doc_id", "it.piece", F.col("it.length").cast("long").alias("length"))
+    keys = saved.selectExpr("row", "it.doc_id", "it.piece", "bigint(it.length) AS length")
     in_pools = (
         _dealt(keys, pools, pool_size)
         .repartitionById(pools, "pool")
@@ -67,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 50_000) -> Da
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -15,7 +15,7 @@ overlap, and no stretch is parsed twice. Spans of different kinds may overlap.
     spelled_email    name [at] host [dot] domain
     login            user:password in a URL
     iban             an international account number with the right check digits, after "IBAN"
-    account          an identifier with six or more digits after "account no", "passport" or the like
+    account          an identifier with six or more digits after "account" or the like
     secret           a value with a digit that is assigned to "password", "token" or the like
     address          a house number, one to three capitalised words and "Street" or the like
 """
@@ -108,7 +108,9 @@ _DIALLED = _DIGITS | frozenset(" ().-")
 _USER_INFO = _MAILBOX | frozenset("~!$&*=:")
 _SECRET = _MAILBOX | frozenset("~!$*/=@#^")
 
-_CARD_LAYOUT = re.compile(r"(?<![0-9])[2-6][0-9]{3}(?:[0-9]{12,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
+_CARD_LAYOUT = re.compile(
+    r"(?<![0-9])[2-6][0-9]{3}(?:[0-9]{12,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"
+)
 _SPELLED_DOT = re.compile(r"\.| ?[\[(]dot[\])] ?", re.IGNORECASE)
 _AFTER_CUE = re.compile(r"\.?(?: ?(?:number|no|nr|id)\b\.?)?(?: is\b)?[ :#=]{1,4}", re.IGNORECASE)
 _ASSIGNMENT = re.compile(r"""["']? {0,2}[:=] {0,2}["']?""")
@@ -271,7 +273,7 @@ _ANCHORS: dict[_Parser, tuple[str, ...]] = {
     _login: ("://",),
     _iban: ("iban",),
     _account: ("account", "acct", "passport", "ssn", "social security", "tax id"),
-    _secret: ("password", "passwd", "secret", "token", "apikey", "api_key", "api-key", "access_key"),
+    _secret: tuple("password passwd secret token apikey api_key api-key access_key".split()),
     _address: (" street", " avenue", " road", " boulevard", " lane", " drive"),
 }
 

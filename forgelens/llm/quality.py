@@ -1,4 +1,4 @@
-"""A quality classifier: boosted trees over statistics that tell prose from spam, lists and noise."""
+"""A quality classifier: boosted trees over statistics that tell prose from spam and noise."""
 
 from dataclasses import dataclass
 
@@ -70,7 +70,7 @@ def train_quality(
 
 
 def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Sizes, and shares of kinds of characters, words, phrases and lines. An empty text has zeros."""
+    """Sizes, and shares of kinds of characters, words, phrases and lines; zeros if empty."""
     characters, words, lines = bytes_of(texts), split_words(texts), split_lines(texts)
     statistics = {"bytes": characters.lengths, "words": words.codes.lengths}
     counts = np.array([np.bincount(text, minlength=256) for text in characters]).reshape(-1, 256)
@@ -99,7 +99,8 @@ def document_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     ):
         distinct, repeats = units.tally()
         statistics[f"distinct_{name}"] = _share(distinct.lengths, units)
-        statistics[f"commonest_{name}"] = _share(distinct.holding(repeats).reduce(np.maximum), units)
+        most = distinct.holding(repeats).reduce(np.maximum)
+        statistics[f"commonest_{name}"] = _share(most, units)
     return statistics
 
 

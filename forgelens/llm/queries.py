@@ -46,7 +46,8 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def default_encoding(tokenizer_dir: str | None = None) -> Encoding:
     """The word-level BPE in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
-    return Encoding(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Encoding(os.path.join(folder, TOKENIZER_FILE), END_ID)
 
 
 def token_files(
@@ -57,7 +58,8 @@ def token_files(
     Without ``output``, the files go to scratch space and last as long as the process.
     """
     output = output or OwnFolder(spark, scratch_root(spark)).uri
-    write_token_files(read_table(spark, source, "documents"), output, default_encoding(tokenizer_dir))
+    documents = read_table(spark, source, "documents")
+    write_token_files(documents, output, default_encoding(tokenizer_dir))
     return _with_checksum(read_token_files(spark, output))
 
 
@@ -92,7 +94,9 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return _scored(documents, model.score("text"), GOOD_FROM)
 
 
-def packed_sequences(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; list each piece's place and checksum."""
     return packing_plan(read_table(spark, source, "documents"), default_encoding(tokenizer_dir))
 

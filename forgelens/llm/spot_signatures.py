@@ -73,8 +73,8 @@ def match_fingerprints(
     """Per ``doc_id``, its ``class_id``: the smallest id that a likeness of ``threshold`` leads to.
 
     The result is exact. Two such sets share one of their rarest signatures, so only these are
-    indexed, by length partition. Index lists of up to ``short_list`` documents give pairs to compare;
-    longer ones become families, which are compared in blocks.
+    indexed, by length partition. Index lists of up to ``short_list`` documents give pairs to
+    compare; longer ones become families, which are compared in blocks.
 
     Texts without signatures match nothing. Rows with one ``doc_id`` are one document, for which the
     greatest set stands. Rows without an id are left out, and other columns are ignored.
@@ -84,14 +84,16 @@ def match_fingerprints(
     )
     digest = F.struct(F.xxhash64("items").alias("a"), F.xxhash64(F.lit(1), "items").alias("b"))
     with Scratch(documents.sparkSession) as scratch:
-        signed = scratch.save(keep_greatest(signed, ["doc_id"], ["items"]).withColumn("digest", digest))
+        one_per_id = keep_greatest(signed, ["doc_id"], ["items"])
+        signed = scratch.save(one_per_id.withColumn("digest", digest))
         first = F.min("doc_id").alias("node"), F.first("items").alias("items")
         sets = scratch.save(signed.where(F.size("items") > 0).groupBy("digest").agg(*first))
         index = scratch.save(_index(sets, threshold))
 
         is_short = F.col("entries") <= short_list
         crowds = scratch.save(index.where(~is_short).select("node", "head").distinct())
-        members = connected_components(crowds).toDF("node", "family").join(sets.drop("digest"), "node")
+        families = connected_components(crowds).toDF("node", "family")
+        members = families.join(sets.drop("digest"), "node")
         links = _matching_pairs(index.where(is_short), sets, threshold)
         links = scratch.save(links.union(link_sets(members, threshold, scratch)))
 
@@ -119,7 +121,7 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
 
     A row also has the number of ``entries`` of its list and the smallest node in it, its ``head``.
     """
-    held = sets.select("node", F.size("items").cast("long").alias("size"), F.explode("items").alias("item"))
+    held = sets.selectExpr("node", "bigint(size(items)) AS size", "explode(items) AS item")
     holders = held.groupBy("item").count().where("count > 1")
     by_rarity = F.array_sort(F.collect_list(F.struct("count", "item")))["item"].alias("shared")
     # A set must share this many, so one of them is followed by that many less one.
@@ -129,7 +131,8 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         lookup(held, holders, ["item"], "inner")
         .groupBy("node", "size")
         .agg(by_rarity)
-        .select("node", "size", F.size("shared").alias("n"), F.posexplode(prefix).alias("at", "item"))
+        .withColumn("n", F.size("shared"))
+        .select("node", "size", "n", F.posexplode(prefix).alias("at", "item"))
         .select("*", F.explode(F.lit([0, 1])).alias("guest"))
         .select(
             *("node", "size", "item", "guest"),
@@ -138,13 +141,16 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
         )
     )
     lists = postings.groupBy("item", "partition").agg(
-        F.count("*").alias("entries"), F.min("node").alias("head"), F.min("guest").alias("only_guests")
+        F.count("*").alias("entries"),
+        F.min("node").alias("head"),
+        F.count_if(F.col("guest") == 0).alias("residents"),
     )
-    return lookup(postings, lists.where("entries > 1 AND only_guests = 0"), ["item", "partition"], "inner")
+    telling = lists.where("entries > 1 AND residents > 0")
+    return lookup(postings, telling, ["item", "partition"], "inner")
 
 
 def _matching_pairs(short_lists: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Compare two sets of a list only if enough of both remains from the signature that they share."""
+    """Compare two sets of a list only if enough of both remains from their shared signature on."""
     low, high = (
         short_lists.select("item", "partition", F.struct("node", "size", "remaining").alias(end))
         for end in ("low", "high")
@@ -158,6 +164,7 @@ def _matching_pairs(short_lists: DataFrame, sets: DataFrame, threshold: float) -
         .distinct()
     )
     for end in ("low", "high"):
-        pairs = lookup(pairs, sets.select("node", "items").toDF(end, f"{end}_items"), [end], "inner")
+        items = sets.select("node", "items").toDF(end, f"{end}_items")
+        pairs = lookup(pairs, items, [end], "inner")
     is_match = likeness("low_items", "high_items", floor=threshold) >= threshold
     return pairs.where(is_match).select("low", "high")

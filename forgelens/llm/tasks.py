@@ -62,7 +62,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def map_columns(compute: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+def map_columns(
+    compute: Callable[..., pa.Array], result_type: str, *columns: Column | str
+) -> Column:
     """The column that ``compute`` makes, row for row, from Arrow arrays of the given columns."""
     ship_library(SparkSession.active())
 

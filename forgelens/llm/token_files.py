@@ -34,7 +34,7 @@ from forgelens.sources.scratch import Scratch
 
 MANIFEST = "manifest"
 
-_WRITTEN = "partition long, part long, name string, has_ids boolean, n_documents long, n_tokens long"
+_SHARD = "partition long, part long, name string, has_ids boolean, n_documents long, n_tokens long"
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -60,9 +60,10 @@ def write_token_files(
     )
     id_bytes = encoding.id_bytes()
     write = partial(_write_partition, folder.uri, encoding, id_bytes, shard_tokens)
+    # The prefix sum runs over one row per shard.
     in_order = Window.orderBy("partition", "part")
     with Scratch(spark) as scratch:
-        scratch.save(map_batches(ordered, write, _WRITTEN)).select(
+        scratch.save(map_batches(ordered, write, _SHARD)).select(
             (F.row_number().over(in_order) - 1).alias("shard"),
             (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("base"),
             *("name", "has_ids", "n_documents", "n_tokens"),

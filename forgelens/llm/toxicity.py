@@ -39,9 +39,9 @@ class Training:
 
     It reads at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, each whole. A
     feature must occur in ``min_support`` toxic texts, and at least ``min_precision`` of the texts
-    with it must be toxic by estimate. Evidence is the log-likelihood ratio against its being equally
-    common in all texts; the ``max_features`` with the most enter the model. Each unit of weight
-    costs as much as ``penalty`` missed toxic examples.
+    with it must be toxic by estimate. Evidence is the log-likelihood ratio against its being
+    equally common in all texts; the ``max_features`` with the most enter the model. Each unit of
+    weight costs as much as ``penalty`` missed toxic examples.
     """
 
     max_toxic: int = 10_000
@@ -112,8 +112,8 @@ def train_toxicity(
             features = _features(cues, texts)
             return features.where(is_telling[features.values]).to_arrow().cast(pa.list_(pa.int32()))
 
-        rows = sample.select("doc_id", *_MARKS, map_texts(listed, "array<int>", "text").alias("has"))
-        rows = rows.toArrow().sort_by("doc_id")
+        has = map_texts(listed, "array<int>", "text").alias("has")
+        rows = sample.select("doc_id", *_MARKS, has).toArrow().sort_by("doc_id")
     marks = (rows[name].to_numpy() for name in _MARKS)
     fitted = minimise_risk(Ragged.from_arrow(rows["has"]), 2 * len(cues), *marks, prior, training)
     weights = fitted[:-1].reshape(-1, 2)
@@ -151,7 +151,8 @@ def minimise_risk(
         scores = sigmoid(np.bincount(owners, fitted[present.values], len(present)) + fitted[-1])
         is_overfitted = as_clean @ scores < 0
         slopes = (-as_clean if is_overfitted else as_clean - as_toxic) * scores * (1 - scores)
-        gradient = np.append(np.bincount(present.values, slopes[owners], n_features) + cost, slopes.sum())
+        by_feature = np.bincount(present.values, slopes[owners], n_features) + cost
+        gradient = np.append(by_feature, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         spread = np.sqrt(energy / (1 - 0.999**step)) + 1e-12
@@ -188,9 +189,12 @@ def _screen(
         + _log_likelihood(texts - toxic, sizes.texts - sizes.toxic)
         - _log_likelihood(texts, sizes.texts)
     )
+    is_precise = prior * toxic / sizes.toxic >= (
+        training.min_precision * unlabelled / sizes.unlabelled
+    )
     telling = (
         counts.where((toxic >= training.min_support) & (evidence >= training.min_evidence))
-        .where(prior * toxic / sizes.toxic >= training.min_precision * unlabelled / sizes.unlabelled)
+        .where(is_precise)
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
     )

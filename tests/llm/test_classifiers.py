@@ -50,7 +50,8 @@ def test_toxicity_is_learned_without_any_clean_label(spark):
     # "Grobble" stands in for an insult. A fifth of the texts have it; half of these are confirmed.
     endings = ["s", "d", "r", "ry", "some", "st", "y"]
     rows = [
-        (n, " ".join(prose(n, 30) + [f"grobble{endings[n % 7]},"] * (n % 5 == 0))) for n in range(400)
+        (n, " ".join(prose(n, 30) + [f"grobble{endings[n % 7]},"] * (n % 5 == 0)))
+        for n in range(400)
     ]
     rows += [*rows[:20], (None, "no id"), (400, None)]
     labels = [*((n, 1) for n in range(0, 400, 10)), (0, 1), (None, 1), (3, None), (999, 1)]

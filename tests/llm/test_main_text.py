@@ -12,7 +12,7 @@ from forgelens.llm.main_text import extract_article, main_text
 from tests.comparing import assert_rows
 
 A, B, C, NOISE = (
-    f"{word} part of the text, which goes on for a while, as prose does, before it comes to its end."
+    f"{word} part of the text, which goes on for a while, as prose does, before it comes to an end."
     for word in ("First", "Second", "Third", "Unwanted")
 )
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with commas, to read</a></li>" * 8 + "</ul>"
@@ -29,7 +29,7 @@ REMARKS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 5
         f"<div><h1>Title</h1><div>{BODY}</div>{LINKS}</div>",
         f"<main><article><h1>Title</h1>{BODY}</article><section id=comments>{REMARKS}</section>",
         f"<article><header><h1>Title</h1><p>By someone</p></header><section><p>{A}</p></section>"
-        f"<div class='adSlot'>{NOISE}</div><section><p>{B}</p><p>{C}</p></section>{LINKS}</article>",
+        f"<div class=adSlot>{NOISE}</div><section><p>{B}</p><p>{C}</p></section>{LINKS}</article>",
         f"<h1>Title</h1><div class=part><p>{A}</p></div><div class='cookie-notice'>{NOISE}</div>"
         f"<div class=part><p>{B}<p>{C}</div>",
         f"<body class='sidebar'><form><div class='page has-sidebar'><h1>Title</h1>{BODY}"
@@ -72,7 +72,7 @@ def test_any_markup_gives_tidy_blocks(page):
 
 
 def test_null_repeated_and_long_pages(spark):
-    pages = spark.createDataFrame([(None,), ("",), ("<p>a",), ("<p>a",), (BODY * 5000,)], "text string")
+    pages = spark.createDataFrame(zip([None, "", "<p>a", "<p>a", BODY * 5000]), "text string")
     expected = ["", "", "a", "a", "\n\n".join([A, B, C] * 5000)]
     assert_rows(pages.select(main_text("text")), zip(expected))
 

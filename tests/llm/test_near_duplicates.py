@@ -86,7 +86,7 @@ def test_components_equal_those_of_all_pairs(spark):
     labels = components(sets, lambda a, b: are_alike(sets[a], sets[b]))
     assert [labels[key] for key in range(-20, -16)] == [-20, -20, -18, -17]
     found = near_duplicates(documents(spark, [*rows, *rows[:3], (None, rows[0][1])]))
-    assert_rows(found, [(key, len(sets[key]), label, key == label) for key, label in labels.items()])
+    assert_rows(found, [(key, len(sets[key]), low, key == low) for key, low in labels.items()])
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -117,7 +117,7 @@ def test_a_family_of_many_blocks_loses_no_link(spark):
 
 
 def test_a_core_is_not_compared_with_itself(spark):
-    members = spark.range(5000).selectExpr("0 AS family", "id AS node", "1 weight", "id > 9 is_core")
+    members = spark.range(5000).selectExpr("0 family", "id node", "1 weight", "id > 9 AS is_core")
     sizes = [row["count"] for row in in_tiles(members, 100).groupBy("tile").count().collect()]
     assert sum(sizes) == 4990 + 10 * 51 and max(sizes) < 160
 

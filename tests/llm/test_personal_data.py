@@ -39,7 +39,8 @@ def by_patterns(text: str) -> list[tuple]:
     ]
 
 
-_FRAGMENTS = [*"@.+-() a0İ😀٣", "b.c", "x@y.z", "1.2", "255.", "256", "+1 555", "4111", "4" + "1" * 15]
+_FRAGMENTS = [*"@.+-() a0İ😀٣", "b.c", "x@y.z", "1.2", "255.", "256", "+1 555"]
+_FRAGMENTS += ["4111", "4111111111111111"]
 
 
 @settings(deadline=None, max_examples=1500)
