@@ -2,10 +2,10 @@
 
     python corpus_pipeline.py SOURCE OUTPUT
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of source tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given, so
-extra columns pass through whatever their names. No stage cuts long texts to save work, and each
-turns an empty table into an empty one.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of source tables, and
+works on all that the stage before it kept. All but the last return the columns that they were
+given, so extra columns pass through whatever their names. No stage cuts long texts to save work,
+and each turns an empty table into an empty one.
 """
 
 import argparse
@@ -41,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks. Every row stays; texts without any, and nulls, are unchanged."""
+    """Replace personal data by marks. Every row stays; other texts and nulls are unchanged."""
     return _recounted(docs.withColumn("text", masked("text")))
 
 
@@ -55,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeated ones too, in a sequence. A null or empty text is the end id alone."""
+    """Place every row, repeated ones too, in a sequence. A null or empty text is one end id."""
     return queries.packing_plan(docs, queries.default_encoding())
 
 
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to ``<output>/<stage>``; return the last.
+    """Apply the stages to ``documents``, write each to ``<output>/<stage>`` and return the last.
 
     None of these folders may exist yet. Without ``output``, they are in scratch space.
     """
