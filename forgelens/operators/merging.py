@@ -153,9 +153,13 @@ def _without_retracted(stored: DataFrame) -> DataFrame:
 
 
 def _append_changes(table: Table, changes: DataFrame, mark: Mark | None) -> None:
-    """Retract the rows that have an identity, and add the others under a new one."""
-    version, number = F.lit(table.version).cast("long"), F.monotonically_increasing_id()
-    fresh = F.struct(version.alias("version"), number.alias("number"))
+    """Retract the rows that have an identity, and add the others under a new one.
+
+    It follows from their contents, so a task that is run again gives them the same.
+    """
+    contents = F.to_json(F.struct(*changes.drop(_IDENTITY).columns))
+    version = F.lit(table.version).cast("long")
+    fresh = F.struct(version.alias("version"), F.unhex(F.sha2(contents, 256)).alias("digest"))
     labels = {_IS_RETRACTION: F.isnotnull(_IDENTITY), _IDENTITY: F.coalesce(_IDENTITY, fresh)}
     table.append(changes.withColumns(labels), mark)
 
