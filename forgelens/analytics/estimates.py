@@ -87,8 +87,8 @@ def approx_repo_overlap(
     """Find pairs of repositories whose commits are largely written by the same people.
 
     The search is complete from an overlap of ``complete_from``, and also reports the pairs from
-    ``threshold`` that it comes across. A complete search at 0.2 would pair all repositories of three
-    people that merely share one prolific account.
+    ``threshold`` that it comes across. A complete search at 0.2 would pair all repositories of
+    three people that merely share one prolific account.
     """
     authors = stage(read_raw(spark, source, COMMITS), COMMITS, ["author_id", "author_type"])
     people = authors.where(is_by_person())

@@ -116,7 +116,10 @@ def file_change_coupling(
     often_changed = touches.groupBy("repo", "file").count().where(F.col("count") >= min_shared)
     touches = materialize(
         lookup(touches, often_changed, ["repo", "file"], "inner").select(
-            "repo", "commit_sha", "width", F.struct("count", F.col("file").alias("name")).alias("file")
+            "repo",
+            "commit_sha",
+            "width",
+            F.struct("count", F.col("file").alias("name")).alias("file"),
         )
     )
     in_order = F.col("file.name") < F.col("other.name")
@@ -135,9 +138,9 @@ def file_change_coupling(
 def _coupled_files(touches: DataFrame, min_shared: int, min_coupling: float) -> DataFrame:
     """Each ``file`` with every more often changed ``other`` that shares enough of its commits.
 
-    Such a pair also meets outside the file's ``min_shared - 1`` widest commits. These therefore make
-    no pairs and are only looked up, so an import or reformatting of all files costs no more than
-    its length.
+    Such a pair also meets outside the file's ``min_shared - 1`` widest commits. These therefore
+    make no pairs and are only looked up, so an import or reformatting of all files costs no more
+    than its length.
     """
     widest_first = [F.desc("width"), "commit_sha"]
     widest = top_per_group(touches, ["repo", "file"], widest_first, min_shared - 1)

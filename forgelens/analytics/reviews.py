@@ -28,7 +28,7 @@ def expects_review() -> Column:
 
 
 def ends_wait() -> Column:
-    """Whether a review, joined to its pull request, is another person's and is not dated earlier."""
+    """Whether a review, joined to its pull request, is another person's and not dated earlier."""
     return _is_by_another() & (F.col("submitted_at") >= F.col("created_at"))
 
 
@@ -78,8 +78,9 @@ def time_to_first_review(spark: SparkSession, source: str) -> DataFrame:
 def merge_approval_audit(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each merged pull request whether others had approved it, objected or stayed silent.
 
-    Each reviewer counts with their last verdict up to the merge. ``outcome`` is ``overruled`` if any
-    objection stood, else ``approved``, ``no_verdict`` if it was only discussed, or ``unreviewed``.
+    Each reviewer counts with their last verdict up to the merge. ``outcome`` is ``overruled`` if
+    any objection stood, else ``approved``, ``no_verdict`` if it was only discussed, or
+    ``unreviewed``.
     """
     fields = ["is_merged", "merged_at", "author_id", "merged_by_id"]
     merged = materialize(

@@ -65,9 +65,9 @@ def with_parsed(frame: DataFrame, name: str, text: str, schema: str) -> DataFram
 def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:
     """Add the elements of a JSON array, each as JSON text; null if ``text`` is no such array.
 
-    Spark would round numbers that are not whole to doubles, so these pass through as sealed strings.
-    It also hands back string elements without their quotes. Arrays that may hold one are read
-    again with all strings blanked, which shows where the quotes must be put back.
+    Spark would round numbers that are not whole to doubles, so these pass through as sealed
+    strings. It also hands back string elements without their quotes. Arrays that may hold one are
+    read again with all strings blanked, which shows where the quotes must be put back.
     """
     shielded = F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_SEAL}$2"')
     frame = with_evaluated(frame, "_shielded", shielded)
@@ -84,7 +84,8 @@ def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:
 
     def restored(item: Column) -> Column:
         was_shielded = F.octet_length(source) > F.octet_length(text)
-        return F.when(was_shielded, F.regexp_replace(item, f'"{_SEAL}([^"]*)"', "$1")).otherwise(item)
+        unsealed = F.regexp_replace(item, f'"{_SEAL}([^"]*)"', "$1")
+        return F.when(was_shielded, unsealed).otherwise(item)
 
     return with_evaluated(frame, name, F.transform(elements, restored)).drop("_shielded")
 

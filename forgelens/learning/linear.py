@@ -18,7 +18,7 @@ from forgelens.sources.scratch import materialize
 
 # A feature's chance correlation with the label shrinks with the square root of the sample, and so
 # does the penalty. Its lasso half removes the many words that say nothing.
-PENALTY = 1.0
+PENALTY = 2.5
 
 # The tolerance ends a fit. The limit on iterations only guards against one that never would.
 TOLERANCE = 1e-4
@@ -74,7 +74,8 @@ def with_linear_score(examples: DataFrame, logistic: bool) -> DataFrame:
         return examples.withColumn("score", F.lit(level))
 
     kind = LogisticRegression if logistic else LinearRegression
-    estimator = kind(regParam=PENALTY / math.sqrt(count), elasticNetParam=0.5)
+    spread = training.agg(F.stddev_pop("label")).first()[0]
+    estimator = kind(regParam=PENALTY * spread / math.sqrt(count), elasticNetParam=0.5)
     scored = fit_to_convergence(estimator, training).transform(examples)
     score = vector_to_array(F.col("rawPrediction"))[1] if logistic else F.col("prediction")
     return scored.select(*examples.columns, score.alias("score"))

@@ -48,7 +48,8 @@ def newest_copies(
     latest = materialize(keep_latest(copies(raw, entity, fields).drop("contents"), keys, times))
     # Stored on their own, the ties have a measured size by which Spark chooses the joins.
     ties = materialize(latest.where("is_tied").select(*keys, *times))
-    same_loads = lookup(raw, ties.select("_extracted_at").distinct(), ["_extracted_at"], "left_semi")
+    load_times = ties.select("_extracted_at").distinct()
+    same_loads = lookup(raw, load_times, ["_extracted_at"], "left_semi")
     rivals = lookup(copies(same_loads, entity, fields), ties, [*keys, *times], "left_semi")
     settled = keep_greatest(rivals, keys, order).drop("contents")
     return latest.where("NOT is_tied").drop("is_tied").unionByName(settled)

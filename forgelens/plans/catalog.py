@@ -27,10 +27,10 @@ def read_catalog(warehouse: Warehouse) -> str:
 
 
 def register_catalog(spark: SparkSession, warehouse: Warehouse, database: str) -> None:
-    """Run the last script in a database of the session's catalog. In a metastore, the views last."""
+    """Run the last script in a database of the session's catalog. A metastore keeps the views."""
     reader = spark.newSession()
     location = _literal(f"{_catalog_folder(warehouse).uri}/database")
-    reader.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_literal(database)}) LOCATION {location}")
+    reader.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_literal(database)}) LOCATION {location}")
     reader.catalog.setCurrentDatabase(database)
     for statement in read_catalog(warehouse).splitlines():
         reader.sql(statement)

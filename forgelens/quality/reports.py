@@ -44,7 +44,8 @@ def quality_report(
     warehouse = Warehouse(spark, output)
     lazy = read_staged(spark, source, fields_to_check())
     with Scratch(spark) as scratch:
-        staged = run_together(spark, lambda e: scratch.save(narrow_for_checks(lazy[e], e)), ENTITIES)
+        narrow = {entity: narrow_for_checks(rows, entity) for entity, rows in lazy.items()}
+        staged = run_together(spark, lambda entity: scratch.save(narrow[entity]), ENTITIES)
         relations = {entity.staging_view: staged[entity] for entity in ENTITIES}
         relations |= marts.build_marts(staged) | warehouse.stored(marts.MART_TABLES)
         relations["dim_contributors"] = scratch.save(relations["dim_contributors"])

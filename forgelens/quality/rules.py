@@ -75,7 +75,7 @@ def fields_to_check() -> dict[Entity, list[str]]:
 def narrow_for_checks(staged: DataFrame, entity: Entity, *more: str) -> DataFrame:
     """The ``fields_to_check``, ``repo`` and ``more``, for storing between parsing and checking.
 
-    A field that is only required to be present, such as a commit's message, shrinks to true or null.
+    A field that need only be present, such as a commit's message, shrinks to true or null.
     """
     rules = RULES[entity.staging_view]
     compared = [*rules.unique, *rules.accepted_values, *rules.relationships]

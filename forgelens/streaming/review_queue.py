@@ -22,7 +22,8 @@ _REVIEW = ["pr_id", "reviewer_id", "submitted_at"]
 
 def _two_latest_reviewers(reviews: DataFrame) -> DataFrame:
     """At most one of them is the author, so they tell whether anyone else reviewed late enough."""
-    latest = reviews.groupBy("pr_id", "reviewer_id").agg(F.max("submitted_at").alias("submitted_at"))
+    last = F.max("submitted_at").alias("submitted_at")
+    latest = reviews.groupBy("pr_id", "reviewer_id").agg(last)
     order = [F.desc("submitted_at"), "reviewer_id"]
     return top_per_group(latest, ["pr_id"], order, 2).drop("place")
 

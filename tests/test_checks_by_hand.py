@@ -37,7 +37,10 @@ def test_accepted_values(job):
     pulls = [raw(pull_request(1, state=s)) for s in ("open", "closed", None, "CLOSED", "CLOSED")]
     assert_rows(
         job("check_accepted_values", pulls=pulls, issues=[raw(issue(2, state="closed "))]),
-        [("stg_pull_requests", "pr_state", "CLOSED", 2), ("stg_issues", "issue_state", "closed ", 1)],
+        [
+            ("stg_pull_requests", "pr_state", "CLOSED", 2),
+            ("stg_issues", "issue_state", "closed ", 1),
+        ],
     )
 
 
@@ -57,8 +60,9 @@ def test_relationships(job):
 
 def test_accepted_ranges(job):
     pulls = [raw(pull_request(1, additions=500_000, deletions=1))] * 2
+    commits = [raw(commit("a", lines=(1_000_001, -1)))]
     assert_rows(
-        job("check_accepted_ranges", pulls=pulls, commits=[raw(commit("a", lines=(1_000_001, -1)))]),
+        job("check_accepted_ranges", pulls=pulls, commits=commits),
         [
             ("fact_pull_requests", "total_changes", "1", 500_001, "over_500k", 2),
             ("fact_commits", "additions", "a", 1_000_001, "over_1m", 1),
@@ -117,6 +121,7 @@ def test_login_history(job):
 
 
 def test_refetch_backlog(job):
+    runs = [run(1), run(2), run(3, repo=LIB)]
     pages = [response(n, "pulls", 1, [{"number": 1}, {"number": 2}, {}]) for n in (1, 2)]
     pages.append(response(2, "commits", 1, [{"sha": "a"}]))
     details = [
@@ -127,7 +132,7 @@ def test_refetch_backlog(job):
         response(2, "pulls", "2", {}),
     ]
     assert_rows(
-        job("refetch_backlog", runs=[run(1), run(2), run(3, repo=LIB)], pages=pages, details=details),
+        job("refetch_backlog", runs=runs, pages=pages, details=details),
         [(APP, "pulls", "1", 2, 2, at("2025-01-03")), (APP, "commits", "a", 1, 0, None)],
     )
 
@@ -148,7 +153,9 @@ def test_daily_commits(job):
 
 def test_request_failures(job):
     requests = [(200, "10:00"), (200, "10:00"), (None, "10:14:59"), (502, "10:15"), (404, "10:15")]
-    details = [response(1, "pulls", "1", None, code, f"2025-01-02 {time}") for code, time in requests]
+    details = [
+        response(1, "pulls", "1", None, status, f"2025-01-02 {time}") for status, time in requests
+    ]
     expected = {"09:15": (2, 1, 0, 0, 0.5), "10:15": (2, 0, 1, 1, 1.0)}
     expected |= dict.fromkeys(["09:30", "09:45", "10:00"], (4, 1, 1, 1, 0.75))
     assert_rows(

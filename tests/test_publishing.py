@@ -31,7 +31,7 @@ def test_the_report_tells_what_the_views_hold(spark, messy, output):
         view = spark.table(f"team.{name}")
         size = assert_matches_definition(view, name, messy)
         assert all(f"{output}/{name}/" in file for file in view.inputFiles())
-        columns = sorted((row for row in rows if row.relation == name), key=lambda row: row.position)
+        columns = sorted((row for row in rows if row.relation == name), key=lambda c: c.position)
         assert [(c.position, (c.column_name, c.data_type)) for c in columns] == list(
             enumerate(view.dtypes, start=1)
         )

@@ -2,7 +2,16 @@
 
 from datetime import date, timedelta
 
-from tests.builders import account, at, commit, issue, merged_pull_request, pull_request, raw, review
+from tests.builders import (
+    account,
+    at,
+    commit,
+    issue,
+    merged_pull_request,
+    pull_request,
+    raw,
+    review,
+)
 from tests.comparing import assert_rows
 
 APP, LIB = "acme/app", "acme/lib"
@@ -27,7 +36,7 @@ def test_size_and_staleness_correlation(job):
         return pull_request(number, user, updated=after(hours=hours), additions=size, deletions=0)
 
     pulls = rows(sized(1, 0, 0), sized(2, 0, 1), sized(3, 3, 5), sized(4, None, 1))
-    # Deviations are (-1, -1, 2) and (-2, -1, 3), and those of the ranks (-.5, -.5, 1) and (-1, 0, 1).
+    # Values deviate by (-1, -1, 2) and (-2, -1, 3), and ranks by (-.5, -.5, 1) and (-1, 0, 1).
     figures = (3, 9 / (6 * 14) ** 0.5, 1.5 / (1.5 * 2) ** 0.5)
     result = job("pr_size_staleness_correlation", pulls=pulls + rows(sized(5, 9, 9, BOT)))
     assert_rows(result, [(APP, *figures), (None, *figures)])
@@ -50,7 +59,7 @@ def test_cycle_time_percentiles(job):
 
 def test_an_open_pull_request_is_observed_only_until_loading_stops(job):
     stopped = rows(pull_request(1), loaded="2024-01-03", repo=LIB)
-    merged = [merged_pull_request(n, ANA, after(), after(days=days)) for n, days in ((2, 1), (3, 5))]
+    merged = [merged_pull_request(10 + days, ANA, after(), after(days=days)) for days in (1, 5)]
     going_on = rows(*merged, pull_request(4, created="2024-12-22"), loaded="2025-01-09")
     assert_rows(
         job("merge_outlook_by_age", pulls=stopped + going_on).drop("size_band", "abandoned_share"),
@@ -59,7 +68,8 @@ def test_an_open_pull_request_is_observed_only_until_loading_stops(job):
 
 
 def test_an_author_has_left_only_if_loads_went_on_without_them(job):
-    commits = rows(touching("a", "xy", ANA), touching("b", "y", BO, "2024-12-01"), loaded="2024-12-02")
+    changes = touching("a", "xy", ANA), touching("b", "y", BO, "2024-12-01")
+    commits = rows(*changes, loaded="2024-12-02")
     commits += rows(touching("c", "z", ANA), loaded="2024-06-29", repo=LIB)
     assert_rows(job("orphaned_files", commits=commits), [(APP, "x", 1, after(), 1, 1.0, after())])
 
@@ -71,9 +81,16 @@ def test_concurrent_pull_requests(job):
         pull_request(3, None, "2024-01-02"),
         pull_request(4, BO, "2024-01-03"),
     )
+    elsewhere = rows(pull_request(5, ANA, "2024-01-02"), repo=LIB)
     assert_rows(
-        job("concurrent_open_prs", pulls=pulls + rows(pull_request(5, ANA, "2024-01-02"), repo=LIB)),
-        [(1, APP, 1, 0, 0), (2, APP, 1, 0, 0), (3, APP, None, None, 2), (4, APP, 2, 0, 2), (5, LIB, 1, 2, 0)],
+        job("concurrent_open_prs", pulls=pulls + elsewhere),
+        [
+            (1, APP, 1, 0, 0),
+            (2, APP, 1, 0, 0),
+            (3, APP, None, None, 2),
+            (4, APP, 2, 0, 2),
+            (5, LIB, 1, 2, 0),
+        ],
     )
 
 
@@ -142,7 +159,7 @@ def test_onboarding(job):
 
 def test_rolling_work_and_streaks(job):
     weeks = [0, 0, 1, 3, 4]
-    commits = rows(*(commit(f"c{n}", ANA, after(weeks=w), lines=(n, 0)) for n, w in enumerate(weeks)))
+    commits = [raw(commit(f"c{n}", ANA, after(weeks=w), lines=(n, 0))) for n, w in enumerate(weeks)]
     expected = {0: (2, 1, 2, 1, 2), 1: (1, 2, 3, 3, -1), 3: (1, 3, 4, 6, 1), 4: (1, 4, 3, 9, 0)}
     assert_rows(
         job("rolling_contributor_work", commits=commits),
@@ -156,12 +173,18 @@ def test_rolling_work_and_streaks(job):
 
 
 def test_unlinked_commits(job):
-    linked = [commit(f"c{n}", *who, email=email) for n, (*who, email) in enumerate([(ANA, "a@x"), (BO, "s@x"), (CY, "s@x")])]
+    owners = [(ANA, "a@x"), (BO, "s@x"), (CY, "s@x")]
+    linked = [commit(who["login"], who, email=email) for who, email in owners]
     unlinked = [commit(email or "none", email=email) for email in (" A@X", "s@x", "u@x", None)]
     result = job("attribute_unlinked_commits", commits=rows(*linked, *unlinked))
     assert_rows(
         result.select("commit_sha", "attribution", "author_id"),
-        [(" A@X", "matched", 1), ("s@x", "ambiguous", None), ("u@x", "unknown", None), ("none", "unknown", None)],
+        [
+            (" A@X", "matched", 1),
+            ("s@x", "ambiguous", None),
+            ("u@x", "unknown", None),
+            ("none", "unknown", None),
+        ],
     )
 
 
@@ -185,7 +208,8 @@ def test_time_to_first_review(job):
 
 def test_merge_approval_audit(job):
     merge = "2024-01-05"
-    pulls = [merged_pull_request(n, ANA, "2024-01-01", merge, merged_by=by) for n, by in enumerate([ANA, BO, None, BO])]
+    mergers = enumerate([ANA, BO, None, BO])
+    pulls = [merged_pull_request(n, ANA, "2024-01-01", merge, merged_by=by) for n, by in mergers]
     reviews = [
         review(1, 0, 2, "2024-01-02", "CHANGES_REQUESTED"),
         review(2, 0, 2, "2024-01-03"),

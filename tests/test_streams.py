@@ -107,7 +107,8 @@ def test_the_review_queue_follows_reviews_and_newer_copies(spark, tmp_path, outp
 
 def test_details_match_within_the_hour_and_other_days_stay_unread(spark, tmp_path, output):
     def deliver(**tables):
-        documents = stream_ingest_details(spark, write_source(tmp_path / "source", **tables), output)
+        source = write_source(tmp_path / "source", **tables)
+        documents = stream_ingest_details(spark, source, output)
         return sorted(row.contents for row in documents.collect())
 
     def detail(number, fetched):

@@ -100,7 +100,8 @@ def test_repeated_inserts_add_only_new_rows_and_are_compacted(spark, output, mon
 def test_a_merge_writes_in_proportion_to_its_batch_and_is_compacted(spark, output, monkeypatch):
     def merge(first, end, value):
         batch = spark.range(first, end).withColumn("value", F.lit(value))
-        merging.merge_into(table, batch, ["id"], lambda rows: keep_greatest(rows, ["id"], ["value"]))
+        greatest = partial(keep_greatest, keys=["id"], order=["value"])
+        merging.merge_into(table, batch, ["id"], greatest, mark)
         return table.appended_since(table.version - 1).count()
 
     table = Table(spark, output, by_id_block("id"))
@@ -129,7 +130,7 @@ def test_totals_turn_null_and_vanish_as_contributions_are_withdrawn(spark, tmp_p
         schema = "id int, team string, items int, lines int, stays boolean"
         updates = spark.createDataFrame(batch, schema)
         merging.merge_into(items, updates, ["id"], lambda frame: frame.where("stays").drop("stays"))
-        merging.revise_totals(totals, items, lambda frame: frame["team", "items", "lines"], ["team"])
+        merging.revise_totals(totals, items, lambda it: it["team", "items", "lines"], ["team"])
         assert_rows(merging.read_totals(totals), expected)
 
 
