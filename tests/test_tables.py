@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -101,7 +102,7 @@ def test_a_merge_writes_in_proportion_to_its_batch_and_is_compacted(spark, outpu
     def merge(first, end, value):
         batch = spark.range(first, end).withColumn("value", F.lit(value))
         greatest = partial(keep_greatest, keys=["id"], order=["value"])
-        merging.merge_into(table, batch, ["id"], greatest, mark)
+        merging.merge_into(table, batch, ["id"], greatest)
         return table.appended_since(table.version - 1).count()
 
     table = Table(spark, output, by_id_block("id"))
