@@ -14,6 +14,8 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 _EMPTY_ARRAY = r"\A[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
+# A quick test that rules out most texts for the slower pattern after it.
+_MAYBE_INEXACT = r"[:,\[]\s*+-?\d++[.eE]"
 # All that precedes the next number with a fraction or exponent, and that number.
 _INEXACT_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
@@ -70,6 +72,7 @@ def with_array_elements(frame: DataFrame, name: str, text: str) -> DataFrame:
     read again with all strings blanked, which shows where the quotes must be put back.
     """
     shielded = F.regexp_replace(text, _INEXACT_NUMBER, f'$1"{_SEAL}$2"')
+    shielded = F.when(F.col(text).rlike(_MAYBE_INEXACT), shielded).otherwise(F.col(text))
     frame = with_evaluated(frame, "_shielded", shielded)
     frame, source = with_parsed(frame, name, "_shielded", "array<string>"), F.col("_shielded")
     look_like_objects = F.forall(name, lambda item: item.isNull() | item.startswith("{"))

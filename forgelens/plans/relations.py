@@ -16,7 +16,7 @@ from forgelens.operators.relational import union_all
 from forgelens.session import run_together
 from forgelens.sources.entities import COMMITS, ISSUES, PULL_REQUESTS, Entity
 from forgelens.sources.inputs import read_raw
-from forgelens.sources.scratch import Scratch
+from forgelens.sources.scratch import materialize
 from forgelens.sources.tables import Warehouse
 
 
@@ -44,12 +44,18 @@ def read_contributors(spark: SparkSession, source: str) -> DataFrame:
 def read_marts(spark: SparkSession, source: str, *facts_of: Entity) -> dict[str, DataFrame]:
     """The dimension and the given entities' facts, by table name.
 
-    Documents that feed both a fact and the dimension are parsed once, into a narrow table.
+    Documents that feed both a fact and the dimension are parsed once, into a narrow table. The
+    others are reduced to their authors' histories at the same time.
     """
     staged = read_staged(spark, source, marts.needed_fields(facts_of))
-    scratch = Scratch(spark)
-    staged |= run_together(spark, lambda entity: scratch.save(staged[entity]), facts_of)
-    return marts.build_marts(staged, facts_of)
+    others = {entity: rows for entity, rows in staged.items() if entity not in facts_of}
+    parts = {entity: staged[entity] for entity in facts_of}
+    parts["others"] = marts.combine_identities(marts.as_milestones(marts.activity_log(others)))
+    saved = run_together(spark, lambda part: materialize(parts[part]), parts)
+    histories = union_all([saved.pop("others"), marts.as_milestones(marts.activity_log(saved))])
+    facts = {FACTS[entity].table: FACTS[entity].build(rows) for entity, rows in saved.items()}
+    contributors = marts.classify_identities(marts.combine_identities(histories))
+    return {"dim_contributors": contributors, **facts}
 
 
 def _staging_view(spark: SparkSession, source: str, entity: Entity, strict: bool) -> DataFrame:

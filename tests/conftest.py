@@ -19,7 +19,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
