@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_LAYOUT_WORDS = frozenset("footer form header menu nav navbar navigation sidebar".split())
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 # A class such as "has-sidebar" or "tag-cookies" describes an element rather than naming it.
@@ -84,6 +85,7 @@ class _Tally:
     link_chars: int = 0
     headlines: int = 0
     mains: int = 0
+    articles: int = 0
     score: float = 0.0
 
     @property
@@ -106,6 +108,7 @@ def _tallies(elements: list[Element], blocks: list[Block]) -> dict[Element, _Tal
     for element in reversed(elements):
         own = tallies[element]
         own.mains += element.tag == "main" or element.attributes.get("role") == "main"
+        own.articles += element.tag == "article"
         if own.score:
             own.score *= (1 - own.link_density) * (CONTENT_BONUS if _is_content(element) else 1)
         if element.parent:
@@ -114,6 +117,7 @@ def _tallies(elements: list[Element], blocks: list[Block]) -> dict[Element, _Tal
             above.link_chars += own.link_chars
             above.headlines += own.headlines
             above.mains += own.mains
+            above.articles += own.articles
     return tallies
 
 
@@ -144,11 +148,7 @@ def _looks_like_furniture(element: Element) -> bool:
 
 
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks that are not in furniture.
-
-    What wraps the main element, or the headline and most of the prose, is layout whatever its name.
-    Of an article's own header, the headings stay.
-    """
+    """The blocks that are not in furniture. Of an article's own header, the headings stay."""
     tallies = _tallies(elements, blocks)
     page = tallies[elements[0]]
     dropped, in_article, in_own_header = set(), set(), set()
@@ -162,15 +162,25 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
             dropped.add(element)
         elif _looks_like_furniture(element) and not own.mains:
             is_header = element.tag == "header" or "header" in _names(element)
-            has_most_prose = 2 * (own.chars - own.link_chars) > page.chars - page.link_chars
-            if is_header and element in in_article:
+            if is_header and (element in in_article or own.headlines and _is_content(element)):
                 in_own_header.add(element)
-            elif element.tag == "header" or not (own.headlines and has_most_prose):
+            elif not _is_wrapper(element, own, page):
                 dropped.add(element)
     dropped.update(element for element in in_own_header if element.tag not in HEADINGS)
     return [block for block in blocks if block.owner not in dropped]
 
 
+def _is_wrapper(element: Element, own: _Tally, page: _Tally) -> bool:
+    """Whether something that is named like furniture really encloses the article."""
+    has_most_prose = 2 * (own.chars - own.link_chars) > page.chars - page.link_chars
+    if element.tag in _FURNITURE_TAGS - {"form"}:
+        return False
+    if own.headlines:
+        return has_most_prose or _is_content(element)
+    is_only_layout = _names(element) & _FURNITURE_WORDS <= _LAYOUT_WORDS
+    return has_most_prose and own.articles > 0 and is_only_layout
+
+
 def _whole_article(best: Element, tallies: dict[Element, _Tally]) -> Element:
     """Widen the best container to the article of which it is only a section, list or sole child."""
     ancestor = best

@@ -38,6 +38,9 @@ REMARKS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 5
         f"<div><h1 id='share-it'>Title</h1><ul><li>{A}<li>{B}</ul><blockquote>{C}</blockquote>"
         f"<p hidden>{NOISE}<p style='display: none'>{NOISE}</div>",
         f"<article><h1>Title</h1>{BODY}</article><div><p>{NOISE}</p></div>",
+        f"<div id=content-sidebar><article><h2>Title</h2>{BODY}</article><aside>{NOISE}</div>",
+        f"<div class='post comments-open'><div class=post-header><h1>Title</h1>By someone</div>"
+        f"{BODY}</div><div class=comments>{REMARKS}</div>",
     ],
 )
 def test_layouts(page):
