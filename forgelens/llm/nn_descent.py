@@ -218,22 +218,19 @@ class _Search:
         known = self._graph.select("node", "neighbour", "cosine", F.lit(False).alias("is_new"))
         merged = (
             known.union(offers.withColumn("is_new", F.lit(True)))
-            .repartition("node")
             .groupBy("node", "neighbour", F.isnull("cosine").alias("is_path"))
             .agg(F.max("cosine").alias("cosine"), F.bool_and("is_new").alias("is_new"))
         )
-        ranking = Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour")
-        whole = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = merged.withColumns(
-            {
-                "place": F.row_number().over(ranking),
-                "links": F.count_if(self._is_link()).over(whole),
-            }
-        )
+        # A hub may be offered any number of neighbours, so each task sends on only its best.
+        merged = merged.withColumn("path_to", F.when(F.col("is_path"), F.col("neighbour")))
+        owner = ["node", "path_to"]
+        best = top_per_group(merged, owner, [F.desc("cosine"), "neighbour"], descent.max_neighbours)
+        whole_list = Window.partitionBy(owner)
+        ranked = best.withColumn("links", F.count_if(self._is_link()).over(whole_list))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 1) / descent.neighbours)), F.lit(0))
         room = F.least(descent.neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours))
         is_crowded = (F.col("links") >= descent.max_neighbours).alias("is_crowded")
-        kept = ranked.where(F.col("is_path") | (F.col("place") <= room))
+        kept = ranked.where(F.col("place") <= room)
         lists = kept.select("node", "neighbour", "cosine", "is_new", is_crowded)
         self._graph = self._scratch.save(lists)
 
