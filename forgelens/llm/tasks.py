@@ -20,12 +20,22 @@ from forgelens.sources.scratch import shared_directory
 # Working arrays take some twenty times the size of their text.
 SLICE_BYTES = 1 << 20
 
+# Both sides keep buffers of several times a batch's size outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Batches = Iterable[pa.RecordBatch]
 
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the size of Arrow batches unless the session already does."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, whether or not it is installed on them.
 
     The archive is named after its contents, so that applications of one version share it.
@@ -66,10 +76,12 @@ def map_columns(
     compute: Callable[..., pa.Array], result_type: str, *columns: Column | str
 ) -> Column:
     """The column that ``compute`` makes, row for row, from Arrow arrays of the given columns."""
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
+    is_single = len(columns) == 1
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays)
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        yield from (compute(arrays) if is_single else compute(*arrays) for arrays in batches)
+        _release_memory()
 
     return F.arrow_udf(apply, result_type)(*columns)
 
@@ -87,8 +99,19 @@ def map_texts(
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``compute``."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    _prepare(rows.sparkSession)
+
+    def apply(batches: Batches) -> Batches:
+        yield from compute(batches)
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _release_memory() -> None:
+    """Spark keeps idle workers, which would otherwise hold on to the most that they ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def runs(batches: Batches, key: str, max_rows: int | None = None) -> Iterator[pa.RecordBatch]:
