@@ -119,10 +119,10 @@ def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.when(F.sum("length") < F.col("size"), ranges).alias("ranges"))
         .select("doc_id", "key", "ranges")
     )
-    keyed = documents.select("doc_id", _content_key().alias("key"), F.struct("*").alias("row"))
-    identity = F.struct("doc_id", "key").alias("identity")
-    distinct = keyed.select(identity, "row").dropDuplicates(["identity"])
-    taken = distinct.join(takes.select(identity, "ranges"), "identity")
+    # Plain keys without nulls let the texts be deduplicated and joined in one shuffle.
+    identity, named = ["doc_id", "key"], F.xxhash64("doc_id").alias("doc_id")
+    keyed = documents.select(named, _content_key().alias("key"), F.struct("*").alias("row"))
+    taken = keyed.dropDuplicates(identity).join(takes.select(named, "key", "ranges"), identity)
 
     is_partial = F.isnotnull("ranges")
     excerpt = map_columns(_excerpts, "string", F.when(is_partial, whole_text("row.text")), "ranges")
