@@ -31,10 +31,10 @@ def in_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     Two members of a family meet in exactly one tile, unless both are in the core. ``tile_sides``
     tells which rows of a tile meet which.
     """
-    is_core = F.col("is_core")
+    is_core, weight = F.col("is_core"), F.least("weight", F.lit(block_weight))
 
     def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0)) / block_weight)
+        return F.ceil(F.sum(F.when(side, weight).otherwise(0)) / block_weight)
 
     counts = members.groupBy("family").agg(
         blocks(~is_core).alias("outer"), blocks(is_core).alias("inner")
@@ -104,14 +104,20 @@ def _roles_in_large_families(
     )
     totals = totals.where(F.col("total") > block_weight)
     large = scratch.save(lookup(members, totals, ["family"], "inner"))
-    items = (
+    holders = F.col("holders")
+    # One row for each node that has items of its own, and one for the family's other items.
+    items = scratch.save(
         large.select("family", "members", "node", F.explode("items").alias("item"))
         .groupBy("family", "members", "item")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .agg(F.count("*").alias("holders"), F.min("node").alias("holder"))
+        .groupBy("family", F.when(holders == 1, F.col("holder")).alias("node"))
+        .agg(
+            F.count("*").alias("private"),
+            F.collect_list(F.when(2 * holders > F.col("members"), F.col("item"))).alias("other"),
+        )
     )
-    private = items.where("holders = 1").groupBy("node").agg(F.count("*").alias("private"))
-    usual = items.where("2 * holders > members").groupBy("family")
-    usual = usual.agg(F.collect_list("item").alias("other"))
+    private = items.where(F.isnotnull("node")).select("node", "private")
+    usual = items.where(F.isnull("node")).select("family", "other")
 
     shared = F.size(F.array_intersect("items", "other")).cast("long")
     total_size = F.col("size") + F.size("other")
