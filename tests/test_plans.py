@@ -12,7 +12,7 @@ from forgelens.plans.extraction import flatten_pages, ingest_summary
 from forgelens.quality.payloads import missing_item_numbers
 from forgelens.sources.entities import PULL_REQUESTS
 from forgelens.sources.inputs import read_raw
-from tests.comparing import executed_plan
+from tests.comparing import executed_plan, recorded_plans
 
 
 def test_filters_do_not_parse_documents_again(spark, messy):
@@ -21,9 +21,13 @@ def test_filters_do_not_parse_documents_again(spark, messy):
     assert executed_plan(filtered).count("from_json") == executed_plan(staged).count("from_json")
 
 
-@pytest.mark.parametrize("job, tables", [(activity_rollup, 3), (missing_item_numbers, 2)])
-def test_branches_share_one_scan_of_each_raw_table(spark, messy, job, tables):
-    assert len(re.findall(r"FileScan .*contents", executed_plan(job(spark, messy)))) == tables
+@pytest.mark.parametrize("job, scans", [(activity_rollup, 2 * 3), (missing_item_numbers, 2)])
+def test_branches_share_their_scans_of_each_raw_table(spark, messy, job, scans):
+    # Choosing newest copies takes a second scan, for the documents of tied items.
+    with recorded_plans(spark) as plans:
+        job(spark, messy).collect()
+    final = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    assert len(re.findall(r"FileScan .*contents", final)) == scans
 
 
 def test_counting_listed_items_shuffles_no_documents(spark, messy):
