@@ -1,8 +1,8 @@
-"""Generic data checks for any DataFrame. Each returns the violations; no rows means it passed."""
+"""Generic data checks for any DataFrame. A check returns its violations; none means it passed."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.relational import lookup
@@ -16,11 +16,10 @@ def check_unique(
     ``within`` maps a column that need only be unique within some scope to the column holding that
     scope. The result has ``column_name``, ``scope``, ``unique_field`` and ``n_records``.
     """
-    scopes = within or {}
     values = [
         F.struct(
             F.lit(name).alias("column_name"),
-            (F.col(scopes[name]) if name in scopes else F.lit(None)).cast("string").alias("scope"),
+            _scope(name, within),
             F.col(name).cast("string").alias("unique_field"),
         )
         for name in columns
@@ -61,3 +60,49 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """The child rows whose non-null ``column`` occurs nowhere in the parent's ``field``."""
     parent_keys = parent.select(F.col(field).alias(column)).distinct()
     return lookup(child.where(F.col(column).isNotNull()), parent_keys, [column], "left_anti")
+
+
+def count_failures(
+    rows: DataFrame,
+    unique: Sequence[str],
+    not_null: Sequence[str],
+    accepted_values: Mapping[str, Sequence[str]],
+    within: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """What the three checks on single columns would find, counted in one scan and one shuffle.
+
+    Summed by ``check_name`` and ``column_name``, ``failures`` is that check's number of violations.
+    """
+
+    def finding(check: str, name: str, concerns: Column) -> Column:
+        value = F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(name).alias("column_name"),
+            _scope(name, within if check == "unique" else None),
+            F.col(name).cast("string").alias("value"),
+        )
+        return F.when(concerns, value)
+
+    findings = [
+        *(finding("unique", name, F.isnotnull(name)) for name in unique),
+        *(finding("not_null", name, F.isnull(name)) for name in not_null),
+        *(
+            finding("accepted_values", name, ~F.col(name).isin(*accepted))
+            for name, accepted in accepted_values.items()
+        ),
+    ]
+    check, count = F.col("check_name"), F.col("count")
+    failures = F.when(check == "not_null", count).otherwise(1).alias("failures")
+    return (
+        rows.select(F.inline(F.array(*findings)))
+        .where(check.isNotNull())
+        .groupBy(check, "column_name", "scope", "value")
+        .count()
+        .where((check != "unique") | (count > 1))
+        .select(check, "column_name", failures)
+    )
+
+
+def _scope(column: str, within: Mapping[str, str] | None) -> Column:
+    holder = F.col(within[column]) if column in (within or {}) else F.lit(None)
+    return holder.cast("string").alias("scope")

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.functions.measures import sum_or_zero
 from forgelens.models import marts
 from forgelens.operators import checks
 from forgelens.operators.relational import union_all
@@ -84,19 +85,18 @@ def narrow_for_checks(staged: DataFrame, entity: Entity, *more: str) -> DataFram
     return staged.selectExpr(*whole, *(f"IF({n} IS NULL, NULL, true) AS {n}" for n in flagged))
 
 
-def _violations(
+def _failures(
     rows: DataFrame, rules: Rules, relations: Mapping[str, DataFrame]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Each kind of check with its violations, which name their column in ``column_name``."""
-    if rules.unique:
-        yield "unique", checks.check_unique(rows, rules.unique, UNIQUE_WITHIN)
-    if rules.not_null:
-        yield "not_null", checks.check_not_null(rows, rules.not_null)
-    for column, accepted in rules.accepted_values.items():
-        yield "accepted_values", checks.check_accepted_values(rows, column, accepted)
+) -> Iterator[DataFrame]:
+    """Rows of ``check_name``, ``column_name`` and ``failures``, still to be summed."""
+    on_columns = (rules.unique, rules.not_null, rules.accepted_values)
+    if any(on_columns):
+        yield checks.count_failures(rows, *on_columns, UNIQUE_WITHIN)
     for column, (parent, parent_column) in rules.relationships.items():
         orphans = checks.check_relationships(rows, column, relations[parent], parent_column)
-        yield "relationships", orphans.withColumn("column_name", F.lit(column))
+        yield orphans.selectExpr(
+            "'relationships' AS check_name", f"'{column}' AS column_name", "1L AS failures"
+        )
 
 
 def evaluate(relations: Mapping[str, DataFrame], rules: Mapping[str, Rules] = RULES) -> DataFrame:
@@ -105,16 +105,14 @@ def evaluate(relations: Mapping[str, DataFrame], rules: Mapping[str, Rules] = RU
     A failure is a repeated or unaccepted value, or a row with a null or an orphaned key.
     """
     failures = union_all(
-        found.selectExpr(
-            f"'{model}' AS model", "column_name", f"'{check}' AS check_name", "true AS is_failure"
-        )
+        found.withColumn("model", F.lit(model))
         for model in rules
-        for check, found in _violations(relations[model], rules[model], relations)
+        for found in _failures(relations[model], rules[model], relations)
     )
     return (
         union_all([_every_rule(failures.sparkSession, rules), failures])
         .groupBy("model", "column_name", "check_name")
-        .agg(F.lit("error").alias("severity"), F.count("is_failure").alias("failures"))
+        .agg(F.lit("error").alias("severity"), sum_or_zero(F.col("failures")).alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
