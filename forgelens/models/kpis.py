@@ -17,8 +17,8 @@ from forgelens.functions.measures import (
     staleness_band,
     two_decimals,
 )
-from forgelens.operators.relational import lookup
-from forgelens.sources.scratch import materialize
+from forgelens.operators.relational import lookup, union_all
+from forgelens.sources.scratch import Save, materialize
 
 # The line totals of the weekly KPIs, with the fact column that each one sums.
 _LINE_TOTALS = {
@@ -49,11 +49,14 @@ def _line_totals() -> list[Column]:
 def with_human_authors(facts: DataFrame, contributors: DataFrame) -> DataFrame:
     """Add ``author_login`` and ``user_type``, and drop the work of non-users.
 
-    Facts whose author is unknown stay, with nulls. The dimension grows with the data, so it is
-    only broadcast when Spark finds it small; a prolific author is split over tasks otherwise.
+    Facts whose author is unknown stay, with nulls; the many without an id pass by the join. The
+    dimension grows with the data, so it is only broadcast when Spark finds it small; a prolific
+    author is split over tasks otherwise.
     """
     authors = contributors.select("author_id", "author_login", "user_type")
-    return lookup(facts, authors, ["author_id"]).where(~F.col("user_type").eqNullSafe("non-user"))
+    named = lookup(facts.where(F.isnotnull("author_id")), authors, ["author_id"])
+    by_people = named.where(~F.col("user_type").eqNullSafe("non-user"))
+    return union_all([by_people, facts.where(F.isnull("author_id"))])
 
 
 def contributor_work(commits: DataFrame, contributors: DataFrame) -> DataFrame:
@@ -87,7 +90,10 @@ def contributor_work(commits: DataFrame, contributors: DataFrame) -> DataFrame:
 
 
 def contributor_impact(
-    pull_requests: DataFrame, contributors: DataFrame, split_by_size: bool = True
+    pull_requests: DataFrame,
+    contributors: DataFrame,
+    split_by_size: bool = True,
+    save: Save = materialize,
 ) -> DataFrame:
     """Non-draft pull requests and their line changes per week of creation and developer.
 
@@ -96,7 +102,7 @@ def contributor_impact(
     their lines enter. Either way the week's lines are divided by its number of named developers.
     """
     grain = ["date_week", "active_developer"] + (["total_changes"] if split_by_size else [])
-    impact = materialize(
+    impact = save(
         with_human_authors(pull_requests.where(~F.col("is_draft")), contributors)
         .withColumnRenamed("author_login", "active_developer")
         .withColumn("date_week", week_start("created_at"))
@@ -190,17 +196,17 @@ def wip_tracking(open_pull_requests: DataFrame) -> DataFrame:
 
 Marts = Mapping[str, DataFrame]
 
-KPI_TABLES: dict[str, Callable[[Marts], DataFrame]] = {
-    "contributor_work": lambda marts: contributor_work(
+KPI_TABLES: dict[str, Callable[[Marts, Save], DataFrame]] = {
+    "contributor_work": lambda marts, _save: contributor_work(
         marts["fact_commits"], marts["dim_contributors"]
     ),
-    "contributor_impact": lambda marts: contributor_impact(
-        marts["fact_pull_requests"], marts["dim_contributors"]
+    "contributor_impact": lambda marts, save: contributor_impact(
+        marts["fact_pull_requests"], marts["dim_contributors"], save=save
     ),
-    "cycle_time_by_author": lambda marts: cycle_time_by_author(
+    "cycle_time_by_author": lambda marts, _save: cycle_time_by_author(
         pr_merge_times(marts["fact_pull_requests"], marts["dim_contributors"])
     ),
-    "wip_tracking": lambda marts: wip_tracking(
+    "wip_tracking": lambda marts, _save: wip_tracking(
         open_pr_staleness(marts["fact_pull_requests"], marts["dim_contributors"])
     ),
 }

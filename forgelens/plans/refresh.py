@@ -21,7 +21,7 @@ from forgelens.quality import rules
 from forgelens.session import run_together
 from forgelens.sources.entities import ENTITIES, Entity
 from forgelens.sources.inputs import read_raw
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import Scratch, materialize
 from forgelens.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,9 +82,12 @@ def _publish(warehouse: Warehouse, built: Mapping[str, DataFrame]) -> dict[str,
     """Store the marts, then the KPI tables computed from the stored marts, and then the catalog."""
     spark = warehouse.spark
     stored_marts = run_together(spark, lambda name: warehouse.publish(name, built[name]), built)
-    stored_kpis = run_together(
-        spark, lambda name: warehouse.publish(name, KPI_TABLES[name](stored_marts)), KPI_TABLES
-    )
+
+    def publish_kpi(name: str) -> DataFrame:
+        with Scratch(spark) as scratch:
+            return warehouse.publish(name, KPI_TABLES[name](stored_marts, scratch.save))
+
+    stored_kpis = run_together(spark, publish_kpi, KPI_TABLES)
     write_catalog(warehouse)
     return stored_marts | stored_kpis
 

@@ -16,7 +16,7 @@ from forgelens.operators.relational import union_all
 from forgelens.session import run_together
 from forgelens.sources.entities import COMMITS, ISSUES, PULL_REQUESTS, Entity
 from forgelens.sources.inputs import read_raw
-from forgelens.sources.scratch import materialize
+from forgelens.sources.scratch import Save, Scratch, materialize
 from forgelens.sources.tables import Warehouse
 
 
@@ -41,7 +41,9 @@ def read_contributors(spark: SparkSession, source: str) -> DataFrame:
     return marts.dim_contributors(activity_log(spark, source))
 
 
-def read_marts(spark: SparkSession, source: str, *facts_of: Entity) -> dict[str, DataFrame]:
+def read_marts(
+    spark: SparkSession, source: str, *facts_of: Entity, save: Save = materialize
+) -> dict[str, DataFrame]:
     """The dimension and the given entities' facts, by table name.
 
     Documents that feed both a fact and the dimension are parsed once, into a narrow table. The
@@ -51,7 +53,7 @@ def read_marts(spark: SparkSession, source: str, *facts_of: Entity) -> dict[str,
     others = {entity: rows for entity, rows in staged.items() if entity not in facts_of}
     parts = {entity: staged[entity] for entity in facts_of}
     parts["others"] = marts.combine_identities(marts.as_milestones(marts.activity_log(others)))
-    saved = run_together(spark, lambda part: materialize(parts[part]), parts)
+    saved = run_together(spark, lambda part: save(parts[part]), parts)
     histories = union_all([saved.pop("others"), marts.as_milestones(marts.activity_log(saved))])
     facts = {FACTS[entity].table: FACTS[entity].build(rows) for entity, rows in saved.items()}
     contributors = marts.classify_identities(marts.combine_identities(histories))
@@ -130,17 +132,22 @@ def open_pr_staleness(spark: SparkSession, source: str) -> DataFrame:
     return kpis.open_pr_staleness(*_pull_request_marts(spark, source))
 
 
+def _store_kpi(
+    spark: SparkSession, source: str, output: str | None, name: str, facts_of: Entity
+) -> DataFrame:
+    with Scratch(spark) as scratch:
+        tables = read_marts(spark, source, facts_of, save=scratch.save)
+        return Warehouse(spark, output).publish(name, kpis.KPI_TABLES[name](tables, scratch.save))
+
+
 def contributor_work(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each developer's weekly commits by type, line changes and mean commit size."""
-    tables = read_marts(spark, source, COMMITS)
-    work = kpis.contributor_work(tables["fact_commits"], tables["dim_contributors"])
-    return Warehouse(spark, output).publish("contributor_work", work)
+    return _store_kpi(spark, source, output, "contributor_work", COMMITS)
 
 
 def contributor_impact(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store weekly pull request volume per developer and size, with the week's overall average."""
-    impact = kpis.contributor_impact(*_pull_request_marts(spark, source))
-    return Warehouse(spark, output).publish("contributor_impact", impact)
+    return _store_kpi(spark, source, output, "contributor_impact", PULL_REQUESTS)
 
 
 def contributor_impact_per_developer(spark: SparkSession, source: str) -> DataFrame:
@@ -150,11 +157,9 @@ def contributor_impact_per_developer(spark: SparkSession, source: str) -> DataFr
 
 def cycle_time_by_author(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store each developer's monthly merge time, discussion and commits per pull request."""
-    cycle_times = kpis.cycle_time_by_author(pr_merge_times(spark, source))
-    return Warehouse(spark, output).publish("cycle_time_by_author", cycle_times)
+    return _store_kpi(spark, source, output, "cycle_time_by_author", PULL_REQUESTS)
 
 
 def wip_tracking(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store open work per week opened, developer and staleness band, with its sizes."""
-    open_work = kpis.wip_tracking(open_pr_staleness(spark, source))
-    return Warehouse(spark, output).publish("wip_tracking", open_work)
+    return _store_kpi(spark, source, output, "wip_tracking", PULL_REQUESTS)

@@ -7,6 +7,7 @@ when the process exits is removed then.
 
 import atexit
 import tempfile
+from collections.abc import Callable
 from contextlib import suppress
 from functools import cache
 
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.sources.folders import OwnFolder
 
+# How a step keeps a frame that it reads more than once: ``materialize`` or a ``Scratch.save``.
+Save = Callable[[DataFrame], DataFrame]
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
@@ -24,7 +28,7 @@ def shared_directory(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return shared or _single_machine_directory()
+    return shared or _single_machine_directory().name
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,8 +51,9 @@ def _clear_scratch_if_spark_is_reachable() -> None:
 
 
 @cache
-def _single_machine_directory() -> str:
-    return tempfile.mkdtemp(prefix="forgelens-")
+def _single_machine_directory() -> tempfile.TemporaryDirectory:
+    """A new folder that is removed when this process exits."""
+    return tempfile.TemporaryDirectory(prefix="forgelens-", ignore_cleanup_errors=True)
 
 
 class Scratch:
