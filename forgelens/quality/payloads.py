@@ -39,20 +39,19 @@ def payload_quarantine(spark: SparkSession, source: str, output: str | None = No
     """Set aside the raw rows that cannot become a usable item, each with its reason.
 
     They are stored as ``quarantine``. All other rows go unchanged to ``<output>/accepted``, which
-    other jobs accept as their source. Neither write needs a shuffle.
+    other jobs accept as their source. Each document is parsed once, and none is shuffled.
     """
     warehouse = Warehouse(spark, output)
-    screened = {e.raw_table: with_rejection_reason(read_raw(spark, source, e), e) for e in ENTITIES}
-    tables = {
-        f"accepted/{name}": rows.where(F.isnull("reason")).drop("reason")
-        for name, rows in screened.items()
-    }
-    tables["quarantine"] = union_all(
-        rows.where(F.isnotnull("reason")).withColumn("table_name", F.lit(name))
-        for name, rows in screened.items()
-    ).select("table_name", "reason", "repo", "_extracted_at", "contents")
-    stored = run_together(spark, lambda name: warehouse.publish(name, tables[name]), tables)
-    return stored["quarantine"]
+
+    def screen(entity: Entity) -> DataFrame:
+        screened = with_rejection_reason(read_raw(spark, source, entity), entity)
+        accepted = warehouse.section("accepted").table(entity.raw_table)
+        rejected = accepted.replace_with_accepted(screened, "reason")
+        table_name = F.lit(entity.raw_table).alias("table_name")
+        return rejected.select(table_name, "reason", "repo", "_extracted_at", "contents")
+
+    rejected = run_together(spark, screen, ENTITIES)
+    return warehouse.publish("quarantine", union_all(rejected.values()))
 
 
 def payload_key_drift(spark: SparkSession, source: str) -> DataFrame:

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One value can be a whole listing page, so the default of 4,096 rows may not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A task that feeds only a few partitions writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The plan is rendered after every adaptive step, which is slow in the longer formats.

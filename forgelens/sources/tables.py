@@ -31,6 +31,7 @@ GRACE_VERSIONS = 10
 
 _LABEL = "_partition"
 _WHOLE_TABLE = "all"
+_REJECTED = "rejected"
 
 _written_here: dict[str, OwnFolder] = {}
 
@@ -150,9 +151,11 @@ class Table:
         return self._scan(set().union(*added))
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add rows, creating the table if it is absent."""
-        base = self._latest()
-        self._publish(base, base.partitions, self._write(rows), rows.schema, mark)
+        """Add rows, creating the table if it is absent. No rows add no folder."""
+        base, written = self._latest(), self._write(rows)
+        if self._partition_by is None and self._scan({*written.values()}, rows.schema).isEmpty():
+            remove_if_written_here(f"{self._root.uri}/{written.pop(_WHOLE_TABLE)}")
+        self._publish(base, base.partitions, written, rows.schema, mark)
 
     def replace(
         self, rows: DataFrame, partitions: set[str] | None = None, mark: Mark | None = None
@@ -166,6 +169,18 @@ class Table:
             kept = {label: base.partitions[label] for label in base.partitions.keys() - partitions}
         self._publish(base, kept, written, rows.schema, mark)
 
+    def replace_with_accepted(self, rows: DataFrame, objection: str) -> DataFrame:
+        """Replace an unpartitioned table by the rows whose ``objection`` is null; return the rest.
+
+        One pass without a shuffle writes both. The rest lies beside the table's files and lasts as
+        long as they do.
+        """
+        base, outcome = self._latest(), F.when(F.isnull(objection), _WHOLE_TABLE)
+        written = self._write_labelled(rows.withColumn(_LABEL, outcome.otherwise(_REJECTED)))
+        rejected = {written.pop(_REJECTED)} if _REJECTED in written else set()
+        self._publish(base, {}, written, rows.drop(objection).schema, None)
+        return self._scan(rejected, rows.schema)
+
     def link(self, location: str) -> None:
         """Make outside Parquet data part of this table, once, without copying or changing it.
 
@@ -195,24 +210,32 @@ class Table:
     def _uris(self, folders: set[str]) -> list[str]:
         return [f"{self._root.uri}/{f}" if f.startswith("data/") else f for f in sorted(folders)]
 
-    def _scan(self, folders: set[str]) -> DataFrame:
-        schema = self.schema
+    def _scan(self, folders: set[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*self._uris(folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder and return the subfolder of each partition."""
+    def _new_folder(self) -> OwnFolder:
         target = OwnFolder(self.spark, f"{self._root.uri}/data")
         self._last_used[target] = self._known.number
         _written_here[target.uri] = target
-        name = f"data/{target.name}"
+        return target
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder and return the subfolder of each partition."""
         if self._partition_by is None:
+            target = self._new_folder()
             rows.write.parquet(target.uri)
-            return {_WHOLE_TABLE: name}
+            return {_WHOLE_TABLE: f"data/{target.name}"}
         # Rebalancing gathers each small partition into one file and splits the large ones.
         labelled = rows.withColumn(_LABEL, F.expr(self._partition_by)).hint("rebalance", _LABEL)
+        return self._write_labelled(labelled)
+
+    def _write_labelled(self, labelled: DataFrame) -> dict[str, str]:
+        target = self._new_folder()
+        name = f"data/{target.name}"
         labelled.write.partitionBy(_LABEL).parquet(target.uri)
         return {
             entry.removeprefix(f"{_LABEL}="): f"{name}/{entry}"

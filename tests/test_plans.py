@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.analytics.repositories import activity_rollup, top_contributors
+from forgelens.jobs import JOBS
+from forgelens.models.kpis import KPI_TABLES, with_human_authors
 from forgelens.models.staging import stage
 from forgelens.operators.relational import keep_greatest, lookup
 from forgelens.plans.extraction import flatten_pages, ingest_summary
-from forgelens.quality.payloads import missing_item_numbers
+from forgelens.quality.payloads import missing_item_numbers, payload_quarantine
+from forgelens.quality.rules import Rules, evaluate
 from forgelens.sources.entities import PULL_REQUESTS
+from forgelens.sources.folders import Folder
 from forgelens.sources.inputs import read_raw
-from tests.comparing import executed_plan, recorded_plans
+from forgelens.sources.scratch import scratch_root
+from tests.comparing import assert_rows, executed_plan, recorded_plans
 
 
 def test_filters_do_not_parse_documents_again(spark, messy):
@@ -30,6 +35,50 @@ def test_branches_share_their_scans_of_each_raw_table(spark, messy, job, scans):
     assert len(re.findall(r"FileScan .*contents", final)) == scans
 
 
+def test_quarantine_parses_each_raw_table_once_and_shuffles_nothing(spark, messy):
+    with recorded_plans(spark) as plans:
+        payload_quarantine(spark, messy).collect()
+    assert sum(plan.count("FileScan") for plan in plans if "from_json" in plan) == 3
+    assert not re.search(r"Exchange|Sort ", "".join(plans))
+
+
+def test_all_column_rules_of_a_relation_share_one_scan(spark, tmp_path):
+    rows = [(1, "open"), (1, "odd"), (1, "odd"), (2, "other"), (None, None), (None, "open")]
+    spark.createDataFrame(rows, "id long, state string").write.parquet(f"{tmp_path}/items")
+    rules = Rules(unique=["id"], not_null=["id", "state"], accepted_values={"state": ["open"]})
+    report = evaluate({"items": spark.read.parquet(f"{tmp_path}/items")}, {"items": rules})
+    assert executed_plan(report).count("FileScan") == 1
+    assert_rows(
+        report.select("column_name", "check_name", "failures"),
+        [
+            ("id", "unique", 1),
+            ("id", "not_null", 2),
+            ("state", "not_null", 1),
+            ("state", "accepted_values", 2),
+        ],
+    )
+
+
+def test_facts_without_an_author_pass_by_the_join(spark):
+    facts = spark.createDataFrame(enumerate([None, 1, 2, 3]), "item long, author_id long")
+    contributors = spark.createDataFrame(
+        [(1, "dev1", "user"), (2, "bot", "non-user")],
+        "author_id long, author_login string, user_type string",
+    )
+    kept = with_human_authors(facts, contributors)
+    assert_rows(kept, [(0, None, None, None), (1, 1, "dev1", "user"), (3, 3, None, None)])
+    joined_facts = executed_plan(kept).partition("Join")[2].partition("Scan")[0]
+    assert "isnotnull(author_id" in joined_facts
+
+
+@pytest.mark.parametrize("name", [*KPI_TABLES, "quality_report"])
+def test_jobs_that_store_their_result_leave_no_scratch_tables(spark, messy, output, name):
+    scratch = Folder(spark, scratch_root(spark))
+    before = set(scratch.names(""))
+    assert JOBS[name](spark, messy, output).count() > 0
+    assert set(scratch.names("")) == before
+
+
 def test_counting_listed_items_shuffles_no_documents(spark, messy):
     assert not re.search(r"first\((item|issue)#", executed_plan(ingest_summary(spark, messy)))
 

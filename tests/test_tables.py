@@ -41,6 +41,16 @@ def test_marks_are_kept_per_writer(spark, output):
     assert ids(table.read()) == [0, 0]
 
 
+def test_an_empty_append_records_its_mark_and_adds_no_folder(spark, output):
+    table = Table(spark, output)
+    table.append(spark.range(0))
+    assert ids(table.read()) == []
+    table.append(spark.range(2))
+    table.append(spark.range(0), Mark("load", 1))
+    assert table.includes(Mark("load", 1)) and ids(table.read()) == [0, 1]
+    assert len(table.locations()) == len(list(Path(output, "data").iterdir())) == 1
+
+
 def test_replacing_partitions_can_empty_one_and_leaves_the_others(spark, output):
     table = Table(spark, output, BY_TENS)
     table.replace(spark.range(0, 30, 5))
