@@ -237,10 +237,10 @@ class _Search:
     def _links_in_crowds(self, crowded: DataFrame) -> DataFrame:
         """Vectors within half the threshold's angle of a centre all link without comparing."""
         members = crowded.select(F.col("component").alias("family"), "node", "vector", "copies")
-        centre = F.min_by("vector", F.xxhash64("node")).alias("centre")
+        centres = self._scratch.save(_mean_directions(members))
         to_centre = map_columns(_paired_cosines, "double", "vector", "centre")
         members = self._scratch.save(
-            lookup(members, members.groupBy("family").agg(centre), ["family"])
+            lookup(members, centres, ["family"])
             .withColumn("is_core", to_centre > cos(acos(self._threshold) / 2) + 1e-12)
             .drop("centre")
         )
@@ -252,6 +252,22 @@ class _Search:
         return map_batches(tiles, count, "node long, links long").union(in_core)
 
 
+def _mean_directions(members: DataFrame) -> DataFrame:
+    """The ``centre`` of each family. Scattered copies lie √2 times nearer to it than to each other.
+
+    Each vector is divided by its largest component first, so that no long one dominates.
+    """
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+    sums = (
+        members.withColumn("largest", largest)
+        .select("family", "largest", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("family", "axis")
+        .agg(F.sum(F.col("value") / F.col("largest")).alias("total"))
+    )
+    by_axis = F.array_sort(F.collect_list(F.struct("axis", "total")))
+    return sums.groupBy("family").agg(by_axis["total"].alias("centre"))
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two against overflow."""
     rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -272,10 +288,12 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Row by row; 0 where a vector is zero, as the centre of a ring may be."""
     cosines = np.empty(len(left))
     for rows in _by_length(left).values():
         a, b = _matrix(left.take(rows)), _matrix(right.take(rows))
-        cosines[rows] = (a * b).sum(axis=1) / np.sqrt(_squares(a) * _squares(b))
+        norms = np.sqrt(_squares(a) * _squares(b))
+        cosines[rows] = (a * b).sum(axis=1) / np.where(norms > 0, norms, 1)
     return pa.array(cosines)
 
 

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.llm import nn_descent
+from forgelens.llm.families import in_tiles
 from forgelens.llm.nn_descent import Descent, near_duplicate_vectors
 from tests.comparing import assert_rows
 from tests.llm.corpus import components
@@ -43,6 +45,22 @@ def test_pairs_crowds_copies_and_odd_vectors(spark):
     assert_rows(found, [(*row, 1.0) for row in expected])
 
 
+def test_a_crowd_of_scattered_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    # Every pair has a cosine of 0.96, which is more than half the threshold's angle.
+    vectors = np.column_stack([np.full(80, 24**0.5), np.eye(80)]) * np.arange(1, 81)[:, None]
+    compared = []
+
+    def counted_tiles(members, block_weight):
+        tiles = in_tiles(members, block_weight)
+        compared.append((members.count(), tiles.count()))
+        return tiles
+
+    monkeypatch.setattr(nn_descent, "in_tiles", counted_tiles)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    assert_rows(found.drop("audited_recall"), all_pairs(vectors))
+    assert compared == [(80, 0)]
+
+
 def test_the_descent_finds_links_that_share_no_leaf_and_the_audit_tells_how_many(spark):
     vectors = clusters(*[(30, 0.25)] * 10, *[(2, 0.3)] * 40)
     # Three trees of depth 8 put fewer than two in three linked pairs into one leaf.
