@@ -13,22 +13,22 @@
 import warnings
 from dataclasses import dataclass
 from functools import partial
-from math import acos, ceil, cos, log, log2, pi
+from math import acos, cos
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import smallest_reachable
 from forgelens.llm.families import in_tiles, tile_sides
+from forgelens.llm.projection_trees import close_groups
 from forgelens.llm.tasks import Batches, gathered, map_batches, map_columns, runs
+from forgelens.llm.vectors import by_length, cosine_table, matrix_of, paired_cosines
 from forgelens.operators.components import connected_components
 from forgelens.operators.relational import keep_greatest, lookup, top_per_group
 from forgelens.sources.scratch import Scratch, materialize
 
-_CODE_BITS = 62
 _BLOCK_VECTORS = 1024
 # An offer without a cosine is a path: the two are connected by links, though perhaps not directly.
 # Paths are always kept, so no connection is lost when a full list lets go of a link.
@@ -124,24 +124,9 @@ class _Search:
         self._graph = points.sparkSession.createDataFrame([], _OFFERS).limit(0)
 
     def plant(self, seed: int) -> None:
-        """Offer each vector the others in its leaves.
-
-        Sorting by the whole code spreads an overfull leaf over tasks and cuts it by deeper planes.
-        """
-        depth = max(ceil(log2(max(self._size, 1) / self._descent.leaf_size)), 2)
-        same_leaf = min((1 - acos(self._threshold) / pi) ** depth, 0.9)
-        trees = ceil(log(self._descent.miss_rate) / log(1 - same_leaf))
-        codes = map_columns(partial(_codes, trees, seed), "array<long>", "vector")
-        leaf = F.shiftright("code", _CODE_BITS - depth)
-        order = "cell", "code", "tie"
-        with Scratch(self._points.sparkSession) as scratch:
-            coded = scratch.save(self._points.select("node", "vector", codes.alias("codes")))
-            leaves = (
-                coded.select("node", "vector", F.posexplode("codes").alias("tree", "code"))
-                .withColumn("cell", F.xxhash64("tree", F.size("vector"), leaf))
-                .withColumn("tie", F.xxhash64("tree", "node"))
-            )
-            self._offer(leaves.repartitionByRange(*order).sortWithinPartitions(*order))
+        """Offer each vector those that resemble it in the leaves of a new forest."""
+        shape = self._descent.leaf_size, self._descent.miss_rate, seed
+        self._offer(close_groups(self._points, self._size, self._threshold, *shape))
 
     def sweep(self) -> bool:
         """Introduce the neighbours of each vector to each other; tell whether to go on.
@@ -167,8 +152,7 @@ class _Search:
             .distinct()
             .select(F.xxhash64("members").alias("cell"), F.explode("members").alias("node"))
         )
-        cells = lookup(neighbourhoods, self._points.select("node", "vector"), ["node"], "inner")
-        self._offer(cells.repartition("cell").sortWithinPartitions("cell", "node"))
+        self._offer(neighbourhoods)
         changes = self._graph.where("is_new AND NOT is_crowded")
         links, places = changes.agg(F.count_if(self._is_link()), F.count("cosine")).first()
         return links > 0 or places > self._descent.settled * self._size * self._descent.neighbours
@@ -180,7 +164,8 @@ class _Search:
         edges = self._graph.where(self._is_link() | F.isnull("cosine")).groupBy(*ends)
         edges = self._scratch.save(edges.agg(F.bool_or(F.isnotnull("cosine")).alias("is_direct")))
         crowded = self._graph.where("is_crowded").select("node", "is_crowded").distinct()
-        points = self._points.join(connected_components(edges.drop("is_direct")), "node", "left")
+        components = connected_components(edges.drop("is_direct"))
+        points = self._points.drop("vector").join(components, "node", "left")
         points = points.join(crowded, "node", "left").fillna({"is_crowded": False})
         points = self._scratch.save(points)
 
@@ -209,11 +194,16 @@ class _Search:
     def _is_link(self) -> Column:
         return F.col("cosine") >= self._threshold
 
-    def _offer(self, cells: DataFrame) -> None:
-        """Compare the vectors within each cell, and merge what they find into their lists."""
+    def _offer(self, members: DataFrame) -> None:
+        """Compare the nodes within each ``cell``, and merge what they find into their lists."""
         descent = self._descent
-        compare = partial(_compare_cells, self._threshold, descent)
-        offers = map_batches(cells.select("cell", "node", "vector"), compare, _OFFERS)
+        cells = (
+            lookup(members, self._points.select("node", "vector"), ["node"], "inner")
+            .select(F.xxhash64("cell", F.size("vector")).alias("cell"), "node", "vector")
+            .repartition("cell")
+            .sortWithinPartitions("cell", "node")
+        )
+        offers = map_batches(cells, partial(_compare_cells, self._threshold, descent), _OFFERS)
         offers = offers.withColumn("cosine", F.nanvl("cosine", F.lit(None)))
         known = self._graph.select("node", "neighbour", "cosine", F.lit(False).alias("is_new"))
         merged = (
@@ -236,9 +226,10 @@ class _Search:
 
     def _links_in_crowds(self, crowded: DataFrame) -> DataFrame:
         """Vectors within half the threshold's angle of a centre all link without comparing."""
-        members = crowded.select(F.col("component").alias("family"), "node", "vector", "copies")
+        families = crowded.select("node", F.col("component").alias("family"))
+        members = self._scratch.save(families.join(self._points.drop("digest"), "node"))
         centres = self._scratch.save(_mean_directions(members))
-        to_centre = map_columns(_paired_cosines, "double", "vector", "centre")
+        to_centre = map_columns(paired_cosines, "double", "vector", "centre")
         members = self._scratch.save(
             lookup(members, centres, ["family"])
             .withColumn("is_core", to_centre > cos(acos(self._threshold) / 2) + 1e-12)
@@ -268,46 +259,6 @@ def _mean_directions(members: DataFrame) -> DataFrame:
     return sums.groupBy("family").agg(by_axis["total"].alias("centre"))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two against overflow."""
-    rows = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _by_length(vectors: pa.Array) -> dict[int, np.ndarray]:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    return {length: np.flatnonzero(lengths == length) for length in np.unique(lengths).tolist()}
-
-
-def _squares(rows: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", rows, rows)
-
-
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left @ right.T / np.sqrt(np.outer(_squares(left), _squares(right)))
-
-
-def _paired_cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Row by row; 0 where a vector is zero, as the centre of a ring may be."""
-    cosines = np.empty(len(left))
-    for rows in _by_length(left).values():
-        a, b = _matrix(left.take(rows)), _matrix(right.take(rows))
-        norms = np.sqrt(_squares(a) * _squares(b))
-        cosines[rows] = (a * b).sum(axis=1) / np.where(norms > 0, norms, 1)
-    return pa.array(cosines)
-
-
-def _codes(trees: int, seed: int, vectors: pa.Array) -> pa.Array:
-    """For each tree, the sides of its random planes on which a vector lies, as bits."""
-    codes = np.empty((len(vectors), trees), np.int64)
-    for length, rows in _by_length(vectors).items():
-        random, matrix = np.random.default_rng([seed, length]), _matrix(vectors.take(rows))
-        for tree in range(trees):
-            sides = matrix @ random.standard_normal((length, _CODE_BITS)) > 0
-            codes[rows, tree] = sides @ (1 << np.arange(_CODE_BITS))
-    return pa.FixedSizeListArray.from_arrays(codes.ravel(), trees).cast(pa.list_(pa.int64()))
-
-
 def _compare_cells(threshold: float, descent: Descent, batches: Batches) -> Batches:
     max_rows = 2 * max(descent.leaf_size, descent.max_neighbours + 1)
     return gathered(_compare(cell, threshold, descent) for cell in runs(batches, "cell", max_rows))
@@ -316,8 +267,8 @@ def _compare_cells(threshold: float, descent: Descent, batches: Batches) -> Batc
 def _compare(cell: pa.RecordBatch, threshold: float, descent: Descent) -> dict[str, np.ndarray]:
     """Each vector's best offers from one cell, and a path to the smallest node that it reaches."""
     cell = cell.sort_by("node")
-    nodes, matrix = cell["node"].to_numpy(), _matrix(cell["vector"])
-    cosines = _cosines(matrix, matrix)
+    nodes, matrix = cell["node"].to_numpy(), matrix_of(cell["vector"])
+    cosines = cosine_table(matrix, matrix)
     np.fill_diagonal(cosines, -np.inf)
     is_link, is_offered = cosines >= threshold, cosines >= min(descent.horizon, threshold)
     room = np.minimum(is_link.sum(axis=1) + descent.neighbours, descent.max_neighbours)
@@ -335,9 +286,10 @@ def _compare(cell: pa.RecordBatch, threshold: float, descent: Descent) -> dict[s
 
 def _count_in_tiles(threshold: float, batches: Batches) -> Batches:
     def count(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
-        matrix, copies = _matrix(tile["vector"]), tile["copies"].to_numpy()
+        matrix, copies = matrix_of(tile["vector"]), tile["copies"].to_numpy()
         left, right = tile_sides(tile)
-        is_link = (_cosines(matrix[left], matrix[right]) >= threshold) & (left[:, None] != right)
+        is_close = cosine_table(matrix[left], matrix[right]) >= threshold
+        is_link = is_close & (left[:, None] != right)
         links = np.zeros(len(tile), np.int64)
         links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
         return {"node": tile["node"].to_numpy(), "links": links}
@@ -348,14 +300,14 @@ def _count_in_tiles(threshold: float, batches: Batches) -> Batches:
 def _count_true_links(sample: pa.Table, threshold: float, batches: Batches) -> Batches:
     nodes, links = sample["node"].to_numpy(), np.zeros(len(sample), np.int64)
     vectors = sample["vector"]
-    asked = {length: (at, _matrix(vectors.take(at))) for length, at in _by_length(vectors).items()}
+    asked = {n: (at, matrix_of(vectors.take(at))) for n, at in by_length(vectors).items()}
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_VECTORS):
             block = batch[start : start + _BLOCK_VECTORS]
-            offered = _by_length(block["vector"])
+            offered = by_length(block["vector"])
             for length in offered.keys() & asked.keys():
                 (rows, queries), others = asked[length], block.take(offered[length])
-                is_link = _cosines(queries, _matrix(others["vector"])) >= threshold
+                is_link = cosine_table(queries, matrix_of(others["vector"])) >= threshold
                 is_other = nodes[rows, None] != others["node"].to_numpy()
                 links[rows] += (is_link & is_other) @ others["copies"].to_numpy()
     return gathered([{"node": nodes[links > 0], "n": links[links > 0]}])
