@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HOT_KEY_ROWS = 1000
+MAX_HOT_KEYS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
@@ -26,6 +29,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """As ``lookup``, but hot keys are split beforehand, whatever Spark's settings.
+
+    Adaptive execution splits a key only once its rows are many bytes, which is late if each row is
+    much work. Here a key of n rows is dealt by ``spread_by`` into √n groups, each with a copy of
+    its rows of ``table``. Only the hashes of the ``MAX_HOT_KEYS`` commonest keys are broadcast; no
+    other key can have more than one in so many rows. The keys of ``rows`` are read twice, so it
+    should be a stored table.
+    """
+    key, salts = F.xxhash64(*keys), F.coalesce("_salts", F.lit(1))
+    hot = (
+        rows.groupBy(key.alias("_hot"))
+        .count()
+        .where(F.col("count") > HOT_KEY_ROWS)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot", F.ceil(F.sqrt("count")).alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError("keys of different types hash differently; cast them first")
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_greatest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:

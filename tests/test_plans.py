@@ -9,7 +9,7 @@ from forgelens.analytics.repositories import activity_rollup, top_contributors
 from forgelens.jobs import JOBS
 from forgelens.models.kpis import KPI_TABLES, with_human_authors
 from forgelens.models.staging import stage
-from forgelens.operators.relational import keep_greatest, lookup
+from forgelens.operators.relational import keep_greatest, lookup, salted_lookup
 from forgelens.plans.extraction import flatten_pages, ingest_summary
 from forgelens.quality.payloads import missing_item_numbers, payload_quarantine
 from forgelens.quality.rules import Rules, evaluate
@@ -115,3 +115,27 @@ def test_a_lookup_between_two_aggregates_splits_its_hot_key(spark, how):
     totals = facts.where("key < 900").groupBy("key").count()
     joined = lookup(facts, totals, ["key"], how)
     assert "skew=true" in executed_plan(joined.groupBy("key").sum())
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_is_even_without_adaptive_execution(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 999 END AS key"
+    facts = session.range(30_000).selectExpr("id", key)
+    totals = facts.where("key < 900 OR key IS NULL").groupBy("key").count()
+
+    def largest_share(joined) -> float:
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    plain = lookup(facts, totals, ["key"], how)
+    salted = salted_lookup(facts, totals, ["key"], "id", how)
+    assert_rows(salted, plain.collect())
+    assert largest_share(salted) < 0.2 < 1 / 3 < largest_share(plain)
+
+
+def test_a_salted_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="different types"):
+        salted_lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"], "id")
