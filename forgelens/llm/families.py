@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import Ragged, smallest_reachable
 from forgelens.llm.tasks import Batches, gathered, map_batches, runs
-from forgelens.operators.relational import lookup
+from forgelens.operators.relational import lookup, salted_lookup
 from forgelens.sources.scratch import Scratch
 
 # A set weighs its size plus a constant, so a block has at most about 1,000 sets and 4 MB.
@@ -123,13 +123,13 @@ def _roles_in_large_families(
     total_size = F.col("size") + F.size("other")
     best = F.max_by(F.struct("node", "items"), F.struct(F.try_divide(shared, total_size), "node"))
     centres = (
-        lookup(large, usual, ["family"])
+        salted_lookup(large, usual, ["family"], "node")
         .groupBy("family")
         .agg(best["node"].alias("centre"), best["items"].alias("other"))
     )
     shareable = F.col("size") - F.coalesce("private", F.lit(0))
     return (
-        lookup(large, centres, ["family"])
+        salted_lookup(large, centres, ["family"], "node")
         .withColumn("centre", F.when(reaches(shared, total_size, threshold), F.col("centre")))
         .join(private, "node", "left")
         .withColumn("is_hopeless", ~reaches(shareable, F.col("size") + F.col("least"), threshold))

@@ -30,7 +30,7 @@ from forgelens.llm.membership import may_be_among
 from forgelens.llm.tasks import Batches, map_batches, map_columns, map_texts
 from forgelens.llm.words import shingles, split_words
 from forgelens.operators.components import connected_components
-from forgelens.operators.relational import keep_greatest, lookup
+from forgelens.operators.relational import keep_greatest, lookup, salted_lookup
 from forgelens.sources.scratch import Scratch, materialize
 
 
@@ -135,7 +135,7 @@ def _verdicts(documents: DataFrame, threshold: float, width: int, forest: Forest
         )
         component = F.coalesce("component", "doc_id")
         return materialize(
-            lookup(sketches, named, ["digest"]).select(
+            salted_lookup(sketches, named, ["digest"], "doc_id").select(
                 *("doc_id", "version", "n_rows", "n_shingles"),
                 component.alias("component_id"),
                 (component == F.col("doc_id")).alias("kept"),

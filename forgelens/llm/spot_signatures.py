@@ -20,7 +20,7 @@ from forgelens.llm.families import link_sets, reaches
 from forgelens.llm.tasks import map_texts
 from forgelens.llm.words import COMMON_WORDS, chain_hashes, plain_words
 from forgelens.operators.components import connected_components
-from forgelens.operators.relational import keep_greatest, lookup
+from forgelens.operators.relational import keep_greatest, lookup, salted_lookup
 from forgelens.sources.scratch import Scratch, materialize
 
 # Rounding must never make a prefix shorter, or a partition narrower, than exact arithmetic would.
@@ -100,7 +100,8 @@ def match_fingerprints(
         classes = sets.join(connected_components(links), "node", "left")
         classes = classes.select("digest", F.coalesce("component", "node").alias("class_id"))
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-        return materialize(lookup(signed, classes, ["digest"]).select("doc_id", class_id))
+        classed = salted_lookup(signed, classes, ["digest"], "doc_id")
+        return materialize(classed.select("doc_id", class_id))
 
 
 def _signatures(spots: Spots, texts: pa.Array) -> pa.Array:

@@ -89,6 +89,15 @@ def test_components_equal_those_of_all_pairs(spark):
     assert_rows(found, [(key, len(sets[key]), low, key == low) for key, low in labels.items()])
 
 
+def test_a_third_of_exact_copies_and_a_third_of_near_copies(spark):
+    def text(key: int) -> str:
+        return " ".join([prose(0, 40), [*prose(1, 40), f"end{key}"], prose(key, 40)][key % 3])
+
+    found = near_duplicates(documents(spark, [(key, text(key)) for key in range(3600)]))
+    expected = [(key, [0, 1, key][key % 3]) for key in range(3600)]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(1, 50))
     rows = [(1, text), (1, text), (2, text + " more"), (3, None), (4, None), (None, text)]
