@@ -5,12 +5,13 @@
    a long common prefix are neighbours there. How long it must be adapts to the region: the more
    documents share a prefix, the deeper the tree is followed.
 3. Neighbours whose signatures agree well enough are joined into families. The bar is the least
-   similarity of two documents that both link with a third, so a document whose partner is hidden
-   in a crowd of look-alikes still reaches it through them.
-4. Within families, links are decided on the full shingle sets; see ``families``.
+   similarity of two documents that both link with a third.
+4. In a region too full for one leaf, any number of strangers may sort between two partners. All its
+   documents also go through ``prefix_filter``, which puts every similar pair into one family.
+5. Within families, links are decided on the full shingle sets; see ``families``.
 
-No link is false, short of a collision of 64-bit shingle hashes. With the default forest, an
-isolated pair at a similarity of 0.75 is overlooked twice in a million times.
+No link is false, short of a collision of 64-bit shingle hashes. With the default forest, a pair at
+a similarity of 0.75 is overlooked twice in a million times, whether alone or in a crowd.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ from xxhash import xxh3_128_digest
 from forgelens.llm.arrays import Ragged, bytes_of
 from forgelens.llm.families import link_sets
 from forgelens.llm.membership import may_be_among
+from forgelens.llm.prefix_filter import candidate_edges
 from forgelens.llm.tasks import Batches, map_batches, map_columns, map_texts
 from forgelens.llm.words import shingles, split_words
 from forgelens.operators.components import connected_components
@@ -109,6 +111,12 @@ def neighbours_in_order(paths: np.ndarray, forest: Forest) -> tuple[np.ndarray,
     return np.concatenate(first), np.concatenate(second)
 
 
+def _regions(paths: np.ndarray, forest: Forest) -> np.ndarray:
+    """Numbers from 0 for the runs of rows with one tree and the same ``min_depth`` values."""
+    prefixes = paths[:, : forest.min_depth + 1]
+    return np.append(0, np.cumsum((prefixes[1:] != prefixes[:-1]).any(axis=1)))
+
+
 def _verdicts(documents: DataFrame, threshold: float, width: int, forest: Forest) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     sketch_type = "struct<n_shingles: long, digest: binary, signature: binary>"
@@ -124,7 +132,12 @@ def _verdicts(documents: DataFrame, threshold: float, width: int, forest: Forest
         classes = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
         classes = scratch.save(classes.select("digest", "first.*"))
 
-        related = scratch.save(_related_pairs(classes, 2 * threshold - 1, forest))
+        neighbours = scratch.save(_neighbours(classes, forest))
+        crowded = neighbours.where("low = high").select(F.col("low").alias("doc_id"))
+        crowded = scratch.save(crowded.join(classes.select("doc_id", "version"), "doc_id"))
+        crowded = scratch.save(_with_shingles(crowded, texts, width))
+        related = _agreeing(neighbours.where("low != high"), classes, 2 * threshold - 1)
+        related = scratch.save(related.union(candidate_edges(crowded, threshold, scratch)))
         families = connected_components(related).toDF("doc_id", "family")
         families = scratch.save(families.join(classes.select("doc_id", "version"), "doc_id"))
         links = link_sets(_with_shingles(families, texts, width), threshold, scratch)
@@ -152,18 +165,20 @@ def _rows_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents.join(wanted, matches, "left_semi").dropDuplicates(["doc_id"])
 
 
-def _with_shingles(families: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+def _with_shingles(chosen: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Replace each ``doc_id`` and ``version`` by a ``node`` and the ``items`` of that text."""
+
     def items(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, width)
         return sets.holding(sets.values.view(np.int64)).to_arrow().cast(pa.list_(pa.int64()))
 
     return (
-        texts.where(may_be_among(families.select("doc_id"), F.col("doc_id")))
+        texts.where(may_be_among(chosen.select("doc_id"), F.col("doc_id")))
         .withColumn("version", F.xxhash64("text"))
         .dropDuplicates(["doc_id", "version"])
-        .join(families, ["doc_id", "version"])
-        .select("family", "doc_id", map_texts(items, "array<long>", "text"))
-        .toDF("family", "node", "items")
+        .join(chosen, ["doc_id", "version"])
+        .withColumns({"node": F.col("doc_id"), "items": map_texts(items, "array<long>", "text")})
+        .drop("doc_id", "version", "text")
     )
 
 
@@ -186,15 +201,19 @@ def _sketch(width: int, forest: Forest, texts: pa.Array) -> pa.Array:
     )
 
 
-def _related_pairs(classes: DataFrame, least_agreement: float, forest: Forest) -> DataFrame:
-    """Neighbours in any tree that agree in at least this share of their signatures.
+def _neighbours(classes: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs of neighbours in any tree, and each document of a crowded region with itself.
 
-    Sorting by range spreads a crowded region over many tasks. A pair that a partition's edge
-    separates in one tree is left to the other trees.
+    Sorting by range spreads a crowded region over many tasks. The regions at a partition's edges
+    may go on beyond them, so they count as crowded.
     """
     paths = classes.select("doc_id", F.explode(_paths(F.col("signature"), forest)).alias("path"))
     ordered = paths.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
-    pairs = map_batches(ordered, partial(_walk, forest), "low long, high long").distinct()
+    return map_batches(ordered, partial(_walk, forest), "low long, high long").distinct()
+
+
+def _agreeing(pairs: DataFrame, classes: DataFrame, least_agreement: float) -> DataFrame:
+    """The pairs that agree in at least this share of their signatures."""
     for end in ("low", "high"):
         signatures = classes.select("doc_id", "signature").toDF(end, f"{end}_signature")
         pairs = lookup(pairs, signatures, [end], "inner")
@@ -223,7 +242,14 @@ def _walk(forest: Forest, batches: Batches) -> Batches:
     earlier = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*earlier, batch])
-        ids = rows["doc_id"].to_numpy()
-        first, second = (ids[at] for at in neighbours_in_order(_matrix(rows["path"]), forest))
+        ids, paths = rows["doc_id"].to_numpy(), _matrix(rows["path"])
+        regions = _regions(paths, forest)
+        is_crowded = np.bincount(regions)[regions] > forest.leaf_size
+        if not earlier:
+            is_crowded |= regions == 0
+        pairs = neighbours_in_order(paths, forest)
+        first, second = (np.append(ids[at], ids[is_crowded]) for at in pairs)
         yield pa.record_batch({"low": np.minimum(first, second), "high": np.maximum(first, second)})
-        earlier = [rows[-forest.leaf_size :]]
+        earlier, last = [rows[-forest.leaf_size :]], ids[regions == regions[-1]]
+    if earlier:
+        yield pa.record_batch({"low": last, "high": last})

@@ -98,6 +98,17 @@ def test_a_third_of_exact_copies_and_a_third_of_near_copies(spark):
     assert_rows(found.select("doc_id", "component_id"), expected)
 
 
+def test_a_pair_is_found_among_thousands_that_share_its_passage(spark):
+    def row(key: int, own: int) -> tuple:
+        return key, " ".join(prose(0, 104) + [f"own{key}x{n}" for n in range(own)])
+
+    # These two are 0.76 alike. The crowd is 0.41 alike to them and parts them in every tree.
+    pair, crowd = [row(4094, 16), row(4095, 16)], [row(key, 130) for key in range(4000)]
+    assert are_alike(*(shingles_of(text) for _, text in pair))
+    found = near_duplicates(documents(spark, crowd + pair))
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(4095, 4094)])
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(1, 50))
     rows = [(1, text), (1, text), (2, text + " more"), (3, None), (4, None), (None, text)]
