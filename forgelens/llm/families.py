@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import Ragged, smallest_reachable
 from forgelens.llm.tasks import Batches, gathered, map_batches, runs
-from forgelens.operators.relational import lookup, salted_lookup
+from forgelens.operators.relational import lookup, salted_lookup, union_all
 from forgelens.sources.scratch import Scratch
 
 # A set weighs its size plus a constant, so a block has at most about 1,000 sets and 4 MB.
@@ -56,6 +56,31 @@ def in_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def in_cross_tiles(left: DataFrame, right: DataFrame, block_rows: int) -> DataFrame:
+    """As ``in_tiles``, but each left row meets each right row of its ``family``, and no other."""
+    rows = union_all([left.withColumn("side", F.lit(-1)), right.withColumn("side", F.lit(1))])
+    is_left, own, other = F.col("side") < 0, F.col("own"), F.col("other")
+    counts = rows.groupBy("family").agg(
+        F.ceil(F.count_if(is_left) / block_rows).alias("lefts"),
+        F.ceil(F.count_if(~is_left) / block_rows).alias("rights"),
+    )
+
+    def by_side(on_left: Column, on_right: Column) -> Column:
+        return F.when(is_left, on_left).otherwise(on_right)
+
+    lefts, rights = F.col("lefts"), F.col("rights")
+    block = F.pmod(F.xxhash64("node"), by_side(lefts, rights))
+    partners = F.sequence(F.lit(0), by_side(rights, lefts) - 1)
+    tile = F.xxhash64("family", by_side(own, other), by_side(other, own))
+    return (
+        lookup(rows, counts.where((lefts > 0) & (rights > 0)), ["family"], "inner")
+        .select("*", block.alias("own"), F.explode(partners).alias("other"))
+        .select(tile.alias("tile"), *rows.drop("family").columns)
+        .repartition("tile")
+        .sortWithinPartitions("tile", "node")
+    )
+
+
 def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of a tile's two blocks, which are the same where a block meets itself."""
     side = tile["side"].to_numpy()

@@ -5,7 +5,8 @@
 2. In each sweep, the neighbours and reverse neighbours of a vector are compared with each other,
    and every list keeps the best that it is offered, until the lists settle.
 3. A list in which every entry is a link is saturated, and doubles until it has room. Vectors that
-   fill even the longest list are crowded; links among them are counted exactly, in blocks.
+   fill even the longest list are crowded. All their links are found exactly, in blocks: those
+   within their crowd, and those with any other vector that lies near enough to have one.
 4. An audit compares a sample with all vectors. If too many of its links were missed, more trees
    are planted and the descent goes on.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import smallest_reachable
-from forgelens.llm.families import in_tiles, tile_sides
-from forgelens.llm.projection_trees import close_groups
+from forgelens.llm.families import in_cross_tiles, in_tiles, tile_sides
+from forgelens.llm.projection_trees import close_groups, cut_leaves, groups_across_cuts
 from forgelens.llm.tasks import Batches, gathered, map_batches, map_columns, runs
 from forgelens.llm.vectors import by_length, cosine_table, matrix_of, paired_cosines
 from forgelens.operators.components import connected_components
@@ -30,6 +31,8 @@ from forgelens.operators.relational import keep_greatest, lookup, top_per_group
 from forgelens.sources.scratch import Scratch, materialize
 
 _BLOCK_VECTORS = 1024
+# Covers the rounding of an angle that is taken from a cosine near 1.
+_ANGLE_SLACK = 1e-5
 # An offer without a cosine is a path: the two are connected by links, though perhaps not directly.
 # Paths are always kept, so no connection is lost when a full list lets go of a link.
 _OFFERS = "node long, neighbour long, cosine double"
@@ -89,7 +92,7 @@ def near_duplicate_vectors(
         else:
             warnings.warn(f"the audited recall is only {recall:.3f}", stacklevel=2)
 
-        component = F.coalesce("component", "node", "vec_id")
+        component = F.coalesce("component", "vec_id")
         return materialize(
             lookup(vectors.drop("vector"), found, ["digest"]).select(
                 "vec_id",
@@ -124,9 +127,18 @@ class _Search:
         self._graph = points.sparkSession.createDataFrame([], _OFFERS).limit(0)
 
     def plant(self, seed: int) -> None:
-        """Offer each vector those that resemble it in the leaves of a new forest."""
+        """Offer each vector those that resemble it in the leaves of a new forest.
+
+        Large leaves are first read in runs, which is enough to tell the crowded vectors. Their
+        links are found exactly later; all other vectors of such a leaf meet across the cuts.
+        """
         shape = self._descent.leaf_size, self._descent.miss_rate, seed
         self._offer(close_groups(self._points, self._size, self._threshold, *shape))
+        cut = cut_leaves(self._points, self._size, self._threshold, *shape)
+        cut = self._scratch.save(cut.join(self._crowded(), "node", "left_anti"))
+        if not cut.isEmpty():
+            groups = groups_across_cuts(cut, self._threshold, self._descent.leaf_size)
+            self._offer(groups, keep_news=True)
 
     def sweep(self) -> bool:
         """Introduce the neighbours of each vector to each other; tell whether to go on.
@@ -163,20 +175,24 @@ class _Search:
         ends = F.least(*pair).alias("low"), F.greatest(*pair).alias("high")
         edges = self._graph.where(self._is_link() | F.isnull("cosine")).groupBy(*ends)
         edges = self._scratch.save(edges.agg(F.bool_or(F.isnotnull("cosine")).alias("is_direct")))
-        crowded = self._graph.where("is_crowded").select("node", "is_crowded").distinct()
         components = connected_components(edges.drop("is_direct"))
         points = self._points.drop("vector").join(components, "node", "left")
-        points = points.join(crowded, "node", "left").fillna({"is_crowded": False})
-        points = self._scratch.save(points)
+        points = points.join(self._crowded(), "node", "left").fillna({"is_crowded": False})
+        points = self._scratch.save(points.withColumn("component", F.coalesce("component", "node")))
 
         listed = edges.where("is_direct")
         for end in ("low", "high"):
             about = points.select("node", F.struct("copies", "is_crowded")).toDF(end, f"at_{end}")
             listed = lookup(listed, about, [end], "inner")
-        listed = listed.where("NOT (at_low.is_crowded AND at_high.is_crowded)")
+        listed = listed.where("NOT (at_low.is_crowded OR at_high.is_crowded)")
         counts = listed.selectExpr("stack(2, low, at_high.copies, high, at_low.copies)")
-        counts = self._links_in_crowds(points.where("is_crowded")).union(counts)
-        links = counts.groupBy("node").agg(F.sum("links").alias("links"))
+        if not points.where("is_crowded").isEmpty():
+            members, centres = self._crowds(points.where("is_crowded"))
+            around = self._scratch.save(self._links_around_crowds(members, centres, points))
+            counts = counts.union(self._links_in_crowds(members))
+            counts = counts.union(around.select("node", "links"))
+            points = _merged(points, around.select("component", "reached"))
+        links = counts.toDF("node", "links").groupBy("node").agg(F.sum("links").alias("links"))
         found = points.select("node", "digest", "copies", "component").join(links, "node", "left")
         return self._scratch.save(found.fillna({"links": 0}))
 
@@ -194,8 +210,14 @@ class _Search:
     def _is_link(self) -> Column:
         return F.col("cosine") >= self._threshold
 
-    def _offer(self, members: DataFrame) -> None:
-        """Compare the nodes within each ``cell``, and merge what they find into their lists."""
+    def _crowded(self) -> DataFrame:
+        return self._graph.where("is_crowded").select("node", "is_crowded").distinct()
+
+    def _offer(self, members: DataFrame, keep_news: bool = False) -> None:
+        """Compare the nodes within each ``cell``, and merge what they find into their lists.
+
+        With ``keep_news``, entries that no sweep has followed up yet stay new.
+        """
         descent = self._descent
         cells = (
             lookup(members, self._points.select("node", "vector"), ["node"], "inner")
@@ -205,7 +227,8 @@ class _Search:
         )
         offers = map_batches(cells, partial(_compare_cells, self._threshold, descent), _OFFERS)
         offers = offers.withColumn("cosine", F.nanvl("cosine", F.lit(None)))
-        known = self._graph.select("node", "neighbour", "cosine", F.lit(False).alias("is_new"))
+        is_new = F.col("is_new") if keep_news else F.lit(False)
+        known = self._graph.select("node", "neighbour", "cosine", is_new.alias("is_new"))
         merged = (
             known.union(offers.withColumn("is_new", F.lit(True)))
             .groupBy("node", "neighbour", F.isnull("cosine").alias("is_path"))
@@ -224,17 +247,19 @@ class _Search:
         lists = kept.select("node", "neighbour", "cosine", "is_new", is_crowded)
         self._graph = self._scratch.save(lists)
 
-    def _links_in_crowds(self, crowded: DataFrame) -> DataFrame:
-        """Vectors within half the threshold's angle of a centre all link without comparing."""
+    def _crowds(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The crowded vectors, with their ``family`` and cosine ``to_centre``, and the centres."""
         families = crowded.select("node", F.col("component").alias("family"))
         members = self._scratch.save(families.join(self._points.drop("digest"), "node"))
         centres = self._scratch.save(_mean_directions(members))
         to_centre = map_columns(paired_cosines, "double", "vector", "centre")
-        members = self._scratch.save(
-            lookup(members, centres, ["family"])
-            .withColumn("is_core", to_centre > cos(acos(self._threshold) / 2) + 1e-12)
-            .drop("centre")
-        )
+        members = lookup(members, centres, ["family"]).withColumn("to_centre", to_centre)
+        return self._scratch.save(members.drop("centre")), centres
+
+    def _links_in_crowds(self, members: DataFrame) -> DataFrame:
+        """Vectors within half the threshold's angle of a centre all link without comparing."""
+        is_core = F.col("to_centre") > cos(acos(self._threshold) / 2) + 1e-12
+        members = members.withColumn("is_core", is_core).drop("to_centre")
         core = members.where("is_core").drop("vector")
         totals = core.groupBy("family").agg(F.sum("copies").alias("total"))
         in_core = lookup(core, totals, ["family"]).select("node", F.col("total") - F.col("copies"))
@@ -242,6 +267,43 @@ class _Search:
         count = partial(_count_in_tiles, self._threshold)
         return map_batches(tiles, count, "node long, links long").union(in_core)
 
+    def _links_around_crowds(
+        self, members: DataFrame, centres: DataFrame, points: DataFrame
+    ) -> DataFrame:
+        """The ``links`` that leave a crowd, counted at both ends, and the components they join.
+
+        Only a vector within the threshold's angle plus a crowd's radius of its centre can link with
+        a member, so only those visit it. Of two crowds, the later one visits the earlier.
+        """
+        radius = F.acos(F.greatest(F.least(F.min("to_centre"), F.lit(1.0)), F.lit(-1.0)))
+        reach = (radius + acos(self._threshold) + _ANGLE_SLACK).alias("reach")
+        crowds = centres.join(members.groupBy("family").agg(reach), "family")
+        crowds = crowds.withColumnRenamed("family", "node").withColumn("family", F.size("centre"))
+        vectors = self._points.select("node", "vector")
+        everyone = vectors.withColumn("family", F.size("vector"))
+        tiles = in_cross_tiles(crowds, everyone, _BLOCK_VECTORS)
+        visitors = self._scratch.save(
+            map_batches(tiles, _within_reach, "family long, node long")
+            .join(points, "node")
+            .where("NOT is_crowded OR component > family")
+            .join(vectors, "node")
+            .select("family", "node", "vector", "copies", "component")
+        )
+        hosts = members.drop("to_centre").withColumn("component", F.col("family"))
+        tiles = in_cross_tiles(hosts, visitors, _BLOCK_VECTORS)
+        link = partial(_link_visitors, self._threshold)
+        return map_batches(tiles, link, "node long, links long, component long, reached long")
+
+
+def _merged(points: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The points after each ``component`` has become one with those that it ``reached``."""
+    bridges = bridges.where("component != reached")
+    if bridges.isEmpty():
+        return points
+    names = connected_components(bridges).toDF("component", "merged")
+    renamed = lookup(points, names, ["component"])
+    return renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
 
 def _mean_directions(members: DataFrame) -> DataFrame:
     """The ``centre`` of each family. Scattered copies lie √2 times nearer to it than to each other.
@@ -260,8 +322,7 @@ def _mean_directions(members: DataFrame) -> DataFrame:
 
 
 def _compare_cells(threshold: float, descent: Descent, batches: Batches) -> Batches:
-    max_rows = 2 * max(descent.leaf_size, descent.max_neighbours + 1)
-    return gathered(_compare(cell, threshold, descent) for cell in runs(batches, "cell", max_rows))
+    return gathered(_compare(cell, threshold, descent) for cell in runs(batches, "cell"))
 
 
 def _compare(cell: pa.RecordBatch, threshold: float, descent: Descent) -> dict[str, np.ndarray]:
@@ -284,17 +345,53 @@ def _compare(cell: pa.RecordBatch, threshold: float, descent: Descent) -> dict[s
     }
 
 
+def _tile_links(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number of links in a tile, and which left rows link with which right ones."""
+    matrix, copies = matrix_of(tile["vector"]), tile["copies"].to_numpy()
+    left, right = tile_sides(tile)
+    is_close = cosine_table(matrix[left], matrix[right]) >= threshold
+    is_link = is_close & (left[:, None] != right)
+    links = np.zeros(len(tile), np.int64)
+    links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
+    return links, is_link
+
+
 def _count_in_tiles(threshold: float, batches: Batches) -> Batches:
-    def count(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
-        matrix, copies = matrix_of(tile["vector"]), tile["copies"].to_numpy()
-        left, right = tile_sides(tile)
-        is_close = cosine_table(matrix[left], matrix[right]) >= threshold
-        is_link = is_close & (left[:, None] != right)
-        links = np.zeros(len(tile), np.int64)
-        links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
-        return {"node": tile["node"].to_numpy(), "links": links}
-
-    return gathered(map(count, runs(batches, "tile")))
+    return gathered(
+        {"node": tile["node"].to_numpy(), "links": _tile_links(tile, threshold)[0]}
+        for tile in runs(batches, "tile")
+    )
+
+
+def _within_reach(batches: Batches) -> Batches:
+    def near(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+        crowds, others = map(tile.take, tile_sides(tile))
+        reach = crowds["reach"].to_numpy()
+        least = np.where(reach < np.pi, np.cos(reach), -np.inf)
+        # A centre of zero has no cosines, and rules nothing out.
+        with np.errstate(invalid="ignore"):
+            cosines = cosine_table(matrix_of(crowds["centre"]), matrix_of(others["vector"]))
+        rows, columns = np.nonzero(~(cosines < least[:, None]))
+        families, nodes = crowds["node"].to_numpy(), others["node"].to_numpy()
+        return {"family": families[rows], "node": nodes[columns]}
+
+    return gathered(map(near, runs(batches, "tile")))
+
+
+def _link_visitors(threshold: float, batches: Batches) -> Batches:
+    def link(tile: pa.RecordBatch) -> dict[str, np.ndarray]:
+        (left, right), (links, is_link) = tile_sides(tile), _tile_links(tile, threshold)
+        rows, columns = np.nonzero(is_link)
+        roots = smallest_reachable(len(tile), left[rows], right[columns])
+        components, linked = tile["component"].to_numpy(), np.flatnonzero(links)
+        return {
+            "node": tile["node"].to_numpy()[linked],
+            "links": links[linked],
+            "component": components[linked],
+            "reached": components[roots[linked]],
+        }
+
+    return gathered(map(link, runs(batches, "tile")))
 
 
 def _count_true_links(sample: pa.Table, threshold: float, batches: Batches) -> Batches:

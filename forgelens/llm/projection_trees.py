@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.arrays import GOLDEN, Ragged, bytes_of, scramble, smallest_reachable
+from forgelens.llm.families import in_tiles
 from forgelens.llm.tasks import Batches, gathered, map_batches, map_columns, runs
 from forgelens.llm.vectors import by_length, matrix_of
+from forgelens.operators.relational import lookup
 
 SKETCH_BITS = 256
 SKETCH_MISS_RATE = 1e-6
@@ -34,25 +36,38 @@ def close_groups(
 
     Two vectors with a cosine of ``threshold`` share no cell at about ``miss_rate``, and closer ones
     more rarely. A vector that resembles no other in its leaves is in no cell. Sorting by the whole
-    path spreads a leaf of over twice ``leaf_size`` vectors over tasks and cuts it by deeper planes.
+    path spreads a leaf of over twice ``leaf_size`` vectors over tasks and cuts it by deeper planes;
+    ``cut_leaves`` and ``groups_across_cuts`` bring together what that separates.
     """
-    depth = max(ceil(log2(max(size, 1) / leaf_size)), 2)
-    same_leaf = min((1 - acos(threshold) / pi) ** depth, 0.9)
-    trees = ceil(log(miss_rate) / log(1 - same_leaf))
-    sides_type = "struct<sketch: binary, paths: array<long>>"
-    sides = map_columns(partial(_sides, trees, seed), sides_type, "vector")
     order = "path", F.xxhash64("path", "node")
     leaves = (
-        points.select("node", sides.alias("sides"))
-        .select("node", "sides.sketch", F.explode_outer("sides.paths").alias("path"))
+        _leaves(points, size, threshold, leaf_size, miss_rate, seed)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("node", "sketch", F.shiftright("path", _PATH_BITS - depth).alias("leaf"))
+        .select("node", "sketch", "leaf")
     )
-    group = partial(_group_leaves, sketch_tolerance(threshold), max(2 * leaf_size, _NEVER_CUT))
+    group = partial(_group_leaves, sketch_tolerance(threshold), _longest_run(leaf_size))
     return map_batches(leaves, group, "cell long, node long").distinct()
 
 
+def cut_leaves(
+    points: DataFrame, size: int, threshold: float, leaf_size: int, miss_rate: float, seed: int
+) -> DataFrame:
+    """Rows of ``leaf``, ``node`` and ``sketch`` for the leaves too large for ``close_groups``."""
+    leaves = _leaves(points, size, threshold, leaf_size, miss_rate, seed).drop("path")
+    large = leaves.groupBy("leaf").count().where(F.col("count") > _longest_run(leaf_size))
+    return lookup(leaves, large.select("leaf"), ["leaf"], "inner")
+
+
+def groups_across_cuts(leaves: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
+    """As ``close_groups`` for rows of ``cut_leaves``: all of a leaf meet, two blocks at a time."""
+    members = leaves.withColumns({"weight": F.lit(1), "is_core": F.lit(False)})
+    tiles = in_tiles(members.withColumnRenamed("leaf", "family"), _longest_run(leaf_size) // 2)
+    tiles = tiles.withColumnRenamed("tile", "leaf")
+    group = partial(_group_leaves, sketch_tolerance(threshold), None)
+    return map_batches(tiles, group, "cell long, node long").distinct()
+
+
 def sketch_tolerance(threshold: float) -> int:
     """The number of differing bits that a pair at the threshold exceeds at ``SKETCH_MISS_RATE``."""
     apart, bits = acos(threshold) / pi, SKETCH_BITS
@@ -60,6 +75,26 @@ def sketch_tolerance(threshold: float) -> int:
     return sum(covered < 1 - SKETCH_MISS_RATE for covered in accumulate(chances))
 
 
+def _longest_run(leaf_size: int) -> int:
+    return max(2 * leaf_size, _NEVER_CUT)
+
+
+def _leaves(
+    points: DataFrame, size: int, threshold: float, leaf_size: int, miss_rate: float, seed: int
+) -> DataFrame:
+    """For each ``node`` and tree, its ``sketch``, ``path`` and ``leaf``."""
+    depth = max(ceil(log2(max(size, 1) / leaf_size)), 2)
+    same_leaf = min((1 - acos(threshold) / pi) ** depth, 0.9)
+    trees = ceil(log(miss_rate) / log(1 - same_leaf))
+    sides_type = "struct<sketch: binary, paths: array<long>>"
+    sides = map_columns(partial(_sides, trees, seed), sides_type, "vector")
+    return (
+        points.select("node", sides.alias("sides"))
+        .select("node", "sides.sketch", F.explode_outer("sides.paths").alias("path"))
+        .withColumn("leaf", F.shiftright("path", _PATH_BITS - depth))
+    )
+
+
 def _sides(trees: int, seed: int, vectors: pa.Array) -> pa.Array:
     """Each vector's sketch, and its path in each tree."""
     sketches = np.empty((len(vectors), SKETCH_BITS // 8), np.uint8)
@@ -80,7 +115,7 @@ def _sides(trees: int, seed: int, vectors: pa.Array) -> pa.Array:
     )
 
 
-def _group_leaves(tolerance: int, max_rows: int, batches: Batches) -> Batches:
+def _group_leaves(tolerance: int, max_rows: int | None, batches: Batches) -> Batches:
     return gathered(_group_leaf(leaf, tolerance) for leaf in runs(batches, "leaf", max_rows))
 
 

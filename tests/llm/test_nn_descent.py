@@ -61,6 +61,25 @@ def test_a_crowd_of_scattered_copies_is_counted_without_comparing_pairs(spark, m
     assert compared == [(80, 0)]
 
 
+def test_vectors_and_crowds_at_the_edge_of_a_large_crowd_get_all_their_links(spark):
+    random, axes = np.random.default_rng(3), np.eye(64)
+
+    def around(centre: np.ndarray, cosine: float, size: int) -> np.ndarray:
+        across = random.normal(size=(size, 64))
+        across -= np.outer(across @ centre, centre)
+        across /= np.linalg.norm(across, axis=1, keepdims=True)
+        return cosine * centre + (1 - cosine**2) ** 0.5 * across
+
+    crowd, edge = around(axes[0], 0.995, 2000), around(axes[0], 0.888, 60)
+    links = (edge @ crowd.T >= 0.9).sum(axis=1)
+    assert links.max() < 48 and (links == 1).sum() >= 4
+    beside = [around(vector, 1 - 1e-10, 150) for vector in edge[links == 1][:4]]
+    vectors = random.permutation(np.concatenate([crowd, edge, *beside, edge[:9], crowd[:200]]))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(rows, 0.9, Descent(leaf_size=64))
+    assert_rows(found.drop("audited_recall"), all_pairs(vectors))
+
+
 def test_the_descent_finds_links_that_share_no_leaf_and_the_audit_tells_how_many(spark):
     vectors = clusters(*[(30, 0.25)] * 10, *[(2, 0.3)] * 40)
     # Three trees of depth 8 put fewer than two in three linked pairs into one leaf.

@@ -6,7 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 
-from forgelens.llm.projection_trees import SKETCH_BITS, close_groups, sketch_tolerance
+from forgelens.llm.projection_trees import (
+    SKETCH_BITS,
+    close_groups,
+    cut_leaves,
+    groups_across_cuts,
+    sketch_tolerance,
+)
 from tests.comparing import executed_plan
 
 
@@ -42,6 +48,17 @@ def test_a_crowd_is_cut_into_bounded_cells(spark):
     assert set().union(*cells) == set(range(1000))
 
 
+def test_all_vectors_of_a_cut_leaf_meet_in_bounded_cells(spark):
+    crowd = 1 + 1e-9 * np.random.default_rng(0).normal(size=(500, 8))
+    points = spark.createDataFrame(pa.table({"node": np.arange(500), "vector": list(crowd)}))
+    leaves = cut_leaves(points, 500, 0.9, 64, 0.001, seed=0)
+    have_met = np.zeros((500, 500), bool)
+    for cell in map(list, cells_of(groups_across_cuts(leaves, 0.9, 64))):
+        assert len(cell) < 200
+        have_met[np.ix_(cell, cell)] = True
+    assert have_met.all()
+
+
 def test_only_sketches_are_shuffled(spark):
     plan = executed_plan(groups_of(spark, np.ones((2, 4))))
     shuffled = re.search(r"Exchange rangepartitioning.*\n(.*)", plan)[1]
