@@ -40,13 +40,12 @@ class Training:
     It reads at most ``max_toxic`` confirmed and ``max_unlabelled`` other documents, each whole. A
     feature must occur in ``min_support`` toxic texts, and at least ``min_precision`` of the texts
     with it must be toxic by estimate. Evidence is the log-likelihood ratio against its being
-    equally common in all texts; the ``max_features`` with the most enter the model. Each unit of
+    equally common in all texts; every feature with ``min_evidence`` enters the model. Each unit of
     weight costs as much as ``penalty`` missed toxic examples.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 50_000
-    max_features: int = 20_000
     min_support: int = 2
     min_precision: float = 0.6
     min_evidence: float = 4.0
@@ -192,12 +191,8 @@ def _screen(
     is_precise = prior * toxic / sizes.toxic >= (
         training.min_precision * unlabelled / sizes.unlabelled
     )
-    telling = (
-        counts.where((toxic >= training.min_support) & (evidence >= training.min_evidence))
-        .where(is_precise)
-        .orderBy(evidence.desc(), "feature")
-        .limit(training.max_features)
-    )
+    is_evident = (toxic >= training.min_support) & (evidence >= training.min_evidence)
+    telling = counts.where(is_evident & is_precise).select("feature")
     is_telling = np.zeros((len(cues), 2), bool)
     is_telling.flat[telling.toArrow()["feature"].to_numpy()] = True
     used = is_telling.any(axis=1)

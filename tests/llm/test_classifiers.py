@@ -64,6 +64,17 @@ def test_toxicity_is_learned_without_any_clean_label(spark):
     assert_rows(kept, [(key, "extra") for key, text in rows if "grobble" not in (text or "")])
 
 
+def test_a_rare_cue_is_learned_beside_tens_of_thousands_of_commoner_ones(spark):
+    # The tirades and the insult "grobble" are made up for the test.
+    tirades = [" ".join(f"rant{key}x{n}" for n in range(100)) for key in range(210)]
+    insults = tirades * 4 + ["grobble"] * 3 + [""] * 7587
+    rows = [(n, f"note{n} {insult}") for n, insult in enumerate(insults, start=10**8)]
+    labels = labelled(spark, "toxic", ((key, 1) for key, _ in rows[:843]))
+    model = train_toxicity(documents(spark, rows), labels, prior=0.1)
+    rare, common, clean = scores(spark, model, ["you grobble", tirades[0], "good morning"])
+    assert min(rare, common) > 0.5 > clean
+
+
 def test_the_risk_on_clean_text_is_not_driven_below_zero():
     # Each toxic text has a feature of its own, so an uncorrected fit would memorise them all.
     present = Ragged(np.arange(20), bounds_of([1] * 20 + [0] * 200))
