@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.relational import lookup, union_all
+from forgelens.operators.relational import shuffled_lookup, union_all
 from forgelens.sources.scratch import Scratch, materialize
 
 
@@ -40,12 +40,13 @@ def find_communities(ties: DataFrame, seeds: DataFrame) -> DataFrame:
             groups, has_risen = _settle(ties, alone, scratch)
             if not has_risen:
                 return materialize(communities)
-            united = lookup(communities, groups.toDF("community", "union"), ["community"])
+            united = shuffled_lookup(communities, groups.toDF("community", "union"), ["community"])
             communities = united.select("node", F.col("union").alias("community"))
 
 
 def _between_groups(ties: DataFrame, groups: DataFrame) -> DataFrame:
-    ends = lookup(lookup(ties, groups, ["node"]), groups.toDF("neighbour", "other"), ["neighbour"])
+    starts = shuffled_lookup(ties, groups, ["node"])
+    ends = shuffled_lookup(starts, groups.toDF("neighbour", "other"), ["neighbour"])
     return ends.groupBy("community", "other").sum("weight").toDF("node", "neighbour", "weight")
 
 
@@ -63,7 +64,7 @@ def _settle(ties: DataFrame, seeds: DataFrame, scratch: Scratch) -> tuple[DataFr
         totals = saved.agg(F.sum("merit"), F.count_if(F.col("best") != F.col("community"))).first()
         return _Partition(saved, int(totals[0] or 0), totals[1])
 
-    first = held = assess(scratch.save(seeds.join(degrees, "node")))
+    first = held = assess(scratch.save(seeds.join(degrees.hint("merge"), "node")))
     choose, other_way, failures = F.least, F.greatest, 0
     while held.restless and failures < 2:
         trial = assess(held.members.withColumn("community", choose("community", "best")))
@@ -75,7 +76,7 @@ def _settle(ties: DataFrame, seeds: DataFrame, scratch: Scratch) -> tuple[DataFr
 def _best_communities(ties: DataFrame, members: DataFrame, graph_volume: int) -> DataFrame:
     """Each node's part of the merit, and the community nearby where it adds most modularity."""
     neighbours = members.select(F.col("node").alias("neighbour"), "community")
-    pulls = lookup(ties.where("node != neighbour"), neighbours, ["neighbour"], "inner")
+    pulls = shuffled_lookup(ties.where("node != neighbour"), neighbours, ["neighbour"], "inner")
     options = (
         union_all([pulls, members.select("node", "community", F.lit(0).alias("weight"))])
         .groupBy("node", F.col("community").alias("option"))
@@ -89,7 +90,7 @@ def _best_communities(ties: DataFrame, members: DataFrame, graph_volume: int) ->
     volume_of_others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = pull * graph_volume - degree * volume_of_others
     return (
-        lookup(lookup(options, volumes, ["option"]), members, ["node"])
+        shuffled_lookup(shuffled_lookup(options, volumes, ["option"]), members, ["node"])
         .groupBy("node", "degree", "community")
         .agg(
             F.max_by("option", F.struct(gain, is_own, "option")).alias("best"),

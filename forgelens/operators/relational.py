@@ -29,6 +29,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """As ``lookup``, but neither side is ever broadcast. Hot keys are still split.
+
+    A broadcast first gathers the whole table on one machine. Spark limits the size of each one but
+    not their number, so a loop that runs until it converges would gather its state without bound.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from forgelens.operators.communities import find_communities
 from forgelens.operators.components import connected_components
 from forgelens.sources.scratch import materialize
 from tests.builders import account, commit, merged_pull_request, raw, write_source
-from tests.comparing import assert_rows, defined_rows
+from tests.comparing import assert_rows, defined_rows, recorded_plans
 
 
 def follow(parents, node, limit=None):
@@ -141,3 +141,17 @@ def test_communities_grow_until_no_union_would_raise_the_modularity(spark):
     for node, community in find_communities(ties, alone).collect():
         teams[community].add(node)
     assert sorted(map(sorted, teams.values())) == [list(range(n, n + 8)) for n in range(0, 128, 8)]
+
+
+def test_no_sweep_or_level_broadcasts_the_graph(spark):
+    # Pairs form on the first level and unite into fours on the second.
+    edges = [(node, node ^ bit, weight) for node in range(32) for bit, weight in ((1, 3), (2, 1))]
+    ties = materialize(spark.createDataFrame(edges, "node long, neighbour long, weight long"))
+    alone = spark.range(32).selectExpr("id AS node", "id AS community")
+    with recorded_plans(spark) as plans:
+        found = find_communities(ties, alone)
+    assert plans and sum(plan.count("BroadcastExchange") for plan in plans) == 0
+    teams = defaultdict(set)
+    for node, community in found.collect():
+        teams[community].add(node)
+    assert sorted(map(sorted, teams.values())) == [list(range(n, n + 4)) for n in range(0, 32, 4)]

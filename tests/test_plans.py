@@ -9,7 +9,7 @@ from forgelens.analytics.repositories import activity_rollup, top_contributors
 from forgelens.jobs import JOBS
 from forgelens.models.kpis import KPI_TABLES, with_human_authors
 from forgelens.models.staging import stage
-from forgelens.operators.relational import keep_greatest, lookup, salted_lookup
+from forgelens.operators.relational import keep_greatest, lookup, salted_lookup, shuffled_lookup
 from forgelens.plans.extraction import flatten_pages, ingest_summary
 from forgelens.quality.payloads import missing_item_numbers, payload_quarantine
 from forgelens.quality.rules import Rules, evaluate
@@ -117,6 +117,20 @@ def test_a_lookup_between_two_aggregates_splits_its_hot_key(spark, how):
     assert "skew=true" in executed_plan(joined.groupBy("key").sum())
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_shuffled_lookup_splits_its_hot_key_and_broadcasts_neither_side(spark, how):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    facts = session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id % 999) AS key")
+    totals = facts.where("key < 900").groupBy("key").count()
+    joined = shuffled_lookup(facts, totals, ["key"], how)
+    plan = executed_plan(joined)
+    assert "skew=true" in plan and "Broadcast" not in plan
+    assert_rows(joined, lookup(facts, totals, ["key"], how).collect())
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_is_even_without_adaptive_execution(spark, how):
     session = spark.newSession()
